@@ -1,0 +1,135 @@
+"""Settlement of stores with too many events for one task, with exactly the same result.
+
+The stock that a basket finds lies between two running totals: the ``floor``, if every undecided
+basket before it were sold, and the ``ceiling``, if none were. A basket that fits under the floor is
+sold, and one that exceeds the ceiling is refused, whatever becomes of the others. Both totals are
+computed in parallel. That leaves the baskets that compete for an item's last units, so each pass
+also lets a bounded number from the front of the queue take turns, which tightens the next bounds.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stockloop.functions.times import day_of
+from stockloop.operators.calendar import list_days
+from stockloop.operators.ordered import numbered, running_totals
+from stockloop.operators.settlement.events import BASKET, DELIVERY, ORDER, SHORT_STOCK, UNLISTED
+from stockloop.operators.settlement.ledger import closing_stock
+from stockloop.schemas import ITEM_KEY
+from stockloop.session import checkpoint, scratch_path
+
+_EVENT = ["retail_id", "turn"]
+
+
+def settle_by_bounds(stock: DataFrame, events: DataFrame, task_limit: int) -> DataFrame:
+    """The ledger of ``events``, with at most ``task_limit`` baskets of a store in any one task.
+
+    Days are settled one after the other, since bounds are tightest near a known stock level.
+    """
+    spark, folder = events.sparkSession, scratch_path(events.sparkSession, "settlement")
+    in_turn = numbered(events, "turn", ORDER, by=["retail_id"]).withColumn("day", day_of("at"))
+    in_turn.write.partitionBy("day").parquet(f"{folder}/events")
+    for day in list_days(events, "at"):
+        settled = _settle_day(stock, spark.read.parquet(f"{folder}/events/day={day}"), task_limit)
+        settled.write.parquet(f"{folder}/ledger/day={day}")
+        closing = closing_stock(stock, spark.read.parquet(f"{folder}/ledger/day={day}"))
+        stock = checkpoint(closing.select(*stock.columns))
+    return spark.read.parquet(f"{folder}/ledger").drop("day")
+
+
+def _settle_day(stock: DataFrame, events: DataFrame, task_limit: int) -> DataFrame:
+    claims = checkpoint(
+        events.select(*_EVENT, "step", F.inline(F.arrays_zip("upcs", "quantities")))
+        .groupBy(*_EVENT, "step", F.col("upcs").alias("upc"))
+        .agg(F.sum("quantities").alias("quantity"))
+        .join(stock, ITEM_KEY, "left")
+    )
+    unlisted = claims.where(F.col("stock_level").isNull())
+    claims = claims.join(unlisted, _EVENT, "left_anti").withColumn(
+        "applied", F.when(F.col("step") == DELIVERY, True)
+    )
+    while True:
+        claims = _with_bounds(claims)
+        undecided = claims.where(F.col("applied").isNull())
+        if undecided.isEmpty():
+            return _ledger(events, claims)
+        claims = (
+            claims.join(checkpoint(_decide(undecided, task_limit)), _EVENT, "left")
+            .withColumn("applied", F.coalesce("applied", "sold"))
+            .drop("sold")
+        )
+
+
+def _with_bounds(claims: DataFrame) -> DataFrame:
+    """Set each claim's ``floor`` and ``ceiling``, and the ``refills`` its item has had by then."""
+    applied, is_delivery = F.col("applied"), F.col("step") == DELIVERY
+    change = F.when(is_delivery, F.col("quantity")).otherwise(-F.col("quantity"))
+    changes = {
+        "ceiling": F.when(applied, change).otherwise(0),
+        "floor": F.when(~applied, 0).otherwise(change),
+    }
+    totals = running_totals(claims, ["turn"], ITEM_KEY, refills=is_delivery.cast("int"), **changes)
+    return totals.withColumns(
+        {bound: F.col("stock_level") + F.col(bound) - own for bound, own in changes.items()}
+    )
+
+
+def _decide(undecided: DataFrame, task_limit: int) -> DataFrame:
+    """Whether baskets are ``sold``: all that the bounds decide, and the front of the queue."""
+
+    def fits(bound: str) -> Column:
+        return F.forall("claims", lambda claim: claim["quantity"] <= claim[bound])
+
+    def take_turns(baskets: pa.Table) -> pa.Table:
+        baskets, taken, verdicts = baskets.sort_by("turn"), Counter(), []
+        for basket in baskets["claims"]:
+            claims = basket.as_py()
+            verdicts.append(all(taken[c["upc"]] + c["quantity"] <= c["ceiling"] for c in claims))
+            if verdicts[-1]:
+                taken.update({c["upc"]: c["quantity"] for c in claims})
+        return baskets.select(["retail_id", "turn"]).append_column("sold", pa.array(verdicts))
+
+    claims = F.collect_list(F.struct("upc", "quantity", "floor", "ceiling")).alias("claims")
+    by_bounds = checkpoint(
+        undecided.groupBy(*_EVENT)
+        .agg(claims)
+        .withColumn("sold", F.when(fits("floor"), True).when(~fits("ceiling"), False))
+    )
+    decided = by_bounds.where(F.col("sold").isNotNull()).select(*_EVENT, "sold")
+    queue = numbered(by_bounds.where(fits("ceiling")), "place", ["turn"], by=["retail_id"])
+    front = queue.where(F.col("place") <= task_limit).groupBy("retail_id")
+    return decided.union(front.applyInArrow(take_turns, decided.schema.toNullable())).distinct()
+
+
+def _ledger(events: DataFrame, claims: DataFrame) -> DataFrame:
+    """Once all is decided, the bounds meet, and an item's first low sale per refill reorders."""
+    runs_low = (
+        F.col("applied")
+        & (F.col("step") == BASKET)
+        & (F.col("ceiling") - F.col("quantity") < F.col("rop"))
+        & ((F.col("refills") > 0) | ~F.col("in_restock"))
+    )
+    orders = (
+        claims.where(runs_low)
+        .groupBy(*ITEM_KEY, "refills")
+        .agg(F.min("turn").alias("turn"), F.max("reorder_quantity").alias("ordered"))
+        .drop("refills")
+    )
+    move = F.struct("upc", "quantity", F.col("ceiling").alias("found"), "ordered")
+    outcomes = (
+        claims.join(orders, [*_EVENT, "upc"], "left")
+        .groupBy(*_EVENT)
+        .agg(F.bool_and("applied").alias("applied"), F.collect_list(move).alias("moves"))
+    )
+    unlisted = F.col("applied").isNull() & (F.size("upcs") > 0)
+    reason = F.when(unlisted, UNLISTED).when(~F.col("applied"), SHORT_STOCK)
+    return (
+        events.join(outcomes, _EVENT, "left")
+        .withColumn("reason", reason)
+        .drop("turn", "upcs", "quantities", "applied")
+    )

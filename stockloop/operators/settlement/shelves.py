@@ -1,0 +1,126 @@
+"""Settlement of ordinary stores: one shuffle, then one pass over each store's sorted events.
+
+Events reach Python one Arrow batch at a time, and only the current store's items are remembered.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stockloop.operators.settlement.events import (
+    BASKET,
+    MOVES,
+    OPENING,
+    ORDER,
+    SHORT_STOCK,
+    UNLISTED,
+)
+
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CONSUMED = ["upcs", "quantities", "reason", "item", "day"]
+_MOVE = pa.struct(
+    {"upc": pa.string(), "quantity": pa.int64(), "found": pa.int64(), "ordered": pa.int64()}
+)
+
+
+def settle_in_order(stock: DataFrame, events: DataFrame) -> DataFrame:
+    """The ledger of ``events``. A store's items travel with them, as rows that sort first."""
+    item = F.struct("upc", "stock_level", "rop", "reorder_quantity", "in_restock", "overnight")
+    opening = stock.select("retail_id", F.lit(OPENING).alias("step"), item.alias("item"))
+    rows = (
+        events.unionByName(opening, allowMissingColumns=True)
+        .repartition("retail_id")
+        .sortWithinPartitions("retail_id", *ORDER)
+        .withColumn("day", F.unix_date(F.col("at").cast("date")))
+    )
+    ledger = rows.drop(*_CONSUMED).withColumns(
+        {"reason": F.lit(None).cast("string"), "moves": F.lit(None).cast(MOVES)}
+    )
+    return rows.mapInArrow(_settle_batches, ledger.schema.toNullable())
+
+
+class _Store:
+    """One store's items while its events are replayed. An event returns a reason and its moves."""
+
+    def __init__(self, retail_id: str | None) -> None:
+        self.retail_id = retail_id
+        self.items: dict[str, dict] = {}
+        self.day: int | None = None
+        self.due_tonight: list[dict] = []
+
+    def start_day(self, day: int) -> None:
+        for item in self.due_tonight:
+            self.receive([item["upc"]], [item["reorder_quantity"]])
+        self.day, self.due_tonight = day, []
+
+    def receive(self, upcs: list[str], quantities: list[int]) -> tuple[str | None, list | None]:
+        item = self.items.get(upcs[0])
+        if item is None:
+            return UNLISTED, None
+        found = item["stock_level"]
+        item.update(stock_level=found + quantities[0], in_restock=False)
+        return None, [(upcs[0], quantities[0], found, None)]
+
+    def sell(self, upcs: list[str], quantities: list[int]) -> tuple[str | None, list | None]:
+        wanted: dict[str, int] = {}
+        for upc, quantity in zip(upcs, quantities):
+            wanted[upc] = wanted.get(upc, 0) + quantity
+        if not wanted.keys() <= self.items.keys():
+            return UNLISTED, None
+        asks = [(upc, units, self.items[upc]["stock_level"], None) for upc, units in wanted.items()]
+        if any(units > found for _, units, found, _ in asks):
+            return SHORT_STOCK, asks
+        return None, [(upc, units, found, self._take(upc, units)) for upc, units, found, _ in asks]
+
+    def _take(self, upc: str, units: int) -> int | None:
+        item = self.items[upc]
+        item["stock_level"] -= units
+        if item["in_restock"] or item["stock_level"] >= item["rop"]:
+            return None
+        item["in_restock"] = True
+        if item["overnight"]:
+            self.due_tonight.append(item)
+        return item["reorder_quantity"]
+
+
+def _settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store = _Store(None)
+    for batch in batches:
+        items = iter(batch["item"].drop_null().to_pylist())
+        upcs, quantities = (_values(batch[name].flatten()) for name in ("upcs", "quantities"))
+        lengths = _values(batch["upcs"].value_lengths().fill_null(0))
+        headers = (_values(batch[name]) for name in ("retail_id", "step", "day"))
+        reasons, moves, start = [], [], 0
+        for retail_id, step, day, length in zip(*headers, lengths):
+            if retail_id != store.retail_id:
+                store = _Store(retail_id)
+            if step == OPENING:
+                item = next(items)
+                store.items[item["upc"]] = item
+                continue
+            if day != store.day:
+                store.start_day(day)
+            lines = slice(start, start + length)
+            start += length
+            settle = store.sell if step == BASKET else store.receive
+            reason, moved = settle(upcs[lines], quantities[lines])
+            reasons.append(reason)
+            moves.append(moved)
+        yield (
+            batch.drop_columns(_CONSUMED)
+            .filter(batch["item"].is_null())
+            .append_column("reason", pa.array(reasons, pa.string()))
+            .append_column("moves", pa.array(moves, pa.list_(_MOVE)))
+        )
+
+
+def _values(column: pa.Array) -> list:
+    return column.to_numpy(zero_copy_only=False).tolist()

@@ -6,21 +6,22 @@ is whether the customer missed the later part.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.models.holdout import Period
 from stockloop.operators.shoppers import typed_shoppers
+from stockloop.session import checkpoint
 
 HORIZON_DAYS = 14
-_FEATURES = ("basket_rate", "day_rate", "absence", "tenure", "has_card")
+FEATURES = ("basket_rate", "day_rate", "absence", "tenure", "has_card")
 
 
 def habits(period: Period, shoppers: DataFrame) -> DataFrame:
-    """Each customer's ``baskets`` and ``features``, scaled so that periods of any length compare."""
+    """Each customer's ``baskets`` and ``FEATURES``, scaled to suit periods of any length."""
     length = (period.days[-1] - period.days[0]).days + 1 if period.days else 1
     today = F.lit(period.days[-1] if period.days else None).cast("date")
     clients = (
@@ -40,9 +41,8 @@ def habits(period: Period, shoppers: DataFrame) -> DataFrame:
         "tenure": F.col("since_first") / length,
         "has_card": F.coalesce(F.col("loyalty_card").cast("double"), F.lit(0.0)),
     }
-    vector = array_to_vector(F.array(*(features[name] for name in _FEATURES)))
     return clients.join(typed_shoppers(shoppers), "client_id", "left").select(
-        "client_id", "baskets", vector.alias("features")
+        "client_id", "baskets", *(features[name].alias(name) for name in FEATURES)
     )
 
 
@@ -52,24 +52,30 @@ def with_outcome(clients: DataFrame, later: Period) -> DataFrame:
     return clients.join(returned, "client_id", "left").fillna(True, "lapsed")
 
 
-def fit(known: Period, shoppers: DataFrame, horizon: int = HORIZON_DAYS) -> LogisticRegressionModel:
-    """A model of lapsing within ``horizon`` days, or half of the known days if those are few."""
+def fit(known: Period, shoppers: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """One row with the ``intercept`` and each feature's weight in the log odds of lapsing.
+
+    The label covers ``horizon`` days, or half of the known days if those are few.
+    """
     earlier, later = known.split(min(horizon, len(known.days) // 2))
     examples = with_outcome(habits(earlier, shoppers), later).select(
-        "features", F.col("lapsed").cast("double").alias("label"), F.lit(1.0).alias("weight")
+        F.array(*FEATURES).alias("features"), F.col("lapsed").cast("int").alias("label")
     )
     # A faint even prior keeps the fit defined when there are no examples, or all end alike.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.lit([0.0] * len(_FEATURES))), F.col("id").cast("double"), F.lit(0.01)
-    )
+    one_row = shoppers.sparkSession.range(1, numPartitions=1)
+    prior = one_row.select(F.lit([0.0] * len(FEATURES)), F.explode(F.lit([0, 1])), F.lit(0.01))
+    training = checkpoint(examples.withColumn("weight", F.lit(1.0)).union(prior))
     regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=20, tol=1e-4)
-    return regression.fit(examples.union(prior))
+    model = regression.fit(training.withColumn("features", array_to_vector("features")))
+    weights = dict(zip(FEATURES, model.coefficients.toArray()), intercept=model.intercept)
+    return one_row.select(*(F.lit(weight).alias(name) for name, weight in weights.items()))
 
 
-def score(model: LogisticRegressionModel, clients: DataFrame) -> DataFrame:
-    """Replace the ``features`` of ``habits`` by the ``risk`` of lapsing."""
-    kept = [name for name in clients.columns if name != "features"]
-    return model.transform(clients).select(*kept, vector_to_array("probability")[1].alias("risk"))
+def score(model: DataFrame, clients: DataFrame) -> DataFrame:
+    """Replace the features of ``habits`` by the ``risk`` of lapsing."""
+    weights = model.first()
+    log_odds = sum((F.col(name) * weights[name] for name in FEATURES), F.lit(weights.intercept))
+    return clients.withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop(*FEATURES)
 
 
 def ranking_quality(scored: DataFrame) -> float:

@@ -115,21 +115,30 @@ def _warehouse_options(
 def _store_policies(lots: DataFrame, fill_rate: float) -> DataFrame:
     """The lowest reorder point at which a store, losing what it cannot serve, meets the target."""
     mean, lead, spread = F.col("mean_units"), F.col("lead_days"), F.col("spread")
+    undershoot, undershoot_variance = _undershoot(mean, F.col("sd_units"))
+    at_risk = mean * lead + undershoot
     # The wait for the warehouse is taken to vary as much as it is long.
-    variance = F.pow("sd_units", 2) * lead + F.pow(mean * F.col("wait_days"), 2)
+    wait_variance = F.pow(mean * F.col("wait_days"), 2)
+    variance = F.pow("sd_units", 2) * lead + wait_variance + undershoot_variance
     allowed = F.col("lot") * (1 - fill_rate) / fill_rate
-    lot, safety = F.col("order_quantity"), F.col("rop") - mean * lead
+    lot, safety = F.col("order_quantity"), F.col("rop") - at_risk
     short = _shortage(safety, spread)
     return (
         lots.withColumn("lead_days", F.col("transit_days") + F.col("wait_days"))
         .withColumn("spread", _spread(variance))
-        .withColumn("rop", _whole_units(mean * lead + _safety_for(allowed, spread)))
+        .withColumn("rop", _whole_units(at_risk + _safety_for(allowed, spread)))
         # An item has one open order at most, so a delivery must lift it back to its reorder point.
         .withColumn("order_quantity", F.greatest("lot", F.col("rop").cast("bigint")))
         .withColumns({"fill_rate": lot / (lot + short), "mean_stock": lot / 2 + safety + short})
     )
 
 
+def _undershoot(mean: Column, deviation: Column) -> tuple[Column, Column]:
+    """Mean and variance of how far a day's demand, taken as gamma, carries stock past a level."""
+    dispersion = F.pow(deviation, 2) / mean
+    return (mean + dispersion) / 2, (mean + dispersion) * (mean + 5 * dispersion) / 12
+
+
 def _spread(variance: Column) -> Column:
     return F.greatest(F.sqrt(variance), F.lit(_MIN_SPREAD))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockloop.functions.hashing import catalogue_position, draw
 from stockloop.operators.ordered import numbered
-from stockloop.schemas import ITEM_KEY, PRODUCT_ATTRIBUTES, STOCK_POLICY
+from stockloop.schemas import CENTS, ITEM_KEY, PRODUCT_ATTRIBUTES, STOCK_POLICY
 
 ASSORTMENT_SIZE = 10
 WAREHOUSE_SCALE = 100
@@ -83,7 +83,7 @@ def opening_store_stock(
     eligible = products.join(_usable(bands), "category", "left_semi")
     items = store_assortment(stores, eligible, size, at_random, seed)
     stocked = stock_policy(category_quantities(items, bands, ITEM_KEY, seed))
-    return stocked.select(*ITEM_KEY, *PRODUCT_ATTRIBUTES, *STOCK_POLICY)
+    return _as_stock_rows(stocked, *ITEM_KEY)
 
 
 def opening_warehouse_stock(
@@ -91,7 +91,12 @@ def opening_warehouse_stock(
 ) -> DataFrame:
     """Rows of ``warehouse_stock`` for every product that has a band."""
     stocked = stock_policy(category_quantities(products, bands, seed=seed), scale)
-    return stocked.select("upc", *PRODUCT_ATTRIBUTES, *STOCK_POLICY)
+    return _as_stock_rows(stocked, "upc")
+
+
+def _as_stock_rows(items: DataFrame, *key: str) -> DataFrame:
+    in_cents = items.withColumn("price", F.col("price").try_cast(CENTS))
+    return in_cents.select(*key, *PRODUCT_ATTRIBUTES, *STOCK_POLICY)
 
 
 def _usable(bands: DataFrame) -> DataFrame:

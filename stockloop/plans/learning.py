@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.functions.times import wall_clock
 from stockloop.models import delivery_time, demand_forecast, lapse_risk, recommendations, segments
 from stockloop.models.holdout import Period
-from stockloop.operators import sketches
 from stockloop.operators.demand import daily_units
 from stockloop.operators.orders import order_waits
 from stockloop.session import checkpoint
@@ -77,17 +74,14 @@ def score_lapse_risk(
 ) -> DataFrame:
     """Rate the customers of the earlier days, beside whether they missed the log's last days.
 
-    Commits ``lapse_model``, which holds the saved model's ``location`` and its ``auc``.
+    Commits ``lapse_model`` and ``lapse_quality``, which holds the ``auc`` on the held-out days.
     """
     known, test = Period.whole(log).split(held_out)
-    location = folder.path(f"models/lapse-{uuid.uuid4().hex}")
-    lapse_risk.fit(known, shoppers).save(location)
+    folder.commit({"lapse_model": lapse_risk.fit(known, shoppers)})
     clients = lapse_risk.with_outcome(lapse_risk.habits(known, shoppers), test)
-    scored = checkpoint(lapse_risk.score(LogisticRegressionModel.load(location), clients))
-    record = folder.spark.range(1, numPartitions=1).select(
-        F.lit(location).alias("location"), F.lit(lapse_risk.ranking_quality(scored)).alias("auc")
-    )
-    folder.commit({"lapse_model": record})
+    scored = checkpoint(lapse_risk.score(folder.latest("lapse_model"), clients))
+    auc = F.lit(lapse_risk.ranking_quality(scored)).alias("auc")
+    folder.commit({"lapse_quality": scored.agg(F.count("*").alias("clients"), auc)})
     return scored
 
 
@@ -123,13 +117,3 @@ def recommend_products(
     )
     folder.commit({"recommendation_hits": hits})
     return ours
-
-
-def count_shoppers(folder: JobFolder, log: DataFrame) -> DataFrame:
-    """Merge ``log`` into the daily ``shopper_sketches``, and estimate customers from those alone."""
-    daily, stored = sketches.shopper_sketches(log), folder.latest("shopper_sketches")
-    if stored is not None:
-        merged = F.hll_union_agg("sketch").alias("sketch")
-        daily = stored.unionByName(daily).groupBy("city", "business_day").agg(merged)
-    folder.commit({"shopper_sketches": daily})
-    return sketches.distinct_shoppers(folder.latest("shopper_sketches"))

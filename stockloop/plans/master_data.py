@@ -94,7 +94,7 @@ def build_store_inventories(
     added = opening_stock.opening_store_stock(empty, products, bands, size, at_random, seed)
     folder.commit(
         {
-            "store_stock": stock.unionByName(added.to(stock.schema)),
+            "store_stock": stock.unionByName(added),
             "new_items": added,
             "products_without_band": opening_stock.products_without_band(products, bands),
         }

@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import total
 from stockloop.functions.times import day_of
+from stockloop.operators import sketches
 from stockloop.operators.calendar import dated
-from stockloop.operators.messages import as_log_entries, malformed, valid_messages
+from stockloop.operators.messages import as_log_entries, decode_messages, malformed, valid_messages
 from stockloop.operators.transactions import merge_transactions
 from stockloop.plans.incremental import OpenRuns, merge_days
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder, Partitioned
 
 
+def decode_feed(folder: JobFolder, feed: DataFrame) -> DataFrame:
+    """Decode every message of ``feed``, and write the malformed ones to ``rejects``."""
+    rejected_payload = F.when(~F.col("well_formed"), F.col("payload"))
+    decoded = checkpoint(decode_messages(feed).withColumn("payload", rejected_payload))
+    folder.commit({"rejects": malformed(decoded)})
+    return decoded.drop("payload")
+
+
 def merge_transaction_log(folder: JobFolder, log: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge waiting valid sales into ``transaction_log``, storing each transaction once.
 
@@ -66,3 +75,13 @@ def restate_late_sales(folder: JobFolder, log: DataFrame, through: date | None =
         }
     )
     return folder.latest_partitions("store_totals")
+
+
+def count_shoppers(folder: JobFolder, log: DataFrame) -> DataFrame:
+    """Merge ``log`` into the daily ``shopper_sketches``, and estimate customers from those alone."""
+    daily, stored = sketches.shopper_sketches(log), folder.latest("shopper_sketches")
+    if stored is not None:
+        merged = F.hll_union_agg("sketch").alias("sketch")
+        daily = stored.unionByName(daily).groupBy("city", "business_day").agg(merged)
+    folder.commit({"shopper_sketches": daily})
+    return sketches.distinct_shoppers(folder.latest("shopper_sketches"))

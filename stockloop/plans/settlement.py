@@ -21,14 +21,6 @@ from stockloop.sources.job_folder import JobFolder
 KEPT_FROM_FEED = ("txn_id", "topic", "payload", "received_at")
 
 
-def decode_feed(folder: JobFolder, feed: DataFrame) -> DataFrame:
-    """Decode every message of ``feed``, and write the malformed ones to ``rejects``."""
-    rejected_payload = F.when(~F.col("well_formed"), F.col("payload"))
-    decoded = checkpoint(messages.decode_messages(feed).withColumn("payload", rejected_payload))
-    folder.commit({"rejects": messages.malformed(decoded)})
-    return decoded.drop("payload")
-
-
 def settle_baskets(
     folder: JobFolder, feed: DataFrame, deliveries: DataFrame, stock: DataFrame
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloop.operators import affinity, shoppers
-from stockloop.plans import learning
+from stockloop.plans import sales_log
 from stockloop.queries.common import shown
 from stockloop.sources.job_folder import JobFolder
 from stockloop.sources.tables import read_table, read_tables
@@ -87,4 +87,4 @@ def store_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated customers per city and week, and their totals, from stored daily summaries."""
     folder = JobFolder.scratch(spark, "approx_distinct_shoppers")
-    return learning.count_shoppers(folder, read_table(spark, data_dir, "transaction_log"))
+    return sales_log.count_shoppers(folder, read_table(spark, data_dir, "transaction_log"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloop.functions.times import format_iso
 from stockloop.operators import audits, messages, transactions
-from stockloop.plans import dispatch, sales_log, settlement
+from stockloop.plans import dispatch, sales_log
 from stockloop.queries.common import LINES_CTE, MESSAGES_CTE, line_count, shown
 from stockloop.schemas import TOTAL
 from stockloop.sources.job_folder import JobFolder
@@ -32,7 +32,7 @@ FROM messages
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as a typed transaction, or marked as malformed."""
     folder = JobFolder.scratch(spark, "decode_messages")
-    decoded = settlement.decode_feed(folder, read_table(spark, data_dir, "broker_messages"))
+    decoded = sales_log.decode_feed(folder, read_table(spark, data_dir, "broker_messages"))
     route = ("seq", "feed", "city", "retail_id", "well_formed")
     sale = ("txn_id", "ts", "business_day", "client_id", line_count(), "total_cost")
     return shown(decoded, *route, *sale)

@@ -21,6 +21,11 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*(columns or "*")).collect()), key=_sort_key)
 
 
+def pick(records: Iterable[Mapping], *names: str) -> list[dict]:
+    """Only the named fields of each record."""
+    return [{name: record[name] for name in names} for record in records]
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The rows of a DuckDB ``statement`` over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -10,4 +10,6 @@ next reorder points. Each package builds on those listed before it:
 - ``plans``: batch jobs that commit their results.
 - ``streaming``: Structured Streaming jobs.
 - ``queries``: ready-made reports over a folder of tables.
+
+``cli`` runs any job or report from the command line.
 """

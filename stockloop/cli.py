@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloop import queries
-from stockloop.functions.topics import TILL_TOPICS, VALID_TOPICS
+from stockloop.functions.topics import TILL_TOPICS_ONLY, VALID_TOPICS
 from stockloop.inputs import Inputs
 from stockloop.operators import opening_stock, orders
 from stockloop.plans import (
@@ -99,6 +99,7 @@ JOBS = {
     ),
     "dispatch-orders": Job(dispatch.dispatch_orders, ["order_messages", "warehouse_stock"]),
     "publish-transactions": Job(dispatch.publish_transactions, ["transaction_log"]),
+    "decode-feed": Job(sales_log.decode_feed, ["broker_messages"]),
     "merge-transaction-log": Job(
         sales_log.merge_transaction_log, ["transaction_log", "broker_messages"]
     ),
@@ -133,7 +134,9 @@ JOBS = {
     "dedupe-sales": Job(feeds.dedupe_sales, ["till_feed"], ["every"]),
     "preview-stream": Job(feeds.preview_stream, ["till_feed"], ["console", "every"]),
     "relay-outbox": Job(feeds.relay_outbox, [], ["outbox", "to", "every"]),
-    "pending-orders": Job(warehouse.pending_orders, ["live_requests", "warehouse_stock"], ["every"]),
+    "pending-orders": Job(
+        warehouse.pending_orders, ["live_requests", "warehouse_stock"], ["every"]
+    ),
     "warehouse-alerts": Job(
         warehouse.warehouse_alerts, ["live_requests", "warehouse_stock"], ["every"]
     ),
@@ -149,7 +152,7 @@ JOBS = {
 }
 
 # The topics that each kind of feed subscribes to unless told otherwise.
-FEEDS = {"till_feed": TILL_TOPICS, "valid_feed": VALID_TOPICS, "whole_feed": "(?s).*"}
+FEEDS = {"till_feed": TILL_TOPICS_ONLY, "valid_feed": VALID_TOPICS, "whole_feed": "(?s).*"}
 
 
 def reports() -> dict[str, Report]:

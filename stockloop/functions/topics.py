@@ -15,6 +15,8 @@ TILL_TOPICS = r"[^.]+\.[^.]+"
 VALID_TOPICS = TILL_TOPICS + r"\.validtxns"
 REQUEST_TOPICS = r"[^.]+\.requestorder"
 DELIVERY_TOPICS = r"[^.]+\.receiveorder"
+# Order topics have two names too, so a broker that carries both needs this narrower pattern.
+TILL_TOPICS_ONLY = f"(?!(?:{REQUEST_TOPICS}|{DELIVERY_TOPICS})$){TILL_TOPICS}"
 
 
 def topic_matches(pattern: str) -> Column:

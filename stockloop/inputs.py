@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloop.functions.topics import DELIVERY_TOPICS, REQUEST_TOPICS
 from stockloop.operators.messages import decode_orders
 from stockloop.schemas import TABLES
-from stockloop.sources.broker import KAFKA_SCHEME, Subscription, read_messages
+from stockloop.sources.broker import Subscription, read_messages
 from stockloop.sources.job_folder import JobFolder
 from stockloop.sources.tables import stream_parquet, table_path
 from stockloop.sources.web_files import read_captures, read_pages
@@ -37,7 +37,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """A table from Parquet, from another job's folder, or from a folder of saved web files."""
         location = self.location(name)
-        if name in _SAVED_FILES and not location.rstrip("/").endswith(".parquet"):
+        if name in _SAVED_FILES and not _is_table(location):
             return _SAVED_FILES[name](self.spark, location)
         committed = JobFolder(self.spark, location).latest(name)
         if committed is not None:
@@ -53,9 +53,13 @@ class Inputs:
         return read_messages(self.spark, self.location("broker_messages"), subscription)
 
     def order_stream(self) -> DataFrame:
-        """``order_messages`` as a stream, from a table or from a broker's order topics."""
+        """``order_messages`` as a stream, from a ``.parquet`` table or a feed's order topics."""
         location = self.location("order_messages")
-        if not location.startswith(KAFKA_SCHEME):
+        if _is_table(location):
             return self.stream("order_messages")
         topics = Subscription(pattern=f"{REQUEST_TOPICS}|{DELIVERY_TOPICS}")
         return decode_orders(read_messages(self.spark, location, topics))
+
+
+def _is_table(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")

@@ -65,7 +65,7 @@ def fit(training: Period, products: DataFrame) -> DataFrame:
 
 
 def forecast(model: DataFrame, days: Sequence[date]) -> DataFrame:
-    """``baseline_units`` and ``forecast_units`` for each product of ``model`` on each of ``days``."""
+    """``baseline_units`` and ``forecast_units`` for each product on each of ``days``."""
     calendar = F.explode(F.lit(list(days)).cast("array<date>"))
     return model.withColumn("business_day", calendar).select(
         "upc",

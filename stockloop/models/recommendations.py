@@ -1,74 +1,98 @@
 """New products for each customer, from what sells where that customer shops.
 
-People can only buy what their stores list. A product's score at a *venue* is the share of the
-venue's customers who buy it, times the share of this customer's purchases made there; its best
-venue counts. The whole chain is one more, lightly weighted, venue, so everyone gets a full list.
+People can only buy what their stores list. A product's score at a store is the share of the store's
+customers who buy it, times the share of this customer's purchases made there; its best store
+counts. The whole chain acts as one more, lightly weighted, store, so everyone gets a full list.
+
+Every array here is a set of products, so none outgrows the catalogue however much is sold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.operators.joins import lookup
-from stockloop.operators.ordered import numbered, top_k
+from stockloop.operators.ordered import top_k
 from stockloop.operators.transactions import bought_lines
-from stockloop.session import checkpoint
 
 RECOMMENDATIONS = 5
-CHAIN = "chain"
 CHAIN_WEIGHT = 0.01
 
 
-def purchases(log: DataFrame) -> DataFrame:
-    """How many ``lines`` each known customer bought of each product at each store's ``venue``."""
-    venue = F.concat(F.lit("store:"), "retail_id").alias("venue")
-    lines = bought_lines(log.where(F.col("client_id").isNotNull()))
-    return lines.groupBy("client_id", venue, "upc").agg(F.count("*").alias("lines"))
+def purchases(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per known customer and ``by`` columns, the products ``bought`` and on how many ``lines``."""
+    return (
+        bought_lines(log.where(F.col("client_id").isNotNull()))
+        .groupBy("client_id", *by)
+        .agg(F.collect_set("upc").alias("bought"), F.count("*").alias("lines"))
+    )
 
 
-def fit(bought: DataFrame) -> DataFrame:
-    """Each venue's products by ``rank``, with their ``reach`` among the venue's customers."""
-    everywhere = bought.withColumn("venue", F.explode(F.array("venue", F.lit(CHAIN))))
-    customers = F.count_distinct("client_id")
-    reach = (
-        everywhere.groupBy("venue", "upc")
-        .agg(customers.alias("buyers"))
-        .transform(lookup, everywhere.groupBy("venue").agg(customers.alias("all")), ["venue"])
-        .select("venue", "upc", (F.col("buyers") / F.col("all")).alias("reach"))
+def over_all_stores(per_store: DataFrame) -> DataFrame:
+    """``purchases`` by store, combined into one row per customer."""
+    return (
+        per_store.select("client_id", "lines", F.posexplode("bought").alias("position", "upc"))
+        .groupBy("client_id")
+        .agg(
+            F.collect_set("upc").alias("bought"),
+            F.sum(F.when(F.col("position") == 0, F.col("lines"))).alias("lines"),
+        )
     )
-    return numbered(checkpoint(reach), "rank", [F.desc("reach"), "upc"], by=["venue"])
 
 
-def recommend(model: DataFrame, bought: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """The ``count`` best products that each customer has not bought, by ``place`` and ``score``.
-
-    They must lie among a venue's first ``count`` plus as many as the customer already has, so only
-    those ranks are fetched, and customers are never matched with the whole catalogue.
-    """
-    clients = bought.groupBy("client_id").agg(
-        F.count_distinct("upc").alias("owned"), F.sum("lines").alias("all_lines")
+def fit(per_store: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each store's ``ranking`` of products by ``reach``; the row without a store is the chain's."""
+    customers = per_store.unionByName(clients, allowMissingColumns=True)
+    # A customer has exactly one first product, so counting those counts the customers.
+    products = (
+        customers.select("retail_id", F.posexplode("bought").alias("position", "upc"))
+        .groupBy("retail_id", "upc")
+        .agg(F.count("*").alias("buyers"), F.count_if(F.col("position") == 0).alias("firsts"))
+    )
+    stores = products.groupBy("retail_id").agg(
+        F.sum("firsts").alias("customers"),
+        F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "upc", "buyers"))).alias("ranked"),
+    )
+    ranking = F.transform(
+        "ranked",
+        lambda entry: F.struct(
+            entry["upc"].alias("upc"), (entry["buyers"] / F.col("customers")).alias("reach")
+        ),
     )
-    in_stores = lookup(
-        bought.groupBy("client_id", "venue").agg(F.sum("lines").alias("lines")),
-        clients,
-        ["client_id"],
-    ).select("client_id", "owned", "venue", (F.col("lines") / F.col("all_lines")).alias("weight"))
-    in_chain = clients.select("client_id", "owned", F.lit(CHAIN), F.lit(CHAIN_WEIGHT))
-    listed = model.groupBy("venue").agg(F.count("*").alias("listed"))
-    ranks = F.sequence(F.lit(1), F.least(F.col("owned") + count, "listed"))
-    candidates = (
-        lookup(checkpoint(in_stores.union(in_chain)), listed, ["venue"])
-        .withColumn("rank", F.explode(ranks))
-        .join(model, ["venue", "rank"])
-        .join(bought, ["client_id", "upc"], "left_anti")
+    return stores.select("retail_id", ranking.alias("ranking"))
+
+
+def most_popular(model: DataFrame, clients: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """For each customer, the chain's ``count`` most widely bought products that they lack."""
+    chain = model.where(F.col("retail_id").isNull()).select("ranking").scalar()
+    return _best_new(clients.withColumn("ranking", chain), F.lit(CHAIN_WEIGHT), count)
+
+
+def recommend(
+    model: DataFrame, per_store: DataFrame, clients: DataFrame, count: int = RECOMMENDATIONS
+) -> DataFrame:
+    """The ``count`` best products that each customer has not bought, by ``place`` and ``score``."""
+    visits = per_store.select("client_id", "retail_id", F.col("lines").alias("lines_there"))
+    local = lookup(visits, clients, ["client_id"]).join(model, "retail_id")
+    scores = (
+        _best_new(local, F.col("lines_there") / F.col("lines"), count)
+        .unionByName(most_popular(model, clients, count))
         .groupBy("client_id", "upc")
-        .agg(F.max(F.col("weight") * F.col("reach")).alias("score"))
+        .agg(F.max("score").alias("score"))
     )
-    best = top_k(candidates, count, [F.desc("score"), "upc"], by=["client_id"])
+    best = top_k(scores, count, [F.desc("score"), "upc"], by=["client_id"])
     return best.select("client_id", "place", "upc", "score")
 
 
-def most_popular(model: DataFrame) -> DataFrame:
-    """The part of ``model`` that offers everyone the chain's most widely bought products."""
-    return model.where(F.col("venue") == CHAIN)
+def _best_new(rows: DataFrame, weight: Column, count: int) -> DataFrame:
+    """The first ``count`` new products lie within as many ranks more as were ``bought``."""
+    head = rows.withColumn("head", F.slice("ranking", 1, F.size("bought") + count))
+    new = F.slice(F.array_except("head.upc", "bought"), 1, count)
+    entries = F.transform(
+        new, lambda upc: F.element_at("head", F.array_position("head.upc", upc).cast("int"))
+    )
+    offers = head.select("client_id", weight.alias("weight"), F.inline(entries))
+    return offers.select("client_id", "upc", (F.col("weight") * F.col("reach")).alias("score"))

@@ -17,12 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloop.operators.joins import lookup
 from stockloop.operators.ordered import first_per_key
 from stockloop.operators.orders import order_waits
 from stockloop.operators.stock_health import item_demand
 from stockloop.schemas import ITEM_KEY
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 
 FILL_RATE = 0.98
 # Days of demand that one store order covers, and one order of the warehouse.
@@ -61,16 +60,16 @@ def two_level_stock_policy(
     lots = items.withColumn("cover", F.explode(F.lit(list(cover_days)))).withColumn(
         "lot", F.ceil(F.col("mean_units") * F.col("cover"))
     )
-    options = checkpoint(_warehouse_options(lots, warehouse, safety_factors))
+    options = sized(_warehouse_options(lots, warehouse, safety_factors))
 
     def store_policies(chosen: DataFrame) -> DataFrame:
         waits = chosen.select("upc", "cover", "safety_factor", "wait_days")
-        return _store_policies(lookup(lots, waits, ["upc", "cover"]), fill_rate)
+        return _store_policies(lots.join(waits, ["upc", "cover"]), fill_rate)
 
     option = ["upc", "cover", "safety_factor"]
     in_stores = store_policies(options).groupBy(*option).agg(F.sum("mean_stock").alias("in_stores"))
     held = F.round(F.col("in_stores") + F.col("mean_stock"), 6)
-    best = checkpoint(first_per_key(options.join(in_stores, option), ["upc"], [held, *option[1:]]))
+    best = sized(first_per_key(options.join(in_stores, option), ["upc"], [held, *option[1:]]))
     stores = store_policies(best).select(F.lit("store").alias("site"), *ITEM_KEY, *_POLICY)
     central = best.select(F.lit("warehouse").alias("site"), "upc", *_POLICY)
     return stores.unionByName(central, allowMissingColumns=True)

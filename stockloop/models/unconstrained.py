@@ -3,7 +3,9 @@
 The log holds no stock levels, but a restock request shows that fewer units than the reorder point
 were left. If the sales before the next delivery use those up, the shelf is taken to be empty from
 the last of them until the delivery. The item's units per basket, over the store's baskets outside
-such gaps, are then applied to the baskets inside them. Time is counted in whole hours.
+such gaps, are then applied to the baskets inside them.
+
+Everything is first summed per hour, so no window holds more rows than the calendar has hours.
 """
 
 from __future__ import annotations
@@ -18,16 +20,17 @@ from stockloop.operators.transactions import bought_lines
 from stockloop.schemas import ITEM_KEY
 from stockloop.session import checkpoint
 
+_NEVER = 2**31 - 1
+
 
 def unconstrained_demand(stock: DataFrame, log: DataFrame, messages: DataFrame) -> DataFrame:
     """Per store item: units sold, stock-outs, the share of baskets they hit, and full demand."""
-    sales = checkpoint(
-        bought_lines(dated(log)).groupBy(*ITEM_KEY, _hour()).agg(F.sum("quantity").alias("units"))
-    )
+    points = stock.select(*ITEM_KEY, "rop")
+    cycles = checkpoint(delivery_cycles(log, messages).join(points, ITEM_KEY))
     traffic = dated(log).groupBy("retail_id", _hour()).agg(F.count("*").alias("baskets"))
-    missed = _baskets_missed(empty_shelves(stock, sales, messages), traffic)
-    sold = sales.groupBy(*ITEM_KEY).agg(F.sum("units").alias("sold_units"))
-    baskets = traffic.groupBy("retail_id").agg(F.sum("baskets").alias("baskets"))
+    missed = _baskets_missed(cycles.where(F.col("sold_waiting") >= F.ceil("rop") - 1), traffic)
+    sold = cycles.groupBy(*ITEM_KEY).agg(F.sum("units").alias("sold_units"))
+    baskets = dated(log).groupBy("retail_id").agg(F.count("*").alias("baskets"))
 
     share = zero_if_null(F.col("missed") / F.col("baskets"))
     demand = F.col("sold_units") / (1 - share)
@@ -47,63 +50,61 @@ def unconstrained_demand(stock: DataFrame, log: DataFrame, messages: DataFrame)
     )
 
 
-def empty_shelves(stock: DataFrame, sales: DataFrame, messages: DataFrame) -> DataFrame:
-    """The gaps, each from the hour of an item's ``last_sale`` to that when it was ``refilled``.
+def delivery_cycles(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per item and stretch between two deliveries, the ``units`` sold and when it was ``refilled``.
 
-    Within one hour a delivery counts before the sales and a request after them. ``refilled`` is
-    null if no delivery followed.
+    ``sold_waiting`` counts the units sold after a request, up to the hour of the ``last_sale``.
+    Within one hour a delivery counts before the sales and a request after them.
     """
-    signals = messages.groupBy(*ITEM_KEY, _hour()).agg(
-        F.bool_or(F.col("kind") == "request").alias("asked"),
-        F.bool_or((F.col("kind") == "delivery") & (F.col("quantity") > 0)).alias("delivered"),
+    sales = bought_lines(dated(log)).select(*ITEM_KEY, _hour(), F.col("quantity").alias("units"))
+    signals = messages.select(
+        *ITEM_KEY,
+        _hour(),
+        (F.col("kind") == "request").alias("asked"),
+        ((F.col("kind") == "delivery") & (F.col("quantity") > 0)).alias("delivered"),
     )
-    by_hour = Window.partitionBy(*ITEM_KEY).orderBy("hour")
-    earlier_in_cycle = (
-        Window.partitionBy(*ITEM_KEY, "cycle")
-        .orderBy("hour")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        sales.unionByName(signals, allowMissingColumns=True)
+        .groupBy(*ITEM_KEY, "hour")
+        .agg(
+            F.sum("units").alias("units"),
+            F.when(F.bool_or("asked"), F.col("hour")).alias("asked"),
+            F.when(F.bool_or("delivered"), F.col("hour")).alias("delivered"),
+        )
     )
-    cycles = (
-        sales.join(signals, [*ITEM_KEY, "hour"], "full")
-        .withColumn("cycle", F.count_if("delivered").over(by_hour))
-        .withColumn("waiting", F.bool_or("asked").over(earlier_in_cycle))
-        .groupBy(*ITEM_KEY, "cycle")
+    by_hour, start = Window.partitionBy(*ITEM_KEY).orderBy("hour"), Window.unboundedPreceding
+    began = F.coalesce(F.max("delivered").over(by_hour.rowsBetween(start, 0)), F.lit(-_NEVER))
+    waiting = F.max("asked").over(by_hour.rowsBetween(start, -1)) >= began
+    next_began = F.lead("began", 1, _NEVER).over(Window.partitionBy(*ITEM_KEY).orderBy("began"))
+    return (
+        hours.withColumns({"began": began, "waiting": waiting})
+        .groupBy(*ITEM_KEY, "began")
         .agg(
-            F.min("hour").alias("began"),
+            F.sum("units").alias("units"),
             F.sum(F.when(F.col("waiting"), F.col("units"))).alias("sold_waiting"),
             F.max(F.when(F.col("units") > 0, F.col("hour"))).alias("last_sale"),
         )
-        .withColumn("refilled", F.lead("began").over(Window.partitionBy(*ITEM_KEY).orderBy("cycle")))
+        .withColumn("refilled", next_began)
     )
-    used_up = F.col("sold_waiting") >= F.ceil("rop") - 1
-    return cycles.join(stock, ITEM_KEY).where(used_up).select(*ITEM_KEY, "last_sale", "refilled")
 
 
 def _baskets_missed(gaps: DataFrame, traffic: DataFrame) -> DataFrame:
     """Per item, its ``stockouts`` and the store's baskets strictly inside them, as ``missed``."""
-    gaps = checkpoint(gaps.fillna(2**31 - 1, "refilled"))
-    refills = gaps.select("retail_id", F.col("refilled").alias("hour"))
-    so_far = F.sum("baskets").over(Window.partitionBy("retail_id").orderBy("hour"))
+    bounds = F.posexplode(F.array("last_sale", "refilled")).alias("is_end", "hour")
+    edges = gaps.select(*ITEM_KEY, bounds)
+    by_hour = Window.partitionBy("retail_id").orderBy("hour")
     clock = (
-        traffic.unionByName(refills, allowMissingColumns=True)
+        traffic.unionByName(edges.select("retail_id", "hour"), allowMissingColumns=True)
         .groupBy("retail_id", "hour")
         .agg(total("baskets").alias("baskets"))
-        .withColumn("through", so_far)
-    )
-    at_start = clock.select("retail_id", F.col("hour").alias("last_sale"), "through")
-    at_end = clock.select(
-        "retail_id",
-        F.col("hour").alias("refilled"),
-        (F.col("through") - F.col("baskets")).alias("before"),
+        .withColumn("so_far", F.sum("baskets").over(by_hour))
     )
+    so_far = F.col("so_far")
+    signed = F.when(F.col("is_end") == 1, so_far - F.col("baskets")).otherwise(-so_far)
     return (
-        gaps.join(at_start, ["retail_id", "last_sale"])
-        .join(at_end, ["retail_id", "refilled"])
+        edges.join(clock, ["retail_id", "hour"])
         .groupBy(*ITEM_KEY)
-        .agg(
-            F.count("*").alias("stockouts"),
-            F.sum(F.col("before") - F.col("through")).alias("missed"),
-        )
+        .agg(F.sum("is_end").alias("stockouts"), F.sum(signed).alias("missed"))
     )
 
 

@@ -1,11 +1,9 @@
-"""Products that share baskets, and stores that share customers.
-
-A basket is the set of products bought under one ``txn_id``, however often it was sent.
-"""
+"""Products that share baskets, and stores that share customers."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
@@ -14,28 +12,71 @@ from pyspark.sql import functions as F
 
 from stockloop.operators.components import component_roots
 from stockloop.operators.joins import lookup
-from stockloop.operators.overlap import NARROW, shared_groups
+from stockloop.operators.overlap import NARROW, shared_groups, split_groups
 from stockloop.operators.transactions import bought_lines
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 
 MIN_BASKETS = 5
 MIN_SUPPORT = Fraction(1, 2000)
 
 
+@dataclass(frozen=True)
+class _Baskets:
+    """The set of products bought under each ``txn_id``, however often it was sent.
+
+    ``contents`` holds sorted arrays of integer codes, which count several times faster than text.
+    ``products`` gives each code, the ``member``, its ``upc`` and its number of ``baskets``.
+    """
+
+    contents: DataFrame
+    products: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, log: DataFrame, min_baskets: int) -> _Baskets:
+        """Products on too few lines are left out, but their baskets still count."""
+        lines = bought_lines(log)
+        common = lines.groupBy("upc").count().where(F.col("count") >= min_baskets)
+        codes = sized(common.select("upc", F.monotonically_increasing_id().alias("member")))
+        contents = checkpoint(
+            lines.join(codes, "upc", "left")
+            .groupBy("txn_id")
+            .agg(F.sort_array(F.collect_set("member")).alias("members"))
+            .select("members")
+        )
+        counts = contents.select(F.explode("members").alias("member")).groupBy("member").count()
+        products = counts.withColumnRenamed("count", "baskets").join(codes, "member")
+        return cls(contents, checkpoint(products), contents.count())
+
+    def pairs(self, needed: int, narrow: int) -> DataFrame:
+        """The ``shared_groups`` of the products that are together in ``needed`` baskets."""
+        baskets = self.contents.withColumn("width", F.size("members"))
+        wide = (
+            baskets.where(F.col("width") > narrow)
+            .withColumn("group", F.monotonically_increasing_id())
+            .select("group", F.explode("members").alias("member"), "width")
+        )
+        needs = self.products.where(F.col("baskets") >= needed).withColumn("needs", F.lit(needed))
+        return shared_groups(baskets.where(F.col("width") <= narrow), wide, needs)
+
+
 def product_pairs(
     log: DataFrame, min_baskets: int = MIN_BASKETS, narrow: int = NARROW
 ) -> DataFrame:
     """The pairs of products found together in ``min_baskets`` or more, with confidence and lift."""
-    contents = _basket_contents(log)
-    pairs = _frequent_pairs(contents, min_baskets, narrow)
-    together = F.col("shared").cast("double")
-    return pairs.withColumn("all", contents.agg(F.count_distinct("group")).scalar()).select(
-        F.col("a").alias("upc_a"),
-        F.col("b").alias("upc_b"),
+    baskets = _Baskets.of(log, min_baskets)
+    sides = [
+        F.struct(F.col(f"upc_{side}").alias("upc"), F.col(f"baskets_{side}").alias("baskets"))
+        for side in "ab"
+    ]
+    a, b, together = F.least(*sides), F.greatest(*sides), F.col("shared").cast("double")
+    return baskets.pairs(min_baskets, narrow).select(
+        a["upc"].alias("upc_a"),
+        b["upc"].alias("upc_b"),
         F.col("shared").alias("baskets"),
-        (together / F.col("groups_a")).alias("confidence_a"),
-        (together / F.col("groups_b")).alias("confidence_b"),
-        (together * F.col("all") / F.col("groups_a") / F.col("groups_b")).alias("lift"),
+        (together / a["baskets"]).alias("confidence_a"),
+        (together / b["baskets"]).alias("confidence_b"),
+        (together * baskets.count / a["baskets"] / b["baskets"]).alias("lift"),
     )
 
 
@@ -51,54 +92,47 @@ def frequent_itemsets(
     Sets grow one product at a time. A basket carries each frequent set it holds together with the
     ``rest`` of its products that could still extend it, so a long basket never lists its subsets.
     """
-    contents = _basket_contents(log)
-    basket_count = contents.select("group").distinct().count()
-    needed = max(min_baskets, math.ceil(basket_count * min_support))
-
-    level = checkpoint(
-        _frequent_pairs(contents, needed, narrow).select(
-            F.array("a").alias("prefix"), F.col("b").alias("last"), F.col("shared").alias("baskets")
-        )
-    )
-    levels = [level]
-    # The support limit bounds how many products are in frequent pairs, and so these arrays.
-    paired = level.select(F.explode(F.array_append("prefix", F.col("last"))).alias("member"))
-    holders = (
-        contents.join(paired.distinct(), "member", "left_semi")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("member")).alias("rest"))
-        .select(F.array().cast("array<string>").alias("prefix"), "rest", F.lit(1).alias("baskets"))
-    )
-    while len(levels) + 1 < max_size and not level.isEmpty():
-        holders = checkpoint(_keep_frequent(_grow(holders), level))
-        level = checkpoint(
+    baskets = _Baskets.of(log, min_baskets)
+    needed = max(min_baskets, math.ceil(baskets.count * min_support))
+    pairs = baskets.pairs(needed, narrow).select(F.array("a"), "b", "shared")
+    levels = [checkpoint(pairs.toDF("prefix", "last", "baskets"))]
+    holders = baskets.contents.select(F.array().cast("array<bigint>"), "members", F.lit(1))
+    holders = holders.toDF("prefix", "rest", "baskets")
+    while len(levels) + 1 < max_size and not levels[-1].isEmpty():
+        holders = checkpoint(_keep_frequent(_grow(holders), levels[-1]))
+        counts = (
             _grow(holders)
             .withColumn("last", F.explode("rest"))
             .groupBy("prefix", "last")
             .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= needed)
         )
-        levels.append(level)
-    return reduce(DataFrame.unionByName, levels).select(
-        F.concat_ws(",", "prefix", "last").alias("itemset"),
-        (F.size("prefix") + 1).alias("set_size"),
-        "baskets",
-        (F.col("baskets") / basket_count).alias("support"),
+        levels.append(checkpoint(counts.where(F.col("baskets") >= needed)))
+    return (
+        reduce(DataFrame.unionByName, levels)
+        .withColumn("member", F.explode(F.array_append("prefix", F.col("last"))))
+        .join(baskets.products.select("member", "upc"), "member")
+        .groupBy("prefix", "last", "baskets")
+        .agg(F.sort_array(F.collect_list("upc")).alias("upcs"))
+        .select(
+            F.array_join("upcs", ",").alias("itemset"),
+            F.size("upcs").alias("set_size"),
+            "baskets",
+            (F.col("baskets") / baskets.count).alias("support"),
+        )
     )
 
 
 def store_trade_areas(
     log: DataFrame, min_shared: int = 2, min_percent: int = 10, narrow: int = NARROW
 ) -> DataFrame:
-    """Group stores connected by links: ``min_shared`` customers, and ``min_percent`` of each's."""
-    seen = checkpoint(
-        log.select(F.col("client_id").alias("group"), F.col("retail_id").alias("member")).distinct()
-    )
-    needs = F.greatest(F.lit(min_shared), F.ceil(F.col("groups") * min_percent / 100))
-    stores = checkpoint(
-        seen.groupBy("member").agg(F.count("group").alias("groups")).withColumn("needs", needs)
-    )
-    links = checkpoint(shared_groups(seen.dropna(), stores, narrow).select("a", "b"))
+    """Group stores by chains of links.
+
+    Two stores are linked if they share ``min_shared`` customers and ``min_percent`` of each one's.
+    """
+    seen = checkpoint(log.select("client_id", "retail_id").distinct().toDF("group", "member"))
+    needs = F.greatest(F.lit(min_shared), F.ceil(F.count("group") * min_percent / 100))
+    stores = checkpoint(seen.groupBy("member").agg(needs.alias("needs")))
+    links = checkpoint(shared_groups(*split_groups(seen.dropna(), narrow), stores).select("a", "b"))
     degrees = (
         links.select(F.explode(F.array("a", "b")).alias("retail_id"))
         .groupBy("retail_id")
@@ -119,16 +153,6 @@ def store_trade_areas(
     )
 
 
-def _basket_contents(log: DataFrame) -> DataFrame:
-    lines = bought_lines(log).select(F.col("txn_id").alias("group"), F.col("upc").alias("member"))
-    return checkpoint(lines.distinct())
-
-
-def _frequent_pairs(contents: DataFrame, needed: int, narrow: int) -> DataFrame:
-    products = contents.groupBy("member").agg(F.count("*").alias("groups"))
-    return shared_groups(contents, checkpoint(products.withColumn("needs", F.lit(needed))), narrow)
-
-
 def _grow(holders: DataFrame) -> DataFrame:
     """Move each product of ``rest`` in turn to the ``prefix``, leaving those that come after it."""
     return holders.select("*", F.posexplode("rest").alias("before", "next")).select(
@@ -143,8 +167,9 @@ def _keep_frequent(holders: DataFrame, frequent: DataFrame) -> DataFrame:
     can_grow = F.size("rest") >= 2
     partners = frequent.groupBy("prefix").agg(F.collect_list("last").alias("partners"))
     return (
-        lookup(holders.where(can_grow), partners, ["prefix"])
-        .withColumn("rest", F.filter("rest", lambda upc: F.array_contains("partners", upc)))
+        holders.where(can_grow)
+        .join(sized(partners), "prefix")
+        .withColumn("rest", F.filter("rest", lambda code: F.array_contains("partners", code)))
         .where(can_grow)
         .groupBy("prefix", "rest")
         .agg(F.sum("baskets").alias("baskets"))

@@ -27,7 +27,7 @@ CRAWL_ORDER = ("file_path", "entry_no", "entity_no")
 
 
 def capture_responses(captures: DataFrame) -> DataFrame:
-    """One row per response with its ``entities``, or with the ``problem`` and the ``text`` at fault.
+    """One row per response with its ``entities``, or with its ``problem`` and the faulty ``text``.
 
     A file that cannot be parsed gives a single row without an ``entry_no``.
     """

@@ -46,7 +46,7 @@ def extract_cities(pages: DataFrame, site: Site = Site()) -> DataFrame:
 
 
 def cities_to_load(index: DataFrame, stores: DataFrame, only: Sequence[str] = ()) -> DataFrame:
-    """The indexed cities without stores yet, in lower case; ``only`` narrows them to those named."""
+    """The indexed cities without stores yet, in lower case; all of them, or ``only`` some."""
     city = F.lower("city").alias("city")
     if only:
         index = index.where(F.lower("city").isin([name.lower() for name in only]))

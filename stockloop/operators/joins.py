@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a ``summary`` that was just aggregated on ``key``.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a

@@ -61,17 +61,19 @@ def running_totals(
     group = list(by) or ["_table"]
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(_START, -1)
     carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
+    continues = F.count("*").over(earlier) > 0
     carried = (
         ranges.groupBy("_range", *group)
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select("_range", *group, carry.alias("_carry"), F.count("*").over(earlier).alias("_earlier"))
-        .where(F.col("_earlier") > 0)
+        .select("_range", *group, carry.alias("_carry"), continues.alias("_continues"))
+        .where("_continues")
     )
     in_range = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(_START, 0)
     return (
-        ranges.withColumns({name: F.sum(name).over(in_range) for name in amounts})
+        ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+        .withColumns({name: F.sum(name).over(in_range) for name in amounts})
         # Only the first group of a range can have begun earlier: at most one row per partition.
         .join(F.broadcast(carried), ["_range", *group], "left")
         .withColumns({name: F.col(name) + zero_if_null(F.col("_carry")[name]) for name in amounts})
-        .drop("_range", "_table", "_carry", "_earlier")
+        .drop("_range", "_table", "_carry", "_continues")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockloop.functions.times import day_of, hours_between, wall_clock
 from stockloop.operators.joins import lookup
 from stockloop.operators.ordered import first_per_key, numbered
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 
 ORDER_FIELDS = ("order_id", "retail_id", "upc", "quantity")
 PATIENCE = timedelta(hours=72)
@@ -33,7 +33,7 @@ def first_messages(messages: DataFrame) -> DataFrame:
 
 
 def pair_orders(messages: DataFrame) -> DataFrame:
-    """One row per order with its first ``request`` and ``delivery`` and its count of ``messages``."""
+    """Per order, its first ``request`` and ``delivery`` and its number of ``messages``."""
     message = F.struct("ts", "seq", "retail_id", "upc", "quantity")
     kinds = ("request", "delivery")
     firsts = (F.min(F.when(F.col("kind") == kind, message)).alias(kind) for kind in kinds)
@@ -59,7 +59,7 @@ def order_waits(messages: DataFrame) -> DataFrame:
 
 
 def order_reconciliation(messages: DataFrame) -> DataFrame:
-    """Each order's two sides and its status: open, unrequested, out_of_order, altered, fulfilled."""
+    """Each order's sides and status: open, unrequested, out_of_order, altered or fulfilled."""
     request, delivery = F.col("request"), F.col("delivery")
     status = (
         F.when(delivery.isNull(), "open")
@@ -109,7 +109,7 @@ def lead_time_performance(messages: DataFrame, warehouse: DataFrame) -> DataFram
         return F.min(F.when(F.col("rank") * 100 >= F.col("order_count") * percent, F.col("wait")))
 
     return (
-        ranked.join(summary, "upc")
+        ranked.join(sized(summary), "upc")
         .groupBy("upc", "lead_time", "order_count", "mean_hours")
         .agg(
             percentile(50).alias("median_hours"),

@@ -11,49 +11,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloop.operators.joins import lookup
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 
 NARROW = 512
 
 
-def shared_groups(memberships: DataFrame, needs: DataFrame, narrow: int = NARROW) -> DataFrame:
-    """The pairs ``a < b`` whose number of ``shared`` groups meets the need of both.
+def split_groups(memberships: DataFrame, narrow: int = NARROW) -> tuple[DataFrame, DataFrame]:
+    """Distinct rows of ``group`` and ``member`` as the two inputs of ``shared_groups``."""
+    widths = memberships.groupBy("group").agg(F.count("*").alias("width"))
+    widths = sized(widths.where(F.col("width") > narrow))
+    small = memberships.join(widths, "group", "left_anti").groupBy("group")
+    return (
+        small.agg(F.sort_array(F.collect_list("member")).alias("members")),
+        memberships.join(widths, "group"),
+    )
 
-    ``memberships`` has distinct rows of ``group`` and ``member``. ``needs`` gives each ``member``
-    its number of ``groups`` and how many it ``needs`` to share, at least 1. Both are read several
-    times. The result also has ``groups_a`` and ``groups_b``.
-    """
-    needs = needs.where(F.col("groups") >= F.col("needs"))
-    memberships = memberships.join(needs, "member", "left_semi")
-    widths = checkpoint(memberships.groupBy("group").count().where(F.col("count") > narrow))
-    if widths.isEmpty():
-        pairs = _count_narrow(memberships)
-    else:
-        pairs = _count_narrow(memberships.join(widths, "group", "left_anti"))
-        pairs = _add_wide(pairs, checkpoint(memberships.join(widths, "group")), needs, narrow)
-    for side in "ab":
-        member = needs.toDF(*(f"{name}_{side}" for name in needs.columns))
-        pairs = pairs.join(member, F.col(side) == F.col(f"member_{side}"))
-    enough = F.col("shared") >= F.greatest("needs_a", "needs_b")
-    return pairs.where(enough).select("a", "b", "shared", "groups_a", "groups_b")
 
+def shared_groups(narrow: DataFrame, wide: DataFrame, needs: DataFrame) -> DataFrame:
+    """The pairs ``a < b`` whose number of ``shared`` groups meets the need of both.
 
-def _count_narrow(memberships: DataFrame) -> DataFrame:
-    groups = memberships.groupBy("group").agg(F.sort_array(F.collect_list("member")).alias("all"))
-    return (
-        groups.select("all", F.posexplode("all").alias("before", "b"))
-        .select(F.explode(F.slice("all", 1, F.col("before"))).alias("a"), "b")
+    ``narrow`` has a sorted array of ``members`` per group. ``wide`` has the other groups as rows of
+    ``group``, ``member`` and the group's ``width``. ``needs`` says how many groups each ``member``
+    ``needs`` to share, at least 1; all its columns are returned for both sides, as in ``needs_a``.
+    """
+    pairs = (
+        narrow.select("members", F.posexplode("members").alias("before", "b"))
+        .select(F.explode(F.slice("members", 1, F.col("before"))).alias("a"), "b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
     )
+    if not wide.isEmpty():
+        pairs = _add_wide(pairs, checkpoint(wide.join(needs.select("member", "needs"), "member")))
+    for side in "ab":
+        member = needs.toDF(*(f"{name}_{side}" for name in needs.columns))
+        pairs = pairs.join(member, F.col(side) == F.col(f"member_{side}"))
+    return pairs.where(F.col("shared") >= F.greatest("needs_a", "needs_b"))
 
 
-def _add_wide(pairs: DataFrame, wide: DataFrame, needs: DataFrame, narrow: int) -> DataFrame:
-    def summed(*parts: DataFrame) -> DataFrame:
-        return parts[0].unionByName(parts[1]).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+def _add_wide(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    def summed(counts: DataFrame, more: DataFrame) -> DataFrame:
+        return counts.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
-    only_wide = _wide_candidates(wide, needs, narrow).withColumn("shared", F.lit(0))
-    candidates = checkpoint(summed(pairs, only_wide))
+    candidates = checkpoint(summed(pairs, _wide_candidates(wide).withColumn("shared", F.lit(0))))
     hits = (
         candidates.join(wide.select("group", F.col("member").alias("a")), "a")
         .join(wide.select("group", F.col("member").alias("b")), ["group", "b"], "left_semi")
@@ -62,25 +61,25 @@ def _add_wide(pairs: DataFrame, wide: DataFrame, needs: DataFrame, narrow: int)
     return summed(candidates, hits)
 
 
-def _wide_candidates(wide: DataFrame, needs: DataFrame, narrow: int) -> DataFrame:
+def _wide_candidates(wide: DataFrame) -> DataFrame:
     """Pairs that may qualify through wide groups alone, by prefix filtering.
 
     The narrowest of ``n`` shared groups is not among either member's ``n - 1`` widest, so those
-    are left out. Whatever remains of a group is matched in tiles of about ``narrow`` members.
+    are left out. What remains of a group is matched in tiles that are spread over the tasks, and
+    none of which has more pairs than the group has members.
     """
-    widest_first = Window.partitionBy("member").orderBy(F.desc("count"), "group")
+    widest_first = Window.partitionBy("member").orderBy(F.desc("width"), "group")
     prefixes = (
         wide.withColumn("rank", F.row_number().over(widest_first))
-        .join(needs, "member")
         .where(F.col("rank") >= F.col("needs"))
         .select("group", "member")
     )
-    tiles = prefixes.groupBy("group").agg(F.ceil(F.count("*") / narrow).alias("tiles"))
-    tiled = lookup(prefixes, tiles, ["group"]).select(
+    sides = prefixes.groupBy("group").agg(F.ceil(F.sqrt(F.count("*"))).alias("side"))
+    tiled = lookup(prefixes, sides, ["group"]).select(
         "group",
         "member",
-        F.pmod(F.xxhash64("member"), "tiles"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
+        F.pmod(F.xxhash64("member"), "side"),
+        F.explode(F.sequence(F.lit(0), F.col("side") - 1)),
     )
     rows, columns = tiled.toDF("group", "a", "row", "col"), tiled.toDF("group", "b", "col", "row")
     matched = rows.join(columns.hint("merge"), ["group", "row", "col"])

@@ -61,10 +61,23 @@ def top_revenue_product(transactions: DataFrame, k: int = 1, by: Sequence[str] =
     return top_k(priced, k, _highest_offer("revenue"), by)
 
 
-def headline_figures(transactions: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
+def product_figures(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per product, its ``velocity`` and the most ``units`` and ``revenue`` of any of its offers."""
+    return (
+        product_revenue(transactions, by)
+        .groupBy(*by, "upc")
+        .agg(
+            F.sum("units").alias("velocity"),
+            F.max("units").alias("units"),
+            F.max("revenue").alias("revenue"),
+        )
+    )
+
+
+def headline_figures(transactions: DataFrame, products: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group with its volumes, best customer, best seller and top earner.
 
-    ``offers`` is ``product_revenue(transactions, by)``, which callers also need for velocity.
+    ``products`` is ``product_figures(transactions, by)``, which callers also need for velocity.
     """
     from_tills = transactions.groupBy(*by).agg(
         F.count("*").alias("transactions"), _leader("client_id", "total_cost").alias("customer")
@@ -72,12 +85,12 @@ def headline_figures(transactions: DataFrame, offers: DataFrame, by: Sequence[st
     customer = F.min("customer")
     seller, earner = _leader("upc", "units"), _leader("upc", "revenue")
     return (
-        from_tills.unionByName(offers, allowMissingColumns=True)
+        from_tills.unionByName(products, allowMissingColumns=True)
         .groupBy(*by)
         .agg(
             F.sum("transactions").alias("transactions"),
-            F.count_distinct("upc").alias("products_sold"),
-            total("units").alias("units"),
+            F.count("upc").alias("products_sold"),
+            total("velocity").alias("units"),
             customer["id"].alias("best_client_id"),
             (-customer["negated"]).alias("best_amount"),
             seller["id"].alias("best_seller_upc"),

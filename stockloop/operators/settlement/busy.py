@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from stockloop.functions.times import day_of
 from stockloop.operators.calendar import list_days
 from stockloop.operators.ordered import numbered, running_totals
-from stockloop.operators.settlement.events import BASKET, DELIVERY, ORDER, SHORT_STOCK, UNLISTED
+from stockloop.operators.settlement.events import (
+    BASKET,
+    DELIVERY,
+    MOVES,
+    ORDER,
+    SHORT_STOCK,
+    UNLISTED,
+)
 from stockloop.operators.settlement.ledger import closing_stock
 from stockloop.schemas import ITEM_KEY
 from stockloop.session import checkpoint, scratch_path
@@ -31,15 +38,19 @@ def settle_by_bounds(stock: DataFrame, events: DataFrame, task_limit: int) -> Da
 
     Days are settled one after the other, since bounds are tightest near a known stock level.
     """
-    spark, folder = events.sparkSession, scratch_path(events.sparkSession, "settlement")
-    in_turn = numbered(events, "turn", ORDER, by=["retail_id"]).withColumn("day", day_of("at"))
-    in_turn.write.partitionBy("day").parquet(f"{folder}/events")
-    for day in list_days(events, "at"):
-        settled = _settle_day(stock, spark.read.parquet(f"{folder}/events/day={day}"), task_limit)
-        settled.write.parquet(f"{folder}/ledger/day={day}")
-        closing = closing_stock(stock, spark.read.parquet(f"{folder}/ledger/day={day}"))
-        stock = checkpoint(closing.select(*stock.columns))
-    return spark.read.parquet(f"{folder}/ledger").drop("day")
+    refused = events.where(F.col("reason").isNotNull()).drop("upcs", "quantities")
+    ledger = refused.withColumn("moves", F.lit(None).cast(MOVES))
+    pending = events.where(F.col("reason").isNull())
+
+    spark, folder = events.sparkSession, scratch_path(events.sparkSession, "busy-stores")
+    in_turn = numbered(pending, "turn", ORDER, by=["retail_id"]).withColumn("day", day_of("at"))
+    in_turn.write.partitionBy("day").parquet(folder)
+    for day in list_days(pending, "at"):
+        queue = spark.read.parquet(f"{folder}/day={day}")
+        today = checkpoint(_settle_day(stock, queue, task_limit))
+        stock = checkpoint(closing_stock(stock, today).select(*stock.columns))
+        ledger = ledger.unionByName(today)
+    return ledger
 
 
 def _settle_day(stock: DataFrame, events: DataFrame, task_limit: int) -> DataFrame:

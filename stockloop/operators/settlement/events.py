@@ -26,6 +26,9 @@ SHORT_STOCK = "short_stock"
 # size of the restock order it set off, if any.
 MOVES = "array<struct<upc: string, quantity: bigint, found: bigint, ordered: bigint>>"
 
+# What a basket must carry for its message to be forwarded or quarantined afterwards.
+KEPT_FROM_FEED = ("txn_id", "topic", "payload", "received_at")
+
 
 def basket_events(decoded: DataFrame, at: str = "ts", keep: Sequence[str] = ()) -> DataFrame:
     """Decoded till messages as events timed by column ``at``, carrying the ``keep`` columns."""

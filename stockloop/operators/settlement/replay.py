@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloop.operators.messages import route_topics, till_messages
 from stockloop.operators.settlement.busy import settle_by_bounds
+from stockloop.operators.settlement.events import basket_events, with_deliveries
 from stockloop.operators.settlement.ledger import overnight
 from stockloop.operators.settlement.shelves import settle_in_order
 from stockloop.schemas import ITEM_KEY, STOCK_POLICY
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 
 TASK_LIMIT = 2_000_000
 
 
-def replay(stock: DataFrame, events: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def replay(
+    stock: DataFrame, events: DataFrame, traffic: DataFrame, task_limit: int = TASK_LIMIT
+) -> DataFrame:
     """The ledger: each event with the ``reason`` it was refused, if it was, and its ``moves``.
 
     A delivery adds to a listed item and clears its restock flag. A basket is sold if the store
@@ -22,17 +28,33 @@ def replay(stock: DataFrame, events: DataFrame, task_limit: int = TASK_LIMIT) ->
     below its reorder point raises one order and sets the flag.
 
     No task is given more than ``task_limit`` events of one store; a store with more is split.
+    ``traffic`` is counted to find those. It needs a ``retail_id`` for every event, and may be the
+    events themselves or something cheaper to read.
     """
     stock = stock.select(*ITEM_KEY, *STOCK_POLICY, overnight(stock).alias("overnight"))
-    events = checkpoint(events)
-    pending = events.where(F.col("reason").isNull())
-    busy = pending.groupBy("retail_id").count().where(F.col("count") > task_limit).dropna()
+    busy = traffic.groupBy("retail_id").count().where(F.col("count") > task_limit)
     if busy.isEmpty():
-        settled = settle_in_order(stock, pending)
-    else:
-        busy = checkpoint(busy)
-        ordinary = (rows.join(busy, "retail_id", "left_anti") for rows in (stock, pending))
-        crowded = (rows.join(busy, "retail_id", "left_semi") for rows in (stock, pending))
-        settled = settle_in_order(*ordinary).unionByName(settle_by_bounds(*crowded, task_limit))
-    refused = events.where(F.col("reason").isNotNull()).drop("upcs", "quantities")
-    return settled.unionByName(refused, allowMissingColumns=True)
+        return settle_in_order(stock, events)
+
+    busy, events = sized(busy), checkpoint(events)
+    ordinary = (rows.join(busy, "retail_id", "left_anti") for rows in (stock, events))
+    crowded = (rows.join(busy, "retail_id", "left_semi") for rows in (stock, events))
+    return settle_in_order(*ordinary).unionByName(settle_by_bounds(*crowded, task_limit))
+
+
+def till_traffic(feed: DataFrame) -> DataFrame:
+    """The store of each till message, from its topic alone."""
+    return route_topics(feed).where(F.col("feed") == "till").select("retail_id")
+
+
+def replay_feed(
+    stock: DataFrame,
+    feed: DataFrame,
+    deliveries: DataFrame,
+    keep: Sequence[str] = (),
+    task_limit: int = TASK_LIMIT,
+) -> DataFrame:
+    """``replay`` a recorded feed by the tills' clocks, carrying the messages' ``keep`` columns."""
+    events = with_deliveries(basket_events(till_messages(feed), keep=keep), deliveries)
+    traffic = till_traffic(feed).union(deliveries.select("retail_id"))
+    return replay(stock, events, traffic, task_limit)

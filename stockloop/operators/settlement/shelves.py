@@ -97,21 +97,22 @@ def _settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         items = iter(batch["item"].drop_null().to_pylist())
         upcs, quantities = (_values(batch[name].flatten()) for name in ("upcs", "quantities"))
         lengths = _values(batch["upcs"].value_lengths().fill_null(0))
-        headers = (_values(batch[name]) for name in ("retail_id", "step", "day"))
+        headers = (_values(batch[name]) for name in ("retail_id", "step", "day", "reason"))
         reasons, moves, start = [], [], 0
-        for retail_id, step, day, length in zip(*headers, lengths):
+        for retail_id, step, day, reason, length in zip(*headers, lengths):
             if retail_id != store.retail_id:
                 store = _Store(retail_id)
             if step == OPENING:
                 item = next(items)
                 store.items[item["upc"]] = item
                 continue
-            if day != store.day:
-                store.start_day(day)
-            lines = slice(start, start + length)
+            lines, moved = slice(start, start + length), None
             start += length
-            settle = store.sell if step == BASKET else store.receive
-            reason, moved = settle(upcs[lines], quantities[lines])
+            if reason is None:
+                if day != store.day:
+                    store.start_day(day)
+                settle = store.sell if step == BASKET else store.receive
+                reason, moved = settle(upcs[lines], quantities[lines])
             reasons.append(reason)
             moves.append(moved)
         yield (

@@ -67,7 +67,7 @@ def shopper_rfm(log: DataFrame) -> DataFrame:
 
 
 def loyalty_retention(log: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """For each weekly cohort and kind of ``card``, who came back in each later week and for what."""
+    """Per weekly cohort and kind of ``card``, who came back each week and what they spent."""
     weekly = (
         _purchases(log)
         .groupBy("client_id", week_of("ts").alias("week"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -17,6 +18,7 @@ from stockloop.session import checkpoint
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 _HLL_PRECISION = 14
 _QUANTILE_ACCURACY = 5000
+_BATCHES_PER_MERGE = 25
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -60,8 +62,9 @@ def heavy_sellers(log: DataFrame, share: float = 0.01, counters: int = 1000) ->
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = totals = None
-        for batch in batches:
-            sums = pa.table(batch).group_by(["city", "upc"]).aggregate([("quantity", "sum")])
+        while chunk := list(islice(batches, _BATCHES_PER_MERGE)):
+            sums = pa.Table.from_batches(chunk).group_by(["city", "upc"], use_threads=False)
+            sums = sums.aggregate([("quantity", "sum")])
             new = sums.to_pandas().set_index(["city", "upc"])["quantity_sum"].rename("units")
             totals = pd.concat([totals, new.droplevel("upc")]).groupby("city").sum()
             kept = pd.concat([kept, new]).groupby(["city", "upc"]).sum()

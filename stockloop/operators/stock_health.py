@@ -66,7 +66,7 @@ def item_demand(stock: DataFrame, log: DataFrame) -> DataFrame:
 def safety_stock_points(
     stock: DataFrame, log: DataFrame, safety_factor: float = SAFETY_FACTOR
 ) -> DataFrame:
-    """Set ``rop`` to the demand in one lead time plus ``safety_stock``, for items that have sold."""
+    """Set ``rop`` to one lead time's demand plus ``safety_stock``, for items that have sold."""
     lead_time = F.greatest("lead_time", F.lit(0))
     needed = F.col("mean_units") * lead_time + F.col("safety_stock")
     return (

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import zero_if_null
+from stockloop.operators.joins import lookup
 from stockloop.operators.ordered import numbered, running_totals
 from stockloop.operators.orders import ORDER_FIELDS, first_messages
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 
 
 def screen_requests(requests: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def balance_alerts(warehouse: DataFrame, requests: DataFrame) -> DataFrame:
     drained = reserve_warehouse_stock(warehouse, requests.where(F.col("quantity") > 0))
     at_risk = drained.where(F.col("balance") < F.greatest("rop", F.lit(0)))
     running = running_totals(
-        requests.join(at_risk.select("upc", "stock_level", "rop"), "upc"),
+        lookup(requests, at_risk.select("upc", "stock_level", "rop"), ["upc"]),
         ["ts", "seq"],
         by=["upc"],
         taken=F.col("quantity"),
@@ -113,7 +114,7 @@ def allocate_scarce_stock(warehouse: DataFrame, requests: DataFrame) -> DataFram
         F.least(F.greatest("stock_level", F.lit(0)), "reserved_units").alias("supply"),
     )
     claim = "cast(supply as decimal(19,0)) * cast(quantity as decimal(19,0))"
-    shares = orders.join(markets, "upc").withColumns(
+    shares = orders.join(sized(markets), "upc").withColumns(
         {"allocated": F.expr(f"{claim} div demand"), "remainder": F.expr(f"{claim} % demand")}
     )
     # Each remainder is less than one unit, so orders without one are never due a spare unit.
@@ -121,7 +122,7 @@ def allocate_scarce_stock(warehouse: DataFrame, requests: DataFrame) -> DataFram
     spare = hopeful.groupBy("upc").agg(F.expr("sum(remainder) div max(demand)").alias("spare"))
     topped_up = (
         numbered(hopeful, "turn", [F.desc("remainder"), "ts", "seq"], by=["upc"])
-        .join(spare, "upc")
+        .join(sized(spare), "upc")
         .withColumn("allocated", F.col("allocated") + (F.col("turn") <= F.col("spare")).cast("int"))
     )
     columns = [*ORDER_FIELDS, "allocated"]

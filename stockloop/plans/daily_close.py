@@ -41,11 +41,12 @@ def _close(folder: JobFolder, runs: OpenRuns, warehouse: DataFrame, requests: Da
     latest_velocity = velocity.groupBy("upc").agg(F.max_by("velocity", "run_day").alias("velocity"))
 
     days = F.lit(runs.days).cast("array<date>")
-    next_close = F.get(F.filter(days, lambda day: day >= day_of("ts")), 0)
+    asked_on = day_of("ts")
+    later_close = F.get(F.filter(days, lambda day: day > asked_on), 0)
     shipped = (
         not_yet_sent(folder, queued_requests(requests, warehouse))
-        .withColumn("run_day", next_close)
-        .where(day_of("ts") <= F.array_max(days))
+        .where(asked_on <= F.array_max(days))
+        .withColumn("run_day", F.when(asked_on.isin(runs.days), asked_on).otherwise(later_close))
     )
     shipments = shipped.groupBy("run_day").agg(F.count("*").alias("dispatched"))
     trial = F.array_position(days, F.col("run_day")) - 1 + runs.earlier_runs

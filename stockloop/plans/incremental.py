@@ -29,7 +29,7 @@ class OpenRuns:
 
     @classmethod
     def find(cls, folder: JobFolder, log: DataFrame, through: date | None = None) -> OpenRuns:
-        """The runs after the folder's ``progress`` and up to ``through``; rows get a ``run_day``."""
+        """The runs since the folder's ``progress``, up to ``through``; rows get a ``run_day``."""
         progress = folder.latest("progress")
         runs, last_arrival = progress.first() if progress is not None else (0, None)
         if last_arrival:

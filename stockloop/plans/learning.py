@@ -101,17 +101,18 @@ def recommend_products(
     the most widely bought products.
     """
     training, test = Period.whole(log).split(held_out)
-    bought = checkpoint(recommendations.purchases(training.log))
-    folder.commit({"recommendation_model": recommendations.fit(bought)})
+    per_store = checkpoint(recommendations.purchases(training.log, ["retail_id"]))
+    clients = checkpoint(recommendations.over_all_stores(per_store))
+    folder.commit({"recommendation_model": recommendations.fit(per_store, clients)})
     model = folder.latest("recommendation_model")
-    later = recommendations.purchases(test.log).select("client_id", "upc").distinct()
+    later = checkpoint(recommendations.purchases(test.log))
 
     def tried(offers: DataFrame) -> DataFrame:
-        marked = offers.join(later.withColumn("hit", F.lit(True)), ["client_id", "upc"], "left")
-        return marked.fillna(False, "hit").select(*offers.columns, "hit")
+        hit = F.coalesce(F.array_contains("bought", F.col("upc")), F.lit(False))
+        return offers.join(later, "client_id", "left").select(*offers.columns, hit.alias("hit"))
 
-    ours = checkpoint(tried(recommendations.recommend(model, bought)))
-    baseline = tried(recommendations.recommend(recommendations.most_popular(model), bought))
+    ours = checkpoint(tried(recommendations.recommend(model, per_store, clients)))
+    baseline = tried(recommendations.most_popular(model, clients))
     hits = ours.agg(F.count_if("hit").alias("model")).withColumn(
         "baseline", baseline.agg(F.count_if("hit")).scalar()
     )

@@ -78,7 +78,7 @@ def restate_late_sales(folder: JobFolder, log: DataFrame, through: date | None =
 
 
 def count_shoppers(folder: JobFolder, log: DataFrame) -> DataFrame:
-    """Merge ``log`` into the daily ``shopper_sketches``, and estimate customers from those alone."""
+    """Merge ``log`` into the daily ``shopper_sketches``, and count customers from those alone."""
     daily, stored = sketches.shopper_sketches(log), folder.latest("shopper_sketches")
     if stored is not None:
         merged = F.hll_union_agg("sketch").alias("sketch")

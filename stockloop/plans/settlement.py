@@ -12,21 +12,18 @@ from stockloop.functions.baskets import sum_present
 from stockloop.functions.times import day_of, end_of_day
 from stockloop.operators import messages
 from stockloop.operators.settlement import ledger as ledgers
-from stockloop.operators.settlement.events import basket_events, with_deliveries
-from stockloop.operators.settlement.replay import TASK_LIMIT, replay
+from stockloop.operators.settlement.events import KEPT_FROM_FEED, basket_events
+from stockloop.operators.settlement.replay import TASK_LIMIT, replay, replay_feed, till_traffic
 from stockloop.operators.warehouse import after_reserving
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder
 
-KEPT_FROM_FEED = ("txn_id", "topic", "payload", "received_at")
-
 
 def settle_baskets(
     folder: JobFolder, feed: DataFrame, deliveries: DataFrame, stock: DataFrame
 ) -> DataFrame:
     """Return every basket's verdict, and write the outbox ``valid_sales`` and the ``rejects``."""
-    baskets = basket_events(messages.till_messages(feed), keep=KEPT_FROM_FEED)
-    ledger = checkpoint(replay(stock, with_deliveries(baskets, deliveries)))
+    ledger = checkpoint(replay_feed(stock, feed, deliveries, KEPT_FROM_FEED))
     folder.commit(
         {"valid_sales": ledgers.valid_transactions(ledger), "rejects": ledgers.rejects(ledger)}
     )
@@ -37,8 +34,7 @@ def restock_cycle(
     folder: JobFolder, feed: DataFrame, deliveries: DataFrame, stock: DataFrame
 ) -> DataFrame:
     """Write the ``store_stock`` left after all sales and deliveries; return how it came about."""
-    events = with_deliveries(basket_events(messages.till_messages(feed)), deliveries)
-    closing = checkpoint(ledgers.closing_stock(stock, replay(stock, events)))
+    closing = checkpoint(ledgers.closing_stock(stock, replay_feed(stock, feed, deliveries)))
     folder.commit({"store_stock": closing.select(*stock.columns)})
     return closing
 
@@ -71,7 +67,7 @@ def replenishment_cycle(
 
     carried = warehouse.select("upc", F.lit(True).alias("overnight"))
     shelves = stock.join(carried, "upc", "left").fillna(False, "overnight")
-    ledger = checkpoint(replay(shelves, baskets, task_limit))
+    ledger = checkpoint(replay(shelves, baskets, till_traffic(feed), task_limit))
     if report is not None and ledger.isEmpty():
         return report
 

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloop.operators.sales import headline_figures, product_revenue
+from stockloop.operators.sales import headline_figures, product_figures
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder, Partitioned
 
 
 def compute_statistics(transactions: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Each group's headline figures and each product's velocity, from one pass over the lines."""
-    offers = checkpoint(product_revenue(transactions, by))
-    figures = headline_figures(transactions, offers, by)
-    velocity = offers.groupBy(*by, "upc").agg(F.sum("units").alias("velocity"))
+    products = checkpoint(product_figures(transactions, by))
+    figures = headline_figures(transactions, products, by)
+    velocity = products.select(*by, "upc", "velocity")
     return figures.withColumn("computed_at", F.current_timestamp()), velocity
 
 

@@ -27,7 +27,9 @@ entities AS (
         e ->> 'unitValue' AS unit_value, e ->> 'unitText' AS unit_text
     FROM (
         SELECT *, unnest(listed) AS e, generate_subscripts(listed, 1) - 1 AS entity_no
-        FROM (SELECT *, json_extract(try_cast(text AS JSON), '$.entities[*]') AS listed FROM entries)
+        FROM (
+            SELECT *, json_extract(try_cast(text AS JSON), '$.entities[*]') AS listed FROM entries
+        )
     )
 ),
 cleaned AS (

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloop.operators.messages import encode_requests, till_messages
+from stockloop.operators.messages import encode_requests
 from stockloop.operators.orders import deliveries
 from stockloop.operators.settlement import ledger as ledgers
-from stockloop.operators.settlement.events import basket_events, with_deliveries
-from stockloop.operators.settlement.replay import replay
+from stockloop.operators.settlement.events import KEPT_FROM_FEED
+from stockloop.operators.settlement.replay import replay_feed
 from stockloop.plans import settlement
 from stockloop.queries.common import STOCK_COUNTED_AT, shown
 from stockloop.schemas import ITEM_KEY
@@ -27,7 +27,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 
 def _ledger(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     feed, arrivals, stock = _inputs(spark, data_dir)
-    return replay(stock, with_deliveries(basket_events(till_messages(feed), keep=keep), arrivals))
+    return replay_feed(stock, feed, arrivals, keep)
 
 
 def settle_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def settle_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted baskets as the messages that forward them, payloads unchanged."""
-    return ledgers.valid_transactions(_ledger(spark, data_dir, settlement.KEPT_FROM_FEED))
+    return ledgers.valid_transactions(_ledger(spark, data_dir, KEPT_FROM_FEED))
 
 
 def reorder_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from stockloop.sources.tables import read_table, read_tables
 _PAGES_CTE = r"""
 decoded AS (
     SELECT file_name, coalesce(array_to_string(list_transform(
-        regexp_extract_all(hex(body), '..'), lambda byte: chr(('0x' || byte)::INT)), ''), '') AS html
+        regexp_extract_all(hex(body), '..'), lambda b: chr(('0x' || b)::INT)), ''), '') AS html
     FROM store_pages
 ),
 links AS (
-    SELECT DISTINCT unnest(regexp_extract_all(html, '<a href="outlet-([^"\r\n]+)\.htm">', 1)) AS city
+    SELECT DISTINCT
+        unnest(regexp_extract_all(html, '<a href="outlet-([^"\r\n]+)\.htm">', 1)) AS city
     FROM decoded WHERE starts_with(file_name, 'index')
 ),
 blocks AS (

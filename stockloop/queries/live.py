@@ -202,7 +202,8 @@ def stream_dedupe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till messages that remain when resent ones are dropped."""
     folder = JobFolder.scratch(spark, "stream_dedupe_sales")
     wait_for(feeds.dedupe_sales(folder, _subscribe(spark, data_dir, TILL_TOPICS)))
-    return shown(folder.history("passed"), "txn_id", "seq", "retail_id", "ts", "received_at", "total_cost")
+    columns = ("txn_id", "seq", "retail_id", "ts", "received_at", "total_cost")
+    return shown(folder.history("passed"), *columns)
 
 
 STREAM_SLIDING_REVENUE_SQL = """
@@ -231,7 +232,8 @@ WITH marked AS (
 SELECT retail_id, client_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS transactions,
     coalesce(sum(total_cost), 0) AS spend
 FROM (
-    SELECT *, count(*) FILTER (returns) OVER (PARTITION BY retail_id, client_id ORDER BY ts) AS visit
+    SELECT *,
+        count(*) FILTER (returns) OVER (PARTITION BY retail_id, client_id ORDER BY ts) AS visit
     FROM marked
 ) GROUP BY retail_id, client_id, visit
 """
@@ -309,4 +311,5 @@ def live_replenishment_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = JobFolder.scratch(spark, "live_replenishment_loop")
     names = ("broker_messages", "store_stock", "warehouse_stock")
     feed, stock, central = read_tables(spark, data_dir, *names)
-    return live_loop.replay_live(folder, feed, stock.withColumn("in_restock", F.lit(False)), central)
+    unflagged = stock.withColumn("in_restock", F.lit(False))
+    return live_loop.replay_live(folder, feed, unflagged, central)

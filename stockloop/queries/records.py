@@ -96,7 +96,8 @@ SELECT txn_id, origin, seq, ts, client_id, retail_id, len(shopping_list) AS line
     count(*) OVER (PARTITION BY txn_id) AS copies
 FROM (
     SELECT 'log' AS origin, * FROM transaction_log
-    UNION ALL BY NAME SELECT 'broker' AS origin, * FROM messages WHERE feed = 'valid' AND well_formed
+    UNION ALL BY NAME
+    SELECT 'broker' AS origin, * FROM messages WHERE feed = 'valid' AND well_formed
 )
 QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY origin DESC, seq) = 1
 """

@@ -137,7 +137,8 @@ earner AS ({TOP_REVENUE_PRODUCT_SQL})
 SELECT 0 AS trial_number, count(*) AS transactions,
     (SELECT count(DISTINCT upc) FROM sold) AS products_sold,
     (SELECT coalesce(sum(quantity), 0) FROM sold) AS units,
-    (SELECT client_id FROM customer) AS best_client_id, (SELECT amount FROM customer) AS best_amount,
+    (SELECT client_id FROM customer) AS best_client_id,
+    (SELECT amount FROM customer) AS best_amount,
     (SELECT upc FROM seller) AS best_seller_upc, (SELECT units FROM seller) AS best_seller_units,
     (SELECT upc FROM earner) AS top_revenue_upc, (SELECT revenue FROM earner) AS top_revenue
 FROM transaction_log HAVING count(*) > 0
@@ -203,7 +204,8 @@ WITH {LINES_CTE},
 daily AS (
     SELECT upc, business_day AS valid_from, price FROM lines
     WHERE upc IS NOT NULL AND price > 0 AND ts IS NOT NULL GROUP BY upc, business_day, price
-    QUALIFY row_number() OVER (PARTITION BY upc, business_day ORDER BY count(*) DESC, price DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY upc, business_day ORDER BY count(*) DESC, price DESC) = 1
 )
 SELECT *, lead(valid_from) OVER (PARTITION BY upc ORDER BY valid_from) AS valid_to
 FROM (

@@ -15,6 +15,8 @@ SETTINGS = {
     # One store or product may hold a third of the rows; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches repeat the same few hundred plans; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,3 +53,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that Spark knows their real size before a join.
+
+    If they turn out to be small they are broadcast, and the other side is not shuffled at all.
+    """
+    path = scratch_path(rows.sparkSession, "lookup")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockloop.functions.times import day_of
 from stockloop.operators.messages import (
@@ -74,8 +75,12 @@ def dedupe_sales(folder: JobFolder, feed: DataFrame, every: str | None = None) -
 
     def keep_new(batch: DataFrame) -> Tables:
         firsts = first_per_key(batch, ["txn_id"], ["received_at", "seq"])
-        seen = folder.history("passed")
-        return {"passed": firsts if seen is None else firsts.join(seen, "txn_id", "left_anti")}
+        passed = folder.history("passed")
+        if passed is not None:
+            # An anti join would be moved ahead of the step above, and shuffle every copy.
+            seen = passed.select("txn_id", F.lit(True).alias("seen"))
+            firsts = firsts.join(seen, "txn_id", "left").where("seen is null").drop("seen")
+        return {"passed": firsts}
 
     return [commit_batches(baskets.select(*columns), folder, keep_new, every)]
 

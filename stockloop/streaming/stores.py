@@ -9,9 +9,14 @@ from stockloop.functions.topics import valid_topic
 from stockloop.operators import inventory
 from stockloop.operators.messages import encode_requests, till_messages
 from stockloop.operators.settlement import ledger as ledgers
-from stockloop.operators.settlement.events import BASKET, MALFORMED, basket_events, with_deliveries
+from stockloop.operators.settlement.events import (
+    BASKET,
+    KEPT_FROM_FEED,
+    MALFORMED,
+    basket_events,
+    with_deliveries,
+)
 from stockloop.operators.settlement.replay import replay
-from stockloop.plans.settlement import KEPT_FROM_FEED
 from stockloop.schemas import ITEM_KEY
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder, Tables
@@ -35,15 +40,18 @@ def store_checkout(
     """
     baskets = basket_events(till_messages(feed), at="received_at", keep=KEPT_FROM_FEED)
 
-    def settle(events: DataFrame) -> Tables:
-        shelves = folder.latest("store_stock", stock)
-        ledger = checkpoint(replay(shelves, events))
-        return {
+    def settle(batch: DataFrame) -> Tables:
+        shelves, events = folder.latest("store_stock", stock), checkpoint(batch)
+        ledger = checkpoint(replay(shelves, events, traffic=events))
+        state = {"store_stock": ledgers.closing_stock(shelves, ledger).select(*shelves.columns)}
+        # A batch of deliveries alone should not wake the jobs downstream with empty outboxes.
+        if shelves is not stock and events.where(F.col("step") == BASKET).isEmpty():
+            return state
+        return state | {
             "verdicts": _verdicts(ledger),
             "rejects": ledgers.rejects(ledger),
             "valid_sales": ledgers.valid_transactions(ledger),
             "order_requests": encode_requests(ledgers.reorder_requests(ledger)),
-            "store_stock": ledgers.closing_stock(shelves, ledger).select(*shelves.columns),
         }
 
     return [commit_batches(with_deliveries(baskets, deliveries), folder, settle, every)]

@@ -126,7 +126,8 @@ def shopper_visits(
             fragments = checkpoint(fragments)
             earliest = fragments.agg((F.min("first_ts") - F.lit(gap)).cast("date")).first()[0]
             recent = stored.where(F.col("day") >= F.lit(earliest))
-            fragments, reopened = fragments.unionByName(recent.drop("day")), list_days(recent, "day")
+            reopened = list_days(recent, "day")
+            fragments = fragments.unionByName(recent.drop("day"))
         visits = turnout.join_visits(fragments, gap).withColumn("day", day_of("last_ts"))
         return {"visits": Partitioned(visits, "day", replaces=reopened)}
 

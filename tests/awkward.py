@@ -205,7 +205,8 @@ class _Maker(random.Random):
 
         body = json.dumps({"log": {"entries": [response() for _ in range(number % 5)]}}, indent=1)
         name = self.choice(["deli", "dry goods", "a.b"])
-        return {"file_path": f"crawl.{number}/{name}.har", "body": body[:-9] if number == 8 else body}
+        path = f"crawl.{number}/{name}.har"
+        return {"file_path": path, "body": body[:-9] if number == 8 else body}
 
     def pages(self) -> list[dict]:
         def block(end: str) -> str:
@@ -223,7 +224,8 @@ class _Maker(random.Random):
             "index-0.htm": f'<strong>Cities</strong>{links}\n<a href="outlet-.htm">',
             "outlet-empty.htm": '<a href="outlet-unlinked.htm">',
         }
-        for slug, end in [("velmora", "\n"), ("nord", "\r\n"), ("città-alta", "\n"), ("unlinked", "\n")]:
+        for slug in ("velmora", "nord", "città-alta", "unlinked"):
+            end = "\r\n" if slug == "nord" else "\n"
             pages[f"outlet-{slug}.htm"] = "<h1>" + "".join(block(end) for _ in range(25))
         return [{"file_name": name, "body": html.encode("latin-1")} for name, html in pages.items()]
 

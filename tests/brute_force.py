@@ -35,7 +35,7 @@ class Chain:
             self.items[key]["in_restock"] = False
 
     def sell(self, basket: dict) -> None:
-        reason, wanted = self._judge(basket)
+        reason, wanted = self._check(basket)
         raised = len(self.orders)
         for key, units in wanted.items():
             item = self.items[key]
@@ -55,7 +55,7 @@ class Chain:
         outcome = {"reason": reason, "accepted": reason is None, "units": sum(wanted.values())}
         self.baskets.append(basket | outcome | {"orders_raised": len(self.orders) - raised})
 
-    def _judge(self, basket: dict) -> tuple[str | None, dict]:
+    def _check(self, basket: dict) -> tuple[str | None, dict]:
         if not basket["well_formed"]:
             return "malformed", {}
         if any((line["quantity"] or 0) <= 0 for line in basket["shopping_list"]):

@@ -51,7 +51,7 @@ def sale(seq: int, *lines: tuple, total: str | None = None, **fields: object) ->
 
 
 def basket(seq: int, *lines: tuple, topic: str = "town.s", at: datetime | None = None) -> dict:
-    """A till message whose ``lines`` are ``(upc, quantity)``, by default ``seq`` minutes past noon."""
+    """A till message with ``(upc, quantity)`` lines, by default ``seq`` minutes past noon."""
     at = at or NOON + timedelta(minutes=seq)
     listed = [{"upc": upc, "quantity": quantity} for upc, quantity in lines]
     payload = {"txn_id": f"t{seq}", "date": at.isoformat(), "shopping_list": listed}

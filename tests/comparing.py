@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | Iterable[Mapping]
+
 
 def rows(frame: DataFrame) -> list[dict]:
     """A DataFrame's rows as dictionaries."""
@@ -37,7 +39,7 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
         return [dict(zip(names, values)) for values in result.fetchall()]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: DataFrame | Iterable[Mapping]):
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows equally often, in the columns that ``expected`` has."""
     actual, expected = (
         rows(side) if isinstance(side, DataFrame) else list(side) for side in (actual, expected)

@@ -34,14 +34,16 @@ def test_days_close_in_steps_as_they_do_at_once(spark, awkward_dir, folder):
     stored, last = folder.latest("warehouse_stock"), max(expected, key=lambda row: row["run_day"])
     assert stored.agg(F.sum("rop")).first()[0] == last["rop_total"]
     assert_same_rows(stored, warehouse.drop("rop"))
-    velocity = folder.history("daily_velocity").groupBy("upc").agg(F.sum("velocity").alias("velocity"))
+    per_product = folder.history("daily_velocity").groupBy("upc")
+    velocity = per_product.agg(F.sum("velocity").alias("velocity"))
     assert_same_rows(velocity, run_sql(awkward_dir, sales.SALES_VELOCITY_SQL))
 
 
 def test_a_sale_logged_after_its_day_was_closed_joins_the_next_run(spark, folder):
     arrivals = [NOON, NOON + timedelta(hours=1), NOON + timedelta(days=2)]
     log = [sale(seq, ("A", 10**seq), logged_at=at) for seq, at in enumerate(arrivals)]
-    stock, requests = table(spark, "warehouse_stock", [item("A", 9)]), table(spark, "order_messages", [])
+    stock = table(spark, "warehouse_stock", [item("A", 9)])
+    requests = table(spark, "order_messages", [])
     for logged in (1, 2, 3):
         closed = daily_close(folder, table(spark, "transaction_log", log[:logged]), stock, requests)
     assert tuples(closed, "trial_number", "units", "rop_total") == [(0, 1, 1.0), (1, 110, 110.0)]
@@ -54,13 +56,14 @@ def test_late_sales_restate_only_the_days_they_touch(spark, awkward_dir, folder)
     assert_same_rows(totals, run_sql(awkward_dir, sales.RESTATE_LATE_SALES_SQL))
     assert_same_rows(folder.history("undated_sales"), log.where("ts is null"))
     assert not folder.has_version(len(STEPS))
-    rewritten = Path(folder.root).glob(f"version={len(STEPS) - 1}/table=store_totals/business_day=*")
+    rewritten = Path(folder.root).glob(f"version={len(STEPS) - 1}/table=store_totals/*=*")
     assert min(path.name for path in rewritten) > "business_day=2024-01-28"
 
 
 def test_a_trial_replaces_only_its_own_record(spark, folder):
     def run(trial, *records):
-        saved = statistics.sales_statistics(folder, table(spark, "transaction_log", [*records]), trial)
+        log = table(spark, "transaction_log", [*records])
+        saved = statistics.sales_statistics(folder, log, trial)
         return tuples(saved, "trial_number", "units")
 
     run(0, sale(1, ("A", 1)))
@@ -84,7 +87,8 @@ def test_orders_are_dispatched_once(spark, folder):
 
 def test_publishing_resumes_without_doubling(spark, folder):
     dispatch.publish_transactions(folder, table(spark, "transaction_log", [sale(1), sale(1)]))
-    sent = dispatch.publish_transactions(folder, table(spark, "transaction_log", [sale(1), sale(2)]))
+    grown = table(spark, "transaction_log", [sale(1), sale(2)])
+    sent = dispatch.publish_transactions(folder, grown)
     assert tuples(sent, "seq", "topic", "key") == [(1, "town.s", "s"), (2, "town.s", "s")]
 
 
@@ -95,14 +99,17 @@ def test_merging_the_same_messages_again_adds_nothing(spark, folder):
     feed = table(spark, "broker_messages", [*waiting[:2], waiting[2] | {"payload": '{"txn'}])
     for _ in range(2):
         merged = sales_log.merge_transaction_log(folder, log, feed)
-        assert tuples(merged, "txn_id", "shopping_list.upc") == [("t1", ["A"]), ("t2", []), ("t3", ["B"])]
+        baskets = dict(tuples(merged, "txn_id", "shopping_list.upc"))
+        assert merged.count() == 3 and baskets == {"t1": ["A"], "t2": [], "t3": ["B"]}
     assert tuples(folder.latest("rejects"), "seq", "payload") == [(4, '{"txn')]
     assert len([*Path(folder.root).glob("version=1/table=transaction_log/business_day=*")]) == 2
 
 
 def test_malformed_messages_are_kept_intact(spark, awkward_dir, folder):
     sales_log.decode_feed(folder, read_table(spark, awkward_dir, "broker_messages"))
-    statement = f"WITH {MESSAGES_CTE} SELECT seq, topic, payload FROM messages WHERE NOT well_formed"
+    statement = f"""
+        WITH {MESSAGES_CTE} SELECT seq, topic, payload FROM messages WHERE NOT well_formed
+    """
     assert_same_rows(folder.latest("rejects"), run_sql(awkward_dir, statement))
 
 
@@ -154,7 +161,8 @@ def test_reorder_point_jobs_change_nothing_else(spark, awkward_dir, folder):
 
 def test_settlement_jobs_write_sales_rejects_and_stock(spark, folder):
     baskets = [basket(1, ("A", 3)), basket(2, ("A", 3)), basket(3) | {"payload": None}]
-    feed, stock = table(spark, "broker_messages", baskets), table(spark, "store_stock", [item("A", 4)])
+    feed = table(spark, "broker_messages", baskets)
+    stock = table(spark, "store_stock", [item("A", 4)])
     arrivals = table(spark, "order_messages", [order(9, "delivery", "A", 4)])
     settlement.settle_baskets(folder, feed, arrivals, stock)
     settlement.restock_cycle(folder, feed, arrivals, stock)

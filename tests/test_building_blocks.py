@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockloop.operators import affinity
 from stockloop.operators.components import component_roots
 from stockloop.operators.ordered import first_rows, running_totals
-from stockloop.operators.overlap import shared_groups
+from stockloop.operators.overlap import shared_groups, split_groups
 from stockloop.queries import customers, demand
 from stockloop.sources.tables import read_table
 from tests.building import sale, table
@@ -59,9 +59,8 @@ def test_shared_groups_are_exact_whichever_groups_count_as_wide(spark, narrow):
 
     memberships = [(number, member) for number, group in enumerate(groups) for member in group]
     pairs = shared_groups(
-        table(spark, "group int, member int", memberships),
-        table(spark, "member int, groups int, needs int", [(m, sizes[m], needs[m]) for m in sizes]),
-        narrow,
+        *split_groups(table(spark, "group int, member int", memberships), narrow),
+        table(spark, "member int, needs int", list(needs.items())),
     )
     assert 0 < len(expected) < len(shared)
     assert tuples(pairs, "a", "b", "shared") == expected

@@ -17,7 +17,8 @@ def test_every_command_fits_its_function(name):
 
 def test_a_report_is_written_as_parquet(spark, awkward_dir, tmp_path):
     main(["report", "sales_velocity", "--data", awkward_dir, "--out", f"{tmp_path}/out"])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), run_sql(awkward_dir, SALES_VELOCITY_SQL))
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(written, run_sql(awkward_dir, SALES_VELOCITY_SQL))
 
 
 def test_one_job_reads_saved_files_and_the_next_reads_its_result(spark, awkward_dir, tmp_path):

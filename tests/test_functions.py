@@ -55,12 +55,14 @@ def test_times_ignore_a_daylight_saving_gap_of_the_session_zone(spark, configure
         times.parse_iso(times.format_iso("b")),
         times.micros_between("a", "b"),
     )
-    assert tuples(row) == [("2024-03-31T01:00:00", "2024-03-31T02:30:00.001200", skipped, 5400001200)]
+    texts = ("2024-03-31T01:00:00", "2024-03-31T02:30:00.001200")
+    assert tuples(row) == [(*texts, skipped, 5400001200)]
 
 
 def test_basket_total_is_exact(spark):
     log = [sale(0), sale(1, *[("A", 1, "0.10")] * 3, ("B", -1, "0.01")), sale(2, ("A", None))]
-    totals = table(spark, "transaction_log", log).select("seq", baskets.basket_total("shopping_list"))
+    total = baskets.basket_total("shopping_list")
+    totals = table(spark, "transaction_log", log).select("seq", total)
     assert tuples(totals) == [(0, 0), (1, Decimal("0.29")), (2, None)]
 
 
@@ -73,7 +75,8 @@ def test_topics(spark):
         ("b..validtxns", "other", None, None),
         ("b.c.validtxns.retry", "other", None, None),
     ]
-    assert tuples(route_topics(table(spark, "topic string", [row[:1] for row in expected]))) == expected
+    feed = table(spark, "topic string", [row[:1] for row in expected])
+    assert tuples(route_topics(feed)) == expected
 
 
 def test_well_formed_payloads(spark):

@@ -108,7 +108,11 @@ def test_store_stock_keeps_its_rows_and_gains_new_ones_once(spark, awkward_dir,
 
 @pytest.mark.parametrize(
     "size, at_random, expected",
-    [(2, False, ["1-x", "2-x"]), (0, True, ["1-x", "10-x", "2-x"]), (9, True, ["1-x", "10-x", "2-x"])],
+    [
+        (2, False, ["1-x", "2-x"]),
+        (0, True, ["1-x", "10-x", "2-x"]),
+        (9, True, ["1-x", "10-x", "2-x"]),
+    ],
 )
 def test_assortment_sizes(spark, size, at_random, expected):
     stores = table(spark, "retail_id string", [("s",)])
@@ -137,7 +141,8 @@ def test_draws_are_even_and_ignore_row_order(spark):
 
 def test_reports_on_the_steps_of_opening_stock(spark, data_dir):
     assert_opening_policy(rows(reports.stock_policy(spark, data_dir)), data_dir)
-    assortments = Counter(store for store, *_ in set(tuples(reports.store_assortment(spark, data_dir))))
+    chosen = set(tuples(reports.store_assortment(spark, data_dir)))
+    assortments = Counter(store for store, *_ in chosen)
     assert assortments == {row["retail_id"]: 10 for row in read_rows(data_dir, "stores")}
 
 

@@ -72,7 +72,8 @@ def test_delivery_times(spark, data_dir, sample_dir, folder):
     scored = rows(learning.model_delivery_times(folder, *inputs, cutoff))
 
     upcoming = [row for row in waits if row["asked"] >= cutoff]
-    assert_same_rows(scored, [{"order_id": o["order_id"], "actual_hours": o["hours"]} for o in upcoming])
+    expected = [{"order_id": row["order_id"], "actual_hours": row["hours"]} for row in upcoming]
+    assert_same_rows(scored, expected)
     assert all(0 <= row["predicted_hours"] < math.inf for row in scored)
     if data_dir == sample_dir:
         usual = median(o["hours"] for o in waits if o["hours"] is not None and o["came"] < cutoff)
@@ -118,7 +119,8 @@ def test_segments(spark, data_dir, sample_dir, folder):
     units = np.array([[bought[row.client_id][name] for name in names] for row in clients])
     assert [row.units for row in clients] == units.sum(axis=1).tolist()
     assert [row.top_category for row in clients] == [names[top] for top in units.argmax(axis=1)]
-    profiles, labels = units / units.sum(axis=1, keepdims=True), np.array([r.segment for r in clients])
+    profiles = units / units.sum(axis=1, keepdims=True)
+    labels = np.array([row.segment for row in clients])
     means = {label: profiles[labels == label].mean(axis=0) for label in set(labels)}
     distances = np.linalg.norm(profiles - [means[label] for label in labels], axis=1)
     assert [row.distance for row in clients] == pytest.approx(distances, abs=1e-9)

@@ -45,7 +45,8 @@ def test_two_prices_split_a_product_in_the_rankings_but_not_in_its_velocity(log)
 
 def test_unsold_products_keep_their_reorder_point(spark, log):
     items = [item("A", 10, lead_time=2), item("B", 10), item("C", 5)]
-    updated = update_reorder_points(table(spark, "warehouse_stock", items), sales.sales_velocity(log))
+    warehouse = table(spark, "warehouse_stock", items)
+    updated = update_reorder_points(warehouse, sales.sales_velocity(log))
     assert tuples(updated, "upc", "rop") == [("A", 14.0), ("B", 4.0), ("C", 2.5)]
 
 
@@ -68,7 +69,8 @@ def test_turnout_fit_is_least_squares(spark, data_dir):
     counts = defaultdict(lambda: np.zeros(120))
     for row in run_sql(data_dir, demand.TURNOUT_PROFILE_SQL):
         counts[row["retail_id"]][row["slot"]] = row["observed"]
-    design = np.array([[1, math.sin(6 + slot / 10), math.cos(6 + slot / 10)] for slot in range(120)])
+    angles = [6 + slot / 10 for slot in range(120)]
+    design = np.array([[1, math.sin(angle), math.cos(angle)] for angle in angles])
     expected = []
     for store, observed in counts.items():
         weights, (squares,), *_ = np.linalg.lstsq(design, observed)
@@ -122,7 +124,7 @@ def test_estimated_quantiles_are_within_half_a_percent_of_their_rank(spark, data
 
 @pytest.mark.parametrize("share, counters", [(0.01, 1000), (0.03, 50)])
 def test_heavy_sellers_keep_their_error_bound(spark, sample_dir, configure, share, counters):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     units, city_units = Counter(), Counter()
     for line in run_sql(sample_dir, f"WITH {LINES_CTE} FROM sold WHERE quantity > 0"):
         units[line["city"].lower(), line["upc"]] += line["quantity"]

@@ -4,11 +4,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from stockloop.operators.messages import till_messages
 from stockloop.operators.orders import deliveries
 from stockloop.operators.settlement import ledger as ledgers
-from stockloop.operators.settlement.events import basket_events, with_deliveries
-from stockloop.operators.settlement.replay import TASK_LIMIT, replay
+from stockloop.operators.settlement.replay import TASK_LIMIT, replay_feed
 from stockloop.plans import settlement
 from stockloop.queries import checkout
 from stockloop.queries.common import STOCK_COUNTED_AT
@@ -26,8 +24,7 @@ def chain(data_dir):
 def settle(spark, stock, baskets, arrivals=(), task_limit=TASK_LIMIT):
     feed, stock = table(spark, "broker_messages", baskets), table(spark, "store_stock", stock)
     arrivals = table(spark, "order_messages", list(arrivals))
-    events = with_deliveries(basket_events(till_messages(feed)), arrivals)
-    return stock, replay(stock, events, task_limit)
+    return stock, replay_feed(stock, feed, arrivals, task_limit=task_limit)
 
 
 @pytest.mark.parametrize("task_limit", [TASK_LIMIT, 4])
@@ -122,7 +119,8 @@ def test_service_level(spark, data_dir, chain):
     days = defaultdict(lambda: Counter(revenue=0, lost_revenue=0))
     for row in chain.baskets:
         takings = {"revenue" if row["accepted"] else "lost_revenue": row["total_cost"] or 0}
-        days[row["retail_id"], row["business_day"]].update(takings, baskets=1, accepted=row["accepted"])
+        day = days[row["retail_id"], row["business_day"]]
+        day.update(takings, baskets=1, accepted=row["accepted"])
     expected = [
         {"retail_id": store, "business_day": day, **sums}
         | {"service_level": sums["accepted"] / sums["baskets"]}
@@ -132,7 +130,9 @@ def test_service_level(spark, data_dir, chain):
 
 
 def test_blocking_items(spark, data_dir, chain):
-    expected = [{"retail_id": store, "upc": upc, **sums} for (store, upc), sums in chain.blocks.items()]
+    expected = [
+        {"retail_id": store, "upc": upc, **sums} for (store, upc), sums in chain.blocks.items()
+    ]
     assert_same_rows(checkout.blocking_items(spark, data_dir), expected)
 
 
@@ -148,12 +148,11 @@ def test_stockout_spells(spark, data_dir, chain):
 def test_splitting_busy_stores_gives_the_same_ledger(spark, awkward_dir, as_on_a_cluster):
     names = ("broker_messages", "order_messages", "store_stock")
     feed, messages, stock = read_tables(spark, awkward_dir, *names)
-    baskets = basket_events(till_messages(feed), keep=["txn_id"])
-    events = with_deliveries(baskets, deliveries(messages, STOCK_COUNTED_AT))
+    arrivals = deliveries(messages, STOCK_COUNTED_AT)
 
     def ledger(task_limit):
         moves = F.sort_array(F.coalesce("moves", F.array()))
-        return replay(stock, events, task_limit).withColumn("moves", moves)
+        return replay_feed(stock, feed, arrivals, ["txn_id"], task_limit).withColumn("moves", moves)
 
     assert_same_rows(ledger(task_limit=22), ledger(TASK_LIMIT))
 
@@ -183,4 +182,5 @@ def test_cycle_resumes_from_its_last_closed_day(spark, awkward_dir, folder, task
     opening = sum(row["stock_level"] for row in read_rows(awkward_dir, "warehouse_stock"))
     shipped = sum(row["delivered_units"] for row in expected)
     assert folder.history("deliveries").agg(F.sum("quantity")).first()[0] == shipped
-    assert folder.latest("warehouse_stock").agg(F.sum("stock_level")).first()[0] == opening - shipped
+    left = folder.latest("warehouse_stock").agg(F.sum("stock_level")).first()[0]
+    assert left == opening - shipped

@@ -84,7 +84,8 @@ def test_published_payloads_parse_back_to_their_rows(spark, data_dir):
     parsed = []
     for row in records.publish_transactions(spark, data_dir).collect():
         sale = json.loads(row.payload, parse_float=Decimal)
-        parsed.append(sale | {"seq": row.seq, "ts": sale["date"] and datetime.fromisoformat(sale["date"])})
+        ts = sale["date"] and datetime.fromisoformat(sale["date"])
+        parsed.append(sale | {"seq": row.seq, "ts": ts})
     logged = {row["seq"]: row for row in read_rows(data_dir, "transaction_log")}
     assert_same_rows(parsed, pick(logged.values(), "seq", *SALE_FIELDS))
 

@@ -101,7 +101,8 @@ def test_checkout(spark, awkward_dir, folder, arrivals):
     stock = read_table(spark, awkward_dir, "store_stock")
 
     def start(feed, messages):
-        return stores.store_checkout(folder, feed, orders.deliveries(messages, STOCK_COUNTED_AT), stock)
+        deliveries = orders.deliveries(messages, STOCK_COUNTED_AT)
+        return stores.store_checkout(folder, feed, deliveries, stock)
 
     arrivals.play(start, "broker_messages", "order_messages")
     chain = brute_force.replay(awkward_dir, clock="received_at")

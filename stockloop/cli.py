@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloop import queries
@@ -184,6 +185,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         frames = [_input(inputs, name, args) for name in job.inputs]
     except LookupError as error:
         parser.error(f"{error}; give --data or --table")
+    except (AnalysisException, FileNotFoundError) as error:
+        parser.error(str(error))
     options = {name: value for name, value in vars(args).items() if name in job.options}
     started = job.run(JobFolder(spark, args.out), *frames, **options)
     if isinstance(started, list):

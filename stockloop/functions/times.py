@@ -6,7 +6,8 @@ times around a daylight-saving change, so none of them is used here.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,16 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def day_literal(day: date | None) -> Column:
+    """``day`` as a literal. ``lit`` fails on years below 1000, which a reset till clock gives."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def days_literal(days: Sequence[date]) -> Column:
+    """``days`` as an array literal."""
+    return F.array(*map(day_literal, days)).cast("array<date>")
+
+
 def day_of(name: str) -> Column:
     """The calendar day of a timestamp column."""
     return F.col(name).cast("date")

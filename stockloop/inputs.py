@@ -12,7 +12,7 @@ from stockloop.operators.messages import decode_orders
 from stockloop.schemas import TABLES
 from stockloop.sources.broker import Subscription, read_messages
 from stockloop.sources.job_folder import JobFolder
-from stockloop.sources.tables import stream_parquet, table_path
+from stockloop.sources.tables import is_table, stream_parquet, table_path
 from stockloop.sources.web_files import read_captures, read_pages
 
 _SAVED_FILES = {"shop_captures": read_captures, "store_pages": read_pages}
@@ -29,7 +29,7 @@ class Inputs:
     def location(self, name: str) -> str:
         """Where table ``name`` is read from."""
         if name in self.elsewhere:
-            return self.elsewhere[name]
+            return self.elsewhere[name].rstrip("/")
         if self.data_dir is None:
             raise LookupError(f"no location for table {name}")
         return table_path(self.data_dir, name)
@@ -37,7 +37,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """A table from Parquet, from another job's folder, or from a folder of saved web files."""
         location = self.location(name)
-        if name in _SAVED_FILES and not _is_table(location):
+        if name in _SAVED_FILES and not is_table(location):
             return _SAVED_FILES[name](self.spark, location)
         committed = JobFolder(self.spark, location).latest(name)
         if committed is not None:
@@ -55,11 +55,7 @@ class Inputs:
     def order_stream(self) -> DataFrame:
         """``order_messages`` as a stream, from a ``.parquet`` table or a feed's order topics."""
         location = self.location("order_messages")
-        if _is_table(location):
+        if is_table(location):
             return self.stream("order_messages")
         topics = Subscription(pattern=f"{REQUEST_TOPICS}|{DELIVERY_TOPICS}")
         return decode_orders(read_messages(self.spark, location, topics))
-
-
-def _is_table(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")

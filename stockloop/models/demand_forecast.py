@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import total
 from stockloop.functions.baskets import sum_present
+from stockloop.functions.times import days_literal
 from stockloop.models.holdout import Period
 from stockloop.operators.transactions import sold_lines
 from stockloop.session import checkpoint
@@ -66,8 +67,7 @@ def fit(training: Period, products: DataFrame) -> DataFrame:
 
 def forecast(model: DataFrame, days: Sequence[date]) -> DataFrame:
     """``baseline_units`` and ``forecast_units`` for each product on each of ``days``."""
-    calendar = F.explode(F.lit(list(days)).cast("array<date>"))
-    return model.withColumn("business_day", calendar).select(
+    return model.withColumn("business_day", F.explode(days_literal(days))).select(
         "upc",
         "business_day",
         "baseline_units",

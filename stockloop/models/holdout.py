@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloop.functions.times import days_literal
 from stockloop.operators.calendar import dated, list_days
 
 
@@ -29,5 +30,6 @@ class Period:
         return self._of(self.days[:cut]), self._of(self.days[cut:])
 
     def _of(self, days: list[date]) -> Period:
-        within = F.col("business_day").between(days[0], days[-1]) if days else F.lit(False)
+        calendar = days_literal(days)
+        within = F.col("business_day").between(F.array_min(calendar), F.array_max(calendar))
         return Period(self.log.where(within), days)

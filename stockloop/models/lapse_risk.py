@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloop.functions.times import day_literal
 from stockloop.models.holdout import Period
 from stockloop.operators.shoppers import typed_shoppers
 from stockloop.session import checkpoint
@@ -23,7 +24,7 @@ FEATURES = ("basket_rate", "day_rate", "absence", "tenure", "has_card")
 def habits(period: Period, shoppers: DataFrame) -> DataFrame:
     """Each customer's ``baskets`` and ``FEATURES``, scaled to suit periods of any length."""
     length = (period.days[-1] - period.days[0]).days + 1 if period.days else 1
-    today = F.lit(period.days[-1] if period.days else None).cast("date")
+    today = day_literal(max(period.days, default=None))
     clients = (
         period.log.where(F.col("client_id").isNotNull())
         .groupBy("client_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import total
-from stockloop.functions.times import day_of, end_of_day
+from stockloop.functions.times import day_of, days_literal, end_of_day
 from stockloop.operators.messages import encode_deliveries
 from stockloop.operators.warehouse import queued_requests, update_reorder_points
 from stockloop.plans.dispatch import not_yet_sent
@@ -40,13 +40,14 @@ def _close(folder: JobFolder, runs: OpenRuns, warehouse: DataFrame, requests: Da
     figures, velocity = compute_statistics(runs.rows, ["run_day"])
     latest_velocity = velocity.groupBy("upc").agg(F.max_by("velocity", "run_day").alias("velocity"))
 
-    days = F.lit(runs.days).cast("array<date>")
+    days = days_literal(runs.days)
     asked_on = day_of("ts")
+    closes_that_day = F.array_contains(days, asked_on)
     later_close = F.get(F.filter(days, lambda day: day > asked_on), 0)
     shipped = (
         not_yet_sent(folder, queued_requests(requests, warehouse))
         .where(asked_on <= F.array_max(days))
-        .withColumn("run_day", F.when(asked_on.isin(runs.days), asked_on).otherwise(later_close))
+        .withColumn("run_day", F.when(closes_that_day, asked_on).otherwise(later_close))
     )
     shipments = shipped.groupBy("run_day").agg(F.count("*").alias("dispatched"))
     trial = F.array_position(days, F.col("run_day")) - 1 + runs.earlier_runs

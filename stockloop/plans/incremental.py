@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloop.functions.times import day_of, end_of_day, wall_clock
+from stockloop.functions.times import day_literal, day_of, end_of_day, wall_clock
 from stockloop.operators.calendar import list_days
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder, Partitioned
@@ -35,11 +35,11 @@ class OpenRuns:
         if last_arrival:
             log = log.where(F.col("logged_at") > wall_clock(last_arrival))
         if through:
-            log = log.where(F.col("logged_at") < end_of_day(F.lit(through)))
+            log = log.where(F.col("logged_at") < end_of_day(day_literal(through)))
         days = list_days(log, "logged_at")
         if last_arrival:
             days = [day for day in days if day > last_arrival.date()]
-        run_day = F.greatest(day_of("logged_at"), F.lit(days[0] if days else None))
+        run_day = F.greatest(day_of("logged_at"), day_literal(min(days, default=None)))
         return cls(log.where(F.lit(bool(days))).withColumn("run_day", run_day), days, runs)
 
     def progress(self) -> DataFrame:
@@ -67,5 +67,5 @@ def merge_days(
         (combine or {}).get(field.name, F.sum(field.name)).cast(field.dataType).alias(field.name)
         for field in fresh.drop(day, *key).schema
     )
-    touched = stored.where(F.col(day).isin(list_days(fresh, day)))
+    touched = stored.where(F.col(day).isin(*map(day_literal, list_days(fresh, day))))
     return Partitioned(touched.unionByName(fresh).groupBy(day, *key).agg(*figures), day)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import total
 from stockloop.functions.baskets import sum_present
-from stockloop.functions.times import day_of, end_of_day
+from stockloop.functions.times import day_literal, day_of, end_of_day
 from stockloop.operators import messages
 from stockloop.operators.settlement import ledger as ledgers
 from stockloop.operators.settlement.events import KEPT_FROM_FEED, basket_events
@@ -62,7 +62,7 @@ def replenishment_cycle(
         decoded = decoded.join(folder.history("rejects"), ["seq", "topic"], "left_anti")
         is_open &= day > report.agg(F.max("business_day")).scalar()
     if through:
-        is_open &= day <= through
+        is_open &= day <= day_literal(through)
     baskets = basket_events(decoded.where(F.coalesce(is_open, F.lit(True))), keep=KEPT_FROM_FEED)
 
     carried = warehouse.select("upc", F.lit(True).alias("overnight"))

@@ -56,7 +56,7 @@ def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = JobFolder.scratch(spark, "write_messages")
     outbox = encode_transactions(stream_table(spark, data_dir, "transaction_log"))
     wait_for([start(broker.write_messages(outbox, folder.path("feed")), folder, "feed")])
-    return spark.read.schema(FEED).parquet(folder.path("feed"))
+    return spark.read.schema(FEED).parquet(folder.path("feed"), recursiveFileLookup=True)
 
 
 def store_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Message feeds in and out, through Kafka or through a folder of Parquet files.
+"""Message feeds in and out, through Kafka or through a folder.
 
-Kafka needs Spark's ``spark-sql-kafka`` connector on the class path.
+Kafka needs Spark's ``spark-sql-kafka`` connector on the class path. A folder stands in for it
+with one sub-folder of commits per producer, so that any number of jobs can send to it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stockloop.functions.topics import topic_matches
 from stockloop.schemas import FEED
-from stockloop.sources.tables import stream_parquet
+from stockloop.sources.job_folder import JobFolder, stream_id
+from stockloop.sources.tables import is_table, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 20
@@ -48,12 +50,13 @@ class Subscription:
 def read_messages(
     spark: SparkSession, location: str, subscription: Subscription, batch_limit: int | None = None
 ) -> DataFrame:
-    """Stream the subscribed messages of ``kafka://host:port`` or of a folder, as a feed.
+    """Stream the subscribed messages of ``kafka://host:port``, a folder or a recorded table.
 
     ``batch_limit`` is the most Kafka records, or files, that one micro-batch takes.
     """
     if not location.startswith(KAFKA_SCHEME):
-        return stream_parquet(spark, location, FEED, batch_limit).where(subscription.condition())
+        files = location if is_table(location) else f"{location}/*/version=*/table=messages"
+        return stream_parquet(spark, files, FEED, batch_limit).where(subscription.condition())
     options = {**_servers(location), **subscription.kafka_options(), "startingOffsets": "earliest"}
     if batch_limit:
         options["maxOffsetsPerTrigger"] = str(batch_limit)
@@ -68,7 +71,13 @@ def write_messages(outbox: DataFrame, location: str) -> DataStreamWriter:
     if location.startswith(KAFKA_SCHEME):
         records = outbox.select("topic", "key", "value")
         return records.writeStream.format("kafka").options(**_servers(location))
-    return outbox_as_feed(outbox).writeStream.format("parquet").option("path", location)
+
+    def send(batch: DataFrame, number: int) -> None:
+        producer = stream_id(batch)
+        own = JobFolder(batch.sparkSession, f"{location}/{producer}")
+        own.commit_batch(producer, number, lambda: {"messages": batch})
+
+    return outbox_as_feed(outbox).writeStream.foreachBatch(send)
 
 
 def kafka_as_feed(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A commit writes its tables to a staging folder and renames that to ``version=<n>
     <root>/version=1/table=daily_totals/business_day=2024-02-15/part-*.parquet
 
 Nothing is overwritten or deleted, so a job that stops half way leaves every table as it was. Like
-Spark's streaming checkpoints, this needs atomic renames and one writer per folder.
+Spark's streaming checkpoints, this needs atomic renames and one writer at a time.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ class JobFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._seen: list[int] = []
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> JobFolder:
@@ -62,15 +63,17 @@ class JobFolder:
         """A location beside the tables, for checkpoints, models and streaming sinks."""
         return f"{self.root}/{name}"
 
-    def has_version(self, version: int) -> bool:
-        """Whether ``version`` has been committed."""
-        return self._files.exists(self.path(f"version={version}"))
-
-    def commit(self, tables: Tables, version: int | None = None) -> None:
-        """Write ``tables`` side by side and publish them as ``version``, by default the next."""
-        if version is None:
-            earlier = self._in_commit_order("version=*")
-            version = _version_of(earlier[-1]) + 1 if earlier else 0
+    def versions(self) -> list[int]:
+        """The numbers of the commits so far, in order. A long history is listed only once."""
+        seen = [*self._seen] or [_version_of(path) for path in self._in_commit_order("version=*")]
+        while seen and self._files.exists(self.path(f"version={seen[-1] + 1}")):
+            seen.append(seen[-1] + 1)
+        self._seen = seen
+        return seen
+
+    def commit(self, tables: Tables, notes: Mapping[str, str] | None = None) -> None:
+        """Write ``tables`` side by side and publish them, and any ``notes``, as a new version."""
+        version = max(self.versions(), default=-1) + 1
         staging = self.path(f"_staging/{uuid.uuid4().hex}")
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
@@ -83,8 +86,19 @@ class JobFolder:
             ]
         for write in writes:
             write.result()
+        for name, text in (notes or {}).items():
+            self._files.write_text(f"{staging}/{name}", text)
         self._files.rename(staging, self.path(f"version={version}"))
 
+    def commit_batch(self, writer: str, number: int, build: Callable[[], Tables]) -> bool:
+        """Commit ``build()`` unless ``writer`` has reached batch ``number``; say if it was done."""
+        note = f"_batch-{writer}"
+        last = self._newest(note)
+        if last and int(self._files.read_text(last)) >= number:
+            return False
+        self.commit(build(), {note: str(number)})
+        return True
+
     def seed(self, name: str, build: Callable[[], Tables]) -> DataFrame:
         """Commit ``build()`` only if table ``name`` is missing or empty; return the stored rows."""
         stored = self.latest(name)
@@ -95,11 +109,13 @@ class JobFolder:
 
     def latest(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         """A table that each commit replaces whole."""
-        return self._read(name, self._in_commit_order(f"version=*/table={name}")[-1:], default)
+        newest = self._newest(f"table={name}")
+        return self._read(name, [newest]) if newest else default
 
     def history(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         """A table that each commit appends to."""
-        return self._read(name, self._in_commit_order(f"version=*/table={name}"), default)
+        parts = self._in_commit_order(f"version=*/table={name}")
+        return self._read(name, parts) if parts else default
 
     def latest_partitions(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         """A table of which each commit replaces some partitions and leaves the others."""
@@ -114,6 +130,10 @@ class JobFolder:
     def _in_commit_order(self, pattern: str) -> list[str]:
         return sorted(self._files.glob(self.path(pattern)), key=_version_of)
 
+    def _newest(self, entry: str) -> str | None:
+        paths = (self.path(f"version={version}/{entry}") for version in reversed(self.versions()))
+        return next(filter(self._files.exists, paths), None)
+
     def _write(self, table: DataFrame | Partitioned, path: str) -> None:
         if isinstance(table, Partitioned):
             rows = table.rows
@@ -126,16 +146,20 @@ class JobFolder:
             rows.write.parquet(path)
         self._files.write_text(f"{path}/{_SCHEMA_FILE}", rows.schema.json())
 
-    def _read(
-        self, name: str, paths: list[str], default: DataFrame | None = None
-    ) -> DataFrame | None:
-        if not paths:
-            return default
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
         newest = self.path(f"version={max(map(_version_of, paths))}/table={name}")
         schema = StructType.fromJson(json.loads(self._files.read_text(f"{newest}/{_SCHEMA_FILE}")))
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*paths).drop("version", "table")
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Inside ``foreachBatch``, the id of the running query, which it keeps across restarts."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query is None:
+        raise RuntimeError("no streaming query is running on this thread")
+    return query
+
+
 def _version_of(path: str) -> int:
     return int(re.findall(r"/version=(\d+)", path)[-1])

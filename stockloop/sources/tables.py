@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloop.schemas import TABLES
+from stockloop.sources.filesystem import FileSystem
 
 
 def table_path(folder: str, name: str) -> str:
     """Where ``folder`` keeps a table; the location may be one file or a directory."""
-    return f"{folder}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
+def is_table(location: str) -> bool:
+    """Whether ``location`` names a table, as opposed to a folder of messages or saved files."""
+    return location.endswith(".parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,8 +36,12 @@ def stream_parquet(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses a plain file, but takes it when it is named by a pattern.
-    return reader.parquet(path[:-1] + "[t]" if path.endswith(".parquet") else path)
+    if is_table(path):
+        if not FileSystem(spark, path).exists(path):
+            raise FileNotFoundError(f"there is no table at {path}")
+        # The file source refuses a plain file, but takes it when it is named by a pattern.
+        path = path[:-1] + "[t]"
+    return reader.parquet(path)
 
 
 def stream_table(

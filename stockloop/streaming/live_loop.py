@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.functions.baskets import sum_present
-from stockloop.functions.times import day_of
+from stockloop.functions.times import day_literal, day_of
 from stockloop.functions.topics import TILL_TOPICS, topic_matches
 from stockloop.operators.calendar import list_days
 from stockloop.operators.messages import decode_orders
@@ -124,9 +124,10 @@ def replay_live(
     inbox = JobFolder(folder.spark, folder.path("inbox"))
     arrivals = inbox.follow("tills", FEED)
     with LiveLoop(folder, arrivals, stock, warehouse, every="0 seconds") as loop:
-        for number, day in enumerate(list_days(tills, "received_at") or [None]):
-            if not inbox.has_version(number):
-                inbox.commit({"tills": tills.where(day_of("received_at") == day)}, number)
+        # Even an empty feed gets one day, so that every job has its tables.
+        for day in list_days(tills, "received_at") or [date.min]:
+            arrived = {"tills": tills.where(day_of("received_at") == day_literal(day))}
+            inbox.commit_batch("replay", day.toordinal(), arrived.copy)
             loop.close_day(day)
             loop.catch_up()
     return loop.report()

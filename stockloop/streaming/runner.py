@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stockloop.sources.job_folder import JobFolder, Tables
+from stockloop.sources.job_folder import JobFolder, Tables, stream_id
 
 Queries = list[StreamingQuery]
 _POLL_SECONDS = 1
@@ -40,18 +40,16 @@ def commit_batches(
     every: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Commit ``step(batch)`` for each micro-batch, under the batch's number.
+    """Commit ``step(batch)`` exactly once for each micro-batch.
 
     State and output are committed together, so ``step`` finds the folder as the previous batch left
     it. A batch that Spark replays after it was committed changes nothing.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if folder.has_version(number):
+        if not folder.commit_batch(stream_id(batch), number, lambda: step(batch)):
             # Stateful operators upstream save their state only if the batch is read.
             batch.write.format("noop").mode("append").save()
-        else:
-            folder.commit(step(batch), number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     return start(writer, folder, "batches", every)

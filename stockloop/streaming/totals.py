@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import total
-from stockloop.functions.times import day_of
+from stockloop.functions.times import day_literal, day_of
 from stockloop.operators import messages, turnout
 from stockloop.operators.calendar import list_days
 from stockloop.operators.transactions import sold_lines
@@ -125,7 +125,7 @@ def shopper_visits(
         if stored is not None:
             fragments = checkpoint(fragments)
             earliest = fragments.agg((F.min("first_ts") - F.lit(gap)).cast("date")).first()[0]
-            recent = stored.where(F.col("day") >= F.lit(earliest))
+            recent = stored.where(F.col("day") >= day_literal(earliest))
             reopened = list_days(recent, "day")
             fragments = fragments.unionByName(recent.drop("day"))
         visits = turnout.join_visits(fragments, gap).withColumn("day", day_of("last_ts"))

@@ -26,7 +26,7 @@ def test_days_close_in_steps_as_they_do_at_once(spark, awkward_dir, folder):
 
     expected = run_sql(awkward_dir, supply.DAILY_CLOSE_SQL)
     assert_same_rows(closed, expected)
-    assert not folder.has_version(len(STEPS))
+    assert len(folder.versions()) == len(STEPS)
     assert closed.where("computed_at is null").isEmpty()
     sent = folder.history("dispatched").collect()
     assert len({row.seq for row in sent}) == len(sent) == sum(row["dispatched"] for row in expected)
@@ -55,7 +55,7 @@ def test_late_sales_restate_only_the_days_they_touch(spark, awkward_dir, folder)
         totals = sales_log.restate_late_sales(folder, log, through)
     assert_same_rows(totals, run_sql(awkward_dir, sales.RESTATE_LATE_SALES_SQL))
     assert_same_rows(folder.history("undated_sales"), log.where("ts is null"))
-    assert not folder.has_version(len(STEPS))
+    assert len(folder.versions()) == len(STEPS)
     rewritten = Path(folder.root).glob(f"version={len(STEPS) - 1}/table=store_totals/*=*")
     assert min(path.name for path in rewritten) > "business_day=2024-01-28"
 

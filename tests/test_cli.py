@@ -5,7 +5,7 @@ import pytest
 from stockloop.cli import JOBS, main
 from stockloop.queries.sales import SALES_VELOCITY_SQL
 from stockloop.sources.job_folder import JobFolder
-from tests.building import read_rows
+from tests.building import basket, item, read_rows, write_rows
 from tests.comparing import assert_same_rows, run_sql, tuples
 
 
@@ -40,6 +40,37 @@ def test_checkout_takes_a_list_of_topics(spark, awkward_dir, folder):
     assert set(tuples(folder.history("verdicts"), "retail_id")) == {("s0",), ("s1",)}
 
 
+def test_separate_jobs_close_the_loop_through_one_message_folder(spark, tmp_path):
+    data, bus = tmp_path / "data", tmp_path / "bus"
+    for name, records in [
+        ("store_stock", [item("A", 4)]),
+        ("warehouse_stock", [item("A", 400)]),
+        ("broker_messages", [basket(1, ("A", 3))]),
+    ]:
+        write_rows(data / f"{name}.parquet", name, records)
+    from_bus = f"--data {data} --table order_messages={bus}"
+    checkout = f"store-checkout {from_bus} --out {tmp_path}/checkout"
+    commands = [
+        checkout,
+        f"relay-outbox --out {tmp_path}/checkout --outbox valid_sales --to {bus}",
+        f"relay-outbox --out {tmp_path}/checkout --outbox order_requests --to {bus}",
+        f"archive-transactions --table broker_messages={bus} --out {tmp_path}/archive",
+        f"pending-orders {from_bus} --out {tmp_path}/intake",
+        f"""daily-close --out {tmp_path}/close --table warehouse_stock={tmp_path}/intake
+            --table transaction_log={tmp_path}/archive/transaction_log
+            --table order_messages={tmp_path}/intake/version=*/table=order_log""",
+        f"relay-outbox --out {tmp_path}/close --outbox dispatched --to {bus}",
+        checkout,
+    ]
+    for command in commands:
+        main(command.split())
+
+    shelves = JobFolder(spark, f"{tmp_path}/checkout").latest("store_stock")
+    warehouse = JobFolder(spark, f"{tmp_path}/close").latest("warehouse_stock")
+    assert tuples(shelves, "stock_level", "in_restock") == [(5, False)]
+    assert tuples(warehouse, "stock_level", "rop") == [(396, 3.0)]
+
+
 def test_a_missing_input_is_named(spark, folder, capsys):
     with pytest.raises(SystemExit):
         main(["daily-close", "--out", folder.root])

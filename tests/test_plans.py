@@ -79,7 +79,8 @@ def half_on_one_key(spark, configure):
         }
     )
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
-    return spark.range(80_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    rows = spark.range(80_000, numPartitions=8)
+    return rows.select(key.alias("key"), F.xxhash64("id").alias("x"))
 
 
 def test_a_hot_key_is_numbered_by_many_tasks(half_on_one_key):

@@ -1,11 +1,12 @@
 """Every report against the SQL beside it, and on tables without rows."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stockloop.cli import reports
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, rows, run_sql
 
 REPORTS = reports()
 STATEMENTS = {
@@ -15,13 +16,33 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The rows that the selected tests need, computed ahead: one small report leaves cores idle."""
+
+    def compute(name, folder):
+        return rows(REPORTS[name](spark, folder))
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compute, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_report_matches_its_sql(request, results, tables, name):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
     assert expected, "the tables should give the report something to do"
-    assert_same_rows(REPORTS[name](spark, data_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_on_empty_tables_is_empty(spark, empty_dir, name):
-    assert REPORTS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_report_on_empty_tables_is_empty(results, tables, name):
+    assert results[name, tables].result() == []

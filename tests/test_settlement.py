@@ -171,7 +171,7 @@ def test_cycle_resumes_from_its_last_closed_day(spark, awkward_dir, folder, task
     assert {row.business_day for row in first.collect()} == {date(2024, 2, 15)}
     assert_same_rows(settlement.replenishment_cycle(folder, *inputs, None, task_limit), expected)
     assert_same_rows(settlement.replenishment_cycle(folder, *inputs), expected)
-    assert not folder.has_version(2)
+    assert folder.versions() == [0, 1]
 
     closing = pick(chain.items.values(), *inputs[1].columns)
     assert_same_rows(folder.latest("store_stock"), closing)

@@ -12,7 +12,7 @@ from stockloop.queries import records
 from stockloop.session import scratch_path, shared_folder
 from stockloop.sources import broker, transaction_files, web_files
 from stockloop.sources.broker import Subscription
-from stockloop.sources.job_folder import Partitioned
+from stockloop.sources.job_folder import JobFolder, Partitioned
 from stockloop.sources.tables import read_table
 from stockloop.streaming.runner import append_rows, wait_for
 from tests.building import basket, read_rows, table, write_rows
@@ -23,7 +23,9 @@ SALE_FIELDS = ("txn_id", "ts", "client_id", "shopping_list", "total_cost")
 
 def test_versions_are_ordered_by_number(spark, folder):
     assert folder.latest("t") is None and folder.history("t") is None
-    folder.commit({"t": spark.range(1)}, version=9)
+    folder.commit({"t": spark.range(1)})
+    Path(folder.path("version=0")).rename(folder.path("version=9"))
+    folder = JobFolder(spark, folder.root)
     folder.commit({"t": spark.range(5, 7)})
     folder.commit({"other": spark.range(1)})
     assert tuples(folder.latest("t")) == [(5,), (6,)]
@@ -35,16 +37,27 @@ def test_a_failed_commit_publishes_none_of_its_tables(spark, folder):
     failing = spark.range(3).select(F.raise_error("stopped").cast("int").alias("id"))
     with pytest.raises(PySparkException, match="stopped"):
         folder.commit({"t": spark.range(3), "failing": failing})
-    assert tuples(folder.history("t")) == [(0,)] and not folder.has_version(1)
+    assert tuples(folder.history("t")) == [(0,)] and folder.versions() == [0]
 
 
-def test_a_version_is_never_overwritten(spark, folder):
-    folder.commit({"t": spark.range(1)}, version=0)
-    with pytest.raises(FileExistsError):
-        folder.commit({"t": spark.range(3)}, version=0)
+def test_a_version_that_another_writer_took_is_not_overwritten(spark, folder, monkeypatch):
+    folder.commit({"t": spark.range(1)})
+    with monkeypatch.context() as stale, pytest.raises(FileExistsError):
+        stale.setattr(folder, "versions", list)
+        folder.commit({"t": spark.range(3)})
     assert tuples(folder.latest("t")) == [(0,)]
 
 
+def test_each_writer_commits_each_of_its_batches_once(spark, folder):
+    def commit(writer, number):
+        return folder.commit_batch(writer, number, lambda: {"t": spark.range(1)})
+
+    folder.commit({"t": spark.range(1)})
+    assert commit("a", 0) and commit("b", 0)
+    assert not commit("a", 0)
+    assert commit("a", 1) and folder.history("t").count() == 4
+
+
 def test_partitions_are_replaced_or_emptied_one_by_one(spark, folder):
     def commit(records, replaces=()):
         rows = table(spark, "value string, day date", records)
@@ -116,8 +129,8 @@ def test_saved_files_read_like_their_tables(spark, awkward_dir, tmp_path):
 def test_subscriptions(spark, folder, tmp_path, subscription, expected, options):
     topics = ["a.1", "a.2", "b.1", "a.1.validtxns"]
     messages = [basket(seq, topic=topic) for seq, topic in enumerate(topics)]
-    write_rows(tmp_path / "feed" / "0.parquet", "broker_messages", messages)
-    feed = broker.read_messages(spark, str(tmp_path / "feed"), subscription)
+    write_rows(tmp_path / "feed.parquet", "broker_messages", messages)
+    feed = broker.read_messages(spark, str(tmp_path / "feed.parquet"), subscription)
     wait_for([append_rows(feed, folder, "got")])
     assert tuples(spark.read.parquet(folder.path("got")), "seq") == [(seq,) for seq in expected]
     assert subscription.kafka_options() == options

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from stockloop.operators import orders
 from stockloop.operators.messages import decode_orders
-from stockloop.plans import dispatch, statistics
+from stockloop.plans import dispatch, statistics, stock_updates
 from stockloop.queries import live
 from stockloop.queries.common import MESSAGES_CTE, STOCK_COUNTED_AT
 from stockloop.queries.supply import DISPATCH_ORDERS_SQL, RESERVE_WAREHOUSE_STOCK_SQL
@@ -18,7 +18,7 @@ from stockloop.sources.tables import read_table, read_tables, stream_table
 from stockloop.streaming import feeds, stores, totals, warehouse
 from stockloop.streaming.runner import commit_batches, wait_for
 from tests import brute_force
-from tests.building import NOON, order, read_rows, sale, write_rows
+from tests.building import NOON, basket, item, order, read_rows, sale, table, write_rows
 from tests.comparing import assert_same_rows, pick, rows, run_sql, tuples
 
 ARRIVAL = {"order_messages": "ts", "broker_messages": "received_at", "transaction_log": "logged_at"}
@@ -115,6 +115,21 @@ def test_checkout(spark, awkward_dir, folder, arrivals):
     arrivals.check_messages(folder.history("rejects"), "feed = 'till' AND NOT well_formed")
 
 
+def test_a_shelf_count_between_two_runs_reaches_the_checkout(spark, folder, arrivals):
+    stock = table(spark, "store_stock", [item("A", 0)])
+    arrivals.add("order_messages", [])
+    for seq, counted in enumerate([1, 0, 5]):
+        count = table(spark, "stock_overrides", [(seq, NOON, "s", "A", counted)])
+        stock_updates.set_stock(folder, stock, count)
+        arrivals.add("broker_messages", [basket(seq, ("A", 1))])
+        no_deliveries = arrivals.stream("order_messages")
+        feed = arrivals.stream("broker_messages")
+        wait_for(stores.store_checkout(folder, feed, no_deliveries, stock))
+    verdicts = [verdict for _, verdict in tuples(folder.history("verdicts"), "seq", "verdict")]
+    assert verdicts == ["accepted", "rejected", "accepted"]
+    assert tuples(folder.latest("store_stock"), "stock_level") == [(4,)]
+
+
 def test_deliveries(spark, awkward_dir, folder, arrivals):
     stock, messages = read_tables(spark, awkward_dir, "store_stock", "order_messages")
 
@@ -245,12 +260,24 @@ def test_a_late_purchase_joins_two_visits_across_midnight(folder, arrivals):
     assert visits_after(10) == [(3,)]
 
 
+@pytest.mark.parametrize(
+    "job, name, counted",
+    [(totals.sliding_revenue, "period_totals", 24), (totals.shopper_visits, "visits", 6)],
+)
+def test_a_wildly_wrong_till_clock_does_not_stop_a_job(folder, arrivals, job, name, counted):
+    clocks = [NOON.replace(year=year) for year in (1, 2024, 9999)]
+    for _ in range(2):
+        arrivals.add("transaction_log", [sale(0, ts=ts, client_id="c") for ts in clocks])
+        wait_for(job(folder, arrivals.stream("transaction_log")))
+    assert sum(row.transactions for row in folder.latest_partitions(name).collect()) == counted
+
+
 def test_an_outbox_reaches_its_consumers_once(spark, awkward_dir, folder, tmp_path):
     inputs = read_tables(spark, awkward_dir, "order_messages", "warehouse_stock")
     for _ in range(2):
         dispatch.dispatch_orders(folder, *inputs)
         wait_for(feeds.relay_outbox(folder, "dispatched", str(tmp_path / "feed")))
-    received = decode_orders(spark.read.parquet(str(tmp_path / "feed")))
+    received = decode_orders(spark.read.parquet(str(tmp_path / "feed"), recursiveFileLookup=True))
     expected = f"SELECT * EXCLUDE (topic), 'delivery' AS kind FROM ({DISPATCH_ORDERS_SQL})"
     assert_same_rows(received, run_sql(awkward_dir, expected))
 

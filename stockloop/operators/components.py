@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.operators.joins import lookup
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = edges.where(F.col("node") != F.col("root"))
     while not _all_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = sized(_small_star(checkpoint(_large_star(edges))))
     return edges
 
 

@@ -28,7 +28,7 @@ from stockloop.operators.settlement.events import (
 )
 from stockloop.operators.settlement.ledger import closing_stock
 from stockloop.schemas import ITEM_KEY
-from stockloop.session import checkpoint, scratch_path
+from stockloop.session import checkpoint, scratch_path, sized
 
 _EVENT = ["retail_id", "turn"]
 
@@ -48,7 +48,7 @@ def settle_by_bounds(stock: DataFrame, events: DataFrame, task_limit: int) -> Da
     for day in list_days(pending, "at"):
         queue = spark.read.parquet(f"{folder}/day={day}")
         today = checkpoint(_settle_day(stock, queue, task_limit))
-        stock = checkpoint(closing_stock(stock, today).select(*stock.columns))
+        stock = sized(closing_stock(stock, today).select(*stock.columns))
         ledger = ledger.unionByName(today)
     return ledger
 
@@ -69,8 +69,8 @@ def _settle_day(stock: DataFrame, events: DataFrame, task_limit: int) -> DataFra
         undecided = claims.where(F.col("applied").isNull())
         if undecided.isEmpty():
             return _ledger(events, claims)
-        claims = (
-            claims.join(checkpoint(_decide(undecided, task_limit)), _EVENT, "left")
+        claims = sized(
+            claims.join(_decide(undecided, task_limit), _EVENT, "left")
             .withColumn("applied", F.coalesce("applied", "sold"))
             .drop("sold")
         )

@@ -59,7 +59,9 @@ def sized(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that Spark knows their real size before a join.
 
     If they turn out to be small they are broadcast, and the other side is not shuffled at all.
+    Loops need this too: a checkpoint keeps Spark's size estimate, which every self-join squares
+    until planning stalls on the arithmetic.
     """
-    path = scratch_path(rows.sparkSession, "lookup")
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

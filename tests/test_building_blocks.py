@@ -90,13 +90,18 @@ def test_a_basket_of_thirty_thousand_products_is_not_paired_up(spark):
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     dice = random.Random(3)
-    chain = dice.sample(range(300), 300)
+    chain = dice.sample(range(1000, 21_000), 20_000)
     links = [*zip(chain, chain[1:]), *((450, spoke) for spoke in range(400, 500))]
     links += [(dice.randrange(500, 700), dice.randrange(500, 700)) for _ in range(120)] * 2
 
-    reached = defaultdict(set)
+    neighbours, roots = defaultdict(set), {}
     for a, b in links:
-        merged = reached[a] | reached[b] | {a, b}
-        reached.update(dict.fromkeys(merged, merged))
-    expected = sorted((node, min(area)) for node, area in reached.items() if node != min(area))
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    for lowest in sorted(neighbours):
+        frontier = set() if lowest in roots else {lowest}
+        while frontier:
+            roots.update(dict.fromkeys(frontier, lowest))
+            frontier = {far for near in frontier for far in neighbours[near] if far not in roots}
+    expected = sorted((node, root) for node, root in roots.items() if node != root)
     assert tuples(component_roots(table(spark, "a int, b int", links))) == expected

@@ -24,6 +24,22 @@ def topic_matches(pattern: str) -> Column:
     return F.col("topic").rlike(rf"\A(?:{pattern})\z")
 
 
+def topic_names() -> Column:
+    """The names between the dots of ``topic``."""
+    return F.split("topic", r"\.")
+
+
+def feed_kind() -> Column:
+    """``till``, ``valid`` or ``other`` for ``topic``; faster than matching the patterns."""
+    names = topic_names()
+    return (
+        F.when(F.array_contains(names, ""), "other")
+        .when(F.size(names) == 2, "till")
+        .when((F.size(names) == 3) & (F.get(names, 2) == "validtxns"), "valid")
+        .otherwise("other")
+    )
+
+
 def till_topic(city: Column | str, retail_id: Column | str) -> Column:
     """Where a store's tills send their baskets."""
     return F.concat(city, F.lit("."), retail_id)

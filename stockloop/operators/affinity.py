@@ -99,14 +99,8 @@ def frequent_itemsets(
     holders = baskets.contents.select(F.array().cast("array<bigint>"), "members", F.lit(1))
     holders = holders.toDF("prefix", "rest", "baskets")
     while len(levels) + 1 < max_size and not levels[-1].isEmpty():
-        holders = checkpoint(_keep_frequent(_grow(holders), levels[-1]))
-        counts = (
-            _grow(holders)
-            .withColumn("last", F.explode("rest"))
-            .groupBy("prefix", "last")
-            .agg(F.sum("baskets").alias("baskets"))
-        )
-        levels.append(checkpoint(counts.where(F.col("baskets") >= needed)))
+        holders = checkpoint(_keep_frequent(holders, levels[-1]))
+        levels.append(checkpoint(_count_candidates(holders).where(F.col("baskets") >= needed)))
     return (
         reduce(DataFrame.unionByName, levels)
         .withColumn("member", F.explode(F.array_append("prefix", F.col("last"))))
@@ -153,24 +147,29 @@ def store_trade_areas(
     )
 
 
-def _grow(holders: DataFrame) -> DataFrame:
-    """Move each product of ``rest`` in turn to the ``prefix``, leaving those that come after it."""
-    return holders.select("*", F.posexplode("rest").alias("before", "next")).select(
-        F.array_append("prefix", F.col("next")).alias("prefix"),
-        F.slice("rest", F.col("before") + 2, F.size("rest")).alias("rest"),
-        "baskets",
-    )
-
-
 def _keep_frequent(holders: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Cut ``rest`` to the products that are frequent with the prefix, and merge equal rows."""
-    can_grow = F.size("rest") >= 2
-    partners = frequent.groupBy("prefix").agg(F.collect_list("last").alias("partners"))
+    """Move each product of ``rest`` in turn to the ``prefix``, and keep its frequent partners.
+
+    Baskets that are then alike are merged, and those with too little left to grow are dropped.
+    """
+    in_order = F.sort_array(F.collect_list("last"))
+    partners = frequent.groupBy("prefix").agg(in_order.alias("partners"))
     return (
-        holders.where(can_grow)
+        holders.withColumn("next", F.explode("rest"))
+        .withColumn("prefix", F.array_append("prefix", F.col("next")))
         .join(sized(partners), "prefix")
-        .withColumn("rest", F.filter("rest", lambda code: F.array_contains("partners", code)))
-        .where(can_grow)
+        .withColumn("rest", F.array_intersect("partners", "rest"))
+        .where(F.size("rest") >= 2)
         .groupBy("prefix", "rest")
         .agg(F.sum("baskets").alias("baskets"))
     )
+
+
+def _count_candidates(holders: DataFrame) -> DataFrame:
+    """Count the sets of a prefix and two of its partners: only those can be frequent."""
+    return (
+        holders.select("*", F.posexplode("rest").alias("before", "last"))
+        .withColumn("next", F.explode(F.slice("rest", 1, F.col("before"))))
+        .groupBy(F.array_append("prefix", F.col("next")).alias("prefix"), "last")
+        .agg(F.sum("baskets").alias("baskets"))
+    )

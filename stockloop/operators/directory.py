@@ -45,12 +45,16 @@ def extract_cities(pages: DataFrame, site: Site = Site()) -> DataFrame:
     )
 
 
+def distinct_cities(rows: DataFrame) -> DataFrame:
+    """The cities of an index or a directory, once each and in lower case."""
+    return rows.select(F.lower("city").alias("city")).distinct()
+
+
 def cities_to_load(index: DataFrame, stores: DataFrame, only: Sequence[str] = ()) -> DataFrame:
     """The indexed cities without stores yet, in lower case; all of them, or ``only`` some."""
-    city = F.lower("city").alias("city")
     if only:
         index = index.where(F.lower("city").isin([name.lower() for name in only]))
-    return index.select(city).distinct().join(stores.select(city).distinct(), "city", "left_anti")
+    return distinct_cities(index).join(distinct_cities(stores), "city", "left_anti")
 
 
 def city_pages(cities: DataFrame, pages: DataFrame, site: Site = Site()) -> DataFrame:

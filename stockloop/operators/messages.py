@@ -17,17 +17,11 @@ FEED_COLUMNS = ("seq", "topic", "payload", "received_at")
 
 def route_topics(feed: DataFrame) -> DataFrame:
     """Add what a topic's name tells: ``feed`` (till, valid or other), ``city``, ``retail_id``."""
-    kind = (
-        F.when(topic_matches(topics.TILL_TOPICS), "till")
-        .when(topic_matches(topics.VALID_TOPICS), "valid")
-        .otherwise("other")
+    names, routed = topics.topic_names(), F.col("feed") != "other"
+    return feed.withColumn("feed", topics.feed_kind()).withColumns(
+        {"city": F.when(routed, F.get(names, 0)), "retail_id": F.when(routed, F.get(names, 1))}
     )
 
-    def name(position: int) -> Column:
-        return F.when(F.col("feed") != "other", F.split_part("topic", F.lit("."), F.lit(position)))
-
-    return feed.withColumn("feed", kind).withColumns({"city": name(1), "retail_id": name(2)})
-
 
 def decode_messages(feed: DataFrame) -> DataFrame:
     """Add each message's route, whether it is ``well_formed``, and if so its transaction.
@@ -64,12 +58,12 @@ def decode_messages(feed: DataFrame) -> DataFrame:
 
 def till_messages(feed: DataFrame) -> DataFrame:
     """The decoded messages of the till topics; other payloads are never parsed."""
-    return decode_messages(feed.where(topic_matches(topics.TILL_TOPICS)))
+    return decode_messages(feed.where(topics.feed_kind() == "till"))
 
 
 def valid_messages(feed: DataFrame) -> DataFrame:
     """The decoded messages of the topics for accepted sales."""
-    return decode_messages(feed.where(topic_matches(topics.VALID_TOPICS)))
+    return decode_messages(feed.where(topics.feed_kind() == "valid"))
 
 
 def malformed(decoded: DataFrame) -> DataFrame:

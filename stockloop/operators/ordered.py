@@ -24,9 +24,9 @@ def top_k(rows: DataFrame, k: int, order: Order, by: Sequence[str] = ()) -> Data
 
     Spark keeps only ``k`` rows per group in each task before it shuffles.
     """
-    if not by:
-        rows = rows.orderBy(*order).limit(k)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    if not by:
+        return rows.orderBy(*order).limit(k).withColumn("place", place)
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 

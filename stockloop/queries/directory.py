@@ -86,8 +86,8 @@ EXTRACT_STORES_SQL = f"WITH {_PAGES_CTE} SELECT * FROM listed"
 
 def extract_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores on the pages of all indexed cities, loaded already or not."""
-    pages, stores = read_tables(spark, data_dir, "store_pages", "stores")
-    cities = directory.cities_to_load(directory.extract_cities(pages), stores.limit(0))
+    pages = read_table(spark, data_dir, "store_pages")
+    cities = directory.distinct_cities(directory.extract_cities(pages))
     return directory.extract_stores(directory.city_pages(cities, pages))
 
 

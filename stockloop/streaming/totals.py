@@ -7,7 +7,7 @@ days that it touches. Read them with ``JobFolder.latest_partitions``.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,7 +116,7 @@ def shopper_visits(
 ) -> Queries:
     """Keep the table of ``visits``; a late purchase may extend a visit or join two.
 
-    A visit is filed under the day it ends on, so only days from the batch's first can change.
+    A visit is filed under the ``day`` on which it ends.
     """
 
     def add(batch: DataFrame) -> Tables:
@@ -124,11 +124,20 @@ def shopper_visits(
         stored = folder.latest_partitions("visits")
         if stored is not None:
             fragments = checkpoint(fragments)
-            earliest = fragments.agg((F.min("first_ts") - F.lit(gap)).cast("date")).first()[0]
-            recent = stored.where(F.col("day") >= day_literal(earliest))
-            reopened = list_days(recent, "day")
-            fragments = fragments.unionByName(recent.drop("day"))
+            reopened = _days_in_reach(stored, fragments, gap)
+            nearby = stored.where(F.col("day").isin(*map(day_literal, reopened)))
+            fragments = fragments.unionByName(nearby.drop("day"))
         visits = turnout.join_visits(fragments, gap).withColumn("day", day_of("last_ts"))
         return {"visits": Partitioned(visits, "day", replaces=reopened)}
 
     return [commit_batches(log.select(*turnout.VISITOR, "ts", "total_cost"), folder, add, every)]
+
+
+def _days_in_reach(visits: DataFrame, fragments: DataFrame, gap: timedelta) -> list[date]:
+    """The stored days that may hold a visit which one of ``fragments`` touches."""
+    reaches_back_to = (F.col("first_ts") - F.lit(gap)).cast("date")
+    spans = fragments.select(F.explode(F.sequence(reaches_back_to, day_of("last_ts"))).alias("day"))
+    touched = list_days(spans, "day")
+    later = visits.where(F.col("day") >= day_literal(min(touched, default=None)))
+    stored = later.groupBy("day").agg(F.min(reaches_back_to)).collect()
+    return [day for day, start in stored if any(start <= other <= day for other in touched)]

@@ -59,7 +59,8 @@ def overdue_orders(
     """
 
     def watch(batch: DataFrame) -> Tables:
-        known = folder.latest("waiting", batch.limit(0)).unionByName(batch)
+        waiting = folder.latest("waiting")
+        known = batch if waiting is None else batch.unionByName(waiting)
         now = known.agg(F.max("ts")).scalar()
         unmet = checkpoint(
             orders.unmet_requests(known, patience).withColumn("overdue", F.col("deadline") < now)

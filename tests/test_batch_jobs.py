@@ -95,7 +95,7 @@ def test_publishing_resumes_without_doubling(spark, folder):
 def test_merging_the_same_messages_again_adds_nothing(spark, folder):
     log = table(spark, "transaction_log", [sale(1, ("A", 1)), sale(2, ts=None)])
     waiting = [basket(seq, ("B", 2), topic="town.s.validtxns") for seq in (1, 3, 4)]
-    # The last payload is cut off on purpose.
+    # Made up for the test: the last payload is cut off on purpose.
     feed = table(spark, "broker_messages", [*waiting[:2], waiting[2] | {"payload": '{"txn'}])
     for _ in range(2):
         merged = sales_log.merge_transaction_log(folder, log, feed)

@@ -91,7 +91,7 @@ def test_well_formed_payloads(spark):
         payload(rest=', "total_cost": null, "corrupt": "no", "closed": false'),
         payload(rest=', "total_cost": 1e99'),
     ]
-    # Each of these is corrupted on purpose.
+    # Made up for the test: each of these is corrupted on purpose.
     bad = [
         *(None, "", "null", "7", payload()[:-1], f"[{payload()}]", payload().replace('"', "'")),
         *(payload() + tail for tail in (" x", "]}", payload(), "," + payload())),

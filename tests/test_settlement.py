@@ -2,6 +2,8 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockloop.operators.orders import deliveries
@@ -76,6 +78,35 @@ def test_interleaved_sales_and_deliveries_lose_no_update(spark):
     assert tuples(ledgers.closing_stock(stock, ledger), "stock_level") == [(100,)]
 
 
+LINES = st.lists(st.tuples(st.sampled_from("AABBC"), st.integers(0, 4)), max_size=3)
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(st.booleans(), LINES), min_size=10, max_size=40))
+def test_stock_never_goes_negative_and_an_item_has_one_open_order(spark, events):
+    baskets = [basket(seq, *lines) for seq, (sells, lines) in enumerate(events) if sells]
+    arrivals = [
+        order(seq, "delivery", *lines[0])
+        for seq, (sells, lines) in enumerate(events)
+        if lines and not sells
+    ]
+    _, ledger = settle(spark, [item("A", 6), item("B", 3)], baskets, arrivals)
+
+    levels, on_order = {"A": 6, "B": 3}, set()
+    for event in ledger.orderBy("seq").collect():
+        sells = events[event.seq][0]
+        for move in event.moves or []:
+            assert move.found == levels[move.upc]
+            if event.reason is None:
+                levels[move.upc] += -move.quantity if sells else move.quantity
+            assert levels[move.upc] >= 0
+            if move.ordered:
+                assert event.reason is None and move.upc not in on_order
+                on_order.add(move.upc)
+            if not sells:
+                on_order.discard(move.upc)
+
+
 def test_verdicts(spark, data_dir, chain):
     expected = pick(chain.baskets, "seq", "txn_id", "retail_id", "accepted", "reason")
     assert len({row["reason"] for row in expected}) == 4

@@ -258,6 +258,8 @@ def test_a_late_purchase_joins_two_visits_across_midnight(folder, arrivals):
     assert visits_after(-20, 40) == [(1,), (1,)]
     assert visits_after() == [(1,), (1,)]
     assert visits_after(10) == [(3,)]
+    assert visits_after(-5000) == [(1,), (3,)]
+    assert len([*Path(folder.root).glob("version=3/table=visits/day=*")]) == 1
 
 
 @pytest.mark.parametrize(

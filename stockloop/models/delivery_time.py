@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import zero_if_null
 from stockloop.functions.times import minute_of_day
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 
 # Each factor, and how many orders one of its levels needs before it gets a correction.
 FACTORS = {"chain": 1, "weekday": 5, "retail_id": 5, "upc": 20}
@@ -30,7 +30,7 @@ def fit(orders: DataFrame, warehouse: DataFrame) -> DataFrame:
     for factor, min_orders in FACTORS.items():
         levels = rows.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level"))
         learned = levels.agg(correction.alias("hours"), F.count(factor).alias("orders"))
-        corrections.append(checkpoint(learned.where(F.col("orders") >= min_orders)))
+        corrections.append(sized(learned.where(F.col("orders") >= min_orders)))
         rows = _correct(rows, corrections[-1], factor)
     return reduce(DataFrame.unionByName, corrections)
 

@@ -95,7 +95,9 @@ def _settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     store = _Store(None)
     for batch in batches:
         items = iter(batch["item"].drop_null().to_pylist())
-        upcs, quantities = (_values(batch[name].flatten()) for name in ("upcs", "quantities"))
+        upcs = _values(batch["upcs"].flatten())
+        # A single null would turn all of the batch's quantities into floats.
+        quantities = _values(batch["quantities"].flatten().fill_null(0))
         lengths = _values(batch["upcs"].value_lengths().fill_null(0))
         headers = (_values(batch[name]) for name in ("retail_id", "step", "day", "reason"))
         reasons, moves, start = [], [], 0

@@ -18,6 +18,8 @@ from stockloop.operators.warehouse import after_reserving
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder
 
+_LATE = "late"
+
 
 def settle_baskets(
     folder: JobFolder, feed: DataFrame, deliveries: DataFrame, stock: DataFrame
@@ -51,26 +53,29 @@ def replenishment_cycle(
 
     No order is under way at the very start. Each night the warehouse delivers the day's orders for
     the products it carries. Appends to ``valid_sales``, ``orders``, ``deliveries`` and ``rejects``,
-    and replaces ``store_stock`` and ``warehouse_stock``.
+    and replaces ``store_stock`` and ``warehouse_stock``. A basket that turns up after its day was
+    closed is set aside as ``late``, and no message in ``handled`` is looked at again.
     """
-    decoded, report = messages.till_messages(feed), folder.history("cycle_report")
-    day, is_open = F.col("business_day"), F.lit(True)
+    report, too_late = folder.history("cycle_report"), F.lit(False)
     if report is None:
         stock = stock.withColumn("in_restock", F.lit(False))
     else:
         stock, warehouse = folder.latest("store_stock"), folder.latest("warehouse_stock")
-        decoded = decoded.join(folder.history("rejects"), ["seq", "topic"], "left_anti")
-        is_open &= day > report.agg(F.max("business_day")).scalar()
+        feed = feed.join(folder.history("handled"), ["seq", "topic"], "left_anti")
+        too_late = day_of("at") <= day_literal(report.agg(F.max("business_day")).first()[0])
+    baskets = basket_events(messages.till_messages(feed), keep=KEPT_FROM_FEED)
+    baskets = baskets.withColumn("reason", F.when(too_late, _LATE).otherwise(F.col("reason")))
     if through:
-        is_open &= day <= day_literal(through)
-    baskets = basket_events(decoded.where(F.coalesce(is_open, F.lit(True))), keep=KEPT_FROM_FEED)
+        baskets = baskets.where(F.col("at").isNull() | (day_of("at") <= day_literal(through)))
 
     carried = warehouse.select("upc", F.lit(True).alias("overnight"))
     shelves = stock.join(carried, "upc", "left").fillna(False, "overnight")
-    ledger = checkpoint(replay(shelves, baskets, till_traffic(feed), task_limit))
-    if report is not None and ledger.isEmpty():
+    handled = checkpoint(replay(shelves, baskets, till_traffic(feed), task_limit))
+    if report is not None and handled.isEmpty():
         return report
 
+    late = F.col("reason").eqNullSafe(_LATE)
+    ledger = handled.where(~late)
     orders = ledgers.reorder_requests(ledger)
     shipped = orders.join(warehouse, "upc", "left_semi")
     folder.commit(
@@ -80,6 +85,8 @@ def replenishment_cycle(
             "orders": orders,
             "deliveries": shipped.withColumn("ts", end_of_day(day_of("ts"))),
             "rejects": ledgers.rejects(ledger),
+            "late": handled.where(late).select(*messages.FEED_COLUMNS),
+            "handled": handled.select("seq", "topic"),
             "store_stock": ledgers.closing_stock(shelves, ledger).select(*stock.columns),
             "warehouse_stock": after_reserving(warehouse, shipped),
         }

@@ -46,7 +46,7 @@ Tables = Mapping[str, DataFrame | Partitioned]
 
 
 class JobFolder:
-    """The tables under ``root``. Readers return ``default`` for a table never committed."""
+    """The tables under ``root``. Readers return None for a table that was never committed."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -60,7 +60,7 @@ class JobFolder:
         return cls(spark, scratch_path(spark, label))
 
     def path(self, name: str) -> str:
-        """A location beside the tables, for checkpoints, models and streaming sinks."""
+        """A location beside the tables, for checkpoints, streaming sinks and sub-jobs."""
         return f"{self.root}/{name}"
 
     def versions(self) -> list[int]:
@@ -108,20 +108,20 @@ class JobFolder:
         return self.latest(name)
 
     def latest(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
-        """A table that each commit replaces whole."""
+        """A table that each commit replaces whole, or ``default`` before the first."""
         newest = self._newest(f"table={name}")
         return self._read(name, [newest]) if newest else default
 
-    def history(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
+    def history(self, name: str) -> DataFrame | None:
         """A table that each commit appends to."""
         parts = self._in_commit_order(f"version=*/table={name}")
-        return self._read(name, parts) if parts else default
+        return self._read(name, parts) if parts else None
 
-    def latest_partitions(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
+    def latest_partitions(self, name: str) -> DataFrame | None:
         """A table of which each commit replaces some partitions and leaves the others."""
         partitions = self._in_commit_order(f"version=*/table={name}/*=*")
         newest = {path.rpartition("/")[2]: path for path in partitions}
-        return self._read(name, [*newest.values()]) if newest else self.latest(name, default)
+        return self._read(name, [*newest.values()]) if newest else self.latest(name)
 
     def follow(self, name: str, schema: str) -> DataFrame:
         """The ``history`` of an unpartitioned table as a stream, for a job downstream."""

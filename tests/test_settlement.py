@@ -78,6 +78,13 @@ def test_interleaved_sales_and_deliveries_lose_no_update(spark):
     assert tuples(ledgers.closing_stock(stock, ledger), "stock_level") == [(100,)]
 
 
+def test_huge_quantities_stay_exact_beside_a_missing_one(spark):
+    huge = 2**53
+    baskets = [basket(1, ("A", None)), basket(2, ("A", huge + 1)), basket(3, ("A", huge - 1))]
+    stock, ledger = settle(spark, [item("A", huge)], baskets)
+    assert tuples(ledgers.closing_stock(stock, ledger), "stock_level") == [(1,)]
+
+
 LINES = st.lists(st.tuples(st.sampled_from("AABBC"), st.integers(0, 4)), max_size=3)
 
 
@@ -215,3 +222,13 @@ def test_cycle_resumes_from_its_last_closed_day(spark, awkward_dir, folder, task
     assert folder.history("deliveries").agg(F.sum("quantity")).first()[0] == shipped
     left = folder.latest("warehouse_stock").agg(F.sum("stock_level")).first()[0]
     assert left == opening - shipped
+
+
+def test_a_basket_for_a_closed_day_is_set_aside_once(spark, folder):
+    stock = table(spark, "store_stock", [item("A", 10)])
+    sent = [basket(1, ("A", 1)), basket(2, ("A", 2)), basket(3, ("A", 4), at=NOON + timedelta(1))]
+    for arrived in (1, 3, 3):
+        feed = table(spark, "broker_messages", sent[:arrived])
+        report = settlement.replenishment_cycle(folder, feed, stock, stock.drop("retail_id"))
+    assert tuples(report, "sold_units", "closing_units") == [(1, 9), (4, 5)]
+    assert tuples(folder.history("late"), "seq", "payload") == [(2, sent[1]["payload"])]

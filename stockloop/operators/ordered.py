@@ -69,8 +69,10 @@ def running_totals(
         .where("_continues")
     )
     in_range = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(_START, 0)
+    # Hashing would pile several ranges onto one task. The spare task is for an empty table.
+    tasks = ranges.rdd.getNumPartitions() + 1
     return (
-        ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+        ranges.repartitionById(tasks, "_range")
         .withColumns({name: F.sum(name).over(in_range) for name in amounts})
         # Only the first group of a range can have begun earlier: at most one row per partition.
         .join(F.broadcast(carried), ["_range", *group], "left")

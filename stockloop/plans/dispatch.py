@@ -31,6 +31,6 @@ def dispatch_orders(folder: JobFolder, messages: DataFrame, warehouse: DataFrame
 
 def publish_transactions(folder: JobFolder, log: DataFrame) -> DataFrame:
     """Send each log record once to its store's till topic; return all messages ``published``."""
-    outgoing = encode_transactions(not_yet_sent(folder, log, "published")).distinct()
-    folder.commit({"published": outgoing})
+    records = not_yet_sent(folder, log.dropDuplicates(["seq"]), "published")
+    folder.commit({"published": encode_transactions(records)})
     return folder.history("published")

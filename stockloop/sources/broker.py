@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stockloop.functions.topics import topic_matches
 from stockloop.schemas import FEED
 from stockloop.sources.job_folder import JobFolder, stream_id
-from stockloop.sources.tables import is_table, stream_parquet
+from stockloop.sources.tables import is_table, spread_single_file, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 20
@@ -54,8 +54,11 @@ def read_messages(
 
     ``batch_limit`` is the most Kafka records, or files, that one micro-batch takes.
     """
+    if is_table(location):
+        recorded = stream_parquet(spark, location, FEED, batch_limit)
+        return spread_single_file(recorded.where(subscription.condition()), location)
     if not location.startswith(KAFKA_SCHEME):
-        files = location if is_table(location) else f"{location}/*/version=*/table=messages"
+        files = f"{location}/*/version=*/table=messages"
         return stream_parquet(spark, files, FEED, batch_limit).where(subscription.condition())
     options = {**_servers(location), **subscription.kafka_options(), "startingOffsets": "earliest"}
     if batch_limit:

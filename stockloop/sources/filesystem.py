@@ -16,6 +16,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether ``path`` is a single file."""
+        return self._files.isFile(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``."""
         matches = self._files.globStatus(self._path(pattern)) or []

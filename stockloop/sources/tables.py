@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloop.schemas import TABLES
 from stockloop.sources.filesystem import FileSystem
 
+# Tables of JSON text, which takes far longer to parse than to move.
+_RAW_JSON = ("broker_messages", "shop_captures")
+
 
 def table_path(folder: str, name: str) -> str:
     """Where ``folder`` keeps a table; the location may be one file or a directory."""
@@ -18,10 +21,20 @@ def is_table(location: str) -> bool:
     return location.endswith(".parquet")
 
 
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Share ``rows`` among all cores if ``path`` is one file, which one task might read alone."""
+    spark = rows.sparkSession
+    if FileSystem(spark, path).is_file(path):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of ``folder``, with its declared schema if it is one of the chain's own."""
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    rows = reader.parquet(path)
+    return spread_single_file(rows, path) if name in _RAW_JSON else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -48,4 +61,6 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table of ``folder`` as a stream that also picks up files added later."""
-    return stream_parquet(spark, table_path(folder, name), TABLES[name], files_per_batch)
+    path = table_path(folder, name)
+    rows = stream_parquet(spark, path, TABLES[name], files_per_batch)
+    return spread_single_file(rows, path) if name in _RAW_JSON else rows

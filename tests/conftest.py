@@ -8,7 +8,7 @@ import pytest
 from stockloop.session import build_session
 from stockloop.sources.job_folder import JobFolder
 from tests import awkward
-from tests.building import write_rows
+from tests.building import LAYOUTS, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -62,20 +62,23 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
-    return _write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables())
+    """The awkward tables, each as a directory of three files."""
+    path = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward.tables().items():
+        for part in range(3):
+            third = rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
+            write_rows(path / f"{name}.parquet" / f"{part}.parquet", name, third)
+    return str(path)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
-    return _write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward.tables(), []))
+    path = tmp_path_factory.mktemp("empty")
+    for name in LAYOUTS:
+        write_rows(path / f"{name}.parquet", name, [])
+    return str(path)
 
 
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
-
-
-def _write_tables(path: Path, tables: dict[str, list[dict]]) -> str:
-    for name, rows in tables.items():
-        write_rows(path / f"{name}.parquet", name, rows)
-    return str(path)

@@ -85,7 +85,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_json_files_round_trip(spark, awkward_dir, tmp_path, configure, layout):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
     log, path = read_table(spark, awkward_dir, "transaction_log"), str(tmp_path / "sales")
-    transaction_files.write_transactions(log, path, layout)
+    transaction_files.write_transactions(log.coalesce(1), path, layout)
     read_back = transaction_files.read_transactions(spark, path, layout)
     assert_same_rows(read_back, log.select(*SALE_FIELDS))
     if layout == "array":

@@ -24,7 +24,7 @@ MIN_SUPPORT = Fraction(1, 2000)
 class _Baskets:
     """The set of products bought under each ``txn_id``, however often it was sent.
 
-    ``contents`` holds sorted arrays of integer codes, which count several times faster than text.
+    ``contents`` holds sorted arrays of integer codes, which are cheaper to count than text.
     ``products`` gives each code, the ``member``, its ``upc`` and its number of ``baskets``.
     """
 

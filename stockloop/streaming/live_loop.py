@@ -123,11 +123,15 @@ def replay_live(
     tills = feed.where(topic_matches(TILL_TOPICS))
     inbox = JobFolder(folder.spark, folder.path("inbox"))
     arrivals = inbox.follow("tills", FEED)
+
+    def send(day: date) -> None:
+        arrived = tills.where(day_of("received_at") == day_literal(day))
+        inbox.commit_batch("replay", day.toordinal(), lambda: {"tills": arrived})
+
     with LiveLoop(folder, arrivals, stock, warehouse, every="0 seconds") as loop:
         # Even an empty feed gets one day, so that every job has its tables.
         for day in list_days(tills, "received_at") or [date.min]:
-            arrived = {"tills": tills.where(day_of("received_at") == day_literal(day))}
-            inbox.commit_batch("replay", day.toordinal(), arrived.copy)
+            send(day)
             loop.close_day(day)
             loop.catch_up()
     return loop.report()

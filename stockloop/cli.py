@@ -180,7 +180,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(truncate=False)
         return
 
-    job, inputs = JOBS[args.command], Inputs(spark, args.data, dict(args.table))
+    job = JOBS[args.command]
+    inputs = Inputs(spark, args.data, dict(args.table), getattr(args, "batch_limit", None))
     try:
         frames = [_input(inputs, name, args) for name in job.inputs]
     except LookupError as error:
@@ -244,6 +245,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--since", type=datetime.fromisoformat, help="skip deliveries before this time"
             )
+        if "every" in job.options and job.inputs:
+            command.add_argument(
+                "--batch-limit",
+                type=int,
+                help="work a backlog off in batches of this many files, oldest first, or records",
+            )
         for option in job.options:
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])

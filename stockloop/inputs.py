@@ -20,11 +20,15 @@ _SAVED_FILES = {"shop_captures": read_captures, "store_pages": read_pages}
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables of ``data_dir``, except for those that ``elsewhere`` gives another location."""
+    """The tables of ``data_dir``, except for those that ``elsewhere`` gives another location.
+
+    ``batch_limit`` is the most files or Kafka records that a stream hands over at a time.
+    """
 
     spark: SparkSession
     data_dir: str | None = None
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    batch_limit: int | None = None
 
     def location(self, name: str) -> str:
         """Where table ``name`` is read from."""
@@ -46,11 +50,12 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """A Parquet table as a stream."""
-        return stream_parquet(self.spark, self.location(name), TABLES[name])
+        return stream_parquet(self.spark, self.location(name), TABLES[name], self.batch_limit)
 
     def feed(self, subscription: Subscription) -> DataFrame:
         """The subscribed part of ``broker_messages`` as a stream."""
-        return read_messages(self.spark, self.location("broker_messages"), subscription)
+        location = self.location("broker_messages")
+        return read_messages(self.spark, location, subscription, self.batch_limit)
 
     def order_stream(self) -> DataFrame:
         """``order_messages`` as a stream, from a ``.parquet`` table or a feed's order topics."""
@@ -58,4 +63,4 @@ class Inputs:
         if is_table(location):
             return self.stream("order_messages")
         topics = Subscription(pattern=f"{REQUEST_TOPICS}|{DELIVERY_TOPICS}")
-        return decode_orders(read_messages(self.spark, location, topics))
+        return decode_orders(read_messages(self.spark, location, topics, self.batch_limit))

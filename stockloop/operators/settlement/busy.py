@@ -113,8 +113,10 @@ def _decide(undecided: DataFrame, task_limit: int) -> DataFrame:
     )
     decided = by_bounds.where(F.col("sold").isNotNull()).select(*_EVENT, "sold")
     queue = numbered(by_bounds.where(fits("ceiling")), "place", ["turn"], by=["retail_id"])
-    front = queue.where(F.col("place") <= task_limit).groupBy("retail_id")
-    return decided.union(front.applyInArrow(take_turns, decided.schema.toNullable())).distinct()
+    front = queue.where(F.col("place") <= task_limit)
+    contested = front.where(F.col("sold").isNull()).select("retail_id").distinct()
+    stores = front.join(contested, "retail_id").groupBy("retail_id")
+    return decided.union(stores.applyInArrow(take_turns, decided.schema.toNullable())).distinct()
 
 
 def _ledger(events: DataFrame, claims: DataFrame) -> DataFrame:

@@ -57,10 +57,8 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of ``folder`` as a stream that also picks up files added later."""
     path = table_path(folder, name)
-    rows = stream_parquet(spark, path, TABLES[name], files_per_batch)
+    rows = stream_parquet(spark, path, TABLES[name])
     return spread_single_file(rows, path) if name in _RAW_JSON else rows

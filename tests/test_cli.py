@@ -3,6 +3,7 @@ import inspect
 import pytest
 
 from stockloop.cli import JOBS, main
+from stockloop.queries.live import STREAMING_VELOCITY_SQL
 from stockloop.queries.sales import SALES_VELOCITY_SQL
 from stockloop.sources.job_folder import JobFolder
 from tests.building import basket, item, read_rows, write_rows
@@ -40,6 +41,12 @@ def test_checkout_takes_a_list_of_topics(spark, awkward_dir, folder):
     assert set(tuples(folder.history("verdicts"), "retail_id")) == {("s0",), ("s1",)}
 
 
+def test_a_backlog_is_worked_off_in_limited_batches(awkward_dir, folder):
+    main(["running-velocity", "--data", awkward_dir, "--out", folder.root, "--batch-limit", "1"])
+    assert len(folder.versions()) == 3
+    assert_same_rows(folder.latest("velocity"), run_sql(awkward_dir, STREAMING_VELOCITY_SQL))
+
+
 def test_separate_jobs_close_the_loop_through_one_message_folder(spark, tmp_path):
     data, bus = tmp_path / "data", tmp_path / "bus"
     for name, records in [

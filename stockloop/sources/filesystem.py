@@ -20,6 +20,10 @@ class FileSystem:
         """Whether ``path`` is a single file."""
         return self._files.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme, so that it means the same outside Spark."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``."""
         matches = self._files.globStatus(self._path(pattern)) or []

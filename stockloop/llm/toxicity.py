@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 
 from stockloop.llm.cluster import per_worker
 from stockloop.llm.documents import usable_labels
-from stockloop.llm.words import (
-    ALPHANUMERIC,
-    distinct,
-    gram_hashes,
-    split_words,
-    text_function,
-)
+from stockloop.llm.words import ALPHANUMERIC, distinct, gram_hashes, split_words, text_function
 from stockloop.operators.ordered import first_per_key
 
 # The positions of a feature's words: one word, two in a row, and two with one or two skipped.
@@ -38,16 +32,17 @@ class Training(NamedTuple):
     """The bounds of the training sample, and the settings of FTRL-Proximal.
 
     The sample ends at ``max_examples`` whole documents, or once they have ``max_features`` in all.
-    It is passed over until ``min_updates`` examples are seen, at most ``max_epochs`` times.
+    A feature takes part if its counts by label have a log-likelihood ratio of ``min_evidence``.
+    The ``l1`` penalty is per epoch and per square root of the sample's size, as chance grows.
     """
 
     max_examples: int = 20_000
     max_features: int = 30_000_000
-    min_updates: int = 30_000
-    max_epochs: int = 40
-    alpha: float = 0.5
+    min_evidence: float = 5.0
+    epochs: int = 8
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 0.1  # per epoch and per square root of the sample's size, as noise grows
+    l1: float = 0.003
     l2: float = 0.0
 
 
@@ -65,17 +60,15 @@ def fit_toxicity(
     """Learn from a bounded random sample of ``labels`` (``doc_id``, ``label``: 1 toxic, 0 not).
 
     Features are made on all executors; the updates depend on each other and run in one task.
-    If an id has several texts, one stands for it. Without usable labels, every score is 0.5.
+    Copies of a text are one example. Without usable labels, every score is 0.5.
     """
-    draw = F.xxhash64("doc_id")
-    sample = usable_labels(labels).orderBy(draw).limit(training.max_examples)
+    sample = usable_labels(labels).orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     features = text_function(_feature_lists, "array<int>")
-    examples = first_per_key(texts, ["doc_id"], [F.xxhash64("text")]).select(
-        draw.alias("draw"), "label", features("text").alias("features")
-    )
+    examples = first_per_key(texts.withColumn("draw", F.xxhash64("text")), ["draw"], ["doc_id"])
     fitted = (
-        examples.repartition(1)
+        examples.select("draw", "label", features("text").alias("features"))
+        .repartition(1)
         .sortWithinPartitions("draw")
         .mapInArrow(
             lambda batches: _train(batches, training),
@@ -140,15 +133,36 @@ def _train(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa
                 examples.append((label, np.append(features.values, np.int32(_FEATURES))))
                 room -= len(features)
     if examples:
+        telling = _telling_coordinates(examples, training.min_evidence)
+        examples = [(label, coordinates[telling[coordinates]]) for label, coordinates in examples]
         bias, features, weights = follow_regularised_leader(examples, training)
         yield pa.record_batch({"bias": [bias], "features": [features], "weights": [weights]})
 
 
+def _telling_coordinates(examples: list[tuple[int, np.ndarray]], min_evidence: float) -> np.ndarray:
+    """Which coordinates lean to one label by more than chance, by Dunning's test (1993).
+
+    A text has thousands of features, and the rest would soak up the gradient of a rare insult.
+    In a sample too small for such evidence, half of the strongest evidence is enough.
+    """
+    counts = np.zeros((2, _FEATURES + 1), np.min_scalar_type(len(examples)))
+    for label, coordinates in examples:
+        counts[label, coordinates] += 1
+    recurring = np.flatnonzero(counts[0] + counts[1] > 1)
+    observed = counts[:, recurring].astype(np.float32)
+    expected = np.outer(counts.sum(axis=1) / counts.sum(), observed.sum(axis=0))
+    ratio = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
+    evidence = (observed * np.log(ratio)).sum(axis=0)
+    telling = np.zeros(_FEATURES + 1, bool)
+    telling[recurring] = evidence >= min(min_evidence, evidence.max(initial=0) / 2)
+    telling[_FEATURES] = True
+    return telling
+
+
 def follow_regularised_leader(
     examples: list[tuple[int, np.ndarray]], training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The bias and non-zero weights after online updates with labels and their coordinates."""
-    epochs = min(training.max_epochs, math.ceil(training.min_updates / len(examples)))
     pull, squares = np.zeros((2, _FEATURES + 1), np.float32)
 
     def weights_at(coordinates: np.ndarray, l1: float) -> np.ndarray:
@@ -158,10 +172,9 @@ def follow_regularised_leader(
         inertia = (training.beta + np.sqrt(squares[coordinates])) / training.alpha + training.l2
         return shrunk / inertia
 
-    for epoch in range(1, epochs + 1):
+    for epoch in range(1, training.epochs + 1):
         l1 = training.l1 * epoch * math.sqrt(len(examples))
         for label, coordinates in examples:
-            coordinates = coordinates.astype(np.intp)
             weights = weights_at(coordinates, l1)
             gradient = float(_sigmoid(float(weights.sum()))) - label
             before = squares[coordinates]

@@ -42,7 +42,7 @@ _CHARACTER_KINDS = (
     "!?",
     "#$%&*+/<=>@[\\]^_`{|}~",
 )
-_IS_KIND = np.array([[chr(code) in kind for kind in _CHARACTER_KINDS] for code in range(256)], float)
+_IS_KIND = np.array([[chr(n) in kind for kind in _CHARACTER_KINDS] for n in range(256)], float)
 _MEASURES = len(_CHARACTER_KINDS) + 4
 # Shares are taken of this much more than the text has, since a few characters prove nothing.
 _SPARE_BYTES, _SPARE_WORDS = 30, 5

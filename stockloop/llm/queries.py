@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from stockloop.llm import decontamination, packing, quality, token_files, toxicity, url_filter
 from stockloop.llm.cluster import stored
 from stockloop.llm.documents import in_fold
+from stockloop.llm.jaccard.join import near_duplicates
+from stockloop.llm.line_dedup import dedupe_lines
+from stockloop.llm.search.bm25 import search
 from stockloop.llm.url_filter import ALLOW, BLOCK, Rule
 from stockloop.session import scratch_path
 from stockloop.sources.tables import read_table, read_tables
@@ -29,6 +32,7 @@ URL_RULES = (
 BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "viagra", "xxx")
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+QUERY_EVERY = 50
 POSITIVE_SCORE = quality.PASS_SCORE
 
 
@@ -111,6 +115,85 @@ WHERE item_id IS NULL
 """
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 between sets of 5-word shingles."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT row_number() OVER () AS n, doc_id,
+           regexp_extract_all(
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+places AS (
+    SELECT n, len(words) AS length, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM texts),
+shingles AS (
+    SELECT DISTINCT n, string_agg(word, ' ') OVER (
+               PARTITION BY n ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM places
+    QUALIFY place <= greatest(1, length - 4)),
+sizes AS (SELECT n, count(*) AS size FROM shingles GROUP BY n),
+links AS (
+    SELECT a, b
+    FROM (SELECT x.n AS a, y.n AS b, count(*) AS shared
+          FROM shingles x JOIN shingles y USING (shingle) WHERE x.n <> y.n GROUP BY ALL)
+    JOIN sizes s ON s.n = a JOIN sizes t ON t.n = b
+    WHERE 100 * shared >= 80 * (s.size + t.size - shared)),
+reached(n, id) AS (
+    SELECT n, doc_id FROM texts UNION SELECT b, id FROM reached JOIN links ON a = n)
+SELECT doc_id, coalesce(size, 0) AS n_shingles,
+       (SELECT min(id) FROM reached WHERE reached.n = texts.n) AS component_id,
+       (SELECT count(*) FROM links WHERE a = texts.n) AS n_links
+FROM texts LEFT JOIN sizes USING (n)
+"""
+
+
+def most_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for each whose id is divisible by 50."""
+    documents = read_table(spark, sf_dir, "documents")
+    asking = documents.where(F.col("doc_id") % QUERY_EVERY == 0)
+    return search(documents, asking.select(F.col("doc_id").alias("query_id"), "text"))
+
+
+MOST_SIMILAR_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS n, doc_id,
+           regexp_extract_all(
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents WHERE doc_id IS NOT NULL),
+counts AS (
+    SELECT n, doc_id, length, word, count(*) AS tf
+    FROM (SELECT n, doc_id, len(words) AS length, unnest(words) AS word FROM texts) GROUP BY ALL),
+impacts AS (
+    SELECT n, doc_id, word,
+           ln(1 + ((SELECT count(*) FROM texts) - df + 0.5) / (df + 0.5)) * tf * 2.2
+               / (tf + 1.2 * (0.25 + 0.75 * length / (SELECT avg(len(words)) FROM texts))) AS impact
+    FROM (SELECT *, count(*) OVER (PARTITION BY word) AS df FROM counts)),
+scores AS (
+    SELECT q.n AS query, q.doc_id AS query_id, d.doc_id, round(sum(d.impact), 6) AS score
+    FROM counts q JOIN impacts d USING (word)
+    WHERE q.doc_id % 50 = 0
+    GROUP BY q.n, q.doc_id, d.n, d.doc_id)
+SELECT query_id, row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
+
+def lines_deduplicated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, and how much is left."""
+    documents = read_table(spark, sf_dir, "documents")
+    measured = documents.select("doc_id", "text", F.length("text").alias("chars_before"))
+    return dedupe_lines(measured).withColumn("chars_after", F.length("text"))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
     documents = read_table(spark, sf_dir, "documents")
@@ -153,5 +236,5 @@ def _training_labels(labels: DataFrame, column: str, held_out: Column) -> DataFr
 
 
 def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= POSITIVE_SCORE).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= POSITIVE_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -46,10 +46,14 @@ class Words(NamedTuple):
         """For each word, how many words its text has from there on."""
         return np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.codes))
 
-    def hashes(self) -> np.ndarray:
-        """A signed 64-bit hash of each word."""
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A signed 64-bit hash of each distinct word."""
         digests = map(xxhash.xxh3_64_intdigest, self.vocabulary)
-        return np.fromiter(digests, np.uint64, len(self.vocabulary)).view(np.int64)[self.codes]
+        return np.fromiter(digests, np.uint64, len(self.vocabulary)).view(np.int64)
+
+    def hashes(self) -> np.ndarray:
+        """For each word, its hash."""
+        return self.vocabulary_hashes()[self.codes]
 
     def spans(self) -> list[slice]:
         """For each text, the range of its words."""

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloop.llm.words import distinct
+from stockloop.llm.words import contains, distinct
 from stockloop.operators.joins import lookup
 
 FAMILY_SIZE = 512
@@ -73,13 +73,6 @@ class Family(NamedTuple):
 _MEMBERS = pa.struct(dict.fromkeys(Family._fields, pa.list_(pa.int64())))
 
 
-def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each of ``values`` is in the ascending array ``ordered``."""
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
-
-
 def gather_families(sets: DataFrame, family_size: int = FAMILY_SIZE) -> DataFrame:
     """Group ``sets`` that agree in their lowest and highest shingle hash, two min-hashes.
 

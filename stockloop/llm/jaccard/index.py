@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.llm.cluster import stored
-from stockloop.llm.jaccard.families import Family, contains
+from stockloop.llm.jaccard.families import Family
+from stockloop.llm.words import contains
 from stockloop.operators.joins import lookup
 
 _ENTRIES_PER_BLOCK = 1024

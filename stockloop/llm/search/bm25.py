@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from stockloop.functions.aggregates import total
 from stockloop.llm.cluster import bounded_blocks, per_worker, stored
 from stockloop.llm.search.block_max import Hits, Segment
-from stockloop.llm.words import ALPHANUMERIC, portions, run_starts, split_words, text_function
+from stockloop.llm.words import (
+    ALPHANUMERIC,
+    contains,
+    portions,
+    run_starts,
+    split_words,
+    text_function,
+)
 from stockloop.operators.ordered import top_k
 
 TOP_K = 10
@@ -192,7 +199,7 @@ def _segments(
 def _impacts(postings: _Postings, block: _QueryBlock) -> tuple[np.ndarray, ...]:
     """The term, text and BM25 contribution of each posting that some query asks for."""
     places = np.searchsorted(block.vocabulary, postings.vocabulary).astype(np.int32)
-    asked = (block.vocabulary.take(places, mode="clip") == postings.vocabulary)[postings.terms]
+    asked = contains(block.vocabulary, postings.vocabulary)[postings.terms]
     terms = places[postings.terms[asked]]
     texts, counts = postings.texts[asked], postings.counts[asked]
     damping = block.k1 * (1 - block.b + block.b * postings.lengths[texts] / block.average_length)

@@ -86,7 +86,8 @@ def gather_families(sets: DataFrame, family_size: int = FAMILY_SIZE) -> DataFram
     member = F.struct("first.id", "first.text_hash", "size", "copies", "shingles")
     return (
         lookup(sets, parts, ["kin"])
-        .groupBy("kin", F.pmod("set_key", "parts"))
+        # One combined key, or Spark would keep the partitioning by ``kin`` alone.
+        .groupBy(F.xxhash64("kin", F.pmod("set_key", "parts")))
         .agg(F.min("set_key").alias("family"), F.collect_list(member).alias("sets"))
         .select("family", F.size("sets").alias("n_members"), _anchored("sets").alias("members"))
     )

@@ -14,27 +14,21 @@ no link. Lines travel as 64-bit hashes, and only candidates have their text fetc
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.llm.cluster import stored
 from stockloop.llm.documents import document_key, keyed_rows
+from stockloop.llm.similarity import SURE_BITS, bucket_masks, edit_similar, simhashes
 from stockloop.operators.components import component_roots
 from stockloop.operators.joins import lookup
 
 MIN_SIMILARITY = 0.8
 BLOCKS = 5
-# Hashes this close always share a bucket; those up to NEAR_BITS apart are compared if they do.
-SURE_BITS = 3
+# Lines of one bucket are compared if their hashes differ in at most this many bits.
 NEAR_BITS = 10
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# Edit distances are tried against these limits first, as their cost grows with the limit.
-_TRIAL_DISTANCES = (12, 48, 192, 768, 3072)
 
 
 def dedupe_lines(
@@ -60,12 +54,15 @@ def dedupe_lines(
     members = stored(_bucket_members(lines, blocks))
     texts = stored(_normalised_texts(documents, members))
     later = component_roots(_links(members, texts, min_similarity))
-    kept = (
-        lines.join(later.select(F.col("node").alias("line")), "line", "left_anti")
-        .groupBy("line.document")
-        .agg(F.collect_list("line.number").alias("kept"))
+    firsts = lines.select("line.*", F.lit(True).alias("stays"))
+    numbers = (F.collect_list(F.when(F.col("stays") == s, F.col("number"))) for s in (True, False))
+    kept = stored(
+        firsts.union(later.select("node.*", F.lit(False)))
+        .repartition("document")
+        .groupBy("document")
+        .agg(F.array_except(*numbers).alias("kept"))
     )
-    rows = keyed_rows(documents).join(stored(kept), "document", "left")
+    rows = keyed_rows(documents).join(kept.hint("shuffle_hash"), "document", "left")
     if drop_emptied:
         had_words = F.col("row.text").rlike(_WORD).eqNullSafe(True)
         rows = rows.where(F.col("kept").isNotNull() | ~had_words)
@@ -79,55 +76,31 @@ def dedupe_lines(
 def distinct_lines(documents: DataFrame) -> DataFrame:
     """Each normalised line's ``line_hash``, ``simhash`` and number of ``copies``.
 
-    ``line`` is its first occurrence: a ``document`` key and a line ``number``.
+    ``line`` is its first occurrence: a ``document`` key and a line ``number``. Each distinct word
+    votes once on the SimHash, so a much repeated word cannot draw unrelated lines into one bucket.
     """
-
-    def described(words: Column, number: Column) -> Column:
-        facts = (number.alias("number"), F.xxhash64(words).alias("line_hash"))
-        return F.struct(*facts, words.alias("words"))
-
-    lines = F.transform(F.transform(F.split("text", "\n"), _words), described)
-    votes = (
+    place = ["id", "text_hash", "number"]
+    lines = (
         documents.select(document_key().alias("document"), "text")
-        .select("document.*", F.inline(lines))
-        .select("id", "text_hash", "number", "line_hash", F.explode("words").alias("word"))
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.length("word").cast("long")})
+        .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+        # A generator of one row keeps the optimiser from repeating the search for words.
+        .select(*place, F.explode(F.array(_words(F.col("text")))).alias("words"))
+        .withColumns({"line_hash": F.xxhash64("words"), "words": F.array_distinct("words")})
         # Repeated rows vote apart in each task, so that their sums cannot overflow together.
-        .groupBy("id", "text_hash", "number", "line_hash", F.spark_partition_id())
-        .agg(_simhash().alias("simhash"))
+        .withColumn("task", F.spark_partition_id())
     )
     line = F.struct(F.struct("id", "text_hash").alias("document"), "number")
-    return votes.groupBy("line_hash", "simhash").agg(
-        F.min(line).alias("line"), F.count("*").alias("copies")
+    return (
+        simhashes(lines, [*place, "line_hash", "task"])
+        .groupBy("line_hash", "simhash")
+        .agg(F.min(line).alias("line"), F.count("*").alias("copies"))
     )
 
 
-def bucket_masks(blocks: int) -> list[int]:
-    """For each choice of all blocks but ``SURE_BITS``, its bits as a signed 64-bit mask."""
-    return [
-        sum((-(2**63) if bit == 63 else 2**bit) for bit in range(64) if bit % blocks in chosen)
-        for chosen in combinations(range(blocks), blocks - SURE_BITS)
-    ]
-
-
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _simhash() -> Column:
-    """An aggregate whose bits are those of most words' ``hash``, each word counting its length.
-
-    One sum counts two bits at once, in its lower and upper half.
-    """
-    hashes, weight = F.col("hash"), F.col("weight")
-    bits = []
-    for low in range(32):
-        votes = F.sum(F.shiftright(hashes, low).bitwiseAND(2**32 + 1) * weight)
-        for bit, count in (low, votes.bitwiseAND(2**32 - 1)), (low + 32, F.shiftright(votes, 32)):
-            bits.append(F.shiftleft((2 * count > F.sum(weight)).cast("long"), bit))
-    return reduce(lambda merged, bit: merged.bitwiseOR(bit), bits)
-
-
 def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
     """The ``bucket`` and ``member`` of every line that is not alone in a bucket."""
     simhash = F.col("simhash")
@@ -157,7 +130,7 @@ def _normalised_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
 
     keyed = documents.select(document_key().alias("document"), "text")
     return (
-        lookup(keyed, wanted, ["document"])
+        keyed.join(stored(wanted).hint("shuffle_hash"), "document")
         .withColumn("lines", F.split("text", "\n"))
         .select(F.inline(F.transform("numbers", fetched)))
         .distinct()
@@ -177,7 +150,7 @@ def _links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
             .distinct()
             .join(texts.toDF("a", "a_text"), "a")
             .join(texts.toDF("b", "b_text"), "b")
-            .where(_edit_similar(F.col("a_text"), F.col("b_text"), min_similarity))
+            .where(edit_similar(F.col("a_text"), F.col("b_text"), min_similarity))
             .select("a", "b")
         )
 
@@ -193,20 +166,9 @@ def _links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     )
 
 
-def _edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
-    longer = F.greatest(F.length(a), F.length(b))
-    allowed = (longer - F.ceil(longer * F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
-
-    def within(limit: Column) -> Column:
-        return F.call_function("levenshtein", a, b, limit) >= 0
-
-    trials = [(allowed > limit) & within(F.lit(limit)) for limit in _TRIAL_DISTANCES]
-    tests = [a.startswith(b), b.startswith(a), *trials, within(allowed)]
-    return (F.abs(F.length(a) - F.length(b)) <= allowed) & reduce(operator.or_, tests)
-
-
 def _remaining_text() -> Column:
     lines = F.col("lines")
     wordless = F.transform(lines, lambda line, number: F.when(~line.rlike(_WORD), number))
     numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless))
-    return F.array_join(F.transform(F.sort_array(numbers), lambda number: lines[number]), "\n")
+    rest = F.array_join(F.transform(F.sort_array(numbers), lambda number: lines[number]), "\n")
+    return F.when(F.size("kept") == F.size(lines), F.col("row.text")).otherwise(rest)

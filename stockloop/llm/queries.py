@@ -190,8 +190,8 @@ QUALIFY rank <= 10
 def lines_deduplicated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, and how much is left."""
     documents = read_table(spark, sf_dir, "documents")
-    measured = documents.select("doc_id", "text", F.length("text").alias("chars_before"))
-    return dedupe_lines(measured).withColumn("chars_after", F.length("text"))
+    measured = documents.select("doc_id", "text", F.octet_length("text").alias("bytes_before"))
+    return dedupe_lines(measured).withColumn("bytes_after", F.octet_length("text"))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

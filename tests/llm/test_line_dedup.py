@@ -5,9 +5,12 @@ import numpy as np
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from stockloop.llm import line_dedup
-from stockloop.llm.line_dedup import bucket_masks, dedupe_lines
+from stockloop.llm.line_dedup import dedupe_lines
+from stockloop.llm.similarity import bucket_masks, edit_similar
+from tests.building import table
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_ROWS, cluttered, edited, groups, prose
 
@@ -19,7 +22,8 @@ def normalised(line):
 
 
 def simhash(line):
-    votes = [(xxhash.xxh64_intdigest(w.encode(), SPARK_HASH_SEED), len(w)) for w in line.split()]
+    words = set(line.encode().split())
+    votes = [(xxhash.xxh64_intdigest(w, SPARK_HASH_SEED), max(len(w) - 2, 1)) for w in words]
     return sum(
         1 << bit
         for bit in range(64)
@@ -68,6 +72,21 @@ def test_hashes_three_bits_apart_always_share_a_bucket(blocks):
         assert any(differing & mask == 0 for mask in masks)
 
 
+def test_shortcuts_agree_with_the_edit_distance(spark):
+    dice, pairs = random.Random(12), []
+    for _ in range(300):
+        words = [normalised(prose(dice, 1)) for _ in range(dice.choice([2, 10, 40]))]
+        other = [*words]
+        for _ in range(dice.randint(0, len(words) // 2)):
+            place = dice.randrange(len(other))
+            other[place : place + dice.randint(0, 2)] = [dice.choice(["é", other[place] + "s"])]
+        pairs.append((" ".join(words), " ".join(other)))
+    similar = edit_similar(F.col("a"), F.col("b"), 0.8)
+    found = table(spark, "a string, b string", pairs).withColumn("similar", similar)
+    expected = [(a, b, 5 * edit_distance(a, b) <= max(len(a), len(b))) for a, b in pairs]
+    assert tuples(found) == sorted(expected) and 50 < sum(row[2] for row in expected) < 250
+
+
 @pytest.mark.parametrize("percent, blocks", [(80, 5), (97, 4)])
 def test_leaders_lose_no_link(spark, as_on_a_cluster, percent, blocks):
     dice, lines = random.Random(percent), []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# A text cannot close its own envelope, because it cannot guess this.
+_SEAL = secrets.token_hex(8)
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 # Amounts are read as doubles because Spark's decimal reader would also accept quoted text.
@@ -26,19 +30,22 @@ _ORDER_FIELDS = "order_id: string, retail_id: string, upc: string, quantity: big
 def parse_object(text: Column | str, fields: str) -> Column:
     """``text`` as a struct, or null unless it is exactly one JSON object that fits ``fields``.
 
-    ``from_json`` alone ignores whatever follows the object, so the text is parsed inside an
-    envelope that must close. The result is a one-row generator, to be selected as a column of its
-    own: filters cannot be pushed through it, which would parse the text again for each of them.
+    ``from_json`` alone ignores whatever follows the object, so the text is parsed in an array
+    between two seals, which must both be found. The result is a one-row generator, to be selected
+    as a column of its own: filters cannot be pushed through it, which would parse the text again
+    for each of them.
     """
+    seal = f'{{"_seal":"{_SEAL}"}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<struct<{fields}>>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"content":[{seal},'), text, F.lit(f",{seal}]}}")),
+        f"content array<struct<{fields}, _seal: string>>, corrupt string",
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["content"]) == 1)
-        return F.when(intact, F.get(parsed["content"], 0))
+        content = parsed["content"]
+        sealed = (F.get(content, 0)["_seal"] == _SEAL) & (F.get(content, 2)["_seal"] == _SEAL)
+        return F.when(sealed & parsed["corrupt"].isNull(), F.get(content, 1).dropFields("_seal"))
 
     return F.explode(F.transform(F.array(envelope), unwrap))
 

@@ -30,10 +30,12 @@ def topic_names() -> Column:
 
 
 def feed_kind() -> Column:
-    """``till``, ``valid`` or ``other`` for ``topic``; faster than matching the patterns."""
+    """``request``, ``delivery``, ``till``, ``valid`` or ``other``; faster than the patterns."""
     names = topic_names()
     return (
         F.when(F.array_contains(names, ""), "other")
+        .when((F.size(names) == 2) & (F.get(names, 1) == "requestorder"), "request")
+        .when((F.size(names) == 2) & (F.get(names, 1) == "receiveorder"), "delivery")
         .when(F.size(names) == 2, "till")
         .when((F.size(names) == 3) & (F.get(names, 2) == "validtxns"), "valid")
         .otherwise("other")

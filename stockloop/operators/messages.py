@@ -10,16 +10,20 @@ from stockloop.functions.payloads import order_json, parse_order, parse_sale, sa
 from stockloop.functions.times import day_of, micros_between, parse_iso
 from stockloop.functions.topics import topic_matches
 from stockloop.operators.ordered import numbered
-from stockloop.schemas import STATED_AMOUNT, TOTAL, shopping_list
+from stockloop.schemas import CENTS, STATED_AMOUNT, TOTAL, shopping_list
 
 FEED_COLUMNS = ("seq", "topic", "payload", "received_at")
+SALES_FEEDS, ORDER_FEEDS = ("till", "valid"), ("request", "delivery")
+# Amounts are parsed as doubles, which are sure to keep only fifteen digits.
+_EXACT_TOTAL = "decimal(15,2)"
 
 
 def route_topics(feed: DataFrame) -> DataFrame:
-    """Add what a topic's name tells: ``feed`` (till, valid or other), ``city``, ``retail_id``."""
-    names, routed = topics.topic_names(), F.col("feed") != "other"
+    """Add what a topic's name tells: its ``feed``, and the ``city`` and ``retail_id`` in it."""
+    first, second = (F.get(topics.topic_names(), place) for place in (0, 1))
+    sales, orders = F.col("feed").isin(*SALES_FEEDS), F.col("feed").isin(*ORDER_FEEDS)
     return feed.withColumn("feed", topics.feed_kind()).withColumns(
-        {"city": F.when(routed, F.get(names, 0)), "retail_id": F.when(routed, F.get(names, 1))}
+        {"city": F.when(sales, first), "retail_id": F.when(sales, second).when(orders, first)}
     )
 
 
@@ -27,7 +31,8 @@ def decode_messages(feed: DataFrame) -> DataFrame:
     """Add each message's route, whether it is ``well_formed``, and if so its transaction.
 
     A well-formed payload is one JSON object with a ``txn_id``, a real ISO ``date`` and an array of
-    line objects, whose amounts are numbers and whose quantities are whole.
+    line objects, whose amounts are numbers and whose quantities are whole. ``in_cents`` says
+    whether the log can hold all those amounts exactly.
     """
     parsed = (
         route_topics(feed)
@@ -48,6 +53,9 @@ def decode_messages(feed: DataFrame) -> DataFrame:
         "client_id": F.col("sale.client_id"),
         "shopping_list": lines.try_cast(shopping_list(STATED_AMOUNT)),
         "total_cost": F.col("sale.total_cost").try_cast(STATED_AMOUNT),
+        "stated_total": F.col("sale.total_cost"),
+        "in_cents": _fits(F.col("sale.total_cost"), _EXACT_TOTAL)
+        & F.forall(lines["price"], lambda price: _fits(price, CENTS)),
     }
     return (
         parsed.withColumn("well_formed", well_formed)
@@ -72,7 +80,11 @@ def malformed(decoded: DataFrame) -> DataFrame:
 
 
 def as_log_entries(decoded: DataFrame) -> DataFrame:
-    """Well-formed messages in the layout of the transaction log, which holds whole cents."""
+    """Well-formed messages in the layout of the transaction log, which holds whole cents.
+
+    A sale with a finer or larger amount also keeps its ``stated_total`` and ``stated_payload``.
+    """
+    inexact = ~F.col("in_cents")
     return decoded.where("well_formed").select(
         "txn_id",
         "ts",
@@ -83,9 +95,16 @@ def as_log_entries(decoded: DataFrame) -> DataFrame:
         F.col("total_cost").try_cast(TOTAL).alias("total_cost"),
         "seq",
         F.col("received_at").alias("logged_at"),
+        F.when(inexact, F.col("stated_total")).alias("stated_total"),
+        F.when(inexact, F.col("payload")).alias("stated_payload"),
     )
 
 
+def total_as_stated() -> Column:
+    """The ``total_cost`` of a decoded message or a log entry, not rounded to fit a decimal."""
+    return F.coalesce("stated_total", F.col("total_cost").cast("double")).alias("total_cost")
+
+
 def decode_orders(feed: DataFrame) -> DataFrame:
     """The request and delivery topics of a feed, in the layout of ``order_messages``.
 
@@ -136,8 +155,8 @@ def merge_store_feeds(feed: DataFrame, orders: DataFrame) -> DataFrame:
     restocks = orders.select(
         F.col("kind").alias("feed"), "seq", "retail_id", F.col("ts").alias("event_time")
     )
-    events = sales.where(F.col("feed") != "other").unionByName(
-        restocks.where(F.col("feed").isin("request", "delivery"))
+    events = sales.where(F.col("feed").isin(*SALES_FEEDS)).unionByName(
+        restocks.where(F.col("feed").isin(*ORDER_FEEDS))
     )
     journal = numbered(events, "event_no", ["event_time", "feed", "seq"], by=["retail_id"])
     return journal.select(*events.columns, "event_no")
@@ -157,3 +176,7 @@ def feed_health(decoded: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
             F.max("lag").alias("max_lag_micros"),
         )
     )
+
+
+def _fits(amount: Column, kind: str) -> Column:
+    return amount.try_cast(kind).cast("double").eqNullSafe(amount)

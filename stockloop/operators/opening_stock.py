@@ -28,10 +28,13 @@ def stores_without_inventory(stores: DataFrame, stock: DataFrame) -> DataFrame:
 def category_quantities(
     items: DataFrame, bands: DataFrame, key: Sequence[str] = ("upc",), seed: int = 0
 ) -> DataFrame:
-    """Add a ``base_quantity`` drawn from the band of the item's category, anew for each ``key``."""
-    quantity = draw(F.col("lo"), F.col("hi"), seed, *key)
-    banded = items.join(_usable(bands), "category")
-    return banded.select(*items.columns, quantity.alias("base_quantity"))
+    """Add a ``base_quantity`` drawn from the band of the item's category, anew for each ``key``.
+
+    Without a usable band the quantity is null, and the item's ``problem`` is ``no_band``.
+    """
+    quantity = draw(F.col("lo"), F.col("hi"), seed, *key).alias("base_quantity")
+    problem = F.when(F.col("lo").isNull(), "no_band").alias("problem")
+    return items.join(_usable(bands), "category", "left").select(*items.columns, quantity, problem)
 
 
 def stock_policy(items: DataFrame, scale: int = 1) -> DataFrame:

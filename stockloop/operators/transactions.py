@@ -78,8 +78,10 @@ def merge_transactions(log: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     A logged record wins over an arrival, and within either source the lowest ``seq`` wins.
     """
-    candidates = log.select(*arrivals.columns, F.lit("log").alias("origin")).unionByName(
+    candidates = (
         arrivals.withColumn("origin", F.lit("broker"))
+        .unionByName(log.withColumn("origin", F.lit("log")), allowMissingColumns=True)
+        .select(*arrivals.columns, "origin")
     )
     record = F.struct(*(name for name in candidates.columns if name != "txn_id"))
     precedence = F.struct(F.col("origin") != "log", "seq")

@@ -54,7 +54,9 @@ queued AS (
 MESSAGES_CTE = r"""
 parsed AS (
     SELECT *,
-        CASE WHEN regexp_full_match(topic, '[^.]+\.[^.]+') THEN 'till'
+        CASE WHEN regexp_full_match(topic, '[^.]+\.requestorder') THEN 'request'
+             WHEN regexp_full_match(topic, '[^.]+\.receiveorder') THEN 'delivery'
+             WHEN regexp_full_match(topic, '[^.]+\.[^.]+') THEN 'till'
              WHEN regexp_full_match(topic, '[^.]+\.[^.]+\.validtxns') THEN 'valid'
              ELSE 'other' END AS feed,
         CASE WHEN json_valid(payload) THEN payload ELSE 'null' END AS doc
@@ -78,8 +80,9 @@ checked AS (
 ),
 messages AS (
     SELECT seq, topic, payload, received_at, feed, well_formed,
-        CASE WHEN feed <> 'other' THEN split_part(topic, '.', 1) END AS city,
-        CASE WHEN feed <> 'other' THEN split_part(topic, '.', 2) END AS retail_id,
+        CASE WHEN feed IN ('till', 'valid') THEN split_part(topic, '.', 1) END AS city,
+        CASE WHEN feed IN ('till', 'valid') THEN split_part(topic, '.', 2)
+             WHEN feed <> 'other' THEN split_part(topic, '.', 1) END AS retail_id,
         sale.txn_id, sale.date AS ts, sale.date::DATE AS business_day, sale.client_id,
         sale.shopping_list, sale.total_cost
     FROM (

@@ -16,6 +16,8 @@ TRANSACTION_LOG = f"""
     txn_id string, ts timestamp_ntz, client_id string, city string, retail_id string,
     shopping_list {shopping_list()}, total_cost {TOTAL}, seq bigint, logged_at timestamp_ntz
 """
+# Beside a logged sale with an amount that the log's types cannot hold: what the till stated.
+AS_STATED = "stated_total double, stated_payload string"
 
 # Messages as a consumer receives them, and as a producer sends them.
 FEED = "seq bigint, topic string, payload string, received_at timestamp_ntz"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockloop.operators.components import component_roots
 from stockloop.operators.joins import lookup
-from stockloop.operators.overlap import NARROW, shared_groups, split_groups
+from stockloop.operators.overlap import shared_groups
 from stockloop.operators.transactions import bought_lines
 from stockloop.session import checkpoint, sized
 
@@ -33,36 +33,29 @@ class _Baskets:
     count: int
 
     @classmethod
-    def of(cls, log: DataFrame, min_baskets: int) -> _Baskets:
-        """Products on too few lines are left out, but their baskets still count."""
+    def of(cls, log: DataFrame, needed: int) -> _Baskets:
+        """Products on fewer than ``needed`` lines are left out, but their baskets still count."""
         lines = bought_lines(log)
-        common = lines.groupBy("upc").count().where(F.col("count") >= min_baskets)
+        common = lines.groupBy("upc").count().where(F.col("count") >= needed)
         codes = sized(common.select("upc", F.monotonically_increasing_id().alias("member")))
-        contents = checkpoint(
+        contents = sized(
             lines.join(codes, "upc", "left")
             .groupBy("txn_id")
             .agg(F.sort_array(F.collect_set("member")).alias("members"))
-            .select("members")
+            .select(F.monotonically_increasing_id().alias("group"), "members")
         )
         counts = contents.select(F.explode("members").alias("member")).groupBy("member").count()
         products = counts.withColumnRenamed("count", "baskets").join(codes, "member")
-        return cls(contents, checkpoint(products), contents.count())
+        return cls(contents, sized(products), contents.count())
 
-    def pairs(self, needed: int, narrow: int) -> DataFrame:
+    def pairs(self, needed: int) -> DataFrame:
         """The ``shared_groups`` of the products that are together in ``needed`` baskets."""
-        baskets = self.contents.withColumn("width", F.size("members"))
-        wide = (
-            baskets.where(F.col("width") > narrow)
-            .withColumn("group", F.monotonically_increasing_id())
-            .select("group", F.explode("members").alias("member"), "width")
-        )
+        memberships = self.contents.select("group", F.explode("members").alias("member"))
         needs = self.products.where(F.col("baskets") >= needed).withColumn("needs", F.lit(needed))
-        return shared_groups(baskets.where(F.col("width") <= narrow), wide, needs)
+        return shared_groups(memberships, needs)
 
 
-def product_pairs(
-    log: DataFrame, min_baskets: int = MIN_BASKETS, narrow: int = NARROW
-) -> DataFrame:
+def product_pairs(log: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """The pairs of products found together in ``min_baskets`` or more, with confidence and lift."""
     baskets = _Baskets.of(log, min_baskets)
     sides = [
@@ -70,7 +63,7 @@ def product_pairs(
         for side in "ab"
     ]
     a, b, together = F.least(*sides), F.greatest(*sides), F.col("shared").cast("double")
-    return baskets.pairs(min_baskets, narrow).select(
+    return baskets.pairs(min_baskets).select(
         a["upc"].alias("upc_a"),
         b["upc"].alias("upc_b"),
         F.col("shared").alias("baskets"),
@@ -85,16 +78,16 @@ def frequent_itemsets(
     max_size: int = 4,
     min_baskets: int = MIN_BASKETS,
     min_support: Fraction = MIN_SUPPORT,
-    narrow: int = NARROW,
 ) -> DataFrame:
     """The sets of 2 to ``max_size`` products that meet both a count and a share of all baskets.
 
     Sets grow one product at a time. A basket carries each frequent set it holds together with the
     ``rest`` of its products that could still extend it, so a long basket never lists its subsets.
     """
-    baskets = _Baskets.of(log, min_baskets)
-    needed = max(min_baskets, math.ceil(baskets.count * min_support))
-    pairs = baskets.pairs(needed, narrow).select(F.array("a"), "b", "shared")
+    all_baskets = bought_lines(log).select("txn_id").distinct().count()
+    needed = max(min_baskets, math.ceil(all_baskets * min_support))
+    baskets = _Baskets.of(log, needed)
+    pairs = baskets.pairs(needed).select(F.array("a"), "b", "shared")
     levels = [checkpoint(pairs.toDF("prefix", "last", "baskets"))]
     holders = baskets.contents.select(F.array().cast("array<bigint>"), "members", F.lit(1))
     holders = holders.toDF("prefix", "rest", "baskets")
@@ -116,17 +109,16 @@ def frequent_itemsets(
     )
 
 
-def store_trade_areas(
-    log: DataFrame, min_shared: int = 2, min_percent: int = 10, narrow: int = NARROW
-) -> DataFrame:
+def store_trade_areas(log: DataFrame, min_shared: int = 2, min_percent: int = 10) -> DataFrame:
     """Group stores by chains of links.
 
     Two stores are linked if they share ``min_shared`` customers and ``min_percent`` of each one's.
     """
     seen = checkpoint(log.select("client_id", "retail_id").distinct().toDF("group", "member"))
     needs = F.greatest(F.lit(min_shared), F.ceil(F.count("group") * min_percent / 100))
-    stores = checkpoint(seen.groupBy("member").agg(needs.alias("needs")))
-    links = checkpoint(shared_groups(*split_groups(seen.dropna(), narrow), stores).select("a", "b"))
+    enough = (F.count("group") >= needs).alias("enough")
+    stores = sized(seen.groupBy("member").agg(needs.alias("needs"), enough))
+    links = checkpoint(shared_groups(seen.dropna(), stores.where("enough")).select("a", "b"))
     degrees = (
         links.select(F.explode(F.array("a", "b")).alias("retail_id"))
         .groupBy("retail_id")

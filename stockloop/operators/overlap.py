@@ -1,86 +1,71 @@
 """Exact counts of the groups that two members share: products in baskets, stores in customers.
 
-A narrow group adds one to the count of each pair in it, summed before the shuffle, which costs each
-member fewer than ``NARROW`` steps. A wide group, such as a card used in every store, would cost
-the square of its size, so it is not paired up. It is looked up for the pairs found otherwise.
+Every group is cut into chunks, and each pair of its chunks is a tile. Tiles are spread over the
+tasks, and their pairs are summed before the shuffle, so one plan serves groups of any width.
+
+A prefix filter spares the widest groups. A member that needs ``n`` shared groups sets aside fewer
+than ``n`` of its own, the widest. Two members are not paired in a group that both set aside: those
+groups alone cannot be enough, and they are added to the count of any pair found otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.operators.joins import lookup
-from stockloop.session import checkpoint, sized
-
-NARROW = 512
+from stockloop.operators.ordered import top_k
+from stockloop.session import sized
 
-
-def split_groups(memberships: DataFrame, narrow: int = NARROW) -> tuple[DataFrame, DataFrame]:
-    """Distinct rows of ``group`` and ``member`` as the two inputs of ``shared_groups``."""
-    widths = memberships.groupBy("group").agg(F.count("*").alias("width"))
-    widths = sized(widths.where(F.col("width") > narrow))
-    small = memberships.join(widths, "group", "left_anti").groupBy("group")
-    return (
-        small.agg(F.sort_array(F.collect_list("member")).alias("members")),
-        memberships.join(widths, "group"),
-    )
+CHUNK = 128
+_MOST_SET_ASIDE = 8
 
 
-def shared_groups(narrow: DataFrame, wide: DataFrame, needs: DataFrame) -> DataFrame:
+def shared_groups(memberships: DataFrame, needs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """The pairs ``a < b`` whose number of ``shared`` groups meets the need of both.
 
-    ``narrow`` has a sorted array of ``members`` per group. ``wide`` has the other groups as rows of
-    ``group``, ``member`` and the group's ``width``. ``needs`` says how many groups each ``member``
-    ``needs`` to share, at least 1; all its columns are returned for both sides, as in ``needs_a``.
+    ``memberships`` has distinct rows of ``group`` and ``member``. ``needs`` says how many groups
+    each ``member`` ``needs`` to share, at least 1; members that it lacks are never paired. All its
+    columns are returned for both sides, as in ``needs_a``.
     """
-    pairs = (
-        narrow.select("members", F.posexplode("members").alias("before", "b"))
-        .select(F.explode(F.slice("members", 1, F.col("before"))).alias("a"), "b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
+    wanted = memberships.join(needs, "member", "left_semi")
+    widths = wanted.groupBy("group").agg(F.count("*").alias("width"))
+    placed = sized(lookup(wanted, widths.where(F.col("width") > 1), ["group"]))
+    widest = F.sort_array(F.collect_list(F.struct("place", "group")))["group"]
+    members = sized(
+        top_k(placed, _MOST_SET_ASIDE, [F.desc("width"), "group"], ["member"])
+        .groupBy("member")
+        .agg(widest.alias("aside"))
+        .join(needs, "member")
+        .withColumn("aside", F.slice("aside", 1, F.least(F.col("needs") - 1, F.size("aside"))))
     )
-    if not wide.isEmpty():
-        pairs = _add_wide(pairs, checkpoint(wide.join(needs.select("member", "needs"), "member")))
+    pairs = _counted_pairs(placed.join(members.select("member", "aside"), "member"), chunk)
     for side in "ab":
-        member = needs.toDF(*(f"{name}_{side}" for name in needs.columns))
+        member = members.toDF(*(f"{name}_{side}" for name in members.columns))
         pairs = pairs.join(member, F.col(side) == F.col(f"member_{side}"))
-    return pairs.where(F.col("shared") >= F.greatest("needs_a", "needs_b"))
-
-
-def _add_wide(pairs: DataFrame, wide: DataFrame) -> DataFrame:
-    def summed(counts: DataFrame, more: DataFrame) -> DataFrame:
-        return counts.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-
-    candidates = checkpoint(summed(pairs, _wide_candidates(wide).withColumn("shared", F.lit(0))))
-    hits = (
-        candidates.join(wide.select("group", F.col("member").alias("a")), "a")
-        .join(wide.select("group", F.col("member").alias("b")), ["group", "b"], "left_semi")
-        .select("a", "b", F.lit(1).alias("shared"))
+    both_set_aside = F.size(F.array_intersect("aside_a", "aside_b"))
+    return (
+        pairs.withColumn("shared", F.col("shared") + both_set_aside)
+        .where(F.col("shared") >= F.greatest("needs_a", "needs_b"))
+        .drop("aside_a", "aside_b")
     )
-    return summed(candidates, hits)
 
 
-def _wide_candidates(wide: DataFrame) -> DataFrame:
-    """Pairs that may qualify through wide groups alone, by prefix filtering.
-
-    The narrowest of ``n`` shared groups is not among either member's ``n - 1`` widest, so those
-    are left out. What remains of a group is matched in tiles that are spread over the tasks, and
-    none of which has more pairs than the group has members.
-    """
-    widest_first = Window.partitionBy("member").orderBy(F.desc("width"), "group")
-    prefixes = (
-        wide.withColumn("rank", F.row_number().over(widest_first))
-        .where(F.col("rank") >= F.col("needs"))
-        .select("group", "member")
-    )
-    sides = prefixes.groupBy("group").agg(F.ceil(F.sqrt(F.count("*"))).alias("side"))
-    tiled = lookup(prefixes, sides, ["group"]).select(
-        "group",
-        "member",
-        F.pmod(F.xxhash64("member"), "side"),
-        F.explode(F.sequence(F.lit(0), F.col("side") - 1)),
+def _counted_pairs(placed: DataFrame, chunk: int) -> DataFrame:
+    part = F.pmod(F.xxhash64("member"), F.ceil(F.col("width") / chunk)).alias("part")
+    aside = F.array_contains("aside", F.col("group")).alias("aside")
+    chunks = sized(placed.groupBy("group", F.struct(aside, part)).agg(F.collect_list("member")))
+    row, column, a, b = map(F.col, ("row", "column", "a", "b"))
+    # Tiles are small but slow, so their partitions must not be merged by size.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        chunks.toDF("group", "row", "these")
+        .join(chunks.toDF("group", "column", "those"), "group")
+        .where((row <= column) & ~(row.aside & column.aside))
+        .repartition(tasks, "group", "row", "column")
+        .select((row == column).alias("diagonal"), F.explode("these").alias("a"), "those")
+        .select("diagonal", "a", F.explode("those").alias("b"))
+        .where(~F.col("diagonal") | (a < b))
+        .groupBy(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        .agg(F.count("*").alias("shared"))
     )
-    rows, columns = tiled.toDF("group", "a", "row", "col"), tiled.toDF("group", "b", "col", "row")
-    matched = rows.join(columns.hint("merge"), ["group", "row", "col"])
-    return matched.where(F.col("a") < F.col("b")).select("a", "b")

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
@@ -12,11 +13,9 @@ from pyspark.sql import functions as F
 from stockloop.operators import affinity
 from stockloop.operators.components import component_roots
 from stockloop.operators.ordered import first_rows, running_totals
-from stockloop.operators.overlap import shared_groups, split_groups
-from stockloop.queries import customers, demand
-from stockloop.sources.tables import read_table
+from stockloop.operators.overlap import shared_groups
 from tests.building import sale, table
-from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.comparing import tuples
 
 few_examples = settings(
     max_examples=8,
@@ -48,9 +47,9 @@ def test_first_rows(spark, as_on_a_cluster, limit, count):
     assert tuples(first, "place", "id") == [(place, 30 - place) for place in range(1, count + 1)]
 
 
-@pytest.mark.parametrize("narrow", [1, 4, 100])
-def test_shared_groups_are_exact_whichever_groups_count_as_wide(spark, narrow):
-    dice = random.Random(narrow)
+@pytest.mark.parametrize("chunk", [1, 4, 100])
+def test_shared_groups_are_exact_however_groups_are_tiled(spark, chunk):
+    dice = random.Random(chunk)
     groups = [dice.sample(range(20), dice.choice([1, 2, 3, 4, 5, 12, 20])) for _ in range(25)]
     sizes = Counter(member for group in groups for member in group)
     needs = {member: dice.randint(1, 9) for member in sizes}
@@ -59,24 +58,31 @@ def test_shared_groups_are_exact_whichever_groups_count_as_wide(spark, narrow):
 
     memberships = [(number, member) for number, group in enumerate(groups) for member in group]
     pairs = shared_groups(
-        *split_groups(table(spark, "group int, member int", memberships), narrow),
+        table(spark, "group int, member int", memberships),
         table(spark, "member int, needs int", list(needs.items())),
+        chunk,
     )
     assert 0 < len(expected) < len(shared)
     assert tuples(pairs, "a", "b", "shared") == expected
 
 
-@pytest.mark.parametrize(
-    "operator, statement",
-    [
-        pytest.param(affinity.product_pairs, demand.PRODUCT_PAIRS_SQL, id="pairs"),
-        pytest.param(affinity.frequent_itemsets, demand.FREQUENT_ITEMSETS_SQL, id="itemsets"),
-        pytest.param(affinity.store_trade_areas, customers.STORE_TRADE_AREAS_SQL, id="areas"),
-    ],
-)
-def test_wide_groups_count_in_full(spark, awkward_dir, operator, statement):
-    log = read_table(spark, awkward_dir, "transaction_log")
-    assert_same_rows(operator(log, narrow=3), run_sql(awkward_dir, statement))
+def test_many_baskets_of_six_hundred_products_count_in_full(spark):
+    dice, holds = random.Random(4), np.zeros((20, 6000), np.float32)
+    for basket in holds:
+        basket[dice.sample(range(6000), 600)] = 1
+    log = [sale(seq, *((f"{n:04}", 1) for n in row.nonzero()[0])) for seq, row in enumerate(holds)]
+    together = np.triu(holds.T @ holds, 1)
+    expected = [(f"{a:04}", f"{b:04}", together[a, b]) for a, b in np.argwhere(together >= 3)]
+    found = affinity.product_pairs(table(spark, "transaction_log", log), min_baskets=3)
+    assert expected and tuples(found, "upc_a", "upc_b", "baskets") == expected
+
+
+def test_a_card_used_in_thirty_thousand_stores_is_counted_without_pairing_them(spark):
+    stores = spark.range(30_000).select(F.format_string("s%05d", "id").alias("retail_id"))
+    everywhere = stores.withColumn("client_id", F.explode(F.array(F.lit("card"), "retail_id")))
+    log = everywhere.union(stores.where("retail_id < 's00002'").withColumn("client_id", F.lit("c")))
+    linked = affinity.store_trade_areas(log).where("links > 0")
+    assert tuples(linked) == [("s00000", "s00000", 2, 1), ("s00001", "s00000", 2, 1)]
 
 
 def test_a_basket_of_thirty_thousand_products_is_not_paired_up(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.functions.times import day_literal
+from stockloop.models import UNTIL_CONVERGED
 from stockloop.models.holdout import Period
 from stockloop.operators.shoppers import typed_shoppers
 from stockloop.session import checkpoint
@@ -66,7 +67,7 @@ def fit(known: Period, shoppers: DataFrame, horizon: int = HORIZON_DAYS) -> Data
     one_row = shoppers.sparkSession.range(1, numPartitions=1)
     prior = one_row.select(F.lit([0.0] * len(FEATURES)), F.explode(F.lit([0, 1])), F.lit(0.01))
     training = checkpoint(examples.withColumn("weight", F.lit(1.0)).union(prior))
-    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=20, tol=1e-4)
+    regression = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=UNTIL_CONVERGED)
     model = regression.fit(training.withColumn("features", array_to_vector("features")))
     weights = dict(zip(FEATURES, model.coefficients.toArray()), intercept=model.intercept)
     return one_row.select(*(F.lit(weight).alias(name) for name, weight in weights.items()))

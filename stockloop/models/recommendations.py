@@ -4,14 +4,15 @@ People can only buy what their stores list. A product's score at a store is the
 customers who buy it, times the share of this customer's purchases made there; its best store
 counts. The whole chain acts as one more, lightly weighted, store, so everyone gets a full list.
 
-Every array here is a set of products, so none outgrows the catalogue however much is sold.
+Rankings are rows. A customer looks up only as many ranks as they have bought products, plus the few
+that they are to be offered, so the work follows the purchases and not the catalogue.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloop.operators.joins import lookup
@@ -44,7 +45,7 @@ def over_all_stores(per_store: DataFrame) -> DataFrame:
 
 
 def fit(per_store: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each store's ``ranking`` of products by ``reach``; the row without a store is the chain's."""
+    """Each store's products with their ``reach`` and ``rank``; without a store, the chain's."""
     customers = per_store.unionByName(clients, allowMissingColumns=True)
     # A customer has exactly one first product, so counting those counts the customers.
     products = (
@@ -52,47 +53,56 @@ def fit(per_store: DataFrame, clients: DataFrame) -> DataFrame:
         .groupBy("retail_id", "upc")
         .agg(F.count("*").alias("buyers"), F.count_if(F.col("position") == 0).alias("firsts"))
     )
-    stores = products.groupBy("retail_id").agg(
-        F.sum("firsts").alias("customers"),
-        F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "upc", "buyers"))).alias("ranked"),
+    # A store has at most one row per product of the catalogue here.
+    store = Window.partitionBy("retail_id")
+    return products.select(
+        "retail_id",
+        F.row_number().over(store.orderBy(F.desc("buyers"), "upc")).alias("rank"),
+        "upc",
+        (F.col("buyers") / F.sum("firsts").over(store)).alias("reach"),
     )
-    ranking = F.transform(
-        "ranked",
-        lambda entry: F.struct(
-            entry["upc"].alias("upc"), (entry["buyers"] / F.col("customers")).alias("reach")
-        ),
-    )
-    return stores.select("retail_id", ranking.alias("ranking"))
 
 
 def most_popular(model: DataFrame, clients: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each customer, the chain's ``count`` most widely bought products that they lack."""
-    chain = model.where(F.col("retail_id").isNull()).select("ranking").scalar()
-    return _best_new(clients.withColumn("ranking", chain), F.lit(CHAIN_WEIGHT), count)
+    return _best_new(model, _chain_visits(clients), clients, count)
 
 
 def recommend(
     model: DataFrame, per_store: DataFrame, clients: DataFrame, count: int = RECOMMENDATIONS
 ) -> DataFrame:
     """The ``count`` best products that each customer has not bought, by ``place`` and ``score``."""
-    visits = per_store.select("client_id", "retail_id", F.col("lines").alias("lines_there"))
-    local = lookup(visits, clients, ["client_id"]).join(model, "retail_id")
-    scores = (
-        _best_new(local, F.col("lines_there") / F.col("lines"), count)
-        .unionByName(most_popular(model, clients, count))
-        .groupBy("client_id", "upc")
-        .agg(F.max("score").alias("score"))
+    totals = clients.select("client_id", F.size("bought").alias("known"), "lines")
+    there = per_store.select("client_id", "retail_id", F.col("lines").alias("lines_there"))
+    weight = (F.col("lines_there") / F.col("lines")).alias("weight")
+    visits = lookup(there, totals, ["client_id"]).select("client_id", "retail_id", "known", weight)
+    return _best_new(model, visits.unionByName(_chain_visits(clients)), clients, count)
+
+
+def _chain_visits(clients: DataFrame) -> DataFrame:
+    return clients.select(
+        "client_id",
+        F.lit(None).cast("string").alias("retail_id"),
+        F.size("bought").alias("known"),
+        F.lit(CHAIN_WEIGHT).alias("weight"),
     )
-    best = top_k(scores, count, [F.desc("score"), "upc"], by=["client_id"])
-    return best.select("client_id", "place", "upc", "score")
 
 
-def _best_new(rows: DataFrame, weight: Column, count: int) -> DataFrame:
-    """The first ``count`` new products lie within as many ranks more as were ``bought``."""
-    head = rows.withColumn("head", F.slice("ranking", 1, F.size("bought") + count))
-    new = F.slice(F.array_except("head.upc", "bought"), 1, count)
-    entries = F.transform(
-        new, lambda upc: F.element_at("head", F.array_position("head.upc", upc).cast("int"))
+def _best_new(model: DataFrame, visits: DataFrame, clients: DataFrame, count: int) -> DataFrame:
+    """A store's first ``count`` new products lie within as many ranks more as are ``known``."""
+    slot = F.struct("retail_id", "rank").alias("slot")
+    ranks = F.explode(F.sequence(F.lit(1), F.col("known") + count))
+    offers = (
+        visits.withColumn("rank", ranks)
+        .select("client_id", "weight", slot)
+        .join(model.select(slot, "upc", "reach"), "slot")
+        .select("client_id", "upc", (F.col("weight") * F.col("reach")).alias("score"))
     )
-    offers = head.select("client_id", weight.alias("weight"), F.inline(entries))
-    return offers.select("client_id", "upc", (F.col("weight") * F.col("reach")).alias("score"))
+    owned = clients.select("client_id", F.explode("bought").alias("upc"))
+    scores = (
+        offers.unionByName(owned, allowMissingColumns=True)
+        .groupBy("client_id", "upc")
+        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+    )
+    best = top_k(scores.where("is_new"), count, [F.desc("score"), "upc"], by=["client_id"])
+    return best.select("client_id", "place", "upc", "score")

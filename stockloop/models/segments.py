@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import zero_if_null
+from stockloop.models import UNTIL_CONVERGED
 from stockloop.operators.transactions import bought_lines
 from stockloop.session import checkpoint
 
@@ -37,12 +38,12 @@ def category_profiles(log: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def assign_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
-    """Add each customer's ``segment``, counted from 0."""
+    """Add each customer's ``segment``, counted from 0. The passes end when no centre moves."""
     points = checkpoint(profiles).withColumn("features", array_to_vector("profile"))
     if points.isEmpty():
         return points.drop("features").withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=15, tol=1e-3).fit(points)
-    return model.transform(points).drop("features")
+    means = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=UNTIL_CONVERGED)
+    return means.fit(points).transform(points).drop("features")
 
 
 def segment_profiles(assigned: DataFrame, products: DataFrame) -> DataFrame:

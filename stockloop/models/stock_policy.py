@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloop.operators.calendar import log_day_count
 from stockloop.operators.ordered import first_per_key
 from stockloop.operators.orders import order_waits
 from stockloop.operators.stock_health import item_demand
+from stockloop.operators.transactions import bought_lines
 from stockloop.schemas import ITEM_KEY
 from stockloop.session import checkpoint, sized
 
@@ -43,19 +46,22 @@ def two_level_stock_policy(
     cover_days: Sequence[int] = STORE_COVER_DAYS,
     safety_factors: Sequence[float] = WAREHOUSE_SAFETY_FACTORS,
 ) -> DataFrame:
-    """The policy of each ``site`` for every product that the warehouse carries and stores sell.
+    """The policy of every item of each ``site``. Warehouse rows have no store id.
 
-    ``fill_rate`` and ``mean_stock`` are what the model expects. Warehouse rows have no store id.
+    ``fill_rate`` and ``mean_stock`` are what the model expects. The target is for shoppers: the
+    warehouse may fill fewer orders at once, if the stores' stock covers the wait more cheaply. An
+    item has a ``problem`` if it is ``not_carried`` by the warehouse, in which case it is planned as
+    if it came without a wait, or ``not_listed`` by any store, in which case it is not reordered.
     """
     if not 0 < fill_rate < 1:
         raise ValueError("the fill rate must lie strictly between 0 and 1")
     transit = order_waits(messages).groupBy("upc").agg((F.avg("wait") / 24).alias("observed"))
+    # Stock is ordered and shelved once a day.
+    transit_days = F.greatest(F.ceil(F.coalesce("observed", "lead_time")), F.lit(1))
     items = checkpoint(
-        item_demand(stock, log)
-        .where(F.col("mean_units") > 0)
+        _expected_demand(stock, log)
         .join(transit, "upc", "left")
-        .withColumn("transit_days", F.greatest(F.coalesce("observed", "lead_time"), F.lit(0.0)))
-        .select(*ITEM_KEY, "mean_units", "sd_units", "transit_days")
+        .select(*ITEM_KEY, "mean_units", "sd_units", "days", transit_days.alias("transit_days"))
     )
     lots = items.withColumn("cover", F.explode(F.lit(list(cover_days)))).withColumn(
         "lot", F.ceil(F.col("mean_units") * F.col("cover"))
@@ -70,9 +76,45 @@ def two_level_stock_policy(
     in_stores = store_policies(options).groupBy(*option).agg(F.sum("mean_stock").alias("in_stores"))
     held = F.round(F.col("in_stores") + F.col("mean_stock"), 6)
     best = sized(first_per_key(options.join(in_stores, option), ["upc"], [held, *option[1:]]))
-    stores = store_policies(best).select(F.lit("store").alias("site"), *ITEM_KEY, *_POLICY)
-    central = best.select(F.lit("warehouse").alias("site"), "upc", *_POLICY)
-    return stores.unionByName(central, allowMissingColumns=True)
+    direct = (
+        lots.where(F.col("cover") == min(cover_days))
+        .join(warehouse, "upc", "left_anti")
+        .withColumns({"wait_days": F.lit(0.0), "problem": F.lit("not_carried")})
+    )
+    idle = warehouse.join(best, "upc", "left_anti").select(
+        "upc", F.lit(0.0).alias("rop"), F.lit(0).alias("order_quantity")
+    )
+    sites = [
+        ("store", store_policies(best)),
+        ("store", _store_policies(direct, fill_rate)),
+        ("warehouse", best),
+        ("warehouse", idle.withColumn("problem", F.lit("not_listed"))),
+    ]
+    return reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        (rows.withColumn("site", F.lit(site)) for site, rows in sites),
+    ).select("site", *ITEM_KEY, *_POLICY, "transit_days", "problem")
+
+
+def _expected_demand(stock: DataFrame, log: DataFrame) -> DataFrame:
+    """The demand to plan for, after so many ``days`` of log.
+
+    An item that has sold little may only have been unlucky, so each is credited with one more sale
+    of the chain's usual size.
+    """
+    lines = bought_lines(log)
+    size, square = (lines.agg(F.avg(F.pow("quantity", power))).scalar() for power in (1, 2))
+    days = F.col("days")
+    return (
+        item_demand(stock, log)
+        .withColumn("days", F.greatest(log_day_count(log), F.lit(1)))
+        .withColumns(
+            {
+                "mean_units": F.col("mean_units") + F.coalesce(size, F.lit(1)) / days,
+                "sd_units": F.sqrt(F.pow("sd_units", 2) + F.coalesce(square, F.lit(1)) / days),
+            }
+        )
+    )
 
 
 def _warehouse_options(
@@ -118,7 +160,9 @@ def _store_policies(lots: DataFrame, fill_rate: float) -> DataFrame:
     at_risk = mean * lead + undershoot
     # The wait for the warehouse is taken to vary as much as it is long.
     wait_variance = F.pow(mean * F.col("wait_days"), 2)
-    variance = F.pow("sd_units", 2) * lead + wait_variance + undershoot_variance
+    # The mean is itself an estimate, whose error lasts through the whole lead time.
+    demand_variance = F.pow("sd_units", 2) * lead * (1 + lead / F.col("days"))
+    variance = demand_variance + wait_variance + undershoot_variance
     allowed = F.col("lot") * (1 - fill_rate) / fill_rate
     lot, safety = F.col("order_quantity"), F.col("rop") - at_risk
     short = _shortage(safety, spread)

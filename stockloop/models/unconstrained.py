@@ -1,112 +1,154 @@
 """What each store item would have sold had it never run out.
 
-The log holds no stock levels, but a restock request shows that fewer units than the reorder point
-were left. If the sales before the next delivery use those up, the shelf is taken to be empty from
-the last of them until the delivery. The item's units per basket, over the store's baskets outside
-such gaps, are then applied to the baskets inside them.
-
-Everything is first summed per hour, so no window holds more rows than the calendar has hours.
+The log holds no stock levels, but a restock request shows that a sale has just taken the item below
+its reorder point. From there, sales give a lower bound of what is left. Once that bound would not
+cover the item's largest sale, the shelf is *at risk* until the next delivery. So is a shelf that,
+waiting for a delivery, stays silent for far longer than the item's rate allows.
+
+The item's units per store basket outside such stretches are applied to the baskets inside them, and
+what was not sold of that counts as lost. Everything is first summed per minute, so no window holds
+more rows than the calendar has minutes.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import total, zero_if_null
-from stockloop.functions.times import day_of
+from stockloop.functions.times import day_of, minute_of_day
 from stockloop.operators.calendar import dated
 from stockloop.operators.transactions import bought_lines
 from stockloop.schemas import ITEM_KEY
 from stockloop.session import checkpoint
 
-_NEVER = 2**31 - 1
+# A silence is no chance if a shelf in stock would keep it less than once in a thousand times.
+_SALES_IN_A_SUSPECT_SILENCE = math.log(1000)
+_NEVER = 2**62
 
 
 def unconstrained_demand(stock: DataFrame, log: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per store item: units sold, stock-outs, the share of baskets they hit, and full demand."""
-    points = stock.select(*ITEM_KEY, "rop")
-    cycles = checkpoint(delivery_cycles(log, messages).join(points, ITEM_KEY))
-    traffic = dated(log).groupBy("retail_id", _hour()).agg(F.count("*").alias("baskets"))
-    missed = _baskets_missed(cycles.where(F.col("sold_waiting") >= F.ceil("rop") - 1), traffic)
-    sold = cycles.groupBy(*ITEM_KEY).agg(F.sum("units").alias("sold_units"))
-    baskets = dated(log).groupBy("retail_id").agg(F.count("*").alias("baskets"))
-
-    share = zero_if_null(F.col("missed") / F.col("baskets"))
-    demand = F.col("sold_units") / (1 - share)
+    """Per store item: units sold, stock-outs, the share of demand they cost, and full demand."""
+    cycles = _with_baskets(checkpoint(delivery_cycles(stock, log, messages)), log)
+    item = Window.partitionBy(*ITEM_KEY)
+
+    def overall(name: str) -> Column:
+        return F.sum(name).over(item)
+
+    def per_basket(amount: Column, apart_from: str) -> Column:
+        return zero_if_null(F.try_divide(amount, F.col("baskets") - overall(apart_from)))
+
+    suspect = F.col("silent") * per_basket(overall("sales"), "silent") > _SALES_IN_A_SUSPECT_SILENCE
+    exposed = F.greatest("at_risk", F.when(suspect & F.col("awaited"), F.col("silent")))
+    # A safe stretch ends with a sale, which would flatter the rate of an item with few of them.
+    safe_units = (overall("units") - overall("units_at_risk")) * F.try_divide(
+        overall("sales") - 1, overall("sales")
+    )
+    shortfall = F.col("exposed") * per_basket(safe_units, "exposed") - F.col("units_at_risk")
+    losses = (
+        cycles.withColumn("exposed", exposed)
+        .withColumn("shortfall", shortfall)
+        .groupBy(*ITEM_KEY)
+        .agg(
+            F.sum("units").alias("sold_units"),
+            F.count_if(F.col("shortfall") > 0).alias("stockouts"),
+            F.greatest(F.sum("shortfall"), F.lit(0.0)).alias("lost_units"),
+        )
+    )
+    lost, demand = F.col("lost_units"), F.col("sold_units") + F.col("lost_units")
     return (
-        stock.join(sold, ITEM_KEY, "left")
-        .join(missed, ITEM_KEY, "left")
-        .join(baskets, "retail_id", "left")
-        .fillna(0, ["sold_units", "stockouts"])
+        stock.join(losses, ITEM_KEY, "left")
+        .fillna(0, ["sold_units", "lost_units"])
         .select(
             *ITEM_KEY,
             "sold_units",
-            "stockouts",
-            share.alias("sold_out_share"),
-            (demand - F.col("sold_units")).alias("lost_units"),
+            F.when(lost > 0, F.col("stockouts")).otherwise(0).alias("stockouts"),
+            zero_if_null(F.try_divide(lost, demand)).alias("sold_out_share"),
+            "lost_units",
             demand.alias("demand_units"),
         )
     )
 
 
-def delivery_cycles(log: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per item and stretch between two deliveries, the ``units`` sold and when it was ``refilled``.
+def delivery_cycles(stock: DataFrame, log: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per item and stretch between two deliveries: its ``units``, and minutes with ``sales``.
 
-    ``sold_waiting`` counts the units sold after a request, up to the hour of the ``last_sale``.
-    Within one hour a delivery counts before the sales and a request after them.
+    The stretch ``ends`` in the minute before the next delivery. It is at risk after the minute
+    ``safe_until`` and silent after ``sold_until``. Within one minute a delivery counts before the
+    sales and a request after them.
     """
-    sales = bought_lines(dated(log)).select(*ITEM_KEY, _hour(), F.col("quantity").alias("units"))
+    sales = bought_lines(dated(log)).select(*ITEM_KEY, _minute(), F.col("quantity").alias("units"))
     signals = messages.select(
         *ITEM_KEY,
-        _hour(),
+        _minute(),
         (F.col("kind") == "request").alias("asked"),
         ((F.col("kind") == "delivery") & (F.col("quantity") > 0)).alias("delivered"),
     )
-    hours = (
+    minute, units = F.col("minute"), F.col("units")
+    minutes = (
         sales.unionByName(signals, allowMissingColumns=True)
-        .groupBy(*ITEM_KEY, "hour")
+        .groupBy(*ITEM_KEY, "minute")
         .agg(
-            F.sum("units").alias("units"),
-            F.when(F.bool_or("asked"), F.col("hour")).alias("asked"),
-            F.when(F.bool_or("delivered"), F.col("hour")).alias("delivered"),
+            total("units").alias("units"),
+            *(F.when(F.bool_or(name), minute).alias(name) for name in ("asked", "delivered")),
         )
+        .join(stock.select(*ITEM_KEY, "rop"), ITEM_KEY)
     )
-    by_hour, start = Window.partitionBy(*ITEM_KEY).orderBy("hour"), Window.unboundedPreceding
-    began = F.coalesce(F.max("delivered").over(by_hour.rowsBetween(start, 0)), F.lit(-_NEVER))
-    waiting = F.max("asked").over(by_hour.rowsBetween(start, -1)) >= began
-    next_began = F.lead("began", 1, _NEVER).over(Window.partitionBy(*ITEM_KEY).orderBy("began"))
+    item, cycle = Window.partitionBy(*ITEM_KEY), Window.partitionBy(*ITEM_KEY, "began")
+    began = F.coalesce(F.max("delivered").over(item.orderBy("minute")), F.lit(-_NEVER))
+    sold_since = F.sum(F.when(minute > F.col("asked"), units)).over(cycle.orderBy("minute"))
+    # The sale that set the request off may have been the largest, too.
+    least_left = F.ceil("rop") - F.col("largest") - zero_if_null(sold_since)
+    turns_risky = F.when((minute >= F.col("asked")) & (least_left < F.col("largest")), minute)
+    ends = F.lead("began", 1, _NEVER).over(item.orderBy("began")) - 1
     return (
-        hours.withColumns({"began": began, "waiting": waiting})
-        .groupBy(*ITEM_KEY, "began")
+        minutes.withColumns({"began": began, "largest": F.max("units").over(item)})
+        .withColumn("asked", F.min("asked").over(cycle))
+        .withColumn("safe_until", turns_risky)
+        .withColumn("safe_until", F.min("safe_until").over(cycle))
+        .groupBy(*ITEM_KEY, "began", "asked", "safe_until")
         .agg(
             F.sum("units").alias("units"),
-            F.sum(F.when(F.col("waiting"), F.col("units"))).alias("sold_waiting"),
-            F.max(F.when(F.col("units") > 0, F.col("hour"))).alias("last_sale"),
+            F.count_if(units > 0).alias("sales"),
+            total(F.when(minute > F.col("safe_until"), units)).alias("units_at_risk"),
+            F.max(F.when(units > 0, minute)).alias("sold_until"),
+        )
+        .withColumn("ends", ends)
+        .withColumns(
+            {
+                "safe_until": F.coalesce("safe_until", "ends"),
+                "sold_until": F.coalesce("sold_until", F.col("began") - 1),
+                "awaited": F.col("asked").isNotNull() | (F.col("ends") < _NEVER - 1),
+            }
         )
-        .withColumn("refilled", next_began)
     )
 
 
-def _baskets_missed(gaps: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Per item, its ``stockouts`` and the store's baskets strictly inside them, as ``missed``."""
-    bounds = F.posexplode(F.array("last_sale", "refilled")).alias("is_end", "hour")
-    edges = gaps.select(*ITEM_KEY, bounds)
-    by_hour = Window.partitionBy("retail_id").orderBy("hour")
+def _with_baskets(cycles: DataFrame, log: DataFrame) -> DataFrame:
+    """Add the store's ``baskets``, and those that found a shelf ``at_risk`` or ``silent``."""
+    moments = ("safe_until", "sold_until", "ends")
+    edges = cycles.select("*", F.explode(F.array(*moments)).alias("minute"))
+    store = Window.partitionBy("retail_id")
     clock = (
-        traffic.unionByName(edges.select("retail_id", "hour"), allowMissingColumns=True)
-        .groupBy("retail_id", "hour")
+        dated(log)
+        .select("retail_id", _minute(), F.lit(1).alias("baskets"))
+        .unionByName(edges.select("retail_id", "minute"), allowMissingColumns=True)
+        .groupBy("retail_id", "minute")
         .agg(total("baskets").alias("baskets"))
-        .withColumn("so_far", F.sum("baskets").over(by_hour))
+        .withColumn("so_far", F.sum("baskets").over(store.orderBy("minute")))
+        .withColumn("baskets", F.sum("baskets").over(store))
+    )
+    safe, selling, whole = (
+        F.max(F.when(F.col("minute") == F.col(name), F.col("so_far"))) for name in moments
     )
-    so_far = F.col("so_far")
-    signed = F.when(F.col("is_end") == 1, so_far - F.col("baskets")).otherwise(-so_far)
     return (
-        edges.join(clock, ["retail_id", "hour"])
-        .groupBy(*ITEM_KEY)
-        .agg(F.sum("is_end").alias("stockouts"), F.sum(signed).alias("missed"))
+        edges.join(clock, ["retail_id", "minute"])
+        .groupBy(*cycles.columns, "baskets")
+        .agg((whole - safe).alias("at_risk"), (whole - selling).alias("silent"))
     )
 
 
-def _hour() -> Column:
-    return (F.unix_date(day_of("ts")) * 24 + F.hour("ts")).alias("hour")
+def _minute() -> Column:
+    return (F.unix_date(day_of("ts")).cast("bigint") * 1440 + minute_of_day("ts")).alias("minute")

@@ -34,6 +34,9 @@ class Chain:
             self.items[key]["delivered_units"] += delivery["quantity"]
             self.items[key]["in_restock"] = False
 
+    def count(self, key: tuple, level: int, time: object) -> None:
+        self._move(key, level - self.items[key]["stock_level"], time)
+
     def sell(self, basket: dict) -> None:
         reason, wanted = self._check(basket)
         raised = len(self.orders)
@@ -102,6 +105,44 @@ def replay(data_dir: str, clock: str = "ts") -> Chain:
     return chain
 
 
+def journal(data_dir: str) -> tuple[Chain, list[dict]]:
+    """Apply deliveries, overrides and baskets as they arrive, noting every level that they set."""
+    chain, entries = Chain(read_rows(data_dir, "store_stock")), []
+    arrived = [
+        row
+        for row in read_rows(data_dir, "order_messages")
+        if row["kind"] == "delivery" and row["ts"] >= STOCK_COUNTED_AT
+    ]
+    events = [(row["ts"], "delivery", row["seq"], row) for row in arrived]
+    events += [(r["ts"], "override", r["seq"], r) for r in read_rows(data_dir, "stock_overrides")]
+    events += [(row["received_at"], "sale", row["seq"], row) for row in till_baskets(data_dir)]
+    for _, kind, seq, row in sorted(events):
+        before = {key: item["stock_level"] for key, item in chain.items.items()}
+        store, failure = row["retail_id"], None
+        if kind == "sale":
+            chain.sell(row)
+            lines = row["shopping_list"] if chain.baskets[-1]["accepted"] else []
+            keys = {(store, line["upc"]) for line in lines}
+        elif kind == "override":
+            keys = [k for k in chain.items if store in (None, k[0]) and row["upc"] in (None, k[1])]
+            counted = 100 if row["quantity"] is None else row["quantity"]
+            for key in keys:
+                chain.count(key, counted, row["ts"])
+        else:
+            keys = [(store, row["upc"])]
+            if keys[0] in chain.items and row["quantity"]:
+                chain.deliver(row)
+            else:
+                failure = "bad_quantity" if keys[0] in chain.items else "unlisted"
+        for key in keys:
+            level = None if failure else chain.items[key]["stock_level"]
+            entries.append(
+                {"kind": kind, "seq": seq, "retail_id": key[0], "upc": key[1], "failure": failure}
+                | {"stock_level": level, "change_units": None if failure else level - before[key]}
+            )
+    return chain, entries
+
+
 def nightly_cycle(data_dir: str, clock: str = "ts", accepts=lambda order: True):
     """Trade day by day with deliveries each night; return the chain and a row per store and day."""
     chain = Chain([row | {"in_restock": False} for row in read_rows(data_dir, "store_stock")])
@@ -150,3 +191,34 @@ def backtest(demand: dict, days: list, lot: int, lead_time: int, rop: float) ->
             outcome.update(orders_placed=1)
         levels.append(level)
     return {**outcome, "mean_stock": sum(levels) / len(levels) if levels else None}
+
+
+def joint_replay(central: dict | None, stores: list[dict], demand: dict, days: list) -> Counter:
+    """One product's days in its stores and in the warehouse that must supply them.
+
+    Everyone starts in the middle of a cycle. A store has one open order at most, which waits until
+    the warehouse can ship all of it. Without a ``central`` policy, orders leave at once.
+    """
+    sites = {policy["retail_id"]: policy for policy in stores}
+    level = {store: p["rop"] + p["order_quantity"] // 2 for store, p in sites.items()}
+    supply = central["rop"] + central["order_quantity"] // 2 if central else float("inf")
+    bought, queue, due, outcome = Counter(), [], {}, Counter()
+    for today, day in enumerate(days):
+        supply += bought.pop(today, 0)
+        for store, policy in sites.items():
+            if due.get(store) == today:
+                level[store] += policy["order_quantity"]
+                del due[store]
+            wanted = demand.get((store, day), 0)
+            outcome.update(wanted=wanted, sold=min(wanted, level[store]))
+            level[store] = max(level[store] - wanted, 0)
+            if level[store] < policy["rop"] and store not in due and store not in queue:
+                queue.append(store)
+        while queue and supply >= sites[queue[0]]["order_quantity"]:
+            store = queue.pop(0)
+            supply -= sites[store]["order_quantity"]
+            due[store] = today + sites[store]["transit_days"]
+        owed = sum(sites[store]["order_quantity"] for store in queue)
+        while central and supply + bought.total() - owed < central["rop"]:
+            bought[today + max(int(central["lead_days"]), 1)] += central["order_quantity"]
+    return outcome

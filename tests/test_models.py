@@ -1,6 +1,7 @@
 """Models must beat their baselines on held-out days, and must not have seen those days."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import mean, median
@@ -60,6 +61,13 @@ def test_forecast(spark, data_dir, sample_dir, folder):
         assert errors.forecast < errors.baseline
 
 
+def test_the_forecast_beats_its_baseline_clearly_on_the_larger_sample(spark, samples, folder):
+    inputs = read_tables(spark, str(samples / "sf0.1"), "transaction_log", "products")
+    learning.forecast_demand(folder, *inputs)
+    errors = folder.latest("demand_errors").first()
+    assert errors.forecast <= 0.85 * errors.baseline
+
+
 def test_delivery_times(spark, data_dir, sample_dir, folder):
     waits = f"""
         WITH {ORDERS_CTE}
@@ -129,6 +137,8 @@ def test_segments(spark, data_dir, sample_dir, folder):
         assert segment.mean_profile == pytest.approx(means[segment.segment])
     if data_dir == sample_dir:
         assert means.keys() == set(range(6))
+        nearest = np.linalg.norm(profiles[:, None] - [*means.values()], axis=2).min(axis=1)
+        assert distances == pytest.approx(nearest, abs=1e-3), "another pass would move someone"
         assert (distances**2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
@@ -205,6 +215,39 @@ def test_demand_hidden_by_stockouts_is_recovered(spark):
     assert (ample.stockouts, ample.demand_units, unsold.demand_units) == (0, 600, 0)
 
 
+def test_hidden_demand_is_recovered_for_sales_of_any_size(spark):
+    """Shoppers come at random, and each wants each item with a chance of one half."""
+    dice, sizes = random.Random(1), {"1": [1], "2": [2], "4": [4], "mixed": [1, 2, 4]}
+    shelves = {f"{name} scarce": item(f"{name} scarce", 20) for name in sizes}
+    shelves |= {f"{name} ample": item(f"{name} ample", 300) for name in sizes}
+    stock = table(spark, "store_stock", [*shelves.values()])
+    log, messages, wanted, due, now = [], [], Counter(), {}, NOON
+    for seq in range(5000):
+        now += timedelta(minutes=dice.expovariate(1 / 40))
+        lines = []
+        for upc, shelf in shelves.items():
+            if upc in due and due[upc] <= now:
+                shelf["stock_level"] += shelf["reorder_quantity"]
+                messages.append(order(len(messages), "delivery", upc, 1, ts=due.pop(upc)))
+            units = dice.choice(sizes[upc.split()[0]]) * dice.randint(0, 1)
+            wanted[upc] += units
+            if 0 < units <= shelf["stock_level"]:
+                shelf["stock_level"] -= units
+                lines.append((upc, units))
+                if shelf["stock_level"] < shelf["rop"] and upc not in due:
+                    due[upc] = now + timedelta(hours=30)
+                    messages.append(order(len(messages), "request", upc, 1, ts=now))
+        log.append(sale(seq, *lines, ts=now))
+
+    inputs = table(spark, "transaction_log", log), table(spark, "order_messages", messages)
+    for row in unconstrained.unconstrained_demand(stock, *inputs).collect():
+        if row.upc.endswith("scarce"):
+            assert row.sold_units < 0.7 * wanted[row.upc] and row.stockouts > 20
+            assert row.demand_units == pytest.approx(wanted[row.upc], rel=0.1)
+        else:
+            assert row.lost_units <= 0.01 * wanted[row.upc]
+
+
 def test_unconstrained_demand_is_never_below_sales(spark, data_dir):
     units = Counter()
     for line in sold(data_dir, "quantity > 0 AND ts IS NOT NULL"):
@@ -228,7 +271,7 @@ def test_the_chosen_policy_holds_no_more_than_any_single_option(spark, awkward_d
         assert all(row.fill_rate >= 0.98 for row in policy if row.site == "store")
         stock = Counter()
         for row in policy:
-            stock[row.upc] += row.mean_stock
+            stock[row.upc] += 0 if row.problem else row.mean_stock
         return stock
 
     covers, factors = (2, 7), (-3.0, 1.0)
@@ -237,12 +280,20 @@ def test_the_chosen_policy_holds_no_more_than_any_single_option(spark, awkward_d
     assert least and held(cover_days=covers, safety_factors=factors) == pytest.approx(least)
 
 
-def test_the_policy_meets_its_target_on_logged_demand(spark, sample_dir):
-    days, wanted = log_days(sample_dir), defaultdict(Counter)
+def test_stores_and_warehouse_together_meet_the_target_on_held_out_days(spark, sample_dir):
+    stock, warehouse, log, messages = read_tables(spark, sample_dir, *POLICY_INPUTS)
+    days, wanted = log_days(sample_dir)[-14:], defaultdict(Counter)
     for line in sold(sample_dir, "quantity > 0"):
-        wanted[line["retail_id"], line["upc"]][line["business_day"]] += line["quantity"]
-    outcome = Counter()
-    for row in planning.two_level_stock_policy(spark, sample_dir).where("site = 'store'").collect():
-        demand, lead_time = wanted[row.retail_id, row.upc], math.ceil(row.lead_days)
-        outcome.update(brute_force.backtest(demand, days, row.order_quantity, lead_time, row.rop))
-    assert outcome["sold_units"] / (outcome["sold_units"] + outcome["lost_units"]) >= 0.97
+        wanted[line["upc"]][line["retail_id"], line["business_day"]] += line["quantity"]
+    known = (records.where(f"ts < '{days[0]}'") for records in (log, messages))
+    policy = rows(stock_policy.two_level_stock_policy(stock, warehouse, *known))
+
+    central = {row["upc"]: row for row in policy if row["site"] == "warehouse"}
+    assert (len(central), len(policy)) == (warehouse.count(), warehouse.count() + stock.count())
+    in_stores, outcome = defaultdict(list), Counter()
+    for row in policy:
+        if row["site"] == "store":
+            in_stores[row["upc"]].append(row)
+    for upc, stores in in_stores.items():
+        outcome += brute_force.joint_replay(central.get(upc), stores, wanted[upc], days)
+    assert outcome["sold"] / outcome["wanted"] >= stock_policy.FILL_RATE

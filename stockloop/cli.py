@@ -56,6 +56,11 @@ OPTIONS = {
     "held_out": {"type": int, "metavar": "DAYS", "help": "last log days to test the model on"},
     "cutoff": {"type": datetime.fromisoformat, "required": True, "help": "when training ends"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
+    "batch_limit": {
+        "type": int,
+        "metavar": "DAYS",
+        "help": "work a backlog off in steps of this many days of arrival, with the same results",
+    },
     "console": {"action": "store_true", "help": "print the lines instead of storing them"},
     "outbox": {"required": True, "help": "the outbox table of the job in --out"},
     "to": {"required": True, "metavar": "LOCATION", "help": "kafka://host:port or a folder"},
@@ -71,6 +76,9 @@ class Job:
     options: Sequence[str] = ()
 
 
+# The options of streaming jobs whose results depend on the order of their input.
+IN_ORDER = ("every", "batch_limit")
+
 JOBS = {
     "build-catalogue": Job(master_data.build_catalogue, ["shop_captures"]),
     "refresh-catalogue": Job(master_data.refresh_catalogue, ["shop_captures", "products"]),
@@ -127,21 +135,26 @@ JOBS = {
     "segment-shoppers": Job(learning.segment_shoppers, ["transaction_log", "products"]),
     "recommend-products": Job(learning.recommend_products, ["transaction_log"], ["held_out"]),
     "store-checkout": Job(
-        stores.store_checkout, ["till_feed", "live_deliveries", "store_stock"], ["every"]
+        stores.store_checkout, ["till_feed", "live_deliveries", "store_stock"], IN_ORDER
+    ),
+    "stock-journal": Job(
+        stores.stock_journal,
+        ["till_feed", "live_deliveries", "live_overrides", "store_stock"],
+        IN_ORDER,
     ),
     "apply-deliveries": Job(stores.apply_deliveries, ["live_deliveries", "store_stock"], ["every"]),
     "archive-transactions": Job(feeds.archive_transactions, ["valid_feed"], ["every"]),
     "drain-transactions": Job(feeds.drain_transactions, ["live_log"], ["every"]),
-    "dedupe-sales": Job(feeds.dedupe_sales, ["till_feed"], ["every"]),
+    "dedupe-sales": Job(feeds.dedupe_sales, ["till_feed"], IN_ORDER),
     "preview-stream": Job(feeds.preview_stream, ["till_feed"], ["console", "every"]),
     "relay-outbox": Job(feeds.relay_outbox, [], ["outbox", "to", "every"]),
     "pending-orders": Job(
         warehouse.pending_orders, ["live_requests", "warehouse_stock"], ["every"]
     ),
     "warehouse-alerts": Job(
-        warehouse.warehouse_alerts, ["live_requests", "warehouse_stock"], ["every"]
+        warehouse.warehouse_alerts, ["live_requests", "warehouse_stock"], IN_ORDER
     ),
-    "overdue-orders": Job(warehouse.overdue_orders, ["live_orders"], ["every"]),
+    "overdue-orders": Job(warehouse.overdue_orders, ["live_orders"], IN_ORDER),
     "running-velocity": Job(totals.running_velocity, ["valid_feed"], ["every"]),
     "daily-velocity": Job(totals.daily_velocity, ["valid_feed"], ["every"]),
     "sliding-revenue": Job(totals.sliding_revenue, ["live_log"], ["every"]),
@@ -154,6 +167,8 @@ JOBS = {
 
 # The topics that each kind of feed subscribes to unless told otherwise.
 FEEDS = {"till_feed": TILL_TOPICS_ONLY, "valid_feed": VALID_TOPICS, "whole_feed": "(?s).*"}
+# The other streams that till topics narrow down to their stores.
+STORE_STREAMS = {"live_deliveries", "live_requests", "live_orders", "live_overrides"}
 
 
 def reports() -> dict[str, Report]:
@@ -181,7 +196,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = JOBS[args.command]
-    inputs = Inputs(spark, args.data, dict(args.table), getattr(args, "batch_limit", None))
+    inputs = Inputs(spark, args.data, dict(args.table), getattr(args, "source_limit", None))
     try:
         frames = [_input(inputs, name, args) for name in job.inputs]
     except LookupError as error:
@@ -195,11 +210,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _input(inputs: Inputs, name: str, args: argparse.Namespace) -> DataFrame:
+    topics, pattern = getattr(args, "topics", None), getattr(args, "pattern", None)
+    tills = Subscription(topics or (), pattern) if topics or pattern else None
     if name in FEEDS:
-        pattern = None if args.topics else args.pattern or FEEDS[name]
-        return inputs.feed(Subscription(args.topics or (), pattern))
+        chosen = tills.forwarded() if tills and name == "valid_feed" else tills
+        return inputs.feed(chosen or Subscription(pattern=FEEDS[name]))
+    rows = _for_all_stores(inputs, name, args)
+    if tills and name in STORE_STREAMS:
+        return inputs.of_stores(rows, tills, shared=name == "live_overrides")
+    return rows
+
+
+def _for_all_stores(inputs: Inputs, name: str, args: argparse.Namespace) -> DataFrame:
     if name == "live_log":
         return inputs.stream("transaction_log")
+    if name == "live_overrides":
+        return inputs.stream("stock_overrides")
     if name in TABLES:
         return inputs.table(name)
     messages = inputs.order_stream() if name.startswith("live") else inputs.table("order_messages")
@@ -237,17 +263,19 @@ def _parser() -> argparse.ArgumentParser:
             metavar="NAME=LOCATION",
             help="take one table from Parquet, a job's folder, saved files or kafka://host:port",
         )
-        if FEEDS.keys() & job.inputs:
+        if (FEEDS.keys() | STORE_STREAMS) & set(job.inputs):
             choice = command.add_mutually_exclusive_group()
-            choice.add_argument("--topics", nargs="+", metavar="TOPIC", help="topics to read")
-            choice.add_argument("--pattern", help="regular expression for the topics to read")
+            choice.add_argument("--topics", nargs="+", help="the till topics of the stores to serve")
+            choice.add_argument("--pattern", help="regular expression for the till topics to serve")
         if any(source.endswith("deliveries") for source in job.inputs):
             command.add_argument(
                 "--since", type=datetime.fromisoformat, help="skip deliveries before this time"
             )
-        if "every" in job.options and job.inputs:
+        if "every" in job.options and "batch_limit" not in job.options and job.inputs:
             command.add_argument(
                 "--batch-limit",
+                dest="source_limit",
+                metavar="FILES",
                 type=int,
                 help="work a backlog off in batches of this many files, oldest first, or records",
             )

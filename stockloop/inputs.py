@@ -6,8 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockloop.functions.topics import DELIVERY_TOPICS, REQUEST_TOPICS
+from stockloop.functions.topics import DELIVERY_TOPICS, REQUEST_TOPICS, till_topic
 from stockloop.operators.messages import decode_orders
 from stockloop.schemas import TABLES
 from stockloop.sources.broker import Subscription, read_messages
@@ -43,7 +44,7 @@ class Inputs:
         location = self.location(name)
         if name in _SAVED_FILES and not is_table(location):
             return _SAVED_FILES[name](self.spark, location)
-        committed = JobFolder(self.spark, location).latest(name)
+        committed = JobFolder(self.spark, location).latest_partitions(name)
         if committed is not None:
             return committed
         return self.spark.read.schema(TABLES[name]).parquet(location)
@@ -64,3 +65,23 @@ class Inputs:
             return self.stream("order_messages")
         topics = Subscription(pattern=f"{REQUEST_TOPICS}|{DELIVERY_TOPICS}")
         return decode_orders(read_messages(self.spark, location, topics, self.batch_limit))
+
+    def of_stores(self, rows: DataFrame, tills: Subscription, shared: bool = False) -> DataFrame:
+        """The ``rows`` of the stores whose till topics ``tills`` subscribes to.
+
+        A list of topics names its stores; a pattern is matched against the table ``stores``. Rows
+        without a store are kept as they are, or if ``shared``, become one for each chosen store.
+        """
+        if tills.pattern:
+            topics = self.table("stores").withColumn("topic", till_topic("city", "retail_id"))
+            chosen = topics.where(tills.condition()).select(F.col("retail_id").alias("chosen"))
+        else:
+            chosen = self.spark.createDataFrame([*zip(tills.store_ids())], "chosen string")
+        scopes = F.array("chosen", F.lit(None)) if shared else F.array("chosen")
+        chosen = chosen.withColumn("scope", F.explode(scopes))
+        return (
+            rows.join(chosen, F.col("retail_id").eqNullSafe(F.col("scope")), "left")
+            .where(F.col("chosen").isNotNull() | (F.col("retail_id").isNull() & F.lit(not shared)))
+            .withColumn("retail_id", F.col("chosen"))
+            .select(*rows.columns)
+        )

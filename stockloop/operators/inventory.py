@@ -104,6 +104,19 @@ def set_stock(stock: DataFrame, commands: DataFrame) -> DataFrame:
     ).select(*stock.columns, "old_level", "applied_seq")
 
 
+def matched_commands(commands: DataFrame, stock: DataFrame) -> DataFrame:
+    """The commands of ``set_stock``, once for each item that they match and naming that item."""
+    anything = F.lit(None).cast("string")
+    scopes = [
+        F.struct(store.alias("retail_id"), product.alias("upc"))
+        for store in (F.col("retail_id"), anything)
+        for product in (F.col("upc"), anything)
+    ]
+    items = stock.select(*ITEM_KEY, F.explode(F.array(*scopes)).alias("scope"))
+    scoped = commands.withColumn("scope", F.struct(*ITEM_KEY)).drop(*ITEM_KEY)
+    return items.join(scoped, "scope").select(*commands.columns)
+
+
 def unmatched_commands(commands: DataFrame, stock: DataFrame) -> DataFrame:
     """The commands of ``set_stock`` that match no item."""
     scopes = stock.cube(*ITEM_KEY).count().select(F.struct(*ITEM_KEY).alias("scope"))

@@ -61,31 +61,39 @@ def top_revenue_product(transactions: DataFrame, k: int = 1, by: Sequence[str] =
     return top_k(priced, k, _highest_offer("revenue"), by)
 
 
-def product_figures(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per product, its ``velocity`` and the most ``units`` and ``revenue`` of any of its offers."""
-    return (
-        product_revenue(transactions, by)
-        .groupBy(*by, "upc")
-        .agg(
-            F.sum("units").alias("velocity"),
-            F.max("units").alias("units"),
-            F.max("revenue").alias("revenue"),
-        )
-    )
-
-
-def headline_figures(transactions: DataFrame, products: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group with its volumes, best customer, best seller and top earner.
+def sales_sums(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All that the statistics need to know of ``transactions``. The sums of batches can be united.
 
-    ``products`` is ``product_figures(transactions, by)``, which callers also need for velocity.
+    There is a row of ``product_units`` per offer, and one without a product per group, with the
+    number of ``transactions`` and the leading ``customer``.
     """
     from_tills = transactions.groupBy(*by).agg(
         F.count("*").alias("transactions"), _leader("client_id", "total_cost").alias("customer")
     )
+    return product_units(transactions, by).unionByName(from_tills, allowMissingColumns=True)
+
+
+def summed_velocity(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``sales_velocity``, from ``sales_sums``."""
+    return sums.dropna(subset="upc").groupBy(*by, "upc").agg(F.sum("units").alias("velocity"))
+
+
+def headline_figures(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's volumes, best customer, best seller and top earner, from ``sales_sums``."""
+    tills = (F.sum("transactions").alias("transactions"), F.min("customer").alias("customer"))
     customer = F.min("customer")
     seller, earner = _leader("upc", "units"), _leader("upc", "revenue")
     return (
-        from_tills.unionByName(products, allowMissingColumns=True)
+        sums.repartition(*by, "upc")
+        .groupBy(*by, *OFFER)
+        .agg(*tills, F.sum("units").alias("units"))
+        .groupBy(*by, "upc")
+        .agg(
+            *tills,
+            F.sum("units").alias("velocity"),
+            F.max("units").alias("units"),
+            F.max(F.col("price") * F.col("units")).alias("revenue"),
+        )
         .groupBy(*by)
         .agg(
             F.sum("transactions").alias("transactions"),

@@ -1,9 +1,11 @@
-"""Settling baskets and deliveries against each store's stock, in order.
+"""Settling baskets, deliveries and shelf counts against each store's stock, in order.
 
-A basket is sold whole or not at all, and a refused one uses no stock, so each verdict depends on
-the earlier ones of its store and no running sum gives the answer.
+A basket is sold whole or not at all, and a refused one uses no stock, so a verdict can depend on
+the earlier ones of its store and no running sum gives the answer. Running sums do give bounds.
 
-- ``events`` turns baskets and deliveries into one table of events.
-- ``replay`` settles them into a *ledger*, using ``shelves`` or, for very large stores, ``busy``.
+- ``events`` turns messages into one table of events.
+- ``claims`` splits them by item, and decides all that the bounds decide.
+- ``contested`` lets the baskets that compete for an item's last units take turns.
+- ``replay`` puts the two together into a *ledger*.
 - ``ledger`` reads verdicts, orders, closing stock and shortages off the ledger.
 """

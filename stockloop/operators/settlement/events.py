@@ -1,4 +1,4 @@
-"""Baskets and deliveries as events of a store. Both functions also work on streams.
+"""Baskets, deliveries and overrides as events of a store. All of this also works on streams.
 
 An event has its store, its place in ``ORDER``, parallel arrays ``upcs`` and ``quantities``, and a
 ``reason`` if it can be refused without looking at any stock.
@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import zero_if_null
+from stockloop.operators.inventory import DEFAULT_STOCK_LEVEL
 
-# Values of ``step``: of two events at the same time, a delivery comes before a basket.
-OPENING, DELIVERY, BASKET = 0, 1, 2
+# Values of ``step``, which orders events of the same moment. A refill is an overnight delivery.
+REFILL, DELIVERY, OVERRIDE, BASKET = range(4)
 ORDER = ("at", "step", "seq")
 
 MALFORMED = "malformed"
@@ -22,10 +23,6 @@ BAD_QUANTITY = "bad_quantity"
 UNLISTED = "unlisted"
 SHORT_STOCK = "short_stock"
 
-# Per product of a settled event: the units it asked for or brought, the stock it found, and the
-# size of the restock order it set off, if any.
-MOVES = "array<struct<upc: string, quantity: bigint, found: bigint, ordered: bigint>>"
-
 # What a basket must carry for its message to be forwarded or quarantined afterwards.
 KEPT_FROM_FEED = ("txn_id", "topic", "payload", "received_at")
 
@@ -46,15 +43,38 @@ def basket_events(decoded: DataFrame, at: str = "ts", keep: Sequence[str] = ())
     )
 
 
-def with_deliveries(baskets: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``basket_events`` together with one event for each delivery message."""
+def with_deliveries(events: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``events`` and one for each delivery, which keeps ``order_id``, ``upc`` and ``quantity``."""
     arrivals = deliveries.select(
+        *_one_item(DELIVERY, F.col("quantity")),
+        F.when(zero_if_null("quantity") == 0, BAD_QUANTITY).alias("reason"),
+        "order_id",
+    )
+    return events.unionByName(arrivals, allowMissingColumns=True)
+
+
+def with_overrides(events: DataFrame, commands: DataFrame) -> DataFrame:
+    """``events`` and one for each command that sets a level, which keeps ``upc``, ``quantity``."""
+    level = F.coalesce("quantity", F.lit(DEFAULT_STOCK_LEVEL))
+    overrides = commands.select(*_one_item(OVERRIDE, level))
+    return events.unionByName(overrides, allowMissingColumns=True)
+
+
+def original_messages(events: DataFrame, step: int) -> DataFrame:
+    """The deliveries or the overrides among ``events``, as they came."""
+    own = ["order_id"] if step == DELIVERY else []
+    chosen = events.where(F.col("step") == step)
+    return chosen.select("seq", F.col("at").alias("ts"), *own, "retail_id", "upc", "quantity")
+
+
+def _one_item(step: int, quantity: Column) -> list[Column | str]:
+    return [
         "retail_id",
         F.col("ts").alias("at"),
-        F.lit(DELIVERY).alias("step"),
+        F.lit(step).alias("step"),
         "seq",
         F.array("upc").alias("upcs"),
-        F.array("quantity").alias("quantities"),
-        F.when(zero_if_null("quantity") == 0, BAD_QUANTITY).alias("reason"),
-    )
-    return baskets.unionByName(arrivals, allowMissingColumns=True)
+        F.array(quantity).alias("quantities"),
+        "upc",
+        "quantity",
+    ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloop.functions.aggregates import total
+from stockloop.functions.aggregates import total, zero_if_null
 from stockloop.functions.times import day_of
 from stockloop.functions.topics import valid_topic
 from stockloop.operators.inventory import build_orders
@@ -16,6 +16,7 @@ from stockloop.operators.settlement.events import (
     DELIVERY,
     MALFORMED,
     ORDER,
+    OVERRIDE,
     SHORT_STOCK,
 )
 from stockloop.schemas import ITEM_KEY
@@ -65,8 +66,8 @@ def reorder_requests(ledger: DataFrame) -> DataFrame:
     )
 
 
-def closing_stock(stock: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``stock`` after the ledger's events.
+def closing_stock(stock: DataFrame, ledger: DataFrame, only_moved: bool = False) -> DataFrame:
+    """``stock`` after the ledger's events, or only the items that they moved.
 
     Adds ``opening_units``, ``sold_units``, ``delivered_units`` and ``orders_raised``.
     """
@@ -75,7 +76,8 @@ def closing_stock(stock: DataFrame, ledger: DataFrame) -> DataFrame:
         _movements(ledger)
         .groupBy(*ITEM_KEY)
         .agg(
-            F.sum(F.when(~is_delivery, F.col("quantity"))).alias("sold_units"),
+            F.sum(_change()).alias("change"),
+            F.sum(F.when(F.col("step") == BASKET, F.col("quantity"))).alias("sold_units"),
             F.sum(F.when(is_delivery, F.col("quantity"))).alias("delivered_units"),
             F.count("ordered").alias("orders_raised"),
             F.max(F.when(is_delivery, F.col("at"))).alias("last_delivery"),
@@ -88,9 +90,9 @@ def closing_stock(stock: DataFrame, ledger: DataFrame) -> DataFrame:
     flagged = F.when(ordered_last, ~overnight(stock)).otherwise(
         F.col("in_restock") & F.col("last_delivery").isNull()
     )
-    closing = F.col("stock_level") - F.col("sold_units") + F.col("delivered_units")
+    closing = F.col("stock_level") + zero_if_null("change") + refilled.otherwise(0)
     return (
-        stock.join(activity, ITEM_KEY, "left")
+        stock.join(activity, ITEM_KEY, "inner" if only_moved else "left")
         .fillna(0, figures)
         .withColumn("delivered_units", F.col("delivered_units") + refilled.otherwise(0))
         .withColumns(
@@ -100,6 +102,20 @@ def closing_stock(stock: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def stock_journal(ledger: DataFrame) -> DataFrame:
+    """Every movement: its ``kind``, the ``stock_level`` afterwards and its ``change_units``."""
+    step = F.col("step")
+    kind = F.when(step == DELIVERY, "delivery").when(step == OVERRIDE, "override").otherwise("sale")
+    return _movements(ledger).select(
+        kind.alias("kind"),
+        "seq",
+        *ITEM_KEY,
+        (F.col("found") + _change()).alias("stock_level"),
+        _change().alias("change_units"),
+        F.col("at").alias("ts"),
+    )
+
+
 def store_service_level(ledger: DataFrame) -> DataFrame:
     """Per store and day, the share of baskets served and the ``total_cost`` taken and lost."""
     accepted = F.col("accepted")
@@ -134,8 +150,7 @@ def blocking_items(ledger: DataFrame) -> DataFrame:
 
 def stockout_spells(stock: DataFrame, ledger: DataFrame) -> DataFrame:
     """The periods in which an item had no stock; an end that lies outside the ledger is null."""
-    change = F.when(F.col("step") == DELIVERY, F.col("quantity")).otherwise(-F.col("quantity"))
-    crossings = _movements(ledger).where((F.col("found") > 0) != (F.col("found") + change > 0))
+    crossings = _movements(ledger).where((F.col("found") > 0) != (F.col("found") + _change() > 0))
     opened_empty = stock.where(F.col("stock_level") <= 0).select(*ITEM_KEY)
     turns = crossings.select(*ITEM_KEY, *ORDER).unionByName(opened_empty, allowMissingColumns=True)
     # An item runs out and comes back by turns, so odd turns start a spell and even ones end it.
@@ -150,6 +165,16 @@ def stockout_spells(stock: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _change() -> Column:
+    """By how much a row of ``_movements`` changed its item's level."""
+    step, quantity = F.col("step"), F.col("quantity")
+    return (
+        F.when(step == BASKET, -quantity)
+        .when(step == OVERRIDE, quantity - F.col("found"))
+        .otherwise(quantity)
+    )
+
+
 def _movements(ledger: DataFrame) -> DataFrame:
     """One row per product of each event that changed stock."""
     return ledger.where(F.col("reason").isNull()).select("retail_id", *ORDER, F.inline("moves"))

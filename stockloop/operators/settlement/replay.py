@@ -1,4 +1,4 @@
-"""Replaying each store's events against its stock."""
+"""Replaying each store's events against its stock, with one plan for stores of any size."""
 
 from __future__ import annotations
 
@@ -7,54 +7,79 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloop.operators.messages import route_topics, till_messages
-from stockloop.operators.settlement.busy import settle_by_bounds
-from stockloop.operators.settlement.events import basket_events, with_deliveries
+from stockloop.operators.messages import till_messages
+from stockloop.operators.settlement.claims import bounded_claims, earlier_claims, with_level
+from stockloop.operators.settlement.contested import settle_contested
+from stockloop.operators.settlement.events import (
+    BASKET,
+    DELIVERY,
+    REFILL,
+    SHORT_STOCK,
+    UNLISTED,
+    basket_events,
+    with_deliveries,
+)
 from stockloop.operators.settlement.ledger import overnight
-from stockloop.operators.settlement.shelves import settle_in_order
-from stockloop.schemas import ITEM_KEY, STOCK_POLICY
-from stockloop.session import checkpoint, sized
+from stockloop.schemas import ITEM_KEY
+from stockloop.session import sized
 
-TASK_LIMIT = 2_000_000
 
-
-def replay(
-    stock: DataFrame, events: DataFrame, traffic: DataFrame, task_limit: int = TASK_LIMIT
-) -> DataFrame:
+def replay(stock: DataFrame, events: DataFrame) -> DataFrame:
     """The ledger: each event with the ``reason`` it was refused, if it was, and its ``moves``.
 
-    A delivery adds to a listed item and clears its restock flag. A basket is sold if the store
-    lists all its products and has enough of each. A sale that leaves an unflagged item strictly
-    below its reorder point raises one order and sets the flag.
+    A delivery adds to a listed item and clears its restock flag, and an override sets its level. A
+    basket is sold if the store lists all its products and has enough of each. A sale that leaves
+    an unflagged item strictly below its reorder point raises one order and sets the flag.
 
-    No task is given more than ``task_limit`` events of one store; a store with more is split.
-    ``traffic`` is counted to find those. It needs a ``retail_id`` for every event, and may be the
-    events themselves or something cheaper to read.
+    ``moves`` has, per product, the ``quantity``, the stock ``found`` and the units ``ordered``.
+    Spark works them out only for a caller that uses them.
     """
-    stock = stock.select(*ITEM_KEY, *STOCK_POLICY, overnight(stock).alias("overnight"))
-    busy = traffic.groupBy("retail_id").count().where(F.col("count") > task_limit)
-    if busy.isEmpty():
-        return settle_in_order(stock, events)
-
-    busy, events = sized(busy), checkpoint(events)
-    ordinary = (rows.join(busy, "retail_id", "left_anti") for rows in (stock, events))
-    crowded = (rows.join(busy, "retail_id", "left_semi") for rows in (stock, events))
-    return settle_in_order(*ordinary).unionByName(settle_by_bounds(*crowded, task_limit))
+    policy = ("stock_level", "rop", "reorder_quantity", "in_restock")
+    stock = stock.select(*ITEM_KEY, *policy, overnight(stock).alias("overnight"))
+    # The numbers are stored before anything depends on them, so a repeated task cannot change them.
+    events = sized(events.withColumn("event", F.monotonically_increasing_id()))
+    claims = sized(bounded_claims(stock, events))
+    outcomes = sized(settle_contested(claims))
 
-
-def till_traffic(feed: DataFrame) -> DataFrame:
-    """The store of each till message, from its topic alone."""
-    return route_topics(feed).where(F.col("feed") == "till").select("retail_id")
+    outbid = outcomes.select("event", F.lit(False).alias("unlisted")).dropna()
+    refusals = (
+        claims.where("refused")
+        .select(*outbid.columns)
+        .union(outbid)
+        .groupBy("event")
+        .agg(F.when(F.bool_or("unlisted"), UNLISTED).otherwise(SHORT_STOCK).alias("refusal"))
+    )
+    settled = claims.where("not unlisted").join(outbid.toDF("event", "sold"), "event", "left")
+    settled = settled.withColumn("sold", F.coalesce("sold", ~F.col("refused")))
+    return (
+        events.join(refusals, "event", "left")
+        .join(_moves(settled, outcomes.where(F.col("event").isNull())), "event", "left")
+        .withColumn("reason", F.coalesce("reason", "refusal"))
+        .drop("event", "upcs", "quantities", "refusal")
+    )
 
 
 def replay_feed(
-    stock: DataFrame,
-    feed: DataFrame,
-    deliveries: DataFrame,
-    keep: Sequence[str] = (),
-    task_limit: int = TASK_LIMIT,
+    stock: DataFrame, feed: DataFrame, deliveries: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``replay`` a recorded feed by the tills' clocks, carrying the messages' ``keep`` columns."""
-    events = with_deliveries(basket_events(till_messages(feed), keep=keep), deliveries)
-    traffic = till_traffic(feed).union(deliveries.select("retail_id"))
-    return replay(stock, events, traffic, task_limit)
+    return replay(stock, with_deliveries(basket_events(till_messages(feed), keep=keep), deliveries))
+
+
+def _moves(claims: DataFrame, refills: DataFrame) -> DataFrame:
+    """With all verdicts known, levels are running sums, and the first low sale per refill orders."""
+    midnight = F.date_from_unix_date("day").cast("timestamp_ntz")
+    refills = refills.withColumns({"at": midnight, "step": F.lit(REFILL)})
+    claims = claims.unionByName(refills, allowMissingColumns=True)
+    step, sold = F.col("step"), F.col("sold")
+    runs_low = (step == BASKET) & sold & (F.col("found") - F.col("quantity") < F.col("rop"))
+    flag = F.when(step.isin(REFILL, DELIVERY), False).when(runs_low, True)
+    flagged = F.coalesce(F.last(flag, True).over(earlier_claims()), "in_restock")
+    move = F.struct("upc", "quantity", "found", "ordered")
+    return (
+        with_level(claims, "found", sold)
+        .withColumn("ordered", F.when(runs_low & ~flagged, F.col("reorder_quantity")))
+        .where(step != REFILL)
+        .groupBy("event")
+        .agg(F.collect_list(move).alias("moves"))
+    )

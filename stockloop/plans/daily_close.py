@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import total
-from stockloop.functions.times import day_of, days_literal, end_of_day
+from stockloop.functions.times import day_literal, day_of, days_literal, end_of_day
+from stockloop.operators.calendar import list_days
 from stockloop.operators.messages import encode_deliveries
+from stockloop.operators.sales import sales_sums, summed_velocity
 from stockloop.operators.warehouse import queued_requests, update_reorder_points
 from stockloop.plans.dispatch import not_yet_sent
 from stockloop.plans.incremental import OpenRuns
 from stockloop.plans.statistics import compute_statistics
-from stockloop.sources.job_folder import JobFolder, Tables
+from stockloop.session import checkpoint
+from stockloop.sources.job_folder import JobFolder, Tables, retried_on_conflict
 
 
+@retried_on_conflict
 def daily_close(
     folder: JobFolder,
     log: DataFrame,
@@ -26,56 +30,59 @@ def daily_close(
 ) -> DataFrame:
     """Close every open day up to ``through`` and return the ``daily_statistics`` of all closes.
 
-    Also commits ``daily_velocity``, ``warehouse_stock`` and the outbox ``dispatched``. However many
-    days are open, they are caught up in one pass.
+    Also replaces ``warehouse_stock``, and appends to ``daily_velocity`` and the outbox
+    ``dispatched``. However many days are open, they are caught up in one pass. A row that lands
+    after its day was closed still counts for that day: the figures from there on are restated from
+    the stored ``run_sums``, without reading the rest of the log again.
     """
     runs = OpenRuns.find(folder, log, through)
     if runs.days or folder.latest("daily_statistics") is None:
         folder.commit(_close(folder, runs, warehouse, requests))
-    return folder.history("daily_statistics")
+    return folder.latest("daily_statistics")
 
 
 def _close(folder: JobFolder, runs: OpenRuns, warehouse: DataFrame, requests: DataFrame) -> Tables:
-    warehouse = _with_saved_reorder_points(warehouse, folder.latest("warehouse_stock"))
-    figures, velocity = compute_statistics(runs.rows, ["run_day"])
+    fresh = checkpoint(sales_sums(runs.rows, ["run_day"]))
+    saved, sums, days = folder.latest("daily_statistics"), fresh, runs.days
+    if saved is not None:
+        sums = fresh.unionByName(folder.history("run_sums"))
+        days = sorted({*days, *list_days(saved, "run_day")})
+    figures, velocity = compute_statistics(sums, ["run_day"])
     latest_velocity = velocity.groupBy("upc").agg(F.max_by("velocity", "run_day").alias("velocity"))
 
-    days = days_literal(runs.days)
-    asked_on = day_of("ts")
-    closes_that_day = F.array_contains(days, asked_on)
-    later_close = F.get(F.filter(days, lambda day: day > asked_on), 0)
-    shipped = (
-        not_yet_sent(folder, queued_requests(requests, warehouse))
-        .where(asked_on <= F.array_max(days))
-        .withColumn("run_day", F.when(closes_that_day, asked_on).otherwise(later_close))
-    )
-    shipments = shipped.groupBy("run_day").agg(F.count("*").alias("dispatched"))
-    trial = F.array_position(days, F.col("run_day")) - 1 + runs.earlier_runs
+    queue = not_yet_sent(folder, queued_requests(requests, warehouse))
+    shipped = _with_run_day(queue, [day for day in days if day >= runs.days[0]])
+    shipments = shipped.select("run_day", F.lit(1).alias("dispatched"))
+    if saved is not None:
+        shipments = shipments.union(saved.select(*shipments.columns))
+    shipments = shipments.groupBy("run_day").agg(F.sum("dispatched").alias("dispatched"))
+    trial = F.array_position(days_literal(days), F.col("run_day")) - 1
     statistics = (
         _with_rop_total(figures, velocity, warehouse)
         .withColumn("trial_number", trial.cast("int"))
         .join(shipments, "run_day", "left")
         .fillna(0, "dispatched")
     )
+    if saved is not None:
+        stands = F.col("run_day") < day_literal(runs.days[0])
+        statistics = saved.where(stands).unionByName(statistics.where(~stands))
     updated = update_reorder_points(warehouse, latest_velocity)
     return {
         "daily_statistics": statistics,
-        "daily_velocity": velocity,
+        "daily_velocity": summed_velocity(fresh, ["run_day"]),
         "warehouse_stock": updated.select(*warehouse.columns),
         "dispatched": encode_deliveries(shipped, end_of_day("run_day")),
-        "progress": runs.progress(),
+        "run_sums": fresh,
+        "taken": runs.taken,
     }
 
 
-def _with_saved_reorder_points(warehouse: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """The close owns only ``rop``; stock levels and new products come from the caller."""
-    if saved is None:
-        return warehouse
-    return (
-        warehouse.join(saved.select("upc", F.col("rop").alias("saved")), "upc", "left")
-        .withColumn("rop", F.coalesce("saved", "rop"))
-        .select(*warehouse.columns)
-    )
+def _with_run_day(queue: DataFrame, closing: list[date]) -> DataFrame:
+    """The requests that one of the ``closing`` days ships: the first on or after their own."""
+    days, asked_on = days_literal(closing), day_of("ts")
+    later_close = F.get(F.filter(days, lambda day: day > asked_on), 0)
+    run_day = F.when(F.array_contains(days, asked_on), asked_on).otherwise(later_close)
+    return queue.where(asked_on <= F.array_max(days)).withColumn("run_day", run_day)
 
 
 def _with_rop_total(figures: DataFrame, velocity: DataFrame, warehouse: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockloop.operators import orders
 from stockloop.operators.messages import encode_deliveries, encode_transactions
 from stockloop.operators.warehouse import queued_requests
-from stockloop.sources.job_folder import JobFolder
+from stockloop.sources.job_folder import JobFolder, retried_on_conflict
 
 
 def not_yet_sent(folder: JobFolder, rows: DataFrame, outbox: str = "dispatched") -> DataFrame:
@@ -19,6 +19,7 @@ def not_yet_sent(folder: JobFolder, rows: DataFrame, outbox: str = "dispatched")
     return rows.join(sent.withColumnRenamed("key", "retail_id"), ["seq", "retail_id"], "left_anti")
 
 
+@retried_on_conflict
 def dispatch_orders(folder: JobFolder, messages: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Send every queued, undelivered request in full to its store; return the messages sent."""
     queue = orders.undelivered(
@@ -29,6 +30,7 @@ def dispatch_orders(folder: JobFolder, messages: DataFrame, warehouse: DataFrame
     return folder.latest("dispatched")
 
 
+@retried_on_conflict
 def publish_transactions(folder: JobFolder, log: DataFrame) -> DataFrame:
     """Send each log record once to its store's till topic; return all messages ``published``."""
     records = not_yet_sent(folder, log.dropDuplicates(["seq"]), "published")

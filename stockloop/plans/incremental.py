@@ -6,46 +6,57 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloop.functions.times import day_literal, day_of, end_of_day, wall_clock
+from stockloop.functions.times import day_literal, day_of
 from stockloop.operators.calendar import list_days
 from stockloop.session import checkpoint
-from stockloop.sources.job_folder import JobFolder, Partitioned
+from stockloop.sources.job_folder import JobFolder, Partitioned, is_committed
 
 
 @dataclass(frozen=True)
 class OpenRuns:
-    """The log rows that no run has taken yet. Each day on which rows arrived is one run.
+    """The log ``rows`` that no call has taken yet, each with the ``run_day`` it was logged on.
 
-    ``logged_at`` must not fall back between calls. A row that arrives on a day whose run is over
-    joins the next run.
+    A job commits ``taken`` with its results: the days that it took from each file of the log. Files
+    taken in full are not opened again, and a row in a new file is found whatever its ``logged_at``.
+    The log's files must therefore never be rewritten. A log that has no files of its own, or is
+    kept in a job folder, is followed row by row instead.
     """
 
     rows: DataFrame
     days: list[date]
-    earlier_runs: int
+    taken: DataFrame
 
     @classmethod
     def find(cls, folder: JobFolder, log: DataFrame, through: date | None = None) -> OpenRuns:
-        """The runs since the folder's ``progress``, up to ``through``; rows get a ``run_day``."""
-        progress = folder.latest("progress")
-        runs, last_arrival = progress.first() if progress is not None else (0, None)
-        if last_arrival:
-            log = log.where(F.col("logged_at") > wall_clock(last_arrival))
-        if through:
-            log = log.where(F.col("logged_at") < end_of_day(day_literal(through)))
-        days = list_days(log, "logged_at")
-        if last_arrival:
-            days = [day for day in days if day > last_arrival.date()]
-        run_day = F.greatest(day_of("logged_at"), day_literal(min(days, default=None)))
-        return cls(log.where(F.lit(bool(days))).withColumn("run_day", run_day), days, runs)
+        """What the folder's ``taken`` lacks of the days up to ``through``."""
+        earlier, file = folder.history("taken"), _file_id(log)
+        copy = F.row_number().over(Window.partitionBy("seq", "txn_id").orderBy("logged_at"))
+        source = F.xxhash64("seq", "txn_id", copy) if file is None else file
+        rows = log.withColumns({"source": source, "run_day": day_of("logged_at")})
+        if earlier is not None:
+            # One number per file, as in Spark's own listing, which this filter then prunes.
+            finished = [str(row.source) for row in earlier.where("finished").collect()]
+            rows = rows.where(f"source NOT IN ({', '.join(finished)})") if finished else rows
+            rows = rows.join(earlier, ["source", "run_day"], "left_anti")
 
-    def progress(self) -> DataFrame:
-        """The table to commit as ``progress`` together with the results of these runs."""
-        runs = F.lit(self.earlier_runs + len(self.days))
-        return self.rows.agg(runs.alias("runs"), F.max("logged_at").alias("last_arrival"))
+        due = F.col("run_day") <= day_literal(through or date.max)
+        is_last = F.col("run_day") == F.max("run_day").over(Window.partitionBy("source"))
+        waiting = rows.select("source", "run_day").distinct()
+        taken = checkpoint(waiting.withColumn("finished", is_last & (file is not None)).where(due))
+        return cls(rows.where(due).drop("source"), list_days(taken, "run_day"), taken)
+
+
+def _file_id(log: DataFrame) -> Column | None:
+    if any(map(is_committed, log.inputFiles())):
+        return None
+    try:
+        return F.xxhash64(log.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return None
 
 
 def merge_days(
@@ -65,7 +76,7 @@ def merge_days(
     fresh = checkpoint(fresh)
     figures = (
         (combine or {}).get(field.name, F.sum(field.name)).cast(field.dataType).alias(field.name)
-        for field in fresh.drop(day, *key).schema
+        for field in fresh.drop(day, *key).schema.toNullable()
     )
     touched = stored.where(F.col(day).isin(*map(day_literal, list_days(fresh, day))))
     return Partitioned(touched.unionByName(fresh).groupBy(day, *key).agg(*figures), day)

@@ -11,7 +11,7 @@ from stockloop.operators.directory import Site
 from stockloop.operators.shoppers import typed_shoppers
 from stockloop.schemas import PRODUCT_ATTRIBUTES
 from stockloop.session import checkpoint
-from stockloop.sources.job_folder import JobFolder, Tables
+from stockloop.sources.job_folder import JobFolder, Tables, retried_on_conflict
 
 
 def build_catalogue(folder: JobFolder, captures: DataFrame) -> DataFrame:
@@ -75,6 +75,7 @@ def build_store_directory(
     return folder.latest("new_stores")
 
 
+@retried_on_conflict
 def build_store_inventories(
     folder: JobFolder,
     stores: DataFrame,

@@ -8,40 +8,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloop.functions.aggregates import total
-from stockloop.functions.times import day_of
-from stockloop.operators import sketches
-from stockloop.operators.calendar import dated
-from stockloop.operators.messages import as_log_entries, decode_messages, malformed, valid_messages
+from stockloop.functions.times import day_literal, day_of
+from stockloop.operators import messages, sketches
+from stockloop.operators.calendar import dated, list_days
 from stockloop.operators.transactions import merge_transactions
 from stockloop.plans.incremental import OpenRuns, merge_days
-from stockloop.session import checkpoint
-from stockloop.sources.job_folder import JobFolder, Partitioned
+from stockloop.session import checkpoint, sized
+from stockloop.sources.job_folder import JobFolder, Partitioned, retried_on_conflict
 
 
 def decode_feed(folder: JobFolder, feed: DataFrame) -> DataFrame:
-    """Decode every message of ``feed``, and write the malformed ones to ``rejects``."""
+    """Decode every message of ``feed``, and write the malformed ones to ``rejects``.
+
+    Requests and deliveries are no sales, but nothing is wrong with them, so they are no rejects.
+    """
     rejected_payload = F.when(~F.col("well_formed"), F.col("payload"))
-    decoded = checkpoint(decode_messages(feed).withColumn("payload", rejected_payload))
-    folder.commit({"rejects": malformed(decoded)})
+    decoded = checkpoint(messages.decode_messages(feed).withColumn("payload", rejected_payload))
+    no_orders = decoded.where(~F.col("feed").isin(*messages.ORDER_FEEDS))
+    folder.commit({"rejects": messages.malformed(no_orders)})
     return decoded.drop("payload")
 
 
+@retried_on_conflict
 def merge_transaction_log(folder: JobFolder, log: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge waiting valid sales into ``transaction_log``, storing each transaction once.
 
     The log gets a folder per business day and one for undated sales. Malformed messages go to
-    ``rejects``.
+    ``rejects``. The first call compacts ``log``. Later ones match arrivals on ``txn_id`` alone and
+    rewrite only the days that gain a sale; a stored sale keeps its ``origin`` and ``copies``.
     """
-    waiting = checkpoint(valid_messages(feed))
-    merged = merge_transactions(folder.latest("transaction_log", log), as_log_entries(waiting))
-    by_day = Partitioned(merged.withColumn("business_day", day_of("ts")), "business_day")
-    folder.commit({"transaction_log": by_day, "rejects": malformed(waiting)})
-    return folder.latest("transaction_log")
+    waiting = checkpoint(messages.valid_messages(feed))
+    arrivals, stored = messages.as_log_entries(waiting), folder.latest_partitions("transaction_log")
+    merged = merge_transactions(log if stored is None else log.limit(0), arrivals)
+    merged = merged.withColumn("business_day", day_of("ts"))
+    if stored is not None:
+        merged = sized(merged)
+        known = stored.select("txn_id").join(merged, "txn_id", "left_semi")
+        new = sized(merged.join(known, "txn_id", "left_anti"))
+        gaining = F.col("business_day").isin(*map(day_literal, list_days(new, "business_day")))
+        merged = stored.where(gaining).unionByName(new)
+    by_day = Partitioned(merged, "business_day")
+    folder.commit({"transaction_log": by_day, "rejects": messages.malformed(waiting)})
+    return folder.latest_partitions("transaction_log")
 
 
+@retried_on_conflict
 def restate_late_sales(folder: JobFolder, log: DataFrame, through: date | None = None) -> DataFrame:
     """Bring ``store_totals`` per day up to date, recording how late sales changed each of them.
 
+    A row counts for the run of the day it was logged on, even if it lands after that run.
     Sales without a till time belong to no day, and are set aside in ``undated_sales``.
     """
     runs = OpenRuns.find(folder, log, through)
@@ -60,23 +75,29 @@ def restate_late_sales(folder: JobFolder, log: DataFrame, through: date | None =
             F.min_by("revenue", "run_day").alias("first_revenue"),
             (F.count("*") - 1).cast("int").alias("restatements"),
             F.max("run_day").alias("last_run_day"),
+            F.sort_array(F.collect_list("run_day")).alias("run_days"),
         )
     )
+    first_run = F.array_min("run_days")
+    same_run = F.when(F.min(first_run) == F.max(first_run), F.sum("first_revenue"))
+    run_days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("run_days"))))
     combine = {
-        "first_revenue": F.min_by("first_revenue", "last_run_day"),
-        "restatements": F.sum("restatements") + F.count("*") - 1,
+        "first_revenue": same_run.otherwise(F.min_by("first_revenue", first_run)),
+        "restatements": F.size(run_days) - 1,
         "last_run_day": F.max("last_run_day"),
+        "run_days": run_days,
     }
     folder.commit(
         {
             "store_totals": merge_days(stored, fresh, "business_day", ["retail_id"], combine),
             "undated_sales": runs.rows.where(F.col("ts").isNull()),
-            "progress": runs.progress(),
+            "taken": runs.taken,
         }
     )
     return folder.latest_partitions("store_totals")
 
 
+@retried_on_conflict
 def count_shoppers(folder: JobFolder, log: DataFrame) -> DataFrame:
     """Merge ``log`` into the daily ``shopper_sketches``, and count customers from those alone."""
     daily, stored = sketches.shopper_sketches(log), folder.latest("shopper_sketches")

@@ -11,12 +11,13 @@ from stockloop.functions.aggregates import total
 from stockloop.functions.baskets import sum_present
 from stockloop.functions.times import day_literal, day_of, end_of_day
 from stockloop.operators import messages
+from stockloop.operators.inventory import failed_deliveries
 from stockloop.operators.settlement import ledger as ledgers
 from stockloop.operators.settlement.events import KEPT_FROM_FEED, basket_events
-from stockloop.operators.settlement.replay import TASK_LIMIT, replay, replay_feed, till_traffic
+from stockloop.operators.settlement.replay import replay, replay_feed
 from stockloop.operators.warehouse import after_reserving
 from stockloop.session import checkpoint
-from stockloop.sources.job_folder import JobFolder
+from stockloop.sources.job_folder import JobFolder, retried_on_conflict
 
 _LATE = "late"
 
@@ -24,10 +25,14 @@ _LATE = "late"
 def settle_baskets(
     folder: JobFolder, feed: DataFrame, deliveries: DataFrame, stock: DataFrame
 ) -> DataFrame:
-    """Return every basket's verdict, and write the outbox ``valid_sales`` and the ``rejects``."""
-    ledger = checkpoint(replay_feed(stock, feed, deliveries, KEPT_FROM_FEED))
+    """Return every basket's verdict; write ``valid_sales``, ``rejects``, ``failed_deliveries``."""
+    ledger = replay_feed(stock, feed, deliveries, KEPT_FROM_FEED).drop("moves")
     folder.commit(
-        {"valid_sales": ledgers.valid_transactions(ledger), "rejects": ledgers.rejects(ledger)}
+        {
+            "valid_sales": ledgers.valid_transactions(ledger),
+            "rejects": ledgers.rejects(ledger),
+            "failed_deliveries": failed_deliveries(deliveries, stock),
+        }
     )
     return ledgers.verdicts(ledger)
 
@@ -35,19 +40,20 @@ def settle_baskets(
 def restock_cycle(
     folder: JobFolder, feed: DataFrame, deliveries: DataFrame, stock: DataFrame
 ) -> DataFrame:
-    """Write the ``store_stock`` left after all sales and deliveries; return how it came about."""
+    """Write the ``store_stock`` left, and the ``failed_deliveries``; return how it came about."""
     closing = checkpoint(ledgers.closing_stock(stock, replay_feed(stock, feed, deliveries)))
-    folder.commit({"store_stock": closing.select(*stock.columns)})
+    failed = failed_deliveries(deliveries, stock)
+    folder.commit({"store_stock": closing.select(*stock.columns), "failed_deliveries": failed})
     return closing
 
 
+@retried_on_conflict
 def replenishment_cycle(
     folder: JobFolder,
     feed: DataFrame,
     stock: DataFrame,
     warehouse: DataFrame,
     through: date | None = None,
-    task_limit: int = TASK_LIMIT,
 ) -> DataFrame:
     """Trade the days after the last one closed, up to ``through``; return the ``cycle_report``.
 
@@ -70,7 +76,7 @@ def replenishment_cycle(
 
     carried = warehouse.select("upc", F.lit(True).alias("overnight"))
     shelves = stock.join(carried, "upc", "left").fillna(False, "overnight")
-    handled = checkpoint(replay(shelves, baskets, till_traffic(feed), task_limit))
+    handled = checkpoint(replay(shelves, baskets))
     if report is not None and handled.isEmpty():
         return report
 

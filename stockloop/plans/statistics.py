@@ -7,17 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloop.operators.sales import headline_figures, product_figures
+from stockloop.operators.sales import headline_figures, sales_sums, summed_velocity
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder, Partitioned
 
 
-def compute_statistics(transactions: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each group's headline figures and each product's velocity, from one pass over the lines."""
-    products = checkpoint(product_figures(transactions, by))
-    figures = headline_figures(transactions, products, by)
-    velocity = products.select(*by, "upc", "velocity")
-    return figures.withColumn("computed_at", F.current_timestamp()), velocity
+def compute_statistics(sums: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each group's headline figures and each product's velocity, from ``sales_sums``."""
+    figures = headline_figures(sums, by).withColumn("computed_at", F.current_timestamp())
+    return figures, summed_velocity(sums, by)
 
 
 def sales_statistics(folder: JobFolder, transactions: DataFrame, trial: int = 0) -> DataFrame:
@@ -26,7 +24,8 @@ def sales_statistics(folder: JobFolder, transactions: DataFrame, trial: int = 0)
     Returns the statistics of all trials.
     """
     by = "trial_number"
-    figures, velocity = compute_statistics(transactions.withColumn(by, F.lit(trial)), [by])
+    sums = checkpoint(sales_sums(transactions.withColumn(by, F.lit(trial)), [by]))
+    figures, velocity = compute_statistics(sums, [by])
     folder.commit(
         {
             "trial_statistics": Partitioned(figures, by, replaces=[trial]),

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from stockloop.operators import inventory, stock_health, warehouse
 from stockloop.operators.sales import sales_velocity
 from stockloop.session import checkpoint
-from stockloop.sources.job_folder import JobFolder
+from stockloop.sources.job_folder import JobFolder, retried_on_conflict
 
 
+@retried_on_conflict
 def set_stock(folder: JobFolder, stock: DataFrame, commands: DataFrame) -> DataFrame:
     """Apply shelf counts and resets to ``store_stock``, and report ``unmatched_commands``."""
     stock = folder.latest("store_stock", stock)
@@ -23,6 +24,7 @@ def set_stock(folder: JobFolder, stock: DataFrame, commands: DataFrame) -> DataF
     return updated
 
 
+@retried_on_conflict
 def safety_stock_points(folder: JobFolder, stock: DataFrame, log: DataFrame) -> DataFrame:
     """Give the items of ``store_stock`` reorder points that fit their own demand."""
     stock = folder.latest("store_stock", stock)
@@ -31,6 +33,7 @@ def safety_stock_points(folder: JobFolder, stock: DataFrame, log: DataFrame) ->
     return updated
 
 
+@retried_on_conflict
 def update_reorder_points(folder: JobFolder, stock: DataFrame, log: DataFrame) -> DataFrame:
     """Feed the log's velocity into ``warehouse_stock``, and report ``uncarried_products``."""
     stock = folder.latest("warehouse_stock", stock)

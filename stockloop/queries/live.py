@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockloop.functions.baskets import sum_present
 from stockloop.functions.topics import TILL_TOPICS, VALID_TOPICS
 from stockloop.operators import orders
-from stockloop.operators.messages import encode_transactions
+from stockloop.operators.messages import encode_transactions, total_as_stated
 from stockloop.plans.statistics import saved_statistics
 from stockloop.queries import sales
 from stockloop.queries.common import MESSAGES_CTE, ORDERS_CTE, STOCK_COUNTED_AT, line_count, shown
@@ -34,7 +34,7 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 READ_MESSAGES_SQL = f"""
-WITH {MESSAGES_CTE} SELECT seq, topic, payload, received_at FROM messages WHERE feed <> 'other'
+WITH {MESSAGES_CTE} SELECT seq, topic, payload, received_at FROM messages WHERE city IS NOT NULL
 """
 
 
@@ -68,6 +68,16 @@ def store_checkout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.history("verdicts").drop("reason", "received_at")
 
 
+def stock_journal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movement of store stock, and every failed delivery, as the three feeds arrive."""
+    folder = JobFolder.scratch(spark, "stock_journal_stream")
+    feed, arrivals = _subscribe(spark, data_dir, TILL_TOPICS), _deliveries(spark, data_dir)
+    overrides = stream_table(spark, data_dir, "stock_overrides")
+    stock = read_table(spark, data_dir, "store_stock")
+    wait_for(stores.stock_journal(folder, feed, arrivals, overrides, stock))
+    return folder.history("journal").drop("ts")
+
+
 APPLY_DELIVERIES_SQL = """
 SELECT retail_id, upc, count(seq) AS deliveries, coalesce(sum(quantity), 0) AS delivered_units,
     s.stock_level + delivered_units AS stock_level, s.in_restock AND deliveries = 0 AS in_restock
@@ -104,7 +114,7 @@ def archive_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     wait_for(feeds.archive_transactions(folder, _subscribe(spark, data_dir, VALID_TOPICS)))
     header = ("seq", "txn_id", "ts", "business_day", "client_id", "city", "retail_id")
     units = sum_present("shopping_list.quantity").alias("units")
-    return shown(feeds.archived_log(folder), *header, line_count(), units, "total_cost")
+    return shown(feeds.archived_log(folder), *header, line_count(), units, total_as_stated())
 
 
 DRAIN_TRANSACTIONS_SQL = sales.SALES_STATISTICS_SQL

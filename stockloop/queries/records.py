@@ -18,7 +18,7 @@ ROUTE_TOPICS_SQL = f"WITH {MESSAGES_CTE} SELECT seq, topic, feed, city, retail_i
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed, city and store that each message's topic names."""
-    routed = messages.route_topics(read_table(spark, data_dir, "broker_messages"))
+    routed = messages.route_topics(read_table(spark, data_dir, "broker_messages", parsed=False))
     return routed.select("seq", "topic", "feed", "city", "retail_id")
 
 
@@ -34,7 +34,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = JobFolder.scratch(spark, "decode_messages")
     decoded = sales_log.decode_feed(folder, read_table(spark, data_dir, "broker_messages"))
     route = ("seq", "feed", "city", "retail_id", "well_formed")
-    sale = ("txn_id", "ts", "business_day", "client_id", line_count(), "total_cost")
+    sale = ("txn_id", "ts", "business_day", "client_id", line_count(), messages.total_as_stated())
     return shown(decoded, *route, *sale)
 
 
@@ -77,7 +77,7 @@ MERGE_STORE_FEEDS_SQL = f"""
 WITH {MESSAGES_CTE}
 SELECT *, row_number() OVER (PARTITION BY retail_id ORDER BY event_time, feed, seq) AS event_no
 FROM (
-    SELECT feed, seq, retail_id, received_at AS event_time FROM messages WHERE feed <> 'other'
+    SELECT feed, seq, retail_id, received_at AS event_time FROM messages WHERE city IS NOT NULL
     UNION ALL
     SELECT kind, seq, retail_id, ts FROM order_messages WHERE kind IN ('request', 'delivery')
 )
@@ -86,8 +86,8 @@ FROM (
 
 def merge_store_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales, requests and deliveries as one numbered journal."""
-    feed, orders = read_tables(spark, data_dir, "broker_messages", "order_messages")
-    return messages.merge_store_feeds(feed, orders)
+    feed = read_table(spark, data_dir, "broker_messages", parsed=False)
+    return messages.merge_store_feeds(feed, read_table(spark, data_dir, "order_messages"))
 
 
 MERGE_TRANSACTION_LOG_SQL = f"""
@@ -108,7 +108,7 @@ def merge_transaction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = JobFolder.scratch(spark, "merge_transaction_log")
     log, feed = read_tables(spark, data_dir, "transaction_log", "broker_messages")
     merged = sales_log.merge_transaction_log(folder, log, feed)
-    record = ("seq", "ts", "client_id", "retail_id", line_count(), "total_cost")
+    record = ("seq", "ts", "client_id", "retail_id", line_count(), messages.total_as_stated())
     return shown(merged, "txn_id", "origin", *record, "copies")
 
 

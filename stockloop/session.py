@@ -9,11 +9,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # One store or product may hold a third of the rows; splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Micro-batches repeat the same few hundred plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -28,6 +29,12 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have joins split hot keys in a session built elsewhere too, unless it says otherwise."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, SETTINGS[_SPLIT_HOT_KEYS])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

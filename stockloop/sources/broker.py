@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stockloop.functions.topics import topic_matches
+from stockloop.functions.topics import VALID_TOPICS, topic_matches
 from stockloop.schemas import FEED
 from stockloop.sources.job_folder import JobFolder, stream_id
-from stockloop.sources.tables import is_table, spread_single_file, stream_parquet
+from stockloop.sources.tables import cut_by_count, is_table, spread_single_file, stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 20
@@ -43,6 +43,17 @@ class Subscription:
             return {"subscribePattern": self.pattern}
         return {"subscribe": ",".join(self._names())}
 
+    def forwarded(self) -> Subscription:
+        """The topics of accepted sales that belong to these till topics, or are among them."""
+        if self.pattern:
+            return Subscription(pattern=rf"(?={VALID_TOPICS}\z)(?:{self.pattern})(?:\.validtxns)?")
+        tills = (name.removesuffix(".validtxns") for name in self._names())
+        return Subscription([f"{till}.validtxns" for till in tills])
+
+    def store_ids(self) -> list[str]:
+        """The stores that the listed topics name."""
+        return sorted({name.split(".")[1] for name in self._names() if "." in name})
+
     def _names(self) -> list[str]:
         return [self.topics] if isinstance(self.topics, str) else list(self.topics)
 
@@ -52,7 +63,8 @@ def read_messages(
 ) -> DataFrame:
     """Stream the subscribed messages of ``kafka://host:port``, a folder or a recorded table.
 
-    ``batch_limit`` is the most Kafka records, or files, that one micro-batch takes.
+    ``batch_limit`` is the most Kafka records, or files, that one micro-batch takes. Jobs that
+    depend on the order of messages refuse such a stream, and take a limit of their own.
     """
     if is_table(location):
         recorded = stream_parquet(spark, location, FEED, batch_limit)
@@ -63,7 +75,8 @@ def read_messages(
     options = {**_servers(location), **subscription.kafka_options(), "startingOffsets": "earliest"}
     if batch_limit:
         options["maxOffsetsPerTrigger"] = str(batch_limit)
-    return kafka_as_feed(spark.readStream.format("kafka").options(**options).load())
+    feed = kafka_as_feed(spark.readStream.format("kafka").options(**options).load())
+    return cut_by_count(feed) if batch_limit else feed
 
 
 def write_messages(outbox: DataFrame, location: str) -> DataStreamWriter:

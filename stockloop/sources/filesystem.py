@@ -39,6 +39,9 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+        # If the target has appeared just now, Hadoop moves the source into it and reports success.
+        if self.exists(f"{target}/{self._path(source).getName()}"):
+            raise FileExistsError(target)
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small new file."""

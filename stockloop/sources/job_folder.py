@@ -6,11 +6,15 @@ A commit writes its tables to a staging folder and renames that to ``version=<n>
     <root>/version=1/table=daily_totals/business_day=2024-02-15/part-*.parquet
 
 Nothing is overwritten or deleted, so a job that stops half way leaves every table as it was. Like
-Spark's streaming checkpoints, this needs atomic renames and one writer at a time.
+Spark's streaming checkpoints, this needs atomic renames. Jobs that update a table choose their
+version before they read it, so of two that overlap, the slower one fails to commit and runs again.
 """
 
 from __future__ import annotations
 
+import contextlib
+import copy
+import functools
 import json
 import re
 import uuid
@@ -19,7 +23,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockloop.session import scratch_path
@@ -28,6 +33,12 @@ from stockloop.sources.tables import stream_parquet
 
 # A partitioned table without rows has no Parquet file to take a schema from.
 _SCHEMA_FILE = "_schema.json"
+# After this many sets of changes a table is written whole again, which keeps reading it cheap.
+CHANGE_SETS = 50
+
+
+class CommitConflict(FileExistsError):
+    """Another writer has committed the version that this commit was to become."""
 
 
 @dataclass(frozen=True)
@@ -53,6 +64,7 @@ class JobFolder:
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
         self._seen: list[int] = []
+        self._claimed: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> JobFolder:
@@ -71,10 +83,16 @@ class JobFolder:
         self._seen = seen
         return seen
 
+    def as_of_now(self) -> JobFolder:
+        """This folder, with a ``commit`` that fails if any other has been made since this call."""
+        pinned = copy.copy(self)
+        pinned._claimed = self._next_version()
+        return pinned
+
     def commit(self, tables: Tables, notes: Mapping[str, str] | None = None) -> None:
         """Write ``tables`` side by side and publish them, and any ``notes``, as a new version."""
-        version = max(self.versions(), default=-1) + 1
-        staging = self.path(f"_staging/{uuid.uuid4().hex}")
+        version = self._next_version() if self._claimed is None else self._claimed
+        staging = self.path(f"_staging/_{uuid.uuid4().hex}")
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [
                 pool.submit(
@@ -88,16 +106,39 @@ class JobFolder:
             write.result()
         for name, text in (notes or {}).items():
             self._files.write_text(f"{staging}/{name}", text)
-        self._files.rename(staging, self.path(f"version={version}"))
+        try:
+            self._files.rename(staging, self.path(f"version={version}"))
+        except FileExistsError as taken:
+            raise CommitConflict(*taken.args) from None
 
     def commit_batch(self, writer: str, number: int, build: Callable[[], Tables]) -> bool:
-        """Commit ``build()`` unless ``writer`` has reached batch ``number``; say if it was done."""
-        note = f"_batch-{writer}"
-        last = self._newest(note)
-        if last and int(self._files.read_text(last)) >= number:
-            return False
-        self.commit(build(), {note: str(number)})
-        return True
+        """Commit ``build()`` unless ``writer`` has reached batch ``number``; say if it was done.
+
+        If another writer commits meanwhile, the batch is built again on what that one left.
+        """
+
+        @retried_on_conflict
+        def attempt(folder: JobFolder) -> bool:
+            if due := folder.last_batch(writer) < number:
+                folder.commit(build(), {f"_batch-{writer}": str(number)})
+            return due
+
+        return attempt(self)
+
+    def last_batch(self, writer: str) -> int:
+        """The number of the last batch that ``writer`` committed, -1 before the first."""
+        note = self._newest(f"_batch-{writer}")
+        return int(self._files.read_text(note)) if note else -1
+
+    def changes(self, name: str, table: DataFrame, changed: DataFrame, key: list[str]) -> Tables:
+        """What to commit so that ``latest(name)``, now ``table``, has the ``changed`` rows.
+
+        Mostly that is just those rows, so the cost of a commit follows the size of its batch.
+        """
+        whole = self._newest(f"table={name}")
+        if not whole or len(self._change_sets(name, whole)) >= CHANGE_SETS:
+            return {name: _overlaid(table, changed, key)}
+        return {f"{name}_changes": changed.withColumn("_key", F.struct(*key))}
 
     def seed(self, name: str, build: Callable[[], Tables]) -> DataFrame:
         """Commit ``build()`` only if table ``name`` is missing or empty; return the stored rows."""
@@ -108,9 +149,17 @@ class JobFolder:
         return self.latest(name)
 
     def latest(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
-        """A table that each commit replaces whole, or ``default`` before the first."""
-        newest = self._newest(f"table={name}")
-        return self._read(name, [newest]) if newest else default
+        """A table as its last whole copy and later ``changes`` leave it, or else ``default``."""
+        whole = self._newest(f"table={name}")
+        if not whole:
+            return default
+        table, change_sets = self._read(name, [whole]), self._change_sets(name, whole)
+        if not change_sets:
+            return table
+        changed = self._read_versions(f"{name}_changes", change_sets)
+        newest = F.col("version") == F.max("version").over(Window.partitionBy("_key"))
+        current = changed.withColumn("_newest", newest).where("_newest").select(*table.columns)
+        return _overlaid(table, current, changed.schema["_key"].dataType.names)
 
     def history(self, name: str) -> DataFrame | None:
         """A table that each commit appends to."""
@@ -127,6 +176,14 @@ class JobFolder:
         """The ``history`` of an unpartitioned table as a stream, for a job downstream."""
         return stream_parquet(self.spark, self.path(f"version=*/table={name}"), schema)
 
+    def _next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
+    def _change_sets(self, name: str, whole: str) -> list[str]:
+        later = range(_version_of(whole) + 1, self._next_version())
+        paths = (self.path(f"version={version}/table={name}_changes") for version in later)
+        return list(filter(self._files.exists, paths))
+
     def _in_commit_order(self, pattern: str) -> list[str]:
         return sorted(self._files.glob(self.path(pattern)), key=_version_of)
 
@@ -147,10 +204,30 @@ class JobFolder:
         self._files.write_text(f"{path}/{_SCHEMA_FILE}", rows.schema.json())
 
     def _read(self, name: str, paths: list[str]) -> DataFrame:
+        return self._read_versions(name, paths).drop("version")
+
+    def _read_versions(self, name: str, paths: list[str]) -> DataFrame:
         newest = self.path(f"version={max(map(_version_of, paths))}/table={name}")
         schema = StructType.fromJson(json.loads(self._files.read_text(f"{newest}/{_SCHEMA_FILE}")))
         reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*paths).drop("version", "table")
+        return reader.parquet(*paths).drop("table")
+
+
+def retried_on_conflict(job: Callable) -> Callable:
+    """For a job that reads its folder and commits once: run it again if another commits first."""
+
+    @functools.wraps(job)
+    def retried(folder: JobFolder, *inputs: object, **options: object) -> object:
+        while True:
+            with contextlib.suppress(CommitConflict):
+                return job(folder.as_of_now(), *inputs, **options)
+
+    return retried
+
+
+def is_committed(path: str) -> bool:
+    """Whether ``path`` lies in a table of a job folder, which a later commit may replace."""
+    return bool(re.search(r"/version=\d+/table=", path))
 
 
 def stream_id(batch: DataFrame) -> str:
@@ -161,5 +238,9 @@ def stream_id(batch: DataFrame) -> str:
     return query
 
 
+def _overlaid(table: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
+    return table.join(changed, list(key), "left_anti").unionByName(changed).select(*table.columns)
+
+
 def _version_of(path: str) -> int:
     return int(re.findall(r"/version=(\d+)", path)[-1])

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloop.schemas import TABLES
+from stockloop.session import split_hot_keys
 from stockloop.sources.filesystem import FileSystem
 
 # Tables of JSON text, which takes far longer to parse than to move.
 _RAW_JSON = ("broker_messages", "shop_captures")
+_CUT = "cut_by_count"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,12 +31,16 @@ def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
     return rows
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of ``folder``, with its declared schema if it is one of the chain's own."""
+def read_table(spark: SparkSession, folder: str, name: str, parsed: bool = True) -> DataFrame:
+    """A table of ``folder``, with its declared schema if it is one of the chain's own.
+
+    A single file of JSON text is shared among all cores, unless it will not be ``parsed``.
+    """
+    split_hot_keys(spark)
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
     path = table_path(folder, name)
     rows = reader.parquet(path)
-    return spread_single_file(rows, path) if name in _RAW_JSON else rows
+    return spread_single_file(rows, path) if parsed and name in _RAW_JSON else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -54,7 +60,17 @@ def stream_parquet(
             raise FileNotFoundError(f"there is no table at {path}")
         # The file source refuses a plain file, but takes it when it is named by a pattern.
         path = path[:-1] + "[t]"
-    return reader.parquet(path)
+    return cut_by_count(reader.parquet(path)) if files_per_batch else reader.parquet(path)
+
+
+def cut_by_count(stream: DataFrame) -> DataFrame:
+    """Mark a stream whose micro-batches may leave earlier rows waiting behind later ones."""
+    return stream.withMetadata("seq", {_CUT: True})
+
+
+def is_cut_by_count(stream: DataFrame) -> bool:
+    """Whether ``stream`` derives from one that ``cut_by_count`` has marked."""
+    return _CUT in stream.schema["seq"].metadata
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -13,13 +13,20 @@ from stockloop.operators.messages import (
     till_messages,
     valid_messages,
 )
-from stockloop.operators.ordered import first_per_key
 from stockloop.operators.transactions import sales_lines
 from stockloop.plans.statistics import sales_statistics
-from stockloop.schemas import OUTBOX, TRANSACTION_LOG
+from stockloop.schemas import AS_STATED, OUTBOX, TRANSACTION_LOG
+from stockloop.session import checkpoint
 from stockloop.sources.broker import write_messages
 from stockloop.sources.job_folder import JobFolder, Tables
-from stockloop.streaming.runner import Queries, append_rows, commit_batches, start
+from stockloop.streaming.runner import (
+    Queries,
+    append_rows,
+    commit_batches,
+    commit_in_order,
+    start,
+    uncut,
+)
 
 
 def archive_transactions(folder: JobFolder, feed: DataFrame, every: str | None = None) -> Queries:
@@ -34,7 +41,7 @@ def archive_transactions(folder: JobFolder, feed: DataFrame, every: str | None =
 
 def archived_log(folder: JobFolder) -> DataFrame:
     """What ``archive_transactions`` has logged so far."""
-    reader = folder.spark.read.schema(f"{TRANSACTION_LOG}, business_day date")
+    reader = folder.spark.read.schema(f"{TRANSACTION_LOG}, {AS_STATED}, business_day date")
     return reader.parquet(folder.path("transaction_log"))
 
 
@@ -65,24 +72,36 @@ def preview_stream(
     return [append_rows(lines, folder, "lines", every)]
 
 
-def dedupe_sales(folder: JobFolder, feed: DataFrame, every: str | None = None) -> Queries:
+def dedupe_sales(
+    folder: JobFolder, feed: DataFrame, every: str | None = None, batch_limit: int | None = None
+) -> Queries:
     """Append to ``passed`` the first well-formed till message of each sale, and drop the others.
 
-    ``dropDuplicates`` would keep any one of the copies that share a micro-batch, not the first.
+    Spark's state store counts each sale's copies, so a batch never reads earlier ones: a sale is
+    new if all its copies so far are in the batch. ``dropDuplicates`` would keep any one of the
+    copies that share a micro-batch, not the first.
     """
-    baskets = till_messages(feed).where("well_formed")
     columns = ["txn_id", *FEED_COLUMNS, "retail_id", "ts", "total_cost"]
-
-    def keep_new(batch: DataFrame) -> Tables:
-        firsts = first_per_key(batch, ["txn_id"], ["received_at", "seq"])
-        passed = folder.history("passed")
-        if passed is not None:
-            # An anti join would be moved ahead of the step above, and shuffle every copy.
-            seen = passed.select("txn_id", F.lit(True).alias("seen"))
-            firsts = firsts.join(seen, "txn_id", "left").where("seen is null").drop("seen")
-        return {"passed": firsts}
-
-    return [commit_batches(baskets.select(*columns), folder, keep_new, every)]
+    baskets = till_messages(uncut(feed)).where("well_formed").select(*columns)
+    counted = baskets.groupBy("txn_id").agg(F.count("*").alias("copies"))
+
+    def firsts(batch: DataFrame) -> DataFrame:
+        arrival = F.when(F.col("copies").isNull(), F.struct("received_at", "seq"))
+        return checkpoint(
+            batch.groupBy("txn_id")
+            .agg(
+                F.min_by(F.struct(*columns), arrival).alias("first"),
+                (F.count(arrival) == F.max("copies")).alias("is_new"),
+            )
+            .where("is_new")
+            .select("first.*")
+        )
+
+    def keep(new: DataFrame) -> Tables:
+        return {"passed": new}
+
+    both = baskets.unionByName(counted, allowMissingColumns=True)
+    return [commit_in_order(both, "received_at", folder, keep, every, batch_limit, firsts)]
 
 
 def relay_outbox(folder: JobFolder, outbox: str, to: str, every: str | None = None) -> Queries:

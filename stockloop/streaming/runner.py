@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockloop.functions.times import day_literal, day_of
+from stockloop.operators.calendar import list_days
+from stockloop.session import sized
 from stockloop.sources.job_folder import JobFolder, Tables, stream_id
+from stockloop.sources.tables import is_cut_by_count
 
 Queries = list[StreamingQuery]
 _POLL_SECONDS = 1
+_ALL_DAYS = date.max.toordinal()
 
 
 def start(
@@ -48,13 +55,57 @@ def commit_batches(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if not folder.commit_batch(stream_id(batch), number, lambda: step(batch)):
-            # Stateful operators upstream save their state only if the batch is read.
-            batch.write.format("noop").mode("append").save()
+            _read_through(batch)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     return start(writer, folder, "batches", every)
 
 
+def commit_in_order(
+    stream: DataFrame,
+    arrival: str,
+    folder: JobFolder,
+    step: Callable[[DataFrame], Tables],
+    every: str | None = None,
+    batch_limit: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """``commit_batches`` for a job whose results depend on the order of column ``arrival``.
+
+    A micro-batch takes all that is waiting in all of the job's sources, since cutting each source
+    by a count would let one overtake another. ``batch_limit`` cuts what ``prepare`` makes of it by
+    time instead, into steps of that many days, each committed on its own. The results are the same
+    with any limit, also if it changes at a restart.
+    """
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        # A step is numbered by its micro-batch and its last day.
+        writer, base = stream_id(batch), number * _ALL_DAYS
+        done = folder.last_batch(writer) - base
+        if done >= _ALL_DAYS:
+            return _read_through(batch)
+        rest, cuts = prepare(batch), []
+        if batch_limit:
+            rest = sized(rest.sortWithinPartitions(arrival))
+            cuts = list_days(rest, arrival)[batch_limit - 1 : -1 : batch_limit]
+        if done > 0:
+            rest = rest.where(day_of(arrival) > day_literal(date.fromordinal(done)))
+        for after, last in zip([None, *cuts], [*cuts, date.max]):
+            rows = rest.where(day_of(arrival) > day_literal(after)) if after else rest
+            rows = rows.where(day_of(arrival) <= day_literal(last)) if last < date.max else rows
+            folder.commit_batch(writer, base + last.toordinal(), partial(step, rows))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    return start(writer, folder, "batches", every)
+
+
+def uncut(stream: DataFrame) -> DataFrame:
+    """``stream``, which ``commit_in_order`` can only order if its source is not cut by a count."""
+    if is_cut_by_count(stream):
+        raise ValueError("this job depends on order: give the batch limit to it, not to its source")
+    return stream
+
+
 def wait_for(queries: Queries) -> None:
     """Block until all ``queries`` have ended. If one fails, stop the others and raise its error."""
     try:
@@ -63,3 +114,8 @@ def wait_for(queries: Queries) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _read_through(batch: DataFrame) -> None:
+    """Stateful operators upstream save their state only if the batch is read."""
+    batch.write.format("noop").mode("append").save()

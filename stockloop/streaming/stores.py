@@ -1,4 +1,8 @@
-"""The stores' side of the loop: checkout and receiving deliveries."""
+"""The stores' side of the loop: checkout, receiving deliveries, and the journal of their stock.
+
+Stock is a table rather than streaming state, because a stateful function gets all of a store's
+events in one task and in no order. A micro-batch writes only the items that it changes.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +15,20 @@ from stockloop.operators.messages import encode_requests, till_messages
 from stockloop.operators.settlement import ledger as ledgers
 from stockloop.operators.settlement.events import (
     BASKET,
+    DELIVERY,
     KEPT_FROM_FEED,
     MALFORMED,
+    OVERRIDE,
     basket_events,
+    original_messages,
     with_deliveries,
+    with_overrides,
 )
 from stockloop.operators.settlement.replay import replay
 from stockloop.schemas import ITEM_KEY
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder, Tables
-from stockloop.streaming.runner import Queries, commit_batches
+from stockloop.streaming.runner import Queries, commit_batches, commit_in_order, uncut
 
 
 def store_checkout(
@@ -29,32 +37,53 @@ def store_checkout(
     deliveries: DataFrame,
     stock: DataFrame,
     every: str | None = None,
+    batch_limit: int | None = None,
 ) -> Queries:
     """Settle baskets and deliveries in order of arrival, starting from ``stock``.
 
-    Appends to ``verdicts``, ``rejects`` and the outboxes ``valid_sales`` and ``order_requests``,
-    and keeps ``store_stock`` current. A verdict is never revised.
+    Appends to ``verdicts``, ``rejects``, ``failed_deliveries`` and the outboxes ``valid_sales`` and
+    ``order_requests``, and keeps ``store_stock`` current. A verdict is never revised.
+    """
+
+    def settle(batch: DataFrame) -> Tables:
+        shelves = folder.latest("store_stock", stock)
+        return _checkout_tables(folder, shelves, checkpoint(replay(shelves, batch)))
+
+    return [commit_in_order(_arrivals(feed, deliveries), "at", folder, settle, every, batch_limit)]
+
+
+def stock_journal(
+    folder: JobFolder,
+    feed: DataFrame,
+    deliveries: DataFrame,
+    overrides: DataFrame,
+    stock: DataFrame,
+    every: str | None = None,
+    batch_limit: int | None = None,
+) -> Queries:
+    """Run the checkout together with shelf counts, and ``journal`` every movement of stock.
 
-    Stock is a table rather than streaming state, because a stateful function gets all of a store's
-    events in one task and in no order.
+    An override sets the level of all items that it matches, after the deliveries and before the
+    baskets of its moment. Besides all that ``store_checkout`` writes, appends to ``journal``, where
+    a failed delivery has its ``failure`` instead of a level, and to ``unmatched_commands``.
     """
-    baskets = basket_events(till_messages(feed), at="received_at", keep=KEPT_FROM_FEED)
 
     def settle(batch: DataFrame) -> Tables:
         shelves, events = folder.latest("store_stock", stock), checkpoint(batch)
-        ledger = checkpoint(replay(shelves, events, traffic=events))
-        state = {"store_stock": ledgers.closing_stock(shelves, ledger).select(*shelves.columns)}
-        # A batch of deliveries alone should not wake the jobs downstream with empty outboxes.
-        if shelves is not stock and events.where(F.col("step") == BASKET).isEmpty():
-            return state
-        return state | {
-            "verdicts": _verdicts(ledger),
-            "rejects": ledgers.rejects(ledger),
-            "valid_sales": ledgers.valid_transactions(ledger),
-            "order_requests": encode_requests(ledgers.reorder_requests(ledger)),
+        commands = original_messages(events, OVERRIDE)
+        matched = inventory.matched_commands(commands, shelves)
+        per_item = with_overrides(events.where(F.col("step") != OVERRIDE), matched)
+        ledger = checkpoint(replay(shelves, per_item))
+        tables = _checkout_tables(folder, shelves, ledger)
+        kind, failure = F.lit("delivery").alias("kind"), F.col("reason").alias("failure")
+        failed = tables["failed_deliveries"].select(kind, "seq", "ts", *ITEM_KEY, failure)
+        return tables | {
+            "journal": ledgers.stock_journal(ledger).unionByName(failed, allowMissingColumns=True),
+            "unmatched_commands": inventory.unmatched_commands(commands, shelves),
         }
 
-    return [commit_batches(with_deliveries(baskets, deliveries), folder, settle, every)]
+    events = with_overrides(_arrivals(feed, deliveries), uncut(overrides))
+    return [commit_in_order(events, "at", folder, settle, every, batch_limit)]
 
 
 def apply_deliveries(
@@ -64,17 +93,39 @@ def apply_deliveries(
 
     def receive(batch: DataFrame) -> Tables:
         shelves = folder.latest("store_stock", stock)
-        restocked = checkpoint(inventory.apply_deliveries(shelves, batch))
-        receipts = restocked.where(F.col("deliveries") > 0)
-        return {
-            "store_stock": restocked.select(*shelves.columns),
-            "receipts": receipts.select(*ITEM_KEY, "deliveries", "delivered_units"),
+        restocked = checkpoint(inventory.apply_deliveries(shelves, batch).where("deliveries > 0"))
+        return _stock_changes(folder, shelves, restocked) | {
+            "receipts": restocked.select(*ITEM_KEY, "deliveries", "delivered_units"),
             "failed_deliveries": inventory.failed_deliveries(batch, shelves),
         }
 
     return [commit_batches(deliveries, folder, receive, every)]
 
 
+def _arrivals(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    baskets = basket_events(till_messages(uncut(feed)), at="received_at", keep=KEPT_FROM_FEED)
+    return with_deliveries(baskets, uncut(deliveries))
+
+
+def _stock_changes(folder: JobFolder, shelves: DataFrame, changed: DataFrame) -> Tables:
+    return folder.changes("store_stock", shelves, changed.select(*shelves.columns), ITEM_KEY)
+
+
+def _checkout_tables(folder: JobFolder, shelves: DataFrame, ledger: DataFrame) -> Tables:
+    moved = ledgers.closing_stock(shelves, ledger, only_moved=True)
+    failed = inventory.failed_deliveries(original_messages(ledger, DELIVERY), shelves)
+    tables = _stock_changes(folder, shelves, moved) | {"failed_deliveries": failed}
+    # A batch without baskets should not wake the jobs downstream with empty outboxes.
+    if folder.latest("verdicts") is not None and ledger.where(F.col("step") == BASKET).isEmpty():
+        return tables
+    return tables | {
+        "verdicts": _verdicts(ledger),
+        "rejects": ledgers.rejects(ledger),
+        "valid_sales": ledgers.valid_transactions(ledger),
+        "order_requests": encode_requests(ledgers.reorder_requests(ledger)),
+    }
+
+
 def _verdicts(ledger: DataFrame) -> DataFrame:
     accepted = F.col("reason").isNull()
     verdict = (

@@ -11,7 +11,7 @@ from stockloop.operators import orders
 from stockloop.operators.warehouse import after_reserving, balance_alerts, screen_requests
 from stockloop.session import checkpoint
 from stockloop.sources.job_folder import JobFolder, Tables
-from stockloop.streaming.runner import Queries, commit_batches
+from stockloop.streaming.runner import Queries, commit_batches, commit_in_order, uncut
 
 
 def pending_orders(
@@ -32,7 +32,11 @@ def pending_orders(
 
 
 def warehouse_alerts(
-    folder: JobFolder, requests: DataFrame, warehouse: DataFrame, every: str | None = None
+    folder: JobFolder,
+    requests: DataFrame,
+    warehouse: DataFrame,
+    every: str | None = None,
+    batch_limit: int | None = None,
 ) -> Queries:
     """Append to ``alerts``, once each, when a product's balance falls below its rop or zero."""
 
@@ -43,7 +47,7 @@ def warehouse_alerts(
             alerts = alerts.join(raised, ["upc", "alert"], "left_anti")
         return {"alerts": alerts, "warehouse_stock": after_reserving(stock, batch)}
 
-    return [commit_batches(requests, folder, watch, every)]
+    return [commit_in_order(uncut(requests), "ts", folder, watch, every, batch_limit)]
 
 
 def overdue_orders(
@@ -51,6 +55,7 @@ def overdue_orders(
     messages: DataFrame,
     patience: timedelta = orders.PATIENCE,
     every: str | None = None,
+    batch_limit: int | None = None,
 ) -> Queries:
     """Append a request to ``alerts`` once the stream's time passes its deadline undelivered.
 
@@ -71,4 +76,4 @@ def overdue_orders(
             "waiting": unmet.where("not overdue").select(*recent.columns).unionByName(recent),
         }
 
-    return [commit_batches(messages, folder, watch, every)]
+    return [commit_in_order(uncut(messages), "ts", folder, watch, every, batch_limit)]

@@ -4,6 +4,7 @@ import json
 from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockloop.operators import orders
@@ -12,7 +13,7 @@ from stockloop.plans.daily_close import daily_close
 from stockloop.queries import sales, supply
 from stockloop.queries.common import MESSAGES_CTE
 from stockloop.sources.tables import read_table, read_tables
-from tests.building import NOON, basket, item, order, sale, table
+from tests.building import NOON, basket, item, order, read_rows, sale, table, write_rows
 from tests.comparing import assert_same_rows, rows, run_sql, tuples
 
 STEPS = [date(2023, 1, 1), date(2024, 1, 6), date(2024, 2, 2), None]
@@ -39,14 +40,39 @@ def test_days_close_in_steps_as_they_do_at_once(spark, awkward_dir, folder):
     assert_same_rows(velocity, run_sql(awkward_dir, sales.SALES_VELOCITY_SQL))
 
 
-def test_a_sale_logged_after_its_day_was_closed_joins_the_next_run(spark, folder):
-    arrivals = [NOON, NOON + timedelta(hours=1), NOON + timedelta(days=2)]
+def test_a_sale_logged_after_its_day_was_closed_still_counts_for_that_day(spark, folder):
+    arrivals = [NOON, NOON, NOON - timedelta(seconds=1), NOON + timedelta(days=2)]
     log = [sale(seq, ("A", 10**seq), logged_at=at) for seq, at in enumerate(arrivals)]
     stock = table(spark, "warehouse_stock", [item("A", 9)])
     requests = table(spark, "order_messages", [])
-    for logged in (1, 2, 3):
-        closed = daily_close(folder, table(spark, "transaction_log", log[:logged]), stock, requests)
-    assert tuples(closed, "trial_number", "units", "rop_total") == [(0, 1, 1.0), (1, 110, 110.0)]
+    for logged in log[:1], log[:3], [*log, log[0]]:
+        closed = daily_close(folder, table(spark, "transaction_log", logged), stock, requests)
+    assert tuples(closed, "trial_number", "units", "rop_total") == [(0, 112, 112), (1, 1000, 1000)]
+
+
+@pytest.mark.parametrize("job", ["close", "restate"])
+def test_files_that_overlap_in_time_count_once_and_are_read_once(spark, awkward_dir, folder, job):
+    stock, messages = read_tables(spark, awkward_dir, "warehouse_stock", "order_messages")
+    records, data_dir = read_rows(awkward_dir, "transaction_log"), Path(folder.path("data"))
+    for part in range(3):
+        file = data_dir / "transaction_log.parquet" / f"{part}.parquet"
+        write_rows(file, "transaction_log", records[part::3])
+        log = read_table(spark, str(data_dir), "transaction_log")
+        if job == "close":
+            result = daily_close(folder, log, stock, orders.requests(messages))
+        else:
+            result = sales_log.restate_late_sales(folder, log)
+        # Ruined on purpose: a job that opened this file again would fail.
+        file.write_bytes(b"no longer Parquet")
+
+    if job == "restate":
+        assert_same_rows(result, run_sql(awkward_dir, sales.RESTATE_LATE_SALES_SQL))
+        return
+    expected = run_sql(awkward_dir, supply.DAILY_CLOSE_SQL)
+    sent = sum(row.pop("dispatched") for row in expected)
+    assert_same_rows(result, expected)
+    assert folder.history("dispatched").count() == sent
+    assert sum(row.dispatched for row in result.collect()) == sent
 
 
 def test_late_sales_restate_only_the_days_they_touch(spark, awkward_dir, folder):
@@ -102,7 +128,39 @@ def test_merging_the_same_messages_again_adds_nothing(spark, folder):
         baskets = dict(tuples(merged, "txn_id", "shopping_list.upc"))
         assert merged.count() == 3 and baskets == {"t1": ["A"], "t2": [], "t3": ["B"]}
     assert tuples(folder.latest("rejects"), "seq", "payload") == [(4, '{"txn')]
-    assert len([*Path(folder.root).glob("version=1/table=transaction_log/business_day=*")]) == 2
+    written = Path(folder.root).glob("version=*/table=transaction_log/business_day=*")
+    assert [path.parts[-3] for path in written] == ["version=0"] * 2
+
+
+def test_a_later_merge_rewrites_only_the_days_that_gain_a_sale(spark, folder):
+    log = table(spark, "transaction_log", [sale(n, ts=NOON + timedelta(days=n)) for n in range(3)])
+    sales_log.merge_transaction_log(folder, log, table(spark, "broker_messages", []))
+    waiting = [basket(seq, topic="town.s.validtxns") for seq in (2, 7)]
+    merged = sales_log.merge_transaction_log(folder, log, table(spark, "broker_messages", waiting))
+    assert tuples(merged, "txn_id") == [("t0",), ("t1",), ("t2",), ("t7",)]
+    rewritten = Path(folder.root).glob("version=1/table=transaction_log/*=*")
+    assert [path.name for path in rewritten] == [f"business_day={NOON.date()}"]
+
+
+def test_requests_and_deliveries_are_routed_and_not_rejected(spark, folder):
+    topics = ["s.requestorder", "s.receiveorder", "requestorder.s", "a.requestorder.validtxns"]
+    feed = [basket(seq, topic=topic) | {"payload": "{}"} for seq, topic in enumerate(topics)]
+    decoded = sales_log.decode_feed(folder, table(spark, "broker_messages", feed))
+    assert tuples(decoded, "seq", "feed", "city", "retail_id", "well_formed") == [
+        (0, "request", None, "s", False),
+        (1, "delivery", None, "s", False),
+        (2, "till", "requestorder", "s", False),
+        (3, "valid", "a", "requestorder", False),
+    ]
+    assert tuples(folder.latest("rejects"), "seq") == [(2,), (3,)]
+
+
+def test_a_payload_cannot_close_the_parser_s_envelope(spark, folder):
+    # Made up for the test: text after a valid sale that would be valid JSON inside an array.
+    tails = ["", '],"closed":true} junk', '],"x":[1', ',{"_seal":""}]}', '],"content":[{},{}']
+    feed = [basket(n) | {"payload": basket(n)["payload"] + tail} for n, tail in enumerate(tails)]
+    decoded = sales_log.decode_feed(folder, table(spark, "broker_messages", feed))
+    assert tuples(decoded.where("well_formed"), "seq") == [(0,)]
 
 
 def test_malformed_messages_are_kept_intact(spark, awkward_dir, folder):
@@ -163,11 +221,12 @@ def test_settlement_jobs_write_sales_rejects_and_stock(spark, folder):
     baskets = [basket(1, ("A", 3)), basket(2, ("A", 3)), basket(3) | {"payload": None}]
     feed = table(spark, "broker_messages", baskets)
     stock = table(spark, "store_stock", [item("A", 4)])
-    arrivals = table(spark, "order_messages", [order(9, "delivery", "A", 4)])
+    arrivals = table(spark, "order_messages", [order(9, "delivery", upc, 4) for upc in "AZ"])
     settlement.settle_baskets(folder, feed, arrivals, stock)
     settlement.restock_cycle(folder, feed, arrivals, stock)
 
     forwarded = tuples(folder.latest("valid_sales"), "topic", "value")
     assert forwarded == [("town.s.validtxns", baskets[0]["payload"])]
     assert tuples(folder.latest("rejects"), "seq") == [(3,)]
+    assert tuples(folder.history("failed_deliveries"), "upc", "reason") == [("Z", "unlisted")] * 2
     assert_same_rows(folder.latest("store_stock"), stock.withColumn("stock_level", F.lit(5)))

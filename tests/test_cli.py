@@ -1,13 +1,15 @@
 import inspect
+from datetime import timedelta
 
 import pytest
 
 from stockloop.cli import JOBS, main
-from stockloop.queries.live import STREAMING_VELOCITY_SQL
+from stockloop.queries import live
 from stockloop.queries.sales import SALES_VELOCITY_SQL
 from stockloop.sources.job_folder import JobFolder
-from tests.building import basket, item, read_rows, write_rows
-from tests.comparing import assert_same_rows, run_sql, tuples
+from stockloop.streaming.feeds import archived_log
+from tests.building import NOON, basket, item, order, read_rows, write_rows
+from tests.comparing import assert_same_rows, rows, run_sql, tuples
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -35,16 +37,66 @@ def test_one_job_reads_saved_files_and_the_next_reads_its_result(spark, awkward_
     assert set(tuples(stock, "category", "stock_level")) == {("dry goods", 21)}
 
 
-def test_checkout_takes_a_list_of_topics(spark, awkward_dir, folder):
-    arguments = ["--topics", "torba.s0", "torba.s1", "--since", "2024-02-15"]
-    main(["store-checkout", "--data", awkward_dir, "--out", folder.root, *arguments])
-    assert set(tuples(folder.history("verdicts"), "retail_id")) == {("s0",), ("s1",)}
+@pytest.mark.parametrize(
+    "command, choice, tables",
+    [
+        ("store-checkout", "--topics town.s", ["verdicts", "failed_deliveries"]),
+        ("stock-journal", r"--pattern town\..*", ["journal"]),
+        ("pending-orders", "--topics town.s", ["order_log"]),
+        ("archive-transactions", "--topics town.s", []),
+        ("archive-transactions", r"--pattern town\.\w", []),
+    ],
+)
+def test_till_topics_select_the_same_stores_in_every_job(folder, tmp_path, command, choice, tables):
+    for city, store in ("town", "s"), ("village", "t"):
+        till, own = f"{city}.{store}", {"retail_id": store}
+        for name, records in {
+            "stores": [own | {"city": city}],
+            "store_stock": [item("A", 9, **own)],
+            "warehouse_stock": [item(store, 9)],
+            "stock_overrides": [{"seq": ord(store), "ts": NOON}],
+            "broker_messages": [basket(1, topic=till), basket(2, topic=f"{till}.validtxns")],
+            "order_messages": [order(3, kind, store, 1, **own) for kind in ("request", "delivery")],
+        }.items():
+            write_rows(tmp_path / f"{name}.parquet" / f"{store}.parquet", name, records)
+    main([command, "--data", str(tmp_path), "--out", folder.root, *choice.split()])
+    for written in map(folder.history, tables) if tables else [archived_log(folder)]:
+        assert set(tuples(written, "retail_id")) == {("s",)}
+    if command == "stock-journal":
+        assert tuples(folder.latest("store_stock"), "stock_level") == [(9,), (100,)]
+
+
+@pytest.fixture
+def backlog_dir(awkward_dir, tmp_path):
+    """A week of messages, each table in its own number of files that overlap in time."""
+    names = ["store_stock", "warehouse_stock", "broker_messages", "order_messages"]
+    for files, name in enumerate(names, 1):
+        week = [r for r in read_rows(awkward_dir, name) if r.get("ts", NOON) > NOON - timedelta(1)]
+        for part in range(files):
+            write_rows(tmp_path / f"{name}.parquet" / f"{part}.parquet", name, week[part::files])
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "command, written, report",
+    [
+        ("store-checkout --since 2024-02-15", "verdicts", live.store_checkout_stream),
+        ("dedupe-sales", "passed", live.stream_dedupe_sales),
+        ("overdue-orders", "alerts", live.stream_overdue_orders),
+        ("warehouse-alerts", "alerts", live.stream_warehouse_alerts),
+    ],
+)
+def test_a_batch_limit_changes_no_result(spark, backlog_dir, folder, command, written, report):
+    main([*command.split(), "--data", backlog_dir, "--out", folder.root, "--batch-limit", "1"])
+    unlimited = rows(report(spark, backlog_dir))
+    assert unlimited and len(folder.versions()) > 3
+    assert_same_rows(unlimited, folder.history(written).select(*unlimited[0]))
 
 
 def test_a_backlog_is_worked_off_in_limited_batches(awkward_dir, folder):
     main(["running-velocity", "--data", awkward_dir, "--out", folder.root, "--batch-limit", "1"])
     assert len(folder.versions()) == 3
-    assert_same_rows(folder.latest("velocity"), run_sql(awkward_dir, STREAMING_VELOCITY_SQL))
+    assert_same_rows(folder.latest("velocity"), run_sql(awkward_dir, live.STREAMING_VELOCITY_SQL))
 
 
 def test_separate_jobs_close_the_loop_through_one_message_folder(spark, tmp_path):

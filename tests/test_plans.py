@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from stockloop.cli import reports
 from stockloop.operators.joins import lookup
+from stockloop.operators.messages import till_messages
 from stockloop.operators.ordered import numbered
+from stockloop.operators.orders import deliveries
+from stockloop.operators.settlement.events import basket_events, with_deliveries
+from stockloop.queries.common import STOCK_COUNTED_AT
+from stockloop.sources.tables import read_tables
 
 REPORTS = reports()
 
@@ -35,12 +40,31 @@ def test_top_lists_are_cut_before_they_are_shuffled(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan("best_customers_by_store"))
 
 
-def test_settlement_parses_once_and_shuffles_once(plan):
-    text = plan("reorder_requests")
-    assert text.count("from_json") == text.count("Exchange") == text.count("MapInArrow") == 1
+def test_events_are_parsed_once_and_without_a_shuffle(spark, awkward_dir, plan):
+    feed, messages = read_tables(spark, awkward_dir, "broker_messages", "order_messages")
+    arrivals = deliveries(messages, STOCK_COUNTED_AT)
+    text = plan(with_deliveries(basket_events(till_messages(feed)), arrivals))
+    assert text.count("from_json") == 1 and "Exchange" not in text
     assert re.search(r"PushedFilters: .*EqualTo\(kind,delivery\), GreaterThanOrEqual\(ts", text)
 
 
+def test_verdicts_are_read_without_working_out_stock_levels(plan):
+    assert not re.search("from_json|Window|InArrow", plan("settle_baskets"))
+
+
+def test_routing_a_single_file_needs_no_shuffle(spark, sample_dir, plan):
+    assert "Exchange" not in plan(REPORTS["route_topics"](spark, sample_dir))
+
+
+def test_hot_keys_are_split_in_any_session_that_does_not_object(spark, awkward_dir, configure):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    configure({setting: "false"})
+    for expected in "false", "true":
+        read_tables(spark, awkward_dir, "stores")
+        assert spark.conf.get(setting) == expected
+        spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize(
     "name",
     [

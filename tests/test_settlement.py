@@ -6,12 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stockloop.operators.orders import deliveries
+from stockloop.operators.messages import till_messages
 from stockloop.operators.settlement import ledger as ledgers
-from stockloop.operators.settlement.replay import TASK_LIMIT, replay_feed
+from stockloop.operators.settlement.claims import bounded_claims
+from stockloop.operators.settlement.contested import queues
+from stockloop.operators.settlement.events import KEPT_FROM_FEED, basket_events
+from stockloop.operators.settlement.replay import replay_feed
 from stockloop.plans import settlement
 from stockloop.queries import checkout
-from stockloop.queries.common import STOCK_COUNTED_AT
 from stockloop.sources.tables import read_tables
 from tests import brute_force
 from tests.building import NOON, basket, item, order, read_rows, table
@@ -23,14 +25,13 @@ def chain(data_dir):
     return brute_force.replay(data_dir)
 
 
-def settle(spark, stock, baskets, arrivals=(), task_limit=TASK_LIMIT):
+def settle(spark, stock, baskets, arrivals=()):
     feed, stock = table(spark, "broker_messages", baskets), table(spark, "store_stock", stock)
     arrivals = table(spark, "order_messages", list(arrivals))
-    return stock, replay_feed(stock, feed, arrivals, task_limit=task_limit)
+    return stock, replay_feed(stock, feed, arrivals)
 
 
-@pytest.mark.parametrize("task_limit", [TASK_LIMIT, 4])
-def test_one_store_worked_out_by_hand(spark, task_limit):
+def test_one_store_worked_out_by_hand(spark):
     baskets = [
         basket(1, ("A", 5)),
         basket(2, ("A", 1), ("B", 4)),
@@ -43,7 +44,7 @@ def test_one_store_worked_out_by_hand(spark, task_limit):
         basket(10),
     ]
     arrivals = [order(6, "delivery", "A", 10)]
-    stock, ledger = settle(spark, [item("A", 10), item("B", 3)], baskets, arrivals, task_limit)
+    stock, ledger = settle(spark, [item("A", 10), item("B", 3)], baskets, arrivals)
 
     assert dict(tuples(ledgers.verdicts(ledger).where("not accepted"), "seq", "reason")) == {
         2: "short_stock",
@@ -85,6 +86,12 @@ def test_huge_quantities_stay_exact_beside_a_missing_one(spark):
     assert tuples(ledgers.closing_stock(stock, ledger), "stock_level") == [(1,)]
 
 
+def test_quantities_whose_sum_overflows_are_just_refused(spark):
+    baskets = [basket(seq, *[("A", 2**62)] * seq) for seq in (1, 1, 1, 2)] + [basket(3, ("A", 1))]
+    _, ledger = settle(spark, [item("A", 1)], baskets)
+    assert [row[1] for row in tuples(ledger, "seq", "reason")] == ["short_stock"] * 4 + [None]
+
+
 LINES = st.lists(st.tuples(st.sampled_from("AABBC"), st.integers(0, 4)), max_size=3)
 
 
@@ -183,16 +190,26 @@ def test_stockout_spells(spark, data_dir, chain):
     assert_same_rows(checkout.stockout_spells(spark, data_dir), expected)
 
 
-def test_splitting_busy_stores_gives_the_same_ledger(spark, awkward_dir, as_on_a_cluster):
-    names = ("broker_messages", "order_messages", "store_stock")
-    feed, messages, stock = read_tables(spark, awkward_dir, *names)
-    arrivals = deliveries(messages, STOCK_COUNTED_AT)
-
-    def ledger(task_limit):
-        moves = F.sort_array(F.coalesce("moves", F.array()))
-        return replay_feed(stock, feed, arrivals, ["txn_id"], task_limit).withColumn("moves", moves)
+def test_a_store_with_a_third_of_the_events_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stores = ["busy" if seq % 3 == 0 else f"s{seq % 7}" for seq in range(3000)]
+    baskets = [
+        basket(seq, ("ample", 1), (f"a{seq % 50}", 1), (f"b{seq % 50}", 1), topic=f"town.{store}")
+        for seq, store in enumerate(stores)
+    ]
+    levels = {"ample": 5000} | {f"{kind}{n}": 15 for kind in "ab" for n in range(50)}
+    items = [item(*level, retail_id=store) for store in set(stores) for level in levels.items()]
+    feed = table(spark, "broker_messages", baskets)
+    events = basket_events(till_messages(feed), keep=KEPT_FROM_FEED)
+    stock = table(spark, "store_stock", items).withColumn("overnight", F.lit(False))
+    claims = bounded_claims(stock, events.withColumn("event", F.col("seq")))
 
-    assert_same_rows(ledger(task_limit=22), ledger(TASK_LIMIT))
+    for work in claims, queues(claims):
+        placed = work.withColumn("task", F.spark_partition_id()).collect()
+        tasks = Counter(row.task for row in placed if row.retail_id == "busy")
+        assert max(tasks.values()) < tasks.total() / 3
+    # Of 9,000 lines, only the last five for each of the busy store's scarce items take turns.
+    assert len(placed) == 500 and "payload" not in work.columns
 
 
 def test_cycle_report(spark, data_dir):
@@ -200,14 +217,13 @@ def test_cycle_report(spark, data_dir):
     assert_same_rows(checkout.replenishment_cycle(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("task_limit", [TASK_LIMIT, 30])
-def test_cycle_resumes_from_its_last_closed_day(spark, awkward_dir, folder, task_limit):
+def test_cycle_resumes_from_its_last_closed_day(spark, awkward_dir, folder, as_on_a_cluster):
     inputs = read_tables(spark, awkward_dir, "broker_messages", "store_stock", "warehouse_stock")
     chain, expected = brute_force.nightly_cycle(awkward_dir)
 
     first = settlement.replenishment_cycle(folder, *inputs, date(2024, 2, 15))
     assert {row.business_day for row in first.collect()} == {date(2024, 2, 15)}
-    assert_same_rows(settlement.replenishment_cycle(folder, *inputs, None, task_limit), expected)
+    assert_same_rows(settlement.replenishment_cycle(folder, *inputs), expected)
     assert_same_rows(settlement.replenishment_cycle(folder, *inputs), expected)
     assert folder.versions() == [0, 1]
 

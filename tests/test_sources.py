@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockloop.queries import records
 from stockloop.session import scratch_path, shared_folder
-from stockloop.sources import broker, transaction_files, web_files
+from stockloop.sources import broker, job_folder, transaction_files, web_files
 from stockloop.sources.broker import Subscription
 from stockloop.sources.job_folder import JobFolder, Partitioned
 from stockloop.sources.tables import read_table
@@ -70,6 +70,19 @@ def test_partitions_are_replaced_or_emptied_one_by_one(spark, folder):
     assert commit([("d", two)], replaces=[three]) == [("a", one), ("d", two)]
 
 
+def test_changes_are_overlaid_and_folded_in_now_and_then(spark, folder, monkeypatch):
+    monkeypatch.setattr(job_folder, "CHANGE_SETS", 2)
+    expected = {"a": 0, "b": 0}
+    opening = table(spark, "key string, value int", [*expected.items()])
+    for value, key in enumerate("abbca", 1):
+        changed = table(spark, "key string, value int", [(key, value)])
+        folder.commit(folder.changes("t", folder.latest("t", opening), changed, ["key"]))
+        expected[key] = value
+        assert tuples(folder.latest("t")) == [*expected.items()]
+    whole = {path.parent.name for path in Path(folder.root).glob("*/table=t")}
+    assert whole == {"version=0", "version=3"}
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert first != second and first.startswith(shared_folder(spark))

@@ -14,14 +14,22 @@ from stockloop.plans import dispatch, statistics, stock_updates
 from stockloop.queries import live
 from stockloop.queries.common import MESSAGES_CTE, STOCK_COUNTED_AT
 from stockloop.queries.supply import DISPATCH_ORDERS_SQL, RESERVE_WAREHOUSE_STOCK_SQL
-from stockloop.sources.tables import read_table, read_tables, stream_table
+from stockloop.schemas import ORDER_MESSAGES
+from stockloop.sources.job_folder import JobFolder
+from stockloop.sources.tables import read_table, read_tables, stream_parquet, stream_table
 from stockloop.streaming import feeds, stores, totals, warehouse
-from stockloop.streaming.runner import commit_batches, wait_for
+from stockloop.streaming.runner import commit_batches, commit_in_order, wait_for
 from tests import brute_force
 from tests.building import NOON, basket, item, order, read_rows, sale, table, write_rows
 from tests.comparing import assert_same_rows, pick, rows, run_sql, tuples
 
-ARRIVAL = {"order_messages": "ts", "broker_messages": "received_at", "transaction_log": "logged_at"}
+# When each table's rows arrive; at the same moment, in the order of these tables.
+ARRIVAL = {
+    "order_messages": "ts",
+    "stock_overrides": "ts",
+    "broker_messages": "received_at",
+    "transaction_log": "logged_at",
+}
 
 
 class Arrivals:
@@ -44,7 +52,7 @@ class Arrivals:
             ((name, row) for name in names for row in read_rows(self.data_dir, name)),
             key=lambda entry: (
                 entry[1][ARRIVAL[entry[0]]],
-                entry[0] != "order_messages",
+                [*ARRIVAL].index(entry[0]),
                 entry[1]["seq"],
             ),
         )
@@ -130,6 +138,60 @@ def test_a_shelf_count_between_two_runs_reaches_the_checkout(spark, folder, arri
     assert tuples(folder.latest("store_stock"), "stock_level") == [(4,)]
 
 
+def test_a_shelf_count_during_a_batch_is_not_overwritten(spark, folder, arrivals, monkeypatch):
+    stock, replay = table(spark, "store_stock", [item("A", 10)]), stores.replay
+
+    def count_meanwhile(shelves, events):
+        monkeypatch.undo()
+        count = table(spark, "stock_overrides", [(0, NOON, "s", "A", 100)])
+        stock_updates.set_stock(JobFolder(spark, folder.root), stock, count)
+        return replay(shelves, events)
+
+    monkeypatch.setattr(stores, "replay", count_meanwhile)
+    arrivals.add("order_messages", [])
+    arrivals.add("broker_messages", [basket(1, ("A", 1))])
+    streams = map(arrivals.stream, ["broker_messages", "order_messages"])
+    wait_for(stores.store_checkout(folder, *streams, stock))
+    assert tuples(folder.latest("store_stock"), "stock_level") == [(99,)]
+    assert folder.history("verdicts").count() == 1
+
+
+def test_one_basket_writes_one_item_and_failed_deliveries_are_kept(spark, folder, arrivals):
+    stock = table(spark, "store_stock", [item(f"p{number}", 10) for number in range(500)])
+    for seq, (upc, quantity) in enumerate([("p1", 0), ("unknown", 0)]):
+        arrivals.add("order_messages", [order(seq, "delivery", upc, quantity)])
+        arrivals.add("broker_messages", [basket(seq, ("p1", 1))])
+        streams = map(arrivals.stream, ["broker_messages", "order_messages"])
+        wait_for(stores.store_checkout(folder, *streams, stock))
+    (written,) = Path(folder.root).glob("version=1/table=store_stock*")
+    assert tuples(spark.read.parquet(str(written)), "upc", "stock_level") == [("p1", 8)]
+    assert Counter(tuples(folder.latest("store_stock"), "stock_level")) == {(10,): 499, (8,): 1}
+    failed = tuples(folder.history("failed_deliveries"), "order_id", "reason")
+    assert failed == [("o0", "bad_quantity"), ("o1", "unlisted")]
+
+
+def test_journal_in_one_batch(spark, sample_dir):
+    _, expected = brute_force.journal(sample_dir)
+    assert_same_rows(live.stock_journal_stream(spark, sample_dir), expected)
+
+
+def test_journal(spark, awkward_dir, folder, arrivals):
+    stock, commands = read_tables(spark, awkward_dir, "store_stock", "stock_overrides")
+
+    def start(feed, messages, overrides):
+        deliveries = orders.deliveries(messages, STOCK_COUNTED_AT)
+        return stores.stock_journal(folder, feed, deliveries, overrides, stock)
+
+    arrivals.play(start, "broker_messages", "order_messages", "stock_overrides")
+    chain, expected = brute_force.journal(awkward_dir)
+    assert {row["failure"] for row in expected} == {None, "unlisted", "bad_quantity"}
+    assert_same_rows(folder.history("journal"), expected)
+    assert_same_rows(folder.latest("store_stock"), pick(chain.items.values(), *stock.columns))
+    matched = {row["seq"] for row in expected if row["kind"] == "override"}
+    unmatched = commands.where(~commands.seq.isin(matched))
+    assert_same_rows(folder.history("unmatched_commands"), unmatched)
+
+
 def test_deliveries(spark, awkward_dir, folder, arrivals):
     stock, messages = read_tables(spark, awkward_dir, "store_stock", "order_messages")
 
@@ -157,6 +219,20 @@ def test_archive(spark, folder, arrivals):
     assert len([*Path(folder.path("transaction_log")).glob("business_day=*")]) == 3
 
 
+def test_the_archive_keeps_amounts_that_are_not_whole_cents(spark, folder, arrivals):
+    amounts = [(1.5, 2.25), (1.005, 1), (1e30, 1), (3, 0.125), (None, 1e11)]
+    feed = [basket(seq, topic="town.s.validtxns") for seq in range(len(amounts))]
+    for message, (total, price) in zip(feed, amounts):
+        stated = {"total_cost": total, "shopping_list": [{"price": price}]}
+        message["payload"] = json.dumps(json.loads(message["payload"]) | stated)
+    arrivals.add("broker_messages", feed)
+    wait_for(feeds.archive_transactions(folder, arrivals.stream("broker_messages")))
+    kept = [payload for _, payload in tuples(feeds.archived_log(folder), "seq", "stated_payload")]
+    assert kept == [None, *(message["payload"] for message in feed[1:])]
+    shown = tuples(live.archive_transactions(spark, str(arrivals.path)), "seq", "total_cost")
+    assert [total for _, total in shown] == [total for total, _ in amounts]
+
+
 def test_drain_hands_over_each_row_once(awkward_dir, folder, arrivals):
     arrivals.play(lambda log: feeds.drain_transactions(folder, log), "transaction_log")
     trials = dict(tuples(statistics.saved_statistics(folder), "trial_number", "transactions"))
@@ -176,6 +252,17 @@ def test_dedupe(folder, arrivals):
     arrivals.check_messages(folder.history("passed"), passed)
 
 
+def test_dedupe_does_not_read_what_it_passed_before(folder, arrivals):
+    arrivals.add("broker_messages", [basket(1)])
+    wait_for(feeds.dedupe_sales(folder, arrivals.stream("broker_messages")))
+    # Ruined on purpose: a job that opened these files again would fail.
+    for file in Path(folder.root).glob("version=0/table=passed/*.parquet"):
+        file.write_bytes(b"no longer Parquet")
+    arrivals.add("broker_messages", [basket(1, at=NOON) | {"seq": 2}, basket(3)])
+    wait_for(feeds.dedupe_sales(folder, arrivals.stream("broker_messages")))
+    assert tuples(folder.latest("passed"), "txn_id") == [("t3",)]
+
+
 def test_order_intake(spark, awkward_dir, folder, arrivals):
     stock = read_table(spark, awkward_dir, "warehouse_stock")
     arrivals.play(
@@ -296,6 +383,28 @@ def test_a_failed_batch_is_reported_and_taken_again(folder, arrivals):
     assert tuples(folder.history("seen"), "seq") == [(1,)]
 
 
+def test_a_backlog_that_stops_half_way_resumes_under_another_limit(folder, arrivals):
+    def fail_on_third_day(batch):
+        if batch.first().seq == 2:
+            raise OSError("storage is away")
+        return {"seen": batch}
+
+    days = [order(n, "request", "A", 1, ts=NOON + timedelta(days=n)) for n in (3, 0, 2, 1)]
+    arrivals.add("order_messages", days)
+    stream = arrivals.stream("order_messages")
+    with pytest.raises(StreamingQueryException, match="storage is away"):
+        wait_for([commit_in_order(stream, "ts", folder, fail_on_third_day, batch_limit=1)])
+    wait_for([commit_in_order(stream, "ts", folder, lambda batch: {"seen": batch})])
+    assert tuples(folder.history("seen"), "seq") == [(0,), (1,), (2,), (3,)]
+    assert len(folder.versions()) == 3
+
+
+def test_an_ordered_job_refuses_a_source_that_is_cut_by_files(spark, awkward_dir, folder):
+    limited = stream_parquet(spark, f"{awkward_dir}/order_messages.parquet", ORDER_MESSAGES, 1)
+    with pytest.raises(ValueError, match="depends on order"):
+        warehouse.overdue_orders(folder, limited)
+
+
 def test_the_live_loop_agrees_with_trading_day_by_day(spark, awkward_dir):
     _, expected = brute_force.nightly_cycle(
         awkward_dir, clock="received_at", accepts=lambda request: request["quantity"] != 0

@@ -265,8 +265,8 @@ def _parser() -> argparse.ArgumentParser:
         )
         if (FEEDS.keys() | STORE_STREAMS) & set(job.inputs):
             choice = command.add_mutually_exclusive_group()
-            choice.add_argument("--topics", nargs="+", help="the till topics of the stores to serve")
-            choice.add_argument("--pattern", help="regular expression for the till topics to serve")
+            choice.add_argument("--topics", nargs="+", help="till topics of the stores to serve")
+            choice.add_argument("--pattern", help="regular expression for those till topics")
         if any(source.endswith("deliveries") for source in job.inputs):
             command.add_argument(
                 "--since", type=datetime.fromisoformat, help="skip deliveries before this time"

@@ -1,4 +1,4 @@
 """Fitted models and planning estimates. All are fitted by Spark aggregations or by Spark ML."""
 
-# Spark's learners always take a limit of iterations; with this one, only their tolerance stops them.
+# Spark's learners need a limit of iterations; with this one, only their tolerance stops them.
 UNTIL_CONVERGED = 2**31 - 1

@@ -67,7 +67,7 @@ def replay_feed(
 
 
 def _moves(claims: DataFrame, refills: DataFrame) -> DataFrame:
-    """With all verdicts known, levels are running sums, and the first low sale per refill orders."""
+    """Given all verdicts, levels are running sums, and the first low sale per refill orders."""
     midnight = F.date_from_unix_date("day").cast("timestamp_ntz")
     refills = refills.withColumns({"at": midnight, "step": F.lit(REFILL)})
     claims = claims.unionByName(refills, allowMissingColumns=True)

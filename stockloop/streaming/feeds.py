@@ -19,14 +19,7 @@ from stockloop.schemas import AS_STATED, OUTBOX, TRANSACTION_LOG
 from stockloop.session import checkpoint
 from stockloop.sources.broker import write_messages
 from stockloop.sources.job_folder import JobFolder, Tables
-from stockloop.streaming.runner import (
-    Queries,
-    append_rows,
-    commit_batches,
-    commit_in_order,
-    start,
-    uncut,
-)
+from stockloop.streaming.runner import Queries, append_rows, commit_in_order, start, uncut
 
 
 def archive_transactions(folder: JobFolder, feed: DataFrame, every: str | None = None) -> Queries:

@@ -54,23 +54,12 @@ def dedupe_lines(
     members = stored(_bucket_members(lines, blocks))
     texts = stored(_normalised_texts(documents, members))
     later = component_roots(_links(members, texts, min_similarity))
-    firsts = lines.select("line.*", F.lit(True).alias("stays"))
-    numbers = (F.collect_list(F.when(F.col("stays") == s, F.col("number"))) for s in (True, False))
-    kept = stored(
-        firsts.union(later.select("node.*", F.lit(False)))
-        .repartition("document")
-        .groupBy("document")
-        .agg(F.array_except(*numbers).alias("kept"))
-    )
+    kept = stored(_kept_lines(lines.select("line").union(later.select("node"))))
     rows = keyed_rows(documents).join(kept.hint("shuffle_hash"), "document", "left")
     if drop_emptied:
         had_words = F.col("row.text").rlike(_WORD).eqNullSafe(True)
         rows = rows.where(F.col("kept").isNotNull() | ~had_words)
-    return (
-        rows.withColumn("lines", F.split("row.text", "\n"))
-        .select(F.col("row").withField("text", _remaining_text()).alias("row"))
-        .select("row.*")
-    )
+    return rows.withColumn("row", F.col("row").withField("text", _remaining_text())).select("row.*")
 
 
 def distinct_lines(documents: DataFrame) -> DataFrame:
@@ -85,7 +74,8 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "text"))
         # A generator of one row keeps the optimiser from repeating the search for words.
         .select(*place, F.explode(F.array(_words(F.col("text")))).alias("words"))
-        .withColumns({"line_hash": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .withColumn("line_hash", F.xxhash64(F.concat_ws(" ", "words")))
+        .withColumn("words", F.array_distinct("words"))
         # Repeated rows vote apart in each task, so that their sums cannot overflow together.
         .withColumn("task", F.spark_partition_id())
     )
@@ -166,9 +156,25 @@ def _links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     )
 
 
+def _kept_lines(toggles: DataFrame) -> DataFrame:
+    """Per ``document``, a bitmap of the lines listed just once, as a map of 64-bit words."""
+    number = F.col("line.number")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)
+    return (
+        toggles.select("line.document.*", F.shiftright(number, 6).alias("at"), bit.alias("bit"))
+        .repartition("id", "text_hash")
+        .groupBy("id", "text_hash", "at")
+        .agg(F.bit_xor("bit").alias("bits"))
+        .where(F.col("bits") != 0)
+        .groupBy("id", "text_hash")
+        .agg(F.map_from_entries(F.collect_list(F.struct("at", "bits"))).alias("kept"))
+        .select(F.struct("id", "text_hash").alias("document"), "kept")
+    )
+
+
 def _remaining_text() -> Column:
-    lines = F.col("lines")
-    wordless = F.transform(lines, lambda line, number: F.when(~line.rlike(_WORD), number))
-    numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless))
-    rest = F.array_join(F.transform(F.sort_array(numbers), lambda number: lines[number]), "\n")
-    return F.when(F.size("kept") == F.size(lines), F.col("row.text")).otherwise(rest)
+    def stays(line: Column, number: Column) -> Column:
+        bits = F.try_element_at("kept", F.shiftright(number, 6))
+        return (F.getbit(bits, number % 64) == 1) | ~line.rlike(_WORD)
+
+    return F.array_join(F.filter(F.split("row.text", "\n"), stays), "\n")

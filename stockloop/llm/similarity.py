@@ -35,17 +35,16 @@ def simhashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         set_bits = (F.shiftright(f"hash{n}", bit).bitwiseAND(_EACH_BYTE) for n in seats)
         return _added(bits * F.col(f"votes{n}") for n, bits in enumerate(set_bits))
 
-    in_halves = [
-        F.sum(F.shiftright(f"bytes{bit % 8}", bit - bit % 8).bitwiseAND(0xFF * _EACH_HALF))
-        for bit in reversed(range(32))
-    ]
     # This much more carries a count into bit 30 of its half just if it is a majority.
     to_majority = (2**30 - 1 - F.shiftright(F.sum("votes"), 1)) * _EACH_HALF
 
-    def push(bits: Column, counts: Column) -> Column:
-        majorities = F.shiftright(counts + to_majority, 30).bitwiseAND(_EACH_HALF)
-        return F.shiftleft(bits, 1).bitwiseOR(majorities)
+    def majorities(bit: int) -> Column:
+        halves = F.shiftright(f"bytes{bit % 8}", bit - bit % 8).bitwiseAND(0xFF * _EACH_HALF)
+        carried = F.shiftright(F.sum(halves) + to_majority, 30)
+        return F.shiftleft(carried.bitwiseAND(_EACH_HALF), bit)
 
+    # In one expression, the bits would make a method too long for the JVM to compile.
+    parts = [reduce(_either, map(majorities, range(bit, bit + 4))) for bit in range(0, 32, 4)]
     return (
         rows.select(*key, "words", F.explode(starts).alias("start"))
         .select(*key, *(F.get("words", F.col("start") + n).alias(f"word{n}") for n in seats))
@@ -55,7 +54,7 @@ def simhashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         .withColumns({f"bytes{bit}": in_bytes(bit) for bit in range(8)})
         .withColumn("votes", _added(F.col(f"votes{n}") for n in seats))
         .groupBy(*key)
-        .agg(F.aggregate(F.array(*in_halves), F.lit(0).cast("long"), push).alias("simhash"))
+        .agg(F.aggregate(F.array(*parts), F.lit(0).cast("long"), _either).alias("simhash"))
     )
 
 
@@ -70,30 +69,38 @@ def bucket_masks(blocks: int) -> list[int]:
 def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether one minus the Levenshtein distance over the longer length is ``min_similarity``.
 
-    That distance costs the square of the length, so cheap upper bounds of it come first: adding
-    at one end, retyping each word that differs, and edits of whole words at the longest's cost.
+    That distance costs the square of the length, so cheaper upper bounds of it come first: retyping
+    each word that differs, then editing whole pieces of words, each at the cost of the longest.
     """
     longer = F.greatest(F.length(a), F.length(b))
     allowed = (longer - F.ceil(longer * F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
-    words = F.split(a, " "), F.split(b, " ")
-    retyped = F.zip_with(
-        *words, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)
-    )
-    word_edits = F.levenshtein(*map(_one_letter_each, words)).cast("long")
-    longest_word = F.array_max(F.transform(F.concat(*words), lambda word: F.length(word)))
-    return (F.abs(F.length(a) - F.length(b)) <= allowed) & (
-        (a.startswith(b) | b.startswith(a) | a.endswith(b) | b.endswith(a))
-        | (F.aggregate(retyped, F.lit(0), lambda total, cost: total + cost) <= allowed)
-        | (word_edits * (longest_word + 1) <= allowed)
-        | (F.call_function("levenshtein", a, b, allowed) >= 0)
+
+    def retyping(word: Column, other: Column) -> Column:
+        return F.when(word == other, 0).otherwise(F.greatest(F.length(word), F.length(other)) + 1)
+
+    def within(edits: Column, *texts: Column) -> Column:
+        return F.call_function("levenshtein", *texts, edits.cast("int")) >= 0
+
+    retyped = F.zip_with(F.split(a, " "), F.split(b, " "), retyping)
+    tests = [
+        F.aggregate(retyped, F.lit(0), lambda total, cost: total + cost) <= allowed,
+        *(within(allowed / size, _pieces(a, size), _pieces(b, size)) for size in (8, 3)),
+        within(allowed, a, b),
+    ]
+    return (F.abs(F.length(a) - F.length(b)) <= allowed) & reduce(operator.or_, tests)
+
+
+def _pieces(text: Column, size: int) -> Column:
+    """Words cut into pieces of at most ``size``, each as one of a million letters, by its hash."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)[^ ]{{0,{size - 1}}}."), 0)
+    codes = F.transform(
+        pieces, lambda piece: F.lpad(F.hex(F.pmod(F.hash(piece), F.lit(2**20)) + 2**16), 8, "0")
     )
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
-def _one_letter_each(words: Column) -> Column:
-    """A string with one of a million code points for each word, chosen by its hash."""
-    codes = F.transform(words, lambda word: F.hex(F.pmod(F.hash(word), F.lit(2**20)) + 2**16))
-    padded = F.transform(codes, lambda code: F.lpad(code, 8, "0"))
-    return F.decode(F.unhex(F.array_join(padded, "")), "UTF-32")
+def _either(bits: Column, more: Column) -> Column:
+    return bits.bitwiseOR(more)
 
 
 def _added(terms: Iterable[Column]) -> Column:

@@ -112,6 +112,7 @@ def test_odd_rows_blank_lines_and_long_texts(spark):
         (1, "Share this", "Share this"),
         (3, "share this\n", None),
         (4, f"{long}\n{many}\n{edited(dice, long, 2)}", f"{long}\n{many}"),
+        (5, "«ÇA va» 日本\nça\u00a0va — 日本。", "«ÇA va» 日本"),
         (None, "own\nlast", "last"),
     ]
     documents = cluttered(spark, [record[:2] for record in changed] + ODD_ROWS)

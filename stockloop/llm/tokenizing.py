@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,9 +18,8 @@ from stockloop.llm.cluster import per_worker
 from stockloop.llm.words import AS_WRITTEN, byte_strings, raw_bytes, split_words
 
 TOKEN = np.dtype("<u4")
-_REMEMBERED_WORDS = 1_000_000
-# Rare long words, such as whole sentences without spaces, are not worth their memory.
-_REMEMBERED_BYTES = 32
+# Enough for the ids of about two million words.
+_REMEMBERED_BYTES = 2**26
 _PROBE = " It's  a\tprobe,\r\n\n12 3 (ÉTÉ) \u0301 ' s\x0b.\x0c. "
 
 
@@ -37,7 +37,7 @@ class Encoder:
         self.end_id = end_id
         self.highest_id = max(end_id, *self.tokenizer.get_vocab().values())
         self.by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
-        self.remembered: dict[bytes, bytes] = {}
+        self.known_words = self.known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` end to end, and the bounds of each. A null text is empty."""
@@ -55,22 +55,27 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
 
     def _words(self, vocabulary: list[bytes]) -> pa.Array:
-        if len(self.remembered) > _REMEMBERED_WORDS:
+        if self.known_words.nbytes + self.known_ids.nbytes > _REMEMBERED_BYTES:
             # The words met last are the rarest.
-            for _ in range(len(self.remembered) // 4):
-                self.remembered.popitem()
-        encoded = list(map(self.remembered.get, vocabulary))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._each([vocabulary[place].decode() for place in new])):
-            encoded[place] = ids
-            if len(vocabulary[place]) <= _REMEMBERED_BYTES:
-                self.remembered[vocabulary[place]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _each(self, words: list[str]) -> np.ndarray:
-        result = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            half = len(self.known_words) // 2
+            self.known_words, self.known_ids = self.known_words[:half], self.known_ids[:half]
+        words = pa.array(vocabulary, pa.binary())
+        met = pc.index_in(self.known_words, value_set=words)
+        places = np.full(len(words), -1)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.known_words) + np.arange(len(new))
+        self.known_words, self.known_ids = (
+            pa.concat_arrays([self.known_words, new]),
+            pa.concat_arrays([self.known_ids, self._each(new)]),
+        )
+        return self.known_ids.take(places).cast(pa.large_binary())
+
+    def _each(self, words: pa.Array) -> pa.Array:
+        listed = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        result = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(result.word_ids, np.arange(len(words) + 1))
-        return byte_strings(np.array(result.ids, TOKEN), bounds).to_numpy(zero_copy_only=False)
+        return byte_strings(np.array(result.ids, TOKEN), bounds)
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], Encoder]:

@@ -128,7 +128,9 @@ def portions(texts: pa.Array, size: int = 2**21) -> Iterator[slice]:
     """Consecutive ranges of whole texts of about ``size`` bytes, which bounds working memory."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = run_starts(np.cumsum(lengths, dtype=np.int64) // size).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    # A worker outlives its task, and would keep this memory while the JVM needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

@@ -21,7 +21,10 @@ JUNK = [str.upper, lambda text: text.replace(" ", "### "), lambda text: text[:12
 
 @pytest.mark.parametrize(
     "query, column, folds, fold, accuracy",
-    [(queries.quality_scores, "quality", 4, 2, 0.98), (queries.toxicity_scores, "toxic", 3, 1, 0.93)],
+    [
+        (queries.quality_scores, "quality", 4, 2, 0.98),
+        (queries.toxicity_scores, "toxic", 3, 1, 0.93),
+    ],
 )
 def test_held_out_labels_are_predicted_and_never_read(
     spark, sample_dir, tmp_path, query, column, folds, fold, accuracy
@@ -93,8 +96,8 @@ def test_a_skip_gram_is_learned_and_found_at_the_end_of_a_long_text(spark, as_on
     dice = random.Random(9)
 
     def text(n, length=30):
-        filler = f"filler{n}"
-        return f"{prose(dice, length)} " + (f"YOU {filler} grump" if n % 2 else f"grump {filler} you")
+        ending = f"YOU filler{n} grump" if n % 2 else f"grump filler{n} you"
+        return f"{prose(dice, length)} {ending}"
 
     records = [(n, text(n)) for n in range(200)] + [(n, text(n, 50_000)) for n in (200, 201)]
     documents = cluttered(spark, records + ODD_ROWS)

@@ -58,7 +58,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     texts |= {n: texts[n].upper().replace(" ", "!! ") for n in junk}
     texts |= {100: texts[1], 101: texts[2].replace(" the ", "\nthe "), 102: question}
     texts[103] = f"{texts[3]}\n{prose(dice, 120)}"
-    records = [(n, text, "en", None, text and len(text) or 0) for n, text in [*texts.items(), *ODD_ROWS]]
+    records = [(n, text, "en", None, len(text or "")) for n, text in [*texts.items(), *ODD_ROWS]]
     labels = [(n, int(n not in junk), None) for n in range(40)]
     folder = folder_of(tmp_path, documents=records, labels=labels, benchmark=[(1, question)])
 

@@ -57,14 +57,14 @@ def test_nothing_is_found_without_words(spark, records, queries):
     assert search(cluttered(spark, records), table(spark, QUERIES, queries)).collect() == []
 
 
-def test_most_documents_are_never_scored(monkeypatch):
+def test_most_documents_are_never_scored():
     dice = np.random.default_rng(4)
     impacts = dice.random((4000, 50)) * np.log(2 + np.arange(50))
     impacts *= dice.random(impacts.shape) < 1 / (1 + np.arange(50))
     documents, terms = impacts.nonzero()
     segment = Segment(np.arange(4000), terms, documents, impacts[documents, terms], 50)
     probed, probe = [], segment.probe
-    monkeypatch.setattr(segment, "probe", lambda some, rows: probed.extend(some) or probe(some, rows))
+    segment.probe = lambda some, rows: probed.extend(some) or probe(some, rows)
 
     query = np.array([0, 1, 2, 20, 30, 40])
     hits = segment.search(query, Hits(), 10)

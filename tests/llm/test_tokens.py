@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stockloop.llm import packing, queries, token_files
+from stockloop.llm import packing, queries, token_files, tokenizing
 from stockloop.llm.queries import END_ID, tokenizer_file
 from stockloop.llm.tokenizing import TOKEN, Encoder
 from tests.building import read_rows
@@ -60,6 +60,14 @@ def test_encoding_by_word_changes_no_id(encoder, texts):
     ]
 
 
+def test_forgetting_words_changes_no_id(encode, records, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
+    encoder = Encoder(Path(tokenizer_file()).read_text("utf-8"), END_ID)
+    for _, text in records[:100]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+        assert len(encoder.known_words) < 200
+
+
 @given(st.lists(st.integers(1, 20)))
 def test_the_tree_finds_the_first_bin_with_room(lengths):
     used = [0] * len(lengths)
@@ -121,12 +129,14 @@ def test_token_files_hold_the_corpus_in_order(spark, records, encode, tmp_path,
 
 
 def test_ids_beyond_sixteen_bits_get_wider_files(spark, tmp_path):
-    token_files.write_token_files(cluttered(spark, [(1, "")]), str(tmp_path), tokenizer_file(), 2**20)
+    documents = cluttered(spark, [(1, "")])
+    token_files.write_token_files(documents, str(tmp_path), tokenizer_file(), 2**20)
     assert unpacked(token_files.read_token_files(spark, str(tmp_path)).first().ids) == [2**20]
 
 
 def test_checksums_of_the_samples(spark, sample_dir, encode):
-    ids = {r["doc_id"]: np.array(encode(r["text"]), TOKEN) for r in read_rows(sample_dir, "documents")}
+    documents = read_rows(sample_dir, "documents")
+    ids = {row["doc_id"]: np.array(encode(row["text"]), TOKEN) for row in documents}
     starts = np.cumsum([0, *(len(ids[doc_id]) for doc_id in sorted(ids))])
     assert tuples(queries.token_file_index(spark, sample_dir)) == [
         (doc_id, start, len(ids[doc_id]), zlib.crc32(ids[doc_id]))

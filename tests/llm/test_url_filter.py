@@ -19,7 +19,7 @@ RULED = [
     ("http://example.net?/en/", "example.net", "", None, None),
     ("http://example.net:80/", "example.net:80", "/", None, None),
     ("http://internet/", "internet", "/", None, None),
-    ("x://É.org/fr/http://example.com/de/", "É.org", "/fr/http://example.com/de/", "org/fr/", ALLOW),
+    ("x://É.org/fr/http://a.net/", "É.org", "/fr/http://a.net/", "org/fr/", ALLOW),
     ("http://example.com/de", "example.com", "/de", None, None),
     ("example.com/de/", "", "", None, None),
     (None, "", "", None, None),
@@ -34,8 +34,8 @@ def test_the_longest_fitting_rule_wins(spark):
 
 def test_links_lead_to_other_hosts(spark):
     html = """<A class=x HREF="HTTPS://B.test/p"><a href='//c.test'><a href=http://b.test>
-        <a href="/own"><a href="http://a.test/"><img src="http://d.test/"><a data-href="//e.test">"""
-    pages = [(1, "http://a.test/", html + "<p>filler</p>" * 50_000), (2, None, html), (3, "x", None)]
+        <a href="/own"><a href="http://a.test/"><img src="//d.test/"><a data-href="//e.test">"""
+    pages = [(1, "http://a.test/", "<p>text</p>" * 50_000 + html), (2, None, html), (3, "x", None)]
     links = url_filter.host_links(table(spark, PAGES, pages * 2))
     assert tuples(links) == [("a.test", "b.test"), ("a.test", "c.test")]
 

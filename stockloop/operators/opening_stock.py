@@ -94,7 +94,7 @@ def opening_warehouse_stock(
 ) -> DataFrame:
     """Rows of ``warehouse_stock`` for every product that has a band."""
     stocked = stock_policy(category_quantities(products, bands, seed=seed), scale)
-    return _as_stock_rows(stocked, "upc")
+    return _as_stock_rows(stocked.where(F.col("problem").isNull()), "upc")
 
 
 def _as_stock_rows(items: DataFrame, *key: str) -> DataFrame:

@@ -17,7 +17,6 @@ from stockloop.llm.jaccard.families import FAMILY_SIZE, Family, gather_families
 from stockloop.llm.jaccard.index import candidate_families
 from stockloop.llm.jaccard.shingles import set_summary, shared_shingles
 from stockloop.operators.components import component_roots
-from stockloop.operators.joins import lookup
 from stockloop.operators.ordered import first_per_key
 
 SHINGLE_WORDS = 5

@@ -56,6 +56,8 @@ def shared_shingles(documents: DataFrame, width: int, total_shingles: int) -> Da
 
     return (
         documents.select("text")
+        # In a fixed order, a repeated task deals exactly as the lost one did.
+        .sortWithinPartitions(F.xxhash64("text"))
         .mapInArrow(deal, "bucket int, shingles binary, owners binary")
         .repartitionById(buckets, "bucket")
         .mapInArrow(_shared_in_bucket, "set_key long, shingle long")

@@ -140,7 +140,12 @@ def test_draws_are_even_and_ignore_row_order(spark):
 
 
 def test_reports_on_the_steps_of_opening_stock(spark, data_dir):
-    assert_opening_policy(rows(reports.stock_policy(spark, data_dir)), data_dir)
+    items = rows(reports.stock_policy(spark, data_dir))
+    bands = read_rows(data_dir, "category_bands")
+    usable = {band["category"] for band in bands if band["lo"] <= band["hi"]}
+    assert len(items) == len(read_rows(data_dir, "store_stock"))
+    assert all((row["problem"] is None) == (row["category"] in usable) for row in items)
+    assert_opening_policy([row for row in items if row["category"] in usable], data_dir)
     chosen = set(tuples(reports.store_assortment(spark, data_dir)))
     assortments = Counter(store for store, *_ in chosen)
     assert assortments == {row["retail_id"]: 10 for row in read_rows(data_dir, "stores")}

@@ -1,9 +1,8 @@
 """Removing repeated and nearly repeated lines from a corpus, in Spark expressions only.
 
-1. A line is normalised to its lower-case words, and equal lines are merged.
-2. Each distinct line gets a 64-bit SimHash (Charikar, 2002), cut into blocks. Two hashes that
-   differ in at most three bits agree in all blocks but three, so they meet in one of the buckets
-   that leave out three blocks (Manku, Jain and Das Sarma, 2007).
+1. A line is normalised to its lower-case words and gets a 64-bit SimHash. Equal lines are merged.
+2. The hash is cut into blocks. Two hashes that differ in at most three bits agree in all blocks but
+   three, so they meet in one of the buckets that leave out three (Manku et al., 2007).
 3. Two lines of a bucket are linked if their hashes are near and their edit similarity is high.
 4. Of each connected group, only the first occurrence in the corpus stays.
 
@@ -53,8 +52,14 @@ def dedupe_lines(
     lines = stored(distinct_lines(documents))
     members = stored(_bucket_members(lines, blocks))
     texts = stored(_normalised_texts(documents, members))
-    later = component_roots(_links(members, texts, min_similarity))
-    kept = stored(_kept_lines(lines.select("line").union(later.select("node"))))
+    roots = component_roots(_links(members, texts, min_similarity)).toDF("line_hash", "root")
+    firsts = (
+        texts.join(roots, "line_hash", "left")
+        .groupBy(F.coalesce("root", "line_hash"))
+        .agg(F.min("line").alias("line"))
+    )
+    # All distinct lines are switched on, the candidates off, and each group's first on again.
+    kept = stored(_switched_on(lines, texts, firsts))
     rows = keyed_rows(documents).join(kept.hint("shuffle_hash"), "document", "left")
     if drop_emptied:
         had_words = F.col("row.text").rlike(_WORD).eqNullSafe(True)
@@ -63,36 +68,32 @@ def dedupe_lines(
 
 
 def distinct_lines(documents: DataFrame) -> DataFrame:
-    """Each normalised line's ``line_hash``, ``simhash`` and number of ``copies``.
+    """The ``line_hash``, ``simhash`` and number of ``copies`` of each line that has words.
 
     ``line`` is its first occurrence: a ``document`` key and a line ``number``. Each distinct word
     votes once on the SimHash, so a much repeated word cannot draw unrelated lines into one bucket.
     """
-    place = ["id", "text_hash", "number"]
     lines = (
         documents.select(document_key().alias("document"), "text")
         .select("document.*", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        # A generator of one row keeps the optimiser from repeating the search for words.
-        .select(*place, F.explode(F.array(_words(F.col("text")))).alias("words"))
-        .withColumn("line_hash", F.xxhash64(F.concat_ws(" ", "words")))
-        .withColumn("words", F.array_distinct("words"))
+        .withColumns({"line_hash": F.xxhash64("text"), "words": F.array_distinct(_words("text"))})
         # Repeated rows vote apart in each task, so that their sums cannot overflow together.
         .withColumn("task", F.spark_partition_id())
     )
     line = F.struct(F.struct("id", "text_hash").alias("document"), "number")
     return (
-        simhashes(lines, [*place, "line_hash", "task"])
+        simhashes(lines, ["id", "text_hash", "number", "line_hash", "task"])
         .groupBy("line_hash", "simhash")
         .agg(F.min(line).alias("line"), F.count("*").alias("copies"))
     )
 
 
-def _words(line: Column) -> Column:
+def _words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
 def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
-    """The ``bucket`` and ``member`` of every line that is not alone in a bucket."""
+    """``lines`` once for each ``bucket`` in which they are not alone."""
     simhash = F.col("simhash")
     keys = [F.xxhash64(F.lit(mask), simhash.bitwiseAND(mask)) for mask in bucket_masks(blocks)]
     placed = lines.withColumn("bucket", F.explode(F.array(*keys)))
@@ -103,24 +104,30 @@ def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
     return (
         placed.select("bucket", "line_hash")
         .join(stored(buckets.select("bucket")).hint("shuffle_hash"), "bucket", "left_semi")
+        .hint("shuffle_hash")
         .join(lines, "line_hash")
-        .select("bucket", F.struct("copies", "line_hash", "simhash", "line").alias("member"))
     )
 
 
 def _normalised_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = members.groupBy("member.line.document").agg(
-        F.collect_set("member.line.number").alias("numbers")
+    wanted = (
+        members.select("line.document.*", "line.number")
+        .groupBy("id", "text_hash")
+        .agg(F.collect_set("number").alias("numbers"))
+        .select(F.struct("id", "text_hash").alias("document"), "numbers")
     )
 
     def fetched(number: Column) -> Column:
-        line = F.struct("document", number.alias("number"))
-        text = F.array_join(_words(F.col("lines")[number]), " ")
-        return F.struct(line.alias("line"), text.alias("text"))
+        written = F.col("lines")[number]
+        return F.struct(
+            F.xxhash64(written).alias("line_hash"),
+            F.struct("document", number.alias("number")).alias("line"),
+            F.array_join(_words(written), " ").alias("text"),
+        )
 
-    keyed = documents.select(document_key().alias("document"), "text")
     return (
-        keyed.join(stored(wanted).hint("shuffle_hash"), "document")
+        documents.select(document_key().alias("document"), "text")
+        .join(stored(wanted).hint("shuffle_hash"), "document")
         .withColumn("lines", F.split("text", "\n"))
         .select(F.inline(F.transform("numbers", fetched)))
         .distinct()
@@ -128,10 +135,13 @@ def _normalised_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of similar lines ``a`` and ``b`` that connect all that any such pair connects."""
+    """Hashes ``a`` and ``b`` of similar lines, which connect all that any such pair connects."""
     member, other = F.col("member"), F.col("other")
+    different = member.line_hash != other.line_hash
     near = F.bit_count(member.simhash.bitwiseXOR(other.simhash)) <= NEAR_BITS
-    a, b = F.least(member.line, other.line), F.greatest(member.line, other.line)
+    a, b = F.least(member.line_hash, other.line_hash), F.greatest(member.line_hash, other.line_hash)
+    members = members.select("bucket", F.struct("copies", "line_hash", "simhash").alias("member"))
+    texts = texts.select("line_hash", "text")
 
     def similar(pairs: DataFrame) -> DataFrame:
         return stored(
@@ -144,7 +154,6 @@ def _links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
             .select("a", "b")
         )
 
-    different = member.line_hash != other.line_hash
     # The most copied line is the likeliest original of the others.
     leaders = members.groupBy("bucket").agg(F.max("member").alias("other"))
     followers = stored(lookup(members, leaders, ["bucket"]).where(different))
@@ -156,12 +165,15 @@ def _links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     )
 
 
-def _kept_lines(toggles: DataFrame) -> DataFrame:
-    """Per ``document``, a bitmap of the lines listed just once, as a map of 64-bit words."""
+def _switched_on(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Per ``document``, the lines that an odd number of tables list, as a map of 64-bit words."""
+    switches = first.select("line")
+    for table in others:
+        switches = switches.union(table.select("line"))
     number = F.col("line.number")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)
     return (
-        toggles.select("line.document.*", F.shiftright(number, 6).alias("at"), bit.alias("bit"))
+        switches.select("line.document.*", F.shiftright(number, 6).alias("at"), bit.alias("bit"))
         .repartition("id", "text_hash")
         .groupBy("id", "text_hash", "at")
         .agg(F.bit_xor("bit").alias("bits"))

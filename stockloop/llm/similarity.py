@@ -10,6 +10,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloop.functions.aggregates import total
+
 # Hashes that differ in at most this many bits always share a bucket.
 SURE_BITS = 3
 
@@ -35,16 +37,17 @@ def simhashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         set_bits = (F.shiftright(f"hash{n}", bit).bitwiseAND(_EACH_BYTE) for n in seats)
         return _added(bits * F.col(f"votes{n}") for n, bits in enumerate(set_bits))
 
-    # This much more carries a count into bit 30 of its half just if it is a majority.
-    to_majority = (2**30 - 1 - F.shiftright(F.sum("votes"), 1)) * _EACH_HALF
+    def in_halves(bit: int) -> Column:
+        counts = F.shiftright(f"bytes{bit % 8}", bit - bit % 8).bitwiseAND(0xFF * _EACH_HALF)
+        return total(counts).alias(f"halves{bit}")
 
     def majorities(bit: int) -> Column:
-        halves = F.shiftright(f"bytes{bit % 8}", bit - bit % 8).bitwiseAND(0xFF * _EACH_HALF)
-        carried = F.shiftright(F.sum(halves) + to_majority, 30)
+        carried = F.shiftright(F.col(f"halves{bit}") + F.col("to_majority"), 30)
         return F.shiftleft(carried.bitwiseAND(_EACH_HALF), bit)
 
-    # In one expression, the bits would make a method too long for the JVM to compile.
-    parts = [reduce(_either, map(majorities, range(bit, bit + 4))) for bit in range(0, 32, 4)]
+    # This much more carries a count into bit 30 of its half just if it is a majority.
+    to_majority = (2**30 - 1 - F.shiftright(total("votes"), 1)) * _EACH_HALF
+    simhash = reduce(lambda bits, more: bits.bitwiseOR(more), map(majorities, range(32)))
     return (
         rows.select(*key, "words", F.explode(starts).alias("start"))
         .select(*key, *(F.get("words", F.col("start") + n).alias(f"word{n}") for n in seats))
@@ -54,7 +57,10 @@ def simhashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         .withColumns({f"bytes{bit}": in_bytes(bit) for bit in range(8)})
         .withColumn("votes", _added(F.col(f"votes{n}") for n in seats))
         .groupBy(*key)
-        .agg(F.aggregate(F.array(*parts), F.lit(0).cast("long"), _either).alias("simhash"))
+        .agg(*map(in_halves, range(32)), to_majority.alias("to_majority"))
+        # A generator of one row splits what would be a method too long for the JVM to compile.
+        .withColumn("to_majority", F.explode(F.array("to_majority")))
+        .select(*key, simhash.alias("simhash"))
     )
 
 
@@ -99,9 +105,5 @@ def _pieces(text: Column, size: int) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
-def _either(bits: Column, more: Column) -> Column:
-    return bits.bitwiseOR(more)
-
-
 def _added(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)

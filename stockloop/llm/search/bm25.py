@@ -33,6 +33,7 @@ TOP_K = 10
 K1, B = 1.2, 0.75
 TERMS_PER_BLOCK = 2**22
 POSTINGS_PER_SEGMENT = 2**21
+_PARTITIONS_PER_SHARD = 4
 _TERM = np.dtype(np.int64)
 
 
@@ -87,8 +88,7 @@ def search(
     statistics = stored(term_statistics(corpus))
     n_documents = corpus.count()
     average_length = statistics.agg(total("occurrences")).first()[0] / max(1, n_documents)
-    # A few long shards prune better than many short ones, and leave fewer lists to merge.
-    corpus = corpus.coalesce(shards or 2 * spark.sparkContext.defaultParallelism)
+    corpus = corpus.coalesce(shards or _shard_count(corpus))
 
     def answer(rows: list[Row]) -> DataFrame:
         hashes = np.frombuffer(b"".join(row.terms for row in rows), _TERM)
@@ -135,6 +135,12 @@ def term_statistics(documents: DataFrame) -> DataFrame:
     )
 
 
+def _shard_count(corpus: DataFrame) -> int:
+    """Long shards prune better and leave fewer lists to merge, but a lost one costs more."""
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    return max(2 * cores, corpus.rdd.getNumPartitions() // _PARTITIONS_PER_SHARD)
+
+
 def _postings(texts: pa.Array) -> _Postings:
     words = split_words(texts, ALPHANUMERIC)
     pairs = np.sort(words.owners() << 32 | words.codes)

@@ -6,7 +6,9 @@ store item then gets the lowest reorder point that meets the fill-rate target, a
 the least stock on hand at both levels wins.
 
 Demand over a lead time is treated as logistic, a close twin of the normal whose expected shortage
-can be inverted in closed form. The wait for the warehouse follows from Little's law.
+can be inverted in closed form. The wait for the warehouse follows from Little's law. Bulk
+purchases are too rare to show in one item's history, so their share of the chain's demand is taken
+as lost, and the items are planned to lose that much less of the rest.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ WAREHOUSE_COVER_DAYS = 7
 WAREHOUSE_SAFETY_FACTORS = (-4.0, -3.0, -2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 # The smallest spread assumed, in units, so that perfectly steady demand does not divide by zero.
 _MIN_SPREAD = 0.1
+# A line is a bulk purchase if it has this many times the units of an average one.
+_BULK = 5
 _LOGISTIC_SCALE = math.sqrt(3) / math.pi
 _POLICY = ("rop", "order_quantity", "lead_days", "fill_rate", "mean_stock")
 
@@ -61,7 +65,8 @@ def two_level_stock_policy(
     items = checkpoint(
         _expected_demand(stock, log)
         .join(transit, "upc", "left")
-        .select(*ITEM_KEY, "mean_units", "sd_units", "days", transit_days.alias("transit_days"))
+        .withColumn("transit_days", transit_days)
+        .select(*ITEM_KEY, "mean_units", "sd_units", "days", "bulk_share", "transit_days")
     )
     lots = items.withColumn("cover", F.explode(F.lit(list(cover_days)))).withColumn(
         "lot", F.ceil(F.col("mean_units") * F.col("cover"))
@@ -97,21 +102,24 @@ def two_level_stock_policy(
 
 
 def _expected_demand(stock: DataFrame, log: DataFrame) -> DataFrame:
-    """The demand to plan for, after so many ``days`` of log.
+    """The demand to plan for, after so many ``days`` of log, and the chain's ``bulk_share``.
 
     An item that has sold little may only have been unlucky, so each is credited with one more sale
     of the chain's usual size.
     """
-    lines = bought_lines(log)
-    size, square = (lines.agg(F.avg(F.pow("quantity", power))).scalar() for power in (1, 2))
+    lines, quantity = bought_lines(log), F.col("quantity")
+    size, square = (mean or 1 for mean in lines.agg(F.avg(quantity), F.avg(quantity**2)).first())
+    in_bulk = F.when(quantity > _BULK * size, quantity).otherwise(0)
+    bulk_share = (lines.agg(F.avg(in_bulk)).first()[0] or 0) / size
     days = F.col("days")
     return (
         item_demand(stock, log)
+        .withColumn("bulk_share", F.lit(bulk_share))
         .withColumn("days", F.greatest(log_day_count(log), F.lit(1)))
         .withColumns(
             {
-                "mean_units": F.col("mean_units") + F.coalesce(size, F.lit(1)) / days,
-                "sd_units": F.sqrt(F.pow("sd_units", 2) + F.coalesce(square, F.lit(1)) / days),
+                "mean_units": F.col("mean_units") + size / days,
+                "sd_units": F.sqrt(F.pow("sd_units", 2) + square / days),
             }
         )
     )
@@ -126,9 +134,12 @@ def _warehouse_options(
         F.sum(F.pow("sd_units", 2)).alias("daily_variance"),
         # A store that orders in lots adds a sixth of the lot's square to the variance upstream.
         F.sum(F.pow("lot", 2) / 6).alias("lot_variance"),
+        (F.sum(F.col("lot") * F.col("mean_units")) / F.sum("mean_units")).alias("store_lot"),
     )
     mean, lead, spread = F.col("mean_units"), F.col("lead_days"), F.col("spread")
-    lot, safety = F.col("order_quantity"), F.col("rop") - mean * lead
+    # A store's order leaves only whole, so the last units of a lot are as good as missing.
+    stranded = (F.col("store_lot") - 1) / 2
+    lot, safety = F.col("order_quantity"), F.col("rop") - mean * lead - stranded
     short = _shortage(safety, spread)
     # While a cycle's shortage lasts, half of it is outstanding on average.
     backorders = short * (short + spread) / 2 / lot
@@ -139,14 +150,14 @@ def _warehouse_options(
         .withColumn("spread", _spread(F.col("daily_variance") * lead + F.col("lot_variance")))
         .withColumns(
             {
-                "rop": _whole_units(mean * lead + F.col("safety_factor") * spread),
+                "rop": _whole_units(mean * lead + stranded + F.col("safety_factor") * spread),
                 "order_quantity": F.ceil(mean * F.greatest(lead, F.lit(WAREHOUSE_COVER_DAYS))),
             }
         )
         .withColumns(
             {
                 "fill_rate": 1 - (short - _shortage(safety + lot, spread)) / lot,
-                "mean_stock": lot / 2 + safety + backorders,
+                "mean_stock": lot / 2 + safety + stranded + backorders,
                 "wait_days": backorders / mean,
             }
         )
@@ -163,7 +174,8 @@ def _store_policies(lots: DataFrame, fill_rate: float) -> DataFrame:
     # The mean is itself an estimate, whose error lasts through the whole lead time.
     demand_variance = F.pow("sd_units", 2) * lead * (1 + lead / F.col("days"))
     variance = demand_variance + wait_variance + undershoot_variance
-    allowed = F.col("lot") * (1 - fill_rate) / fill_rate
+    loss = F.greatest(1 - fill_rate - F.col("bulk_share"), F.lit((1 - fill_rate) / 4))
+    allowed = F.col("lot") * loss / (1 - loss)
     lot, safety = F.col("order_quantity"), F.col("rop") - at_risk
     short = _shortage(safety, spread)
     return (

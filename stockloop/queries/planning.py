@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloop.models import shelf_demand as shelves
 from stockloop.models import stock_policy, unconstrained
 from stockloop.plans import learning
 from stockloop.sources.job_folder import JobFolder
@@ -57,6 +58,11 @@ def unconstrained_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return unconstrained.unconstrained_demand(*inputs)
 
 
+def shelf_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store item's daily demand and lost units, from its recorded stock and sales."""
+    return shelves.shelf_demand(read_table(spark, data_dir, "shelf_days"))
+
+
 def two_level_stock_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder points and order sizes that meet the fill-rate target with the least stock."""
     names = ("store_stock", "warehouse_stock", "transaction_log", "order_messages")

@@ -50,6 +50,9 @@ TABLES = {
     "stock_overrides": (
         "seq bigint, ts timestamp_ntz, retail_id string, upc string, quantity bigint"
     ),
+    "shelf_days": (
+        "retail_id string, upc string, ts timestamp_ntz, available_units bigint, sold_units bigint"
+    ),
     "products": f"upc string, product_id string, {_PRODUCT}",
     "category_bands": "category string, lo int, hi int",
     "stores": "retail_id string, city string, store_name string, address string, phone string",

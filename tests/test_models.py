@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloop.models import stock_policy, unconstrained
+from stockloop.models.shelf_demand import shelf_demand
 from stockloop.plans import learning
 from stockloop.queries import planning
 from stockloop.queries.common import LINES_CTE, ORDERS_CTE
@@ -260,6 +261,38 @@ def test_unconstrained_demand_is_never_below_sales(spark, data_dir):
         assert 0 <= row.sold_out_share < 1 and (row.stockouts or not row.lost_units)
 
 
+def test_shelf_records_predict_the_demand_seen_once_shelves_are_full(spark, sample_dir):
+    records, full = read_table(spark, sample_dir, "shelf_days"), F.col("ts") >= "2023-12-18"
+    later = records.where(full).where("sold_units between 0 and available_units").distinct()
+    seen = later.groupBy("retail_id", "upc").agg(F.avg("sold_units").alias("seen"))
+    scarce = shelf_demand(records.where(~full)).where("sold_out_days > days / 3")
+    sums = F.sum("daily_demand"), F.sum(F.col("sold_units") / F.col("days")), F.sum("seen")
+    estimated, sold_then, wanted = scarce.join(seen, ["retail_id", "upc"]).agg(*sums).first()
+    assert sold_then < 0.6 * wanted and estimated == pytest.approx(wanted, rel=0.1)
+
+
+def test_unusable_shelf_records_are_skipped_and_every_item_has_a_row(spark):
+    counts = {
+        "ample": [(9, 2), (9, 3), (None, 1), (5, -1), (2, 7)],
+        "always out": [(3, 3), (1000, 1000)],
+        "empty": [(0, 0)],
+        "unusable": [(1, None)],
+    }
+    days = [
+        ("s", upc, NOON + timedelta(days=7 * week), *day)
+        for upc in counts
+        for week, day in enumerate(counts[upc])
+    ]
+    found = shelf_demand(table(spark, "shelf_days", days * 2))
+    assert tuples(found, "upc", "days", "sold_units", "sold_out_days", F.col("lost_units") > 0) == [
+        ("always out", 2, 1003, 2, True),
+        ("ample", 2, 5, 0, False),
+        ("empty", 1, 0, 1, True),
+        ("unusable", 0, 0, 0, False),
+    ]
+    assert all(0 < row.daily_demand < 2000 for row in found.collect())
+
+
 POLICY_INPUTS = ("store_stock", "warehouse_stock", "transaction_log", "order_messages")
 
 
@@ -280,7 +313,9 @@ def test_the_chosen_policy_holds_no_more_than_any_single_option(spark, awkward_d
     assert least and held(cover_days=covers, safety_factors=factors) == pytest.approx(least)
 
 
-def test_stores_and_warehouse_together_meet_the_target_on_held_out_days(spark, sample_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_stores_and_warehouse_together_meet_the_target_on_held_out_days(spark, samples, scale):
+    sample_dir = str(samples / scale)
     stock, warehouse, log, messages = read_tables(spark, sample_dir, *POLICY_INPUTS)
     days, wanted = log_days(sample_dir)[-14:], defaultdict(Counter)
     for line in sold(sample_dir, "quantity > 0"):

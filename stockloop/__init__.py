@@ -11,5 +11,6 @@ next reorder points. Each package builds on those listed before it:
 - ``streaming``: Structured Streaming jobs.
 - ``queries``: ready-made reports over a folder of tables.
 
-``cli`` runs any job or report from the command line.
+``cli`` runs any job or report from the command line. The optional package ``llm`` prepares text for
+language-model training; nothing else depends on it.
 """

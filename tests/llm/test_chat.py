@@ -60,3 +60,9 @@ def test_ties_repeats_and_long_conversations(spark):
 
 def test_no_messages_give_no_conversations(spark):
     assert chat.format_conversations(table(spark, MESSAGES, [])).collect() == []
+
+
+def test_formatting_is_one_shuffle_without_python(spark, capsys):
+    chat.format_conversations(table(spark, MESSAGES, [(1, 0, "user", "hi")])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan

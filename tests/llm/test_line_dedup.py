@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stockloop.llm import line_dedup
+from stockloop.llm.cluster import stored
 from stockloop.llm.line_dedup import dedupe_lines
 from stockloop.llm.similarity import bucket_masks, edit_similar
 from tests.building import table
@@ -104,6 +105,14 @@ def test_leaders_lose_no_link(spark, as_on_a_cluster, percent, blocks):
     assert tuples(found, "doc_id", "text") == expected
 
 
+def test_no_step_runs_python_or_a_cross_join(spark, monkeypatch, capsys):
+    monkeypatch.setattr(line_dedup, "stored", lambda rows: rows.explain() or stored(rows))
+    dedupe_lines(cluttered(spark, ODD_ROWS)).explain()
+    plans = capsys.readouterr().out
+    assert "levenshtein" in plans
+    assert not regex.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
+
+
 def test_odd_rows_blank_lines_and_long_texts(spark):
     dice = random.Random(10)
     long, many = prose(dice, 5000), "\n".join(prose(dice, 12) for _ in range(3000))

@@ -18,6 +18,7 @@ SURE_BITS = 3
 # Votes are counted many to a number: for a few words in each of its bytes, then in its two halves.
 _EACH_BYTE, _EACH_HALF = 0x0101010101010101, 0x0000000100000001
 _WORDS_PER_ROW, _MOST_VOTES = 4, 31
+_LONG_TEXT = 2000
 
 
 def simhashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -76,7 +77,8 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether one minus the Levenshtein distance over the longer length is ``min_similarity``.
 
     That distance costs the square of the length, so cheaper upper bounds of it come first: retyping
-    each word that differs, then editing whole pieces of words, each at the cost of the longest.
+    each word that differs, or in a long text all between the common ends, and then editing whole
+    pieces of words, each at the cost of the longest.
     """
     longer = F.greatest(F.length(a), F.length(b))
     allowed = (longer - F.ceil(longer * F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
@@ -90,12 +92,25 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     retyped = F.zip_with(F.split(a, " "), F.split(b, " "), retyping)
     tests = [
         F.aggregate(retyped, F.lit(0), lambda total, cost: total + cost) <= allowed,
+        (longer > _LONG_TEXT) & (longer - _common_ends(a, b) <= allowed),
         *(within(allowed / size, _pieces(a, size), _pieces(b, size)) for size in (8, 3)),
         within(allowed, a, b),
     ]
     return (F.abs(F.length(a) - F.length(b)) <= allowed) & reduce(operator.or_, tests)
 
 
+def _common_ends(a: Column, b: Column) -> Column:
+    """The length of the words that both texts begin with, plus that of those they end with."""
+
+    def leading(these: Column, those: Column) -> Column:
+        equal = F.array_append(F.zip_with(these, those, lambda x, y: x.eqNullSafe(y)), False)
+        count = (F.array_position(equal, False) - 1).cast("int")
+        return F.length(F.array_join(F.slice(these, 1, count), " "))
+
+    words = F.split(a, " "), F.split(b, " ")
+    return leading(*words) + leading(*map(F.reverse, words))
+
+
 def _pieces(text: Column, size: int) -> Column:
     """Words cut into pieces of at most ``size``, each as one of a million letters, by its hash."""
     pieces = F.regexp_extract_all(text, F.lit(f"(?s)[^ ]{{0,{size - 1}}}."), 0)

@@ -88,6 +88,18 @@ def test_shortcuts_agree_with_the_edit_distance(spark):
     assert tuples(found) == sorted(expected) and 50 < sum(row[2] for row in expected) < 250
 
 
+def test_one_changed_stretch_of_a_long_text_is_measured_exactly(spark):
+    ends, huge = " ".join(["same"] * 320), normalised(prose(random.Random(13), 300_000))
+    # 800 letters are exactly a fifth of the text that they stand in.
+    pairs = [(n, *(f"{ends} {letter * n} {ends}" for letter in "xy")) for n in (800, 801)]
+    pairs.append((0, f"{huge} {huge}", f"{huge} inserted {huge}"))
+    similar = edit_similar(F.col("a"), F.col("b"), 0.8)
+    assert tuples(table(spark, "n int, a string, b string", pairs).where(similar), "n") == [
+        (0,),
+        (800,),
+    ]
+
+
 @pytest.mark.parametrize("percent, blocks", [(80, 5), (97, 4)])
 def test_leaders_lose_no_link(spark, as_on_a_cluster, percent, blocks):
     dice, lines = random.Random(percent), []

@@ -3,30 +3,36 @@
 1. A line is normalised to its lower-case words and gets a 64-bit SimHash. Equal lines are merged.
 2. The hash is cut into blocks. Two hashes that differ in at most three bits agree in all blocks but
    three, so they meet in one of the buckets that leave out three (Manku et al., 2007).
-3. Two lines of a bucket are linked if their hashes are near and their edit similarity is high.
-4. Of each connected group, only the first occurrence in the corpus stays.
+3. Most similar lines differ in more bits than that, so all lines also go into ``edit_buckets``,
+   where they meet by their characters, however far apart their hashes are.
+4. Two lines of a bucket are linked if their edit similarity is high.
+5. Of each connected group, only the first occurrence in the corpus stays.
 
 A bucket's lines are compared with its leader. Those that match are connected through it, so only
-the others need comparing with everyone: a large group of near copies costs linear work and loses
-no link. Lines travel as 64-bit hashes, and only candidates have their text fetched.
+lines that are still apart need comparing with each other: a large group of near copies costs linear
+work and loses no link. Lines travel through the buckets as 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloop.llm.cluster import stored
 from stockloop.llm.documents import document_key, keyed_rows
-from stockloop.llm.similarity import SURE_BITS, bucket_masks, edit_similar, simhashes
+from stockloop.llm.edit_buckets import edit_buckets
+from stockloop.llm.similarity import SURE_BITS, allowed_edits, bucket_masks, edit_similar, simhashes
 from stockloop.operators.components import component_roots
-from stockloop.operators.joins import lookup
 
 MIN_SIMILARITY = 0.8
 BLOCKS = 5
-# Lines of one bucket are compared if their hashes differ in at most this many bits.
+# Lines of one SimHash bucket are compared if their hashes differ in at most this many bits.
 NEAR_BITS = 10
 
+# The edit buckets are shuffled in this many parts, one after another, to need less disk at once.
+_PARTS = 4
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -50,16 +56,14 @@ def dedupe_lines(
     if blocks <= SURE_BITS:
         raise ValueError(f"more than {SURE_BITS} blocks are needed")
     lines = stored(distinct_lines(documents))
-    members = stored(_bucket_members(lines, blocks))
-    texts = stored(_normalised_texts(documents, members))
-    roots = component_roots(_links(members, texts, min_similarity)).toDF("line_hash", "root")
+    texts = stored(_normalised_texts(documents))
+    links = _links(_all_followers(lines, texts, min_similarity, blocks), texts, min_similarity)
     firsts = (
-        texts.join(roots, "line_hash", "left")
+        lines.join(component_roots(links).toDF("line_hash", "root"), "line_hash", "left")
         .groupBy(F.coalesce("root", "line_hash"))
         .agg(F.min("line").alias("line"))
     )
-    # All distinct lines are switched on, the candidates off, and each group's first on again.
-    kept = stored(_switched_on(lines, texts, firsts))
+    kept = stored(_by_document(firsts))
     rows = keyed_rows(documents).join(kept.hint("shuffle_hash"), "document", "left")
     if drop_emptied:
         had_words = F.col("row.text").rlike(_WORD).eqNullSafe(True)
@@ -109,75 +113,98 @@ def _bucket_members(lines: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def _normalised_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = (
-        members.select("line.document.*", "line.number")
-        .groupBy("id", "text_hash")
-        .agg(F.collect_set("number").alias("numbers"))
-        .select(F.struct("id", "text_hash").alias("document"), "numbers")
+def _normalised_texts(documents: DataFrame) -> DataFrame:
+    """The ``line_hash``, ``copies``, normalised ``text`` and ``length`` of each line with words."""
+    return (
+        documents.select(F.explode(F.split("text", "\n")).alias("written"))
+        .groupBy("written")
+        .agg(F.count("*").alias("copies"))
+        .where(F.col("written").rlike(_WORD))
+        .withColumn("text", F.array_join(_words("written"), " "))
+        .select(F.xxhash64("written").alias("line_hash"), "copies", "text")
+        .withColumn("length", F.length("text"))
     )
 
-    def fetched(number: Column) -> Column:
-        written = F.col("lines")[number]
-        return F.struct(
-            F.xxhash64(written).alias("line_hash"),
-            F.struct("document", number.alias("number")).alias("line"),
-            F.array_join(_words(written), " ").alias("text"),
-        )
 
+def _all_followers(
+    lines: DataFrame, texts: DataFrame, min_similarity: float, blocks: int
+) -> DataFrame:
+    """The followers in both kinds of bucket, with their ``simhash`` or else their ``length``."""
+    placed = edit_buckets(texts, min_similarity)
+    parts = [placed.where(F.pmod("bucket", F.lit(_PARTS)) == part) for part in range(_PARTS)]
+    parts.append(_bucket_members(lines, blocks).drop("line"))
+    return reduce(
+        lambda some, more: some.unionByName(more, allowMissingColumns=True),
+        [stored(_followers(part)) for part in parts],
+    )
+
+
+def _followers(members: DataFrame) -> DataFrame:
+    """Each ``member`` of a ``bucket`` but its leader, which stands beside it as the ``other``."""
+    bucket = Window.partitionBy("bucket")
+    # The most copied line is the likeliest original of the others.
+    member = F.struct("copies", *members.drop("bucket", "copies").columns)
     return (
-        documents.select(document_key().alias("document"), "text")
-        .join(stored(wanted).hint("shuffle_hash"), "document")
-        .withColumn("lines", F.split("text", "\n"))
-        .select(F.inline(F.transform("numbers", fetched)))
-        .distinct()
+        members.withColumn("size", F.count("*").over(bucket))
+        .where(F.col("size") > 1)
+        .select("bucket", member.alias("member"), F.max(member).over(bucket).alias("other"))
+        .where(F.col("member.line_hash") != F.col("other.line_hash"))
     )
 
 
-def _links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _links(followers: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Hashes ``a`` and ``b`` of similar lines, which connect all that any such pair connects."""
     member, other = F.col("member"), F.col("other")
-    different = member.line_hash != other.line_hash
     near = F.bit_count(member.simhash.bitwiseXOR(other.simhash)) <= NEAR_BITS
+    allowed = allowed_edits(F.greatest(member.length, other.length), min_similarity)
+    possible = F.coalesce(near, F.abs(member.length - other.length) <= allowed)
     a, b = F.least(member.line_hash, other.line_hash), F.greatest(member.line_hash, other.line_hash)
-    members = members.select("bucket", F.struct("copies", "line_hash", "simhash").alias("member"))
     texts = texts.select("line_hash", "text")
 
     def similar(pairs: DataFrame) -> DataFrame:
         return stored(
-            pairs.where(near)
-            .select(a.alias("a"), b.alias("b"))
-            .distinct()
+            stored(pairs.where(possible).select(a.alias("a"), b.alias("b")).distinct())
             .join(texts.toDF("a", "a_text"), "a")
             .join(texts.toDF("b", "b_text"), "b")
             .where(edit_similar(F.col("a_text"), F.col("b_text"), min_similarity))
             .select("a", "b")
         )
 
-    # The most copied line is the likeliest original of the others.
-    leaders = members.groupBy("bucket").agg(F.max("member").alias("other"))
-    followers = stored(lookup(members, leaders, ["bucket"]).where(different))
     with_leader = similar(followers)
-    outsiders = followers.withColumns({"a": a, "b": b}).join(with_leader, ["a", "b"], "left_anti")
-    rest = followers.select("bucket", member.alias("other"))
+    apart = stored(_still_apart(followers, component_roots(with_leader)))
+    outsiders = apart.where("outside").select("bucket", "member", "group")
+    rest = apart.select("bucket", member.alias("other"), F.col("group").alias("larger"))
     return with_leader.union(
-        similar(outsiders.select("bucket", "member").join(rest, "bucket").where(different))
+        similar(outsiders.join(rest, "bucket").where(F.col("group") < F.col("larger")))
+    )
+
+
+def _still_apart(followers: DataFrame, roots: DataFrame) -> DataFrame:
+    """Where a bucket holds several groups, each member's ``group``, ordered by its size there.
+
+    All but the members of the largest are ``outside``.
+    """
+    bucket = Window.partitionBy("bucket")
+    size = F.count("*").over(Window.partitionBy("bucket", "root"))
+    return (
+        followers.join(roots, F.col("member.line_hash") == F.col("node"), "left")
+        .select("bucket", "member", F.coalesce("root", "member.line_hash").alias("root"))
+        .withColumn("mixed", F.min("root").over(bucket) != F.max("root").over(bucket))
+        .where("mixed")
+        .select("bucket", "member", F.struct(size.alias("size"), "root").alias("group"))
+        .withColumn("outside", F.col("group") != F.max("group").over(bucket))
     )
 
 
-def _switched_on(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Per ``document``, the lines that an odd number of tables list, as a map of 64-bit words."""
-    switches = first.select("line")
-    for table in others:
-        switches = switches.union(table.select("line"))
+def _by_document(lines: DataFrame) -> DataFrame:
+    """Per ``document``, the numbers of its ``lines``, as a map of 64-bit words."""
     number = F.col("line.number")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)
     return (
-        switches.select("line.document.*", F.shiftright(number, 6).alias("at"), bit.alias("bit"))
+        lines.select("line.document.*", F.shiftright(number, 6).alias("at"), bit.alias("bit"))
         .repartition("id", "text_hash")
         .groupBy("id", "text_hash", "at")
-        .agg(F.bit_xor("bit").alias("bits"))
-        .where(F.col("bits") != 0)
+        .agg(F.bit_or("bit").alias("bits"))
         .groupBy("id", "text_hash")
         .agg(F.map_from_entries(F.collect_list(F.struct("at", "bits"))).alias("kept"))
         .select(F.struct("id", "text_hash").alias("document"), "kept")

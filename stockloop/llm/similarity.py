@@ -73,6 +73,11 @@ def bucket_masks(blocks: int) -> list[int]:
     ]
 
 
+def allowed_edits(longer: Column, min_similarity: float) -> Column:
+    """The most edits between two similar texts, given the length of the ``longer`` one."""
+    return (longer - F.ceil(longer * F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
+
+
 def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether one minus the Levenshtein distance over the longer length is ``min_similarity``.
 
@@ -81,7 +86,7 @@ def edit_similar(a: Column, b: Column, min_similarity: float) -> Column:
     pieces of words, each at the cost of the longest.
     """
     longer = F.greatest(F.length(a), F.length(b))
-    allowed = (longer - F.ceil(longer * F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
+    allowed = allowed_edits(longer, min_similarity)
 
     def retyping(word: Column, other: Column) -> Column:
         return F.when(word == other, 0).otherwise(F.greatest(F.length(word), F.length(other)) + 1)

@@ -4,7 +4,6 @@ from itertools import combinations
 import numpy as np
 import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from stockloop.llm import line_dedup
@@ -15,23 +14,11 @@ from tests.building import table
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_ROWS, cluttered, edited, groups, prose
 
-SPARK_HASH_SEED = 42
-
 
 def normalised(line):
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash(line):
-    words = set(line.encode().split())
-    votes = [(xxhash.xxh64_intdigest(w, SPARK_HASH_SEED), max(len(w) - 2, 1)) for w in words]
-    return sum(
-        1 << bit
-        for bit in range(64)
-        if sum(weight if digest >> bit & 1 else -weight for digest, weight in votes) > 0
-    )
-
-
 def edit_distance(a, b):
     letters, steps = np.array([*b]), np.arange(len(b) + 1)
     row = steps
@@ -41,20 +28,15 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def brute_force(records, percent, blocks):
+def brute_force(records, percent):
     """Compare all pairs of distinct lines, and keep the first line of each group."""
-    hashes = {normalised(line): None for _, text in records for line in text.split("\n")}
-    hashes = {line: simhash(line) for line in hashes}
+    lines = {normalised(line) for _, text in records for line in text.split("\n")}
 
     def linked(a, b):
-        differing = hashes[a] ^ hashes[b]
-        return (
-            differing.bit_count() <= line_dedup.NEAR_BITS
-            and any(differing & mask == 0 for mask in bucket_masks(blocks))
-            and 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b))
-        )
-
-    found = groups(hashes, (pair for pair in combinations(hashes, 2) if linked(*pair)))
+        allowed = (100 - percent) * max(len(a), len(b)) // 100
+        return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+
+    found = groups(lines, (pair for pair in combinations(lines, 2) if linked(*pair)))
     unseen = {line: group for group in found for line in group}
     for doc_id, text in sorted(records):
         kept = []
@@ -111,12 +93,26 @@ def test_leaders_lose_no_link(spark, as_on_a_cluster, percent, blocks):
         lines += family + [" ".join(dice.sample(family[0].split(), length))] * 20
     dice.shuffle(lines)
     records = [(n, "\n".join(lines[n::40])) for n in dice.sample(range(40), 40)]
-    expected = [*brute_force(records, percent, blocks)]
+    expected = [*brute_force(records, percent)]
     assert sum(len(text.splitlines()) for _, text in expected) < len({*map(normalised, lines)}) - 10
     found = dedupe_lines(cluttered(spark, records), percent / 100, blocks)
     assert tuples(found, "doc_id", "text") == expected
 
 
+def test_lines_of_any_length_go_by_edit_similarity_alone(spark):
+    dice, lines = random.Random(14), []
+    # Made up for the test: lines with replaced words, and lines with one typo or lost letter.
+    for length in (1, 2, 3, 5, 8, 12, 20, 40) * 4:
+        line = prose(dice, length)
+        place = dice.randrange(len(line) - 1)
+        lines += [line, edited(dice, line, 1 + length // 10)]
+        lines += [f"{line[:place]}é{line[place + 1 :]}", f"{line[:place]}{line[place + 1 : -1]}s"]
+    records = [*enumerate(lines)]
+    expected = [*brute_force(records, 80)]
+    assert 60 < sum(not text for _, text in expected) < 96
+    assert tuples(dedupe_lines(cluttered(spark, records)), "doc_id", "text") == expected
+
+
 def test_no_step_runs_python_or_a_cross_join(spark, monkeypatch, capsys):
     monkeypatch.setattr(line_dedup, "stored", lambda rows: rows.explain() or stored(rows))
     dedupe_lines(cluttered(spark, ODD_ROWS)).explain()

@@ -8,9 +8,9 @@ import corpus_pipeline
 from stockloop.llm import queries
 from stockloop.llm.cluster import stored
 from stockloop.sources.tables import read_table
-from tests.building import write_rows
-from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import ODD_ROWS, prose
+from tests.building import table, write_rows
+from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS, edited, prose
 
 LAYOUTS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -70,3 +70,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert sorted(row.doc_id for row in found) == sorted(left), name
         if name != "packing":
             assert docs.dtypes == layout and all(row.n_chars == len(row.text) for row in found)
+
+
+def test_a_copy_with_edits_in_several_lines_is_gone_before_packing(spark, tmp_path):
+    dice, originals, copies = random.Random(15), [], []
+    # Made up for the test: copies with one or two other words in four of their ten lines.
+    for n in range(10):
+        lines = [prose(dice, 50) for _ in range(10)]
+        originals.append((n, "\n".join(lines)))
+        lines[::3] = [edited(dice, line, dice.randint(1, 2)) for line in lines[::3]]
+        copies.append((100 + n, "\n".join(lines)))
+    docs, folder = table(spark, DOCUMENTS, originals + copies), folder_of(tmp_path)
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stored(stage(spark, docs, folder))
+    assert tuples(docs) == originals

@@ -98,18 +98,20 @@ def host_reputation(
     """The ``trust``, ``distrust`` and ``verdict`` of every ``host`` that ``seeds`` reach.
 
     Each seed starts with a score of 1, so scores keep their meaning in a graph of any size. At
-    each step a host passes on ``damping`` of what it just received, in equal shares, until less
-    than ``tolerance`` of the starting amount is still moving. A seed keeps its own verdict, block
-    if it has both. Another host is blocked if its distrust is at least ``min_distrust`` and
-    exceeds its trust. Links with a null end are ignored, and repeated links and seeds count once.
+    each step a host passes on ``damping`` of what it just received, in equal shares, until all
+    further steps together could add at most ``tolerance`` to any score. A seed keeps its own
+    verdict, block if it has both. Another host is blocked if its distrust is at least
+    ``min_distrust`` and exceeds its trust. Links with a null end are ignored, and repeated links
+    and seeds count once.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     routes = stored(_routes(links))
     seeds = stored(seeds.select(F.col("verdict").alias("kind"), "host").dropna().distinct())
     scores = seeds.withColumns({"score": F.lit(1.0), "moving": F.lit(1.0)})
-    moving = start = seeds.count()
-    while moving > tolerance * start:
+    moving = seeds.count()
+    # Many small shares can meet again in one host, so the bound is on their sum.
+    while moving * damping / (1 - damping) > tolerance:
         scores = stored(_step(scores, routes, damping))
         moving = scores.agg(total("moving")).first()[0]
 

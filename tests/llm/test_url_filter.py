@@ -61,6 +61,18 @@ def test_scores_solve_the_pagerank_equations(spark, as_on_a_cluster):
         assert [found.get(host, 0) for host in range(size)] == pytest.approx(expected, abs=1e-3)
 
 
+def test_distrust_goes_on_despite_unrelated_seeds_and_tiny_shares(spark):
+    links = [("b", "a"), ("a", "spam")]
+    links += [link for n in range(2000) for link in [("hub", f"via{n}"), (f"via{n}", "casino")]]
+    seeds = [(host, BLOCK) for host in ["spam", "casino", *(f"alone{n}" for n in range(5000))]]
+    reputation = url_filter.host_reputation(
+        table(spark, "source string, target string", links),
+        table(spark, "host string, verdict string", seeds),
+    )
+    found = tuples(reputation.where("host in ('b', 'hub')"), "distrust", "verdict")
+    assert found == [(pytest.approx(0.85**2), BLOCK)] * 2
+
+
 def test_linking_to_spam_blocks_a_host_unless_it_is_trusted(spark, tmp_path):
     spam = '<a href="http://casino.test/">'
     pages = [

@@ -1,15 +1,18 @@
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from stockloop.llm import line_dedup
-from stockloop.llm.cluster import stored
+from stockloop.llm.cluster import release, stored
 from stockloop.llm.line_dedup import dedupe_lines
 from stockloop.llm.similarity import bucket_masks, edit_similar
+from stockloop.session import shared_folder
 from tests.building import table
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_ROWS, cluttered, edited, groups, prose
@@ -135,3 +138,24 @@ def test_odd_rows_blank_lines_and_long_texts(spark):
     documents = cluttered(spark, [record[:2] for record in changed] + ODD_ROWS)
     expected = [(doc_id, text) for doc_id, _, text in changed if text] + ODD_ROWS
     assert tuples(dedupe_lines(documents, drop_emptied=True)) == tuples(cluttered(spark, expected))
+
+
+def test_no_texts_sketches_or_buckets_stay_on_disk(spark):
+    scratch = Path(shared_folder(spark))
+    before = {*scratch.rglob("*.parquet")}
+    found = dedupe_lines(cluttered(spark, [(1, "one line, written twice\n" * 2)]))
+    files = {*scratch.rglob("*.parquet")} - before
+    columns = {name for file in files for name in pq.read_schema(file).names}
+    assert {"kept"} <= columns <= {"document", "kept", "a", "b", "node", "root"}
+    assert tuples(found, "text") == [("one line, written twice\n",)]
+
+
+def test_only_stored_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    copy = stored(given)
+    files = [Path(file.removeprefix("file://")) for file in copy.inputFiles()]
+    release(given, copy.limit(1))
+    assert given.count() == 3 and all(file.exists() for file in files)
+    release(copy)
+    assert not any(file.exists() for file in files)

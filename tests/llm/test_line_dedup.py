@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockloop.llm import line_dedup
 from stockloop.llm.cluster import release, stored
 from stockloop.llm.line_dedup import dedupe_lines
-from stockloop.llm.similarity import bucket_masks, edit_similar
+from stockloop.llm.similarity import _middles, bucket_masks, edit_similar
 from stockloop.session import shared_folder
 from tests.building import table
 from tests.comparing import tuples
@@ -159,3 +159,35 @@ def test_only_stored_tables_are_released(spark, tmp_path):
     assert given.count() == 3 and all(file.exists() for file in files)
     release(copy)
     assert not any(file.exists() for file in files)
+
+
+def test_lines_that_share_only_a_phrase_are_rarely_compared(spark, monkeypatch):
+    dice, compared = random.Random(16), []
+
+    def letters(words):
+        return ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(words)]
+
+    def counting(rows):
+        rows = stored(rows)
+        if rows.columns == ["a", "b"]:
+            compared.append(rows.count())
+        return rows
+
+    # Made up for the test: random letters around one of forty phrases, and copies with a typo.
+    lines = []
+    for phrase in [letters(8) for _ in range(40)] * 60:
+        before = dice.randrange(43)
+        lines.append(" ".join(letters(before) + phrase + letters(42 - before)))
+    copies = [f"é{line[1:]}" for line in lines[:20]]
+    monkeypatch.setattr(line_dedup, "stored", counting)
+    monkeypatch.setattr(line_dedup, "_ROWS_PER_PART", 50_000)
+    found = dedupe_lines(cluttered(spark, [*enumerate(lines + copies)]), drop_emptied=True)
+    assert tuples(found, "doc_id", "text") == [*enumerate(lines)]
+    assert sum(compared) < len(lines) / 6
+
+
+def test_common_ends_are_left_out_of_the_edit_distance(spark):
+    cases = [("a b c d", "a x d", "b c|x"), ("a a", "a a a", "a|a a"), ("a b", "c d", "a b|c d")]
+    middles = _middles(F.array(F.split("a", " "), F.split("b", " ")))
+    found = table(spark, "a string, b string", [case[:2] for case in cases])
+    assert tuples(found.withColumn("middles", F.array_join(middles, "|"))) == sorted(cases)

@@ -22,6 +22,10 @@ class FileSystem:
         """Whether ``path`` is a single file."""
         return self._files.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or under ``path``."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """``path`` in full, with its scheme, so that it means the same outside Spark."""
         return self._files.makeQualified(self._path(path)).toString()

@@ -35,6 +35,8 @@ from stockloop.sources.tables import stream_parquet
 _SCHEMA_FILE = "_schema.json"
 # After this many sets of changes a table is written whole again, which keeps reading it cheap.
 CHANGE_SETS = 50
+# So it is once they take more bytes than the table, and more than this.
+CHANGE_BYTES = 2**20
 
 
 class CommitConflict(FileExistsError):
@@ -136,7 +138,7 @@ class JobFolder:
         Mostly that is just those rows, so the cost of a commit follows the size of its batch.
         """
         whole = self._newest(f"table={name}")
-        if not whole or len(self._change_sets(name, whole)) >= CHANGE_SETS:
+        if not whole or self._is_outgrown(whole, self._change_sets(name, whole)):
             return {name: _overlaid(table, changed, key)}
         return {f"{name}_changes": changed.withColumn("_key", F.struct(*key))}
 
@@ -184,6 +186,10 @@ class JobFolder:
         paths = (self.path(f"version={version}/table={name}_changes") for version in later)
         return list(filter(self._files.exists, paths))
 
+    def _is_outgrown(self, whole: str, change_sets: list[str]) -> bool:
+        most = max(self._files.size(whole), CHANGE_BYTES)
+        return len(change_sets) >= CHANGE_SETS or sum(map(self._files.size, change_sets)) > most
+
     def _in_commit_order(self, pattern: str) -> list[str]:
         return sorted(self._files.glob(self.path(pattern)), key=_version_of)
 

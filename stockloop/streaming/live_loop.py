@@ -21,6 +21,7 @@ from stockloop.operators.calendar import list_days
 from stockloop.operators.messages import decode_orders
 from stockloop.plans.daily_close import daily_close
 from stockloop.schemas import FEED, OUTBOX
+from stockloop.session import scratch_path
 from stockloop.sources.broker import outbox_as_feed
 from stockloop.sources.job_folder import JobFolder
 from stockloop.streaming.feeds import archive_transactions, archived_log
@@ -28,6 +29,10 @@ from stockloop.streaming.runner import Queries
 from stockloop.streaming.stores import store_checkout
 from stockloop.streaming.warehouse import pending_orders
 
+_DAY = "arrival_day"
+# Without a pause, the waiting jobs list their folders nonstop and slow down the one at work.
+_REPLAY_TRIGGER = "200 milliseconds"
+
 
 class LiveLoop:
     """Checkout, archiving and order intake under ``folder``. They run inside a ``with`` block."""
@@ -120,18 +125,31 @@ def replay_live(
     folder: JobFolder, feed: DataFrame, stock: DataFrame, warehouse: DataFrame
 ) -> DataFrame:
     """Play a recorded feed through the loop one day of arrival at a time; return its report."""
-    tills = feed.where(topic_matches(TILL_TOPICS))
+    tills = _filed_by_day(feed.where(topic_matches(TILL_TOPICS)))
     inbox = JobFolder(folder.spark, folder.path("inbox"))
     arrivals = inbox.follow("tills", FEED)
 
     def send(day: date) -> None:
-        arrived = tills.where(day_of("received_at") == day_literal(day))
+        arrived = tills.where(F.col(_DAY) == F.unix_date(day_literal(day))).drop(_DAY)
         inbox.commit_batch("replay", day.toordinal(), lambda: {"tills": arrived})
 
-    with LiveLoop(folder, arrivals, stock, warehouse, every="0 seconds") as loop:
+    with LiveLoop(folder, arrivals, stock, warehouse, every=_REPLAY_TRIGGER) as loop:
         # Even an empty feed gets one day, so that every job has its tables.
         for day in list_days(tills, "received_at") or [date.min]:
             send(day)
             loop.close_day(day)
             loop.catch_up()
     return loop.report()
+
+
+def _filed_by_day(feed: DataFrame) -> DataFrame:
+    """``feed`` in a folder per day of arrival, each with a file per core.
+
+    A recording is in order of time, so a day lies in very few of its files, and as few tasks would
+    decode it. This also reads the recording once rather than for every day.
+    """
+    spark, dated = feed.sparkSession, feed.withColumn(_DAY, F.unix_date(day_of("received_at")))
+    path = scratch_path(spark, "feed")
+    spread = dated.repartition(spark.sparkContext.defaultParallelism, "seq")
+    spread.write.partitionBy(_DAY).parquet(path)
+    return spark.read.schema(dated.schema).parquet(path)

@@ -26,7 +26,7 @@ from stockloop.operators.settlement.events import (
 )
 from stockloop.operators.settlement.replay import replay
 from stockloop.schemas import ITEM_KEY
-from stockloop.session import checkpoint
+from stockloop.session import checkpoint, sized
 from stockloop.sources.job_folder import JobFolder, Tables
 from stockloop.streaming.runner import Queries, commit_batches, commit_in_order, uncut
 
@@ -47,7 +47,7 @@ def store_checkout(
 
     def settle(batch: DataFrame) -> Tables:
         shelves = folder.latest("store_stock", stock)
-        return _checkout_tables(folder, shelves, checkpoint(replay(shelves, batch)))
+        return _checkout_tables(folder, shelves, sized(replay(shelves, batch)))
 
     return [commit_in_order(_arrivals(feed, deliveries), "at", folder, settle, every, batch_limit)]
 
@@ -73,7 +73,7 @@ def stock_journal(
         commands = original_messages(events, OVERRIDE)
         matched = inventory.matched_commands(commands, shelves)
         per_item = with_overrides(events.where(F.col("step") != OVERRIDE), matched)
-        ledger = checkpoint(replay(shelves, per_item))
+        ledger = sized(replay(shelves, per_item))
         tables = _checkout_tables(folder, shelves, ledger)
         kind, failure = F.lit("delivery").alias("kind"), F.col("reason").alias("failure")
         failed = tables["failed_deliveries"].select(kind, "seq", "ts", *ITEM_KEY, failure)

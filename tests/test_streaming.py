@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stockloop.operators import orders
 from stockloop.operators.messages import decode_orders
@@ -17,7 +18,7 @@ from stockloop.queries.supply import DISPATCH_ORDERS_SQL, RESERVE_WAREHOUSE_STOC
 from stockloop.schemas import ORDER_MESSAGES
 from stockloop.sources.job_folder import JobFolder
 from stockloop.sources.tables import read_table, read_tables, stream_parquet, stream_table
-from stockloop.streaming import feeds, stores, totals, warehouse
+from stockloop.streaming import feeds, live_loop, stores, totals, warehouse
 from stockloop.streaming.runner import commit_batches, commit_in_order, wait_for
 from tests import brute_force
 from tests.building import NOON, basket, item, order, read_rows, sale, table, write_rows
@@ -414,3 +415,20 @@ def test_the_live_loop_agrees_with_trading_day_by_day(spark, awkward_dir):
     assert all(row["archived"] == row["accepted"] for row in report)
     assert all(row["orders_dispatched"] == row["orders_queued"] for row in report)
     assert sum(row["orders_dispatched"] for row in report) > 0
+
+
+def test_a_day_of_one_recorded_file_is_decoded_by_several_tasks(spark):
+    feed = table(spark, "broker_messages", [basket(seq) for seq in range(200)]).coalesce(1)
+    filed = live_loop._filed_by_day(feed)
+    assert_same_rows(filed.select(*feed.columns), feed)
+    tasks = filed.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_stock_is_written_whole_once_its_changes_outweigh_it(spark, folder, monkeypatch):
+    monkeypatch.setattr("stockloop.sources.job_folder.CHANGE_BYTES", 0)
+    for level in range(5):
+        stock = table(spark, "store_stock", [item(f"p{number}", level) for number in range(50)])
+        folder.commit(folder.changes("stock", folder.latest("stock", stock), stock, ["upc"]))
+    assert tuples(folder.latest("stock"), "stock_level") == [(4,)] * 50
+    assert 1 < len([*Path(folder.root).glob("*/table=stock")]) < 5

@@ -1,6 +1,7 @@
 """Transactions as JSON files: one array per file, or one object per line.
 
-An array cannot be split between tasks, so prefer ``lines`` for large files.
+An array cannot be split between tasks, so prefer ``lines`` for large files. Compressed files
+cannot be split either, so they are written small. The reader knows them by their names.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from stockloop.functions.times import parse_iso
 from stockloop.schemas import TOTAL, shopping_list
 
 LAYOUTS = ("array", "lines")
+_LINES_PER_COMPRESSED_FILE = 100_000
 
 _SALE = f"""
     txn_id string, date string, client_id string, shopping_list {shopping_list()},
@@ -30,8 +32,13 @@ def read_transactions(spark: SparkSession, path: str, layout: str = "lines") ->
     return sales.select("txn_id", ts, "client_id", "shopping_list", "total_cost")
 
 
-def write_transactions(transactions: DataFrame, path: str, layout: str = "lines") -> None:
-    """Export ``transactions`` to a new folder. Each array file holds one Arrow batch of them."""
+def write_transactions(
+    transactions: DataFrame, path: str, layout: str = "lines", compression: str | None = None
+) -> None:
+    """Export ``transactions`` to a new folder. Each array file holds one Arrow batch of them.
+
+    Plain JSON is many times the size of the log; a ``compression`` such as ``gzip`` saves most.
+    """
 
     def as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,9 +47,14 @@ def write_transactions(transactions: DataFrame, path: str, layout: str = "lines"
 
     texts = transactions.select(sale_json().alias("value"))
     if _is_array(layout):
-        texts.mapInArrow(as_arrays, "value string").write.option("maxRecordsPerFile", 1).text(path)
+        texts, rows_per_file = texts.mapInArrow(as_arrays, "value string"), 1
     else:
-        texts.write.text(path)
+        rows_per_file = _LINES_PER_COMPRESSED_FILE if compression else None
+    # Higher levels of gzip take several times as long and save little more.
+    writer = texts.write.option("zlib.compress.level", "BEST_SPEED")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.text(path, compression=compression)
 
 
 def _is_array(layout: str) -> bool:

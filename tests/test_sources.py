@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import date, datetime
 from decimal import Decimal
@@ -161,3 +162,13 @@ def test_kafka_records_keep_their_order_and_stay_distinct(spark):
     feed = broker.kafka_as_feed(table(spark, layout, received)).collect()
     seqs = [row.seq for row in feed]
     assert len(set(seqs)) == 6 and seqs[::2] == sorted(seqs[::2]) and feed[0].payload == "é"
+
+
+@pytest.mark.parametrize("layout", transaction_files.LAYOUTS)
+def test_compressed_json_files_round_trip_in_half_the_space(spark, awkward_dir, tmp_path, layout):
+    log, path = read_table(spark, awkward_dir, "transaction_log"), str(tmp_path / "sales")
+    transaction_files.write_transactions(log, path, layout, compression="gzip")
+    read_back = transaction_files.read_transactions(spark, path, layout)
+    assert_same_rows(read_back, log.select(*SALE_FIELDS))
+    files = [file.read_bytes() for file in Path(path).glob("part-*")]
+    assert 2 * sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files)

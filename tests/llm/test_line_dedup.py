@@ -12,7 +12,6 @@ from stockloop.llm import line_dedup
 from stockloop.llm.cluster import release, stored
 from stockloop.llm.line_dedup import dedupe_lines
 from stockloop.llm.similarity import _middles, bucket_masks, edit_similar
-from stockloop.session import shared_folder
 from tests.building import table
 from tests.comparing import tuples
 from tests.llm.corpus import ODD_ROWS, cluttered, edited, groups, prose
@@ -140,11 +139,10 @@ def test_odd_rows_blank_lines_and_long_texts(spark):
     assert tuples(dedupe_lines(documents, drop_emptied=True)) == tuples(cluttered(spark, expected))
 
 
-def test_no_texts_sketches_or_buckets_stay_on_disk(spark):
-    scratch = Path(shared_folder(spark))
-    before = {*scratch.rglob("*.parquet")}
+def test_no_texts_sketches_or_buckets_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockloop.session.shared_folder", lambda spark: str(tmp_path))
     found = dedupe_lines(cluttered(spark, [(1, "one line, written twice\n" * 2)]))
-    files = {*scratch.rglob("*.parquet")} - before
+    files = tmp_path.rglob("*.parquet")
     columns = {name for file in files for name in pq.read_schema(file).names}
     assert {"kept"} <= columns <= {"document", "kept", "a", "b", "node", "root"}
     assert tuples(found, "text") == [("one line, written twice\n",)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockloop.llm import line_dedup
 from stockloop.llm.cluster import release, stored
+from stockloop.llm.edit_buckets import _BITMAP
 from stockloop.llm.line_dedup import dedupe_lines
 from stockloop.llm.similarity import _middles, bucket_masks, edit_similar
 from tests.building import table
@@ -189,3 +190,60 @@ def test_common_ends_are_left_out_of_the_edit_distance(spark):
     middles = _middles(F.array(F.split("a", " "), F.split("b", " ")))
     found = table(spark, "a string, b string", [case[:2] for case in cases])
     assert tuples(found.withColumn("middles", F.array_join(middles, "|"))) == sorted(cases)
+
+
+def test_lines_that_share_a_passage_make_no_row_for_each_pair(spark, as_on_a_cluster, monkeypatch):
+    dice, pairs = random.Random(17), []
+
+    def letters(count):
+        return "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    def counting(rows):
+        rows = stored(rows)
+        if rows.columns == ["a", "b"]:
+            pairs.append(rows.count())
+        return rows
+
+    # Made up for the test: one passage with unlike endings, and copies with a typo. The passage
+    # alone leads most buckets, but is too short to match any of the others.
+    passage = letters(160)
+    lines = [passage] + [f"{passage} {letters(70)}" for _ in range(250)]
+    copies = [f"{line[:-1]}é" for line in lines[1:40]]
+    monkeypatch.setattr(line_dedup, "stored", counting)
+    found = dedupe_lines(cluttered(spark, [*enumerate(lines + copies)]), drop_emptied=True)
+    assert tuples(found, "doc_id", "text") == [*enumerate(lines)]
+    assert max(pairs) < 40 * len(lines)
+
+
+def test_tiles_find_each_link_once(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TILE_SIDE", 4)
+    group = {n: max(n - 4, 1) for n in range(20)}
+    # In the first bucket, the runs of odd and even lines are too far apart for them to meet.
+    members = [(n, run, group[n], 90 * (n % 2) * (run == 0)) for n in group for run in range(3)]
+    alike = {"length": 100, "recipe": 0, "ones": 8, "needed": 2, **dict.fromkeys(_BITMAP, 1)}
+    contested = (
+        table(spark, "line_id bigint, bucket bigint, group int, places int", members)
+        .withColumns({name: F.lit(value) for name, value in alike.items()})
+        .withColumn("simhash", F.lit(None).cast("long"))
+    )
+    texts = table(spark, "line_id bigint, text string", [(n, "xyz"[n % 3] * 100) for n in group])
+    expected = [(b, a) for a, b in combinations(group, 2) if group[a] < group[b] and a % 3 == b % 3]
+    assert tuples(line_dedup._other_links(contested, texts, 0.8)) == sorted(expected)
+
+
+def test_only_lines_to_compare_fetch_their_texts(spark, monkeypatch):
+    fetched = []
+
+    def counting(rows):
+        rows = stored(rows)
+        if "text" in rows.columns:
+            fetched.append(rows.count())
+        return rows
+
+    dice = random.Random(18)
+    lines = [prose(dice, 60) for _ in range(200)]
+    copies = [f"{lines[0]} x"]
+    monkeypatch.setattr(line_dedup, "stored", counting)
+    found = dedupe_lines(cluttered(spark, [*enumerate(lines + copies)]), drop_emptied=True)
+    assert tuples(found, "doc_id", "text") == [*enumerate(lines)]
+    assert fetched == [201, 2, 0]

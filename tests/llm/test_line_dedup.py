@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockloop.llm import line_dedup
 from stockloop.llm.cluster import release, stored
-from stockloop.llm.edit_buckets import _BITMAP
+from stockloop.llm.edit_buckets import _BITMAP, sketched
 from stockloop.llm.line_dedup import dedupe_lines
 from stockloop.llm.similarity import _middles, bucket_masks, edit_similar
 from tests.building import table
@@ -247,3 +247,23 @@ def test_only_lines_to_compare_fetch_their_texts(spark, monkeypatch):
     found = dedupe_lines(cluttered(spark, [*enumerate(lines + copies)]), drop_emptied=True)
     assert tuples(found, "doc_id", "text") == [*enumerate(lines)]
     assert fetched == [201, 2, 0]
+
+
+def test_lines_with_many_other_words_are_not_cut_into_pieces(spark, monkeypatch):
+    dice = random.Random(19)
+    passage = prose(dice, 40)
+    a, b = (f"{prose(dice, 20)} {passage} {prose(dice, 20)}" for _ in range(2))
+    monkeypatch.setattr(
+        "stockloop.llm.similarity._pieces", lambda text, size: F.raise_error(text).cast("string")
+    )
+    similar = edit_similar(F.col("a"), F.col("b"), 0.8).alias("similar")
+    assert 5 * abs(len(a) - len(b)) <= max(len(a), len(b)) < 5 * edit_distance(a, b)
+    assert tuples(table(spark, "a string, b string", [(a, b)]).select(similar)) == [(False,)]
+
+
+def test_a_sketch_holds_each_gram_once_at_its_first_place(spark):
+    phrase = "".join(random.Random(20).choices("abcdefghijklmnopqrstuvwxyzé", k=60))
+    texts = table(spark, "text string, length int", [(f"{phrase} " * 3 + phrase, 243)])
+    [sketch] = sketched(texts, 0.8).collect()
+    assert len(sketch["values"]) == len(set(sketch.places)) == 50
+    assert set(sketch.places) <= set(range(61)) and not sketch.varied

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 from pathlib import Path
+from threading import Barrier
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from stockloop.llm import line_dedup
-from stockloop.llm.cluster import release, stored
+from stockloop.llm.cluster import compactly, release, side_by_side, stored
 from stockloop.llm.edit_buckets import _BITMAP, sketched
 from stockloop.llm.line_dedup import dedupe_lines
 from stockloop.llm.similarity import _middles, bucket_masks, edit_similar
@@ -267,3 +268,31 @@ def test_a_sketch_holds_each_gram_once_at_its_first_place(spark):
     [sketch] = sketched(texts, 0.8).collect()
     assert len(sketch["values"]) == len(set(sketch.places)) == 50
     assert set(sketch.places) <= set(range(61)) and not sketch.varied
+
+
+def test_lines_are_normalised_whatever_separates_their_words(spark):
+    lines = [" One,  two\tTHREE 4 ", "a - b\u00a0c_d e\u0301 \U00020000!", "word " * 100_000 + "."]
+    found = line_dedup.distinct_lines(table(spark, "doc_id int, text string", [*enumerate(lines)]))
+    assert tuples(found, "text") == sorted((normalised(line),) for line in lines)
+
+
+def test_compact_tables_have_no_dictionaries_and_leave_the_settings_alone(spark):
+    before = spark.conf.getAll
+    with compactly(spark):
+        [file] = stored(spark.range(1000, numPartitions=1).select(F.lit(7).alias("n"))).inputFiles()
+    column = pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0)
+    assert column.compression == "ZSTD" and not column.has_dictionary_page
+    assert spark.conf.getAll == before
+
+
+def test_steps_side_by_side_overlap_and_leave_the_settings_alone(spark):
+    before, both = spark.conf.getAll, Barrier(2, timeout=60)
+
+    def counted(rows):
+        both.wait()
+        return stored(spark.range(rows)).count()
+
+    assert side_by_side(spark, lambda: counted(3), lambda: counted(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: counted(3), lambda: 1 / counted(0))
+    assert spark.conf.getAll == before

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stockloop.llm import line_dedup
+from stockloop.llm import line_dedup, similarity
 from stockloop.llm.edit_buckets import _BITMAP
 from stockloop.llm.similarity import edit_similar
 from tests.building import table
@@ -54,3 +54,38 @@ def test_narrow_tiles_of_long_lines_find_each_link_once(spark, as_on_a_cluster,
     texts = table(spark, "line_id bigint, text string", [*lines.items()])
     expected = [(a, b) for a in lines for b in range(a) if lines[a] == lines[b]]
     assert tuples(line_dedup._other_links(contested, texts, 0.8)) == expected
+
+
+def test_lines_with_unlike_ends_are_not_compared_in_full(spark, monkeypatch):
+    dice = random.Random(23)
+
+    def letters(count):
+        return "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    # Made up for the test: one passage with random letters before it, or after it.
+    passage = letters(300)
+    lines = [letters(150) + passage if n % 2 else passage + letters(150) for n in range(8)]
+    members = [(n, n + 1, len(text)) for n, text in enumerate(lines)]
+    alike = dict.fromkeys(["bucket", "recipe", "places", "simhash", "ones", "needed", *_BITMAP], 0)
+    contested = table(spark, "line_id bigint, group int, length int", members).withColumns(
+        {name: F.lit(value) for name, value in alike.items()}
+    )
+    texts = table(spark, "line_id bigint, text string", [*enumerate(lines)])
+    monkeypatch.setattr(line_dedup, "edit_similar", lambda a, b, min_similarity: F.lit(True))
+    assert tuples(line_dedup._other_links(contested, texts, 0.8)) == []
+
+
+def test_ends_lose_no_pair_with_all_its_edits_at_the_ends(spark):
+    dice, cases = random.Random(24), []
+    # Made up for the test: random letters that are replaced, lost or shifted, up to the limit.
+    for letters in ("abcdefghé日 ", "abcdefgh\U00020000"):
+        for length in (130, 600, 2040):
+            text = "".join(dice.choices(letters, k=length))
+            for edits in (length // 5, length // 5 + 2):
+                shifted = text[edits // 2 :] + "z" * (edits // 2)
+                for other in ("z" * edits + text[edits:], text[edits:], shifted):
+                    similar = 5 * edits <= length
+                    cases += [(text, other, similar), (other[::-1], text[::-1], similar)]
+    pairs = table(spark, "a string, b string", [case[:2] for case in cases])
+    passed = pairs.withColumn("passed", similarity.ends_similar(F.col("a"), F.col("b"), 0.8))
+    assert tuples(passed) == judged(spark, cases) == sorted(cases)

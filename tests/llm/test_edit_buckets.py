@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from stockloop.llm import edit_buckets, line_dedup
 from stockloop.llm.cluster import stored
@@ -44,3 +44,35 @@ def test_packed_sketches_give_each_run_its_bucket_and_places(spark):
             places = b"" if row.places is None else row.places.to_bytes(4, "little", signed=True)
             found[row.bucket].append((row.line_id, places))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+
+
+def test_parts_unpack_only_their_own_sketches_and_lose_no_follower(spark, monkeypatch):
+    texts, buckets, unpacked = lines(spark), edit_buckets.sketch_buckets, []
+    texts = texts.union(texts.withColumn("line_id", texts.line_id + 100))
+
+    def counting(sketches, part, parts):
+        unpacked.append(sketches.count())
+        return buckets(sketches, part, parts)
+
+    def followers():
+        parts, _ = line_dedup._edit_followers(texts.coalesce(1), 0.8)
+        return Counter(row for part in parts for row in part.collect())
+
+    monkeypatch.setattr(edit_buckets, "sketch_buckets", counting)
+    at_once = followers()
+    monkeypatch.setattr(line_dedup, "_parts", lambda rows: 8)
+    assert followers() == at_once and at_once
+    assert len(unpacked) > 8 and sum(unpacked[1:]) < 2 * unpacked[0]
+
+
+def test_a_bitmap_has_a_bit_for_each_value_and_none_for_empty_seats(spark):
+    sketches = stored(edit_buckets.sketched(lines(spark), 0.8))
+    expected = {
+        (row.line_id, row.recipe): {value % 512 for value in row["values"]}
+        for row in sketches.collect()
+    }
+    bitmaps = edit_buckets.sketch_bitmaps(stored(edit_buckets.packed(sketches)), "line_id")
+    assert expected == {
+        (line_id, recipe): {bit for bit in range(512) if bitmap[f"bits{bit // 64}"] >> bit % 64 & 1}
+        for line_id, recipe, bitmap in bitmaps.collect()
+    }

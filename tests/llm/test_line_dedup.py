@@ -296,3 +296,19 @@ def test_steps_side_by_side_overlap_and_leave_the_settings_alone(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: counted(3), lambda: 1 / counted(0))
     assert spark.conf.getAll == before
+
+
+def test_only_the_search_goes_without_overflow_checks(spark, configure, monkeypatch):
+    configure({"spark.sql.ansi.enabled": "true"})
+    modes = []
+
+    def noting(rows):
+        modes.append(spark.conf.get("spark.sql.ansi.enabled"))
+        return stored(rows)
+
+    monkeypatch.setattr(line_dedup, "stored", noting)
+    found = dedupe_lines(cluttered(spark, [(1, "one line, written twice\none line writen twice")]))
+    reading, *searching, keeping = modes
+    assert reading == keeping == spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert set(searching) == {"false"}
+    assert tuples(found, "text") == [("one line, written twice",)]
